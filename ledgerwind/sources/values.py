@@ -1,0 +1,23 @@
+"""Small tables written out in code."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from ledgerwind.functions.columns import Schema, as_schema
+
+
+def values_source(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
+    """A table of literal rows. They travel as Arrow, so Spark knows their size and starts no Python worker."""
+    schema = as_schema(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table, which Spark removes from any join or union that it is part of."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(schema)]
+    return spark.range(1).select(*nulls).limit(0)
