@@ -1,113 +1,55 @@
-"""Strictly typed JSON values: a field that is absent or has another type is null.
+"""Strict typing for parsed JSON: a field that has another type than the declared one is null.
 
-Spark's JSON parser is strict about numbers, but it turns any value into text when asked for a string and
-drops a whole list for one bad element. Such fields are therefore parsed as variants (the *wire type*) and
-checked afterwards. Extended JSON wraps object ids, dates and integers in objects, so with ``extended``
-those are parsed as variants too, and unwrapped.
+Spark's parser is strict about numbers, but it turns any value into text when asked for a string, and it
+drops a whole list for one bad element. These functions find the few documents that this may have affected
+and read them again, exactly, as variants.
 """
 
-from collections.abc import Collection
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    IntegralType,
-    LongType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, NumericType, StringType, StructType
 
-from ledgerwind.functions.numbers import parse_double, parse_integer
+# What the parser makes of an object, list, number or truth value, between the separators used below.
+_NOT_A_STRING = r'\x00(?:[\[{"]|(?:true|false|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?:\x00|\z))'
 
-OBJECT_ID_FIELD = "_id"
+_VARIANT_KINDS = {
+    StringType: "^STRING",
+    BooleanType: "^BOOLEAN",
+    IntegralType: "^BIGINT",
+    NumericType: "^(BIGINT|DECIMAL|DOUBLE)",
+}
 
 
-def wire_type(declared: DataType, extended: bool = False) -> DataType:
-    """The type to ask Spark's parser for, so that :func:`from_wire` can produce ``declared``."""
-    if isinstance(declared, StructType):
-        return StructType([StructField(f.name, wire_type(f.dataType, extended)) for f in declared])
-    if isinstance(declared, NumericType) and not extended:
-        return declared
-    return VariantType()
-
-
-def from_wire(value: Column, declared: DataType, extended: bool = False, name: str = "") -> Column:
-    """Turn a value parsed with :func:`wire_type` into its declared type."""
-    if isinstance(declared, StructType):
-        fields = [from_wire(value[f.name], f.dataType, extended, f.name).alias(f.name) for f in declared]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if wire_type(declared, extended) == declared:
-        return value
-    return _from_variant(value, declared, extended, name)
+def has_doubtful_text(parsed: Column, declared: StructType) -> Column:
+    """Whether some text field reads like another kind of JSON value, and so may have been one."""
+    return F.concat_ws("\0", F.lit(""), *_texts(parsed, declared)).rlike(_NOT_A_STRING)
 
 
-def to_extended(value: Column, declared: DataType, name: str = "", iso_dates: Collection[str] = ()) -> Column:
-    """Wrap object ids, integers and dates as Extended JSON does.
-
-    Dates hold epoch milliseconds, except in the fields named by ``iso_dates``, which hold ISO text.
-    """
-    if isinstance(declared, StructType):
-        wrapped = F.struct(
-            *[to_extended(value[f.name], f.dataType, f.name, iso_dates).alias(f.name) for f in declared]
-        )
-    elif isinstance(declared, ArrayType):
-        wrapped = F.transform(value, lambda item: to_extended(item, declared.elementType, name, iso_dates))
-    elif isinstance(declared, TimestampType):
-        moment = value if name in iso_dates else to_extended(F.unix_millis(value), LongType())
-        wrapped = F.struct(moment.alias("$date"))
-    elif isinstance(declared, IntegralType):
-        wrapper = "$numberLong" if isinstance(declared, LongType) else "$numberInt"
-        wrapped = F.struct(value.cast("string").alias(wrapper))
-    elif name == OBJECT_ID_FIELD:
-        wrapped = F.struct(value.alias("$oid"))
-    else:
-        return value
-    return F.when(value.isNotNull(), wrapped)
-
-
-def _from_variant(value: Column, declared: DataType, extended: bool, name: str = "") -> Column:
+def from_variant(value: Column, declared: DataType) -> Column:
+    """A variant as the declared type, with null for every part that has another type."""
+    if isinstance(declared, ArrayType):
+        return F.transform(value.try_cast("array<variant>"), lambda item: from_variant(item, declared.elementType))
     kind = F.schema_of_variant(value)
     if isinstance(declared, StructType):
         fields = [
-            _from_variant(_member(value, f.name), f.dataType, extended, f.name).alias(f.name)
+            from_variant(F.try_variant_get(value, f'$["{f.name}"]', "variant"), f.dataType).alias(f.name)
             for f in declared
         ]
         return F.when(kind.startswith("OBJECT"), F.struct(*fields))
-    if isinstance(declared, ArrayType):
-        items = value.try_cast("array<variant>")
-        return F.transform(items, lambda item: _from_variant(item, declared.elementType, extended))
-    if isinstance(declared, StringType):
-        return _text(_member(value, "$oid") if extended and name == OBJECT_ID_FIELD else value)
-    if isinstance(declared, BooleanType):
-        return F.when(kind == "BOOLEAN", value.try_cast(declared))
-    if isinstance(declared, IntegralType):
-        plain = F.when(kind == "BIGINT", value.try_cast(declared))
-        digits = _text(F.coalesce(_member(value, "$numberInt"), _member(value, "$numberLong")))
-        return plain.otherwise(parse_integer(digits).try_cast(declared)) if extended else plain
-    if isinstance(declared, NumericType):
-        plain = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast(declared))
-        wrappers = [_member(value, wrapper) for wrapper in ("$numberDouble", "$numberInt", "$numberLong")]
-        unwrapped = parse_double(_text(F.coalesce(*wrappers))).try_cast(declared)
-        return plain.otherwise(unwrapped) if extended else plain
-    if isinstance(declared, TimestampType) and extended:
-        moment = _member(value, "$date")
-        milliseconds = _from_variant(moment, LongType(), extended)
-        return F.coalesce(
-            _text(moment).try_cast(declared), F.timestamp_micros(F.try_multiply(milliseconds, F.lit(1000)))
-        )
+    for family, pattern in _VARIANT_KINDS.items():
+        if isinstance(declared, family):
+            return F.when(kind.rlike(pattern), value.try_cast(declared))
     raise TypeError(f"JSON has no value of type {declared.simpleString()}")
 
 
-def _member(value: Column, name: str) -> Column:
-    return F.try_variant_get(value, f'$["{name}"]', "variant")
-
-
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _texts(value: Column, declared: DataType, in_list: bool = False) -> Iterator[Column]:
+    """Every text field; those inside lists come as arrays of text."""
+    if isinstance(declared, StructType):
+        for field in declared:
+            yield from _texts(value[field.name], field.dataType, in_list)
+    elif isinstance(declared, ArrayType):
+        yield from _texts(F.flatten(F.array_compact(value)) if in_list else value, declared.elementType, True)
+    elif isinstance(declared, StringType):
+        yield value

@@ -1,7 +1,10 @@
 """Reading and converting numbers. A value that cannot be converted becomes null and fails no job."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerwind.functions.columns import ColumnOrName, as_column
 
@@ -9,7 +12,11 @@ KELVIN_AT_ZERO_CELSIUS = 273.15
 
 # Spark's casts also take forms such as '1d', '0x1p3' or a trailing tab, so texts are matched first.
 _INTEGER = r"^ *[+-]?\d+ *\z"
-_DOUBLE = r"^ *(?:[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|Infinity)|NaN) *\z"
+_DECIMAL = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_NON_FINITE_TEXTS = ("NaN", "Infinity", "-Infinity")
+
+# Every decimal number of up to this many digits has a double of its own.
+_EXACT_DIGITS = 15
 
 
 def nan_to_null(number: ColumnOrName) -> Column:
@@ -32,17 +39,18 @@ def parse_integer(text: ColumnOrName) -> Column:
 def parse_double(text: ColumnOrName) -> Column:
     """A decimal number with optional sign, exponent and outer spaces, or ``NaN`` or ``Infinity``."""
     text = as_column(text)
-    return F.when(text.rlike(_DOUBLE), text.try_cast("double"))
+    return F.when(text.rlike(_DECIMAL) | text.isin(*_NON_FINITE_TEXTS), text.try_cast("double"))
 
 
 def parse_finite(text: ColumnOrName) -> Column:
     """Like :func:`parse_double`, but only finite numbers count."""
-    return finite(parse_double(text))
+    text = as_column(text)
+    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
 def parse_count(text: ColumnOrName) -> Column:
     """A count that may be written like ``10,000+``."""
-    return parse_integer(F.translate(text, "+,", ""))
+    return parse_integer(F.replace(F.replace(text, F.lit("+")), F.lit(",")))
 
 
 def parse_price(text: ColumnOrName) -> Column:
@@ -50,6 +58,19 @@ def parse_price(text: ColumnOrName) -> Column:
     return parse_finite(F.regexp_replace(text, r"^\$", ""))
 
 
+def round_to_decimal(number: ColumnOrName, kind: DecimalType) -> Column:
+    """A double rounded half up to a decimal type; null if it is NaN or does not fit.
+
+    The result is that of Spark's cast, which formats every double as text. Amounts that need no rounding,
+    which is nearly all money, are converted as whole numbers of cents instead.
+    """
+    number, factor = as_column(number), 10**kind.scale
+    units = F.rint(number * factor)
+    is_exact = (F.abs(units) < 10**_EXACT_DIGITS) & (units / factor == number)
+    exact = units.cast("bigint").cast(DecimalType(_EXACT_DIGITS, 0)) * F.lit(Decimal(1) / factor)
+    return F.when(is_exact, exact.try_cast(kind)).otherwise(number.try_cast(kind))
+
+
 def line_amount(quantity: ColumnOrName, unit_price: ColumnOrName) -> Column:
     """Quantity times unit price; null if either is."""
     return as_column(quantity) * as_column(unit_price)

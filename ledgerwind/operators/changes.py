@@ -15,7 +15,7 @@ from ledgerwind.operators.running import number_rows
 
 def absent_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The batch's first row in ``order`` for each key that ``target`` lacks. Null keys are equal."""
-    return unmatched(first_per_key(batch, keys, order), target, keys, nulls_match=True)
+    return lookup_join(first_per_key(batch, keys, order), target.select(*keys), keys, "left_anti", nulls_match=True)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -4,11 +4,11 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, IntegralType, StringType
 
 from ledgerwind.functions.columns import Schema, all_of, as_schema, named
 from ledgerwind.functions.dates import parse_date
-from ledgerwind.functions.numbers import nan_to_null, parse_double, parse_integer
+from ledgerwind.functions.numbers import nan_to_null, parse_double, parse_integer, round_to_decimal
 from ledgerwind.functions.text import MISSING_TEXTS, null_if_missing
 from ledgerwind.operators.joins import unmatched
 from ledgerwind.operators.medians import exact_median
@@ -16,6 +16,17 @@ from ledgerwind.operators.medians import exact_median
 Median = Callable[[DataFrame, Column], float | None]
 
 
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, for costly expressions such as parsing.
+
+    Spark copies a plain column's expression into every later filter that uses it. It does not look into
+    a generator, so the values are passed through one that yields a single row.
+    """
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    computed = rows.withColumn("_computed", F.explode(F.array(values)))
+    return computed.withColumns({name: F.col("_computed")[name] for name in columns}).drop("_computed")
+
+
 def normalize_missing(rows: DataFrame, missing: Sequence[str] = MISSING_TEXTS) -> DataFrame:
     """Turn NaN and the ``missing`` texts into null in every column."""
 
@@ -48,7 +59,13 @@ def conform_types(rows: DataFrame, schema: Schema) -> DataFrame:
 
     Integers are truncated, decimals are rounded half up, and a value that does not fit becomes null.
     """
-    return rows.select(*[named(f.name).try_cast(f.dataType).alias(f.name) for f in as_schema(schema)])
+
+    def conformed(name: str, kind: DataType) -> Column:
+        if isinstance(kind, DecimalType) and isinstance(rows.schema[name].dataType, DoubleType):
+            return round_to_decimal(named(name), kind)
+        return named(name).try_cast(kind)
+
+    return rows.select(*[conformed(f.name, f.dataType).alias(f.name) for f in as_schema(schema)])
 
 
 def impute_invalid(rows: DataFrame, column: str, valid: Column, median: Median = exact_median) -> DataFrame:

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, NumericType
 
 from ledgerwind.functions.columns import all_present
 from ledgerwind.operators.joins import lookup_with_default, matching, unmatched
@@ -33,9 +34,14 @@ def check_length(column: str, characters: int, name: str = "bounds") -> Rule:
     return Rule(name, column, F.length(column) > characters)
 
 
-def check_type_bounds(column: str, sql_type: str, name: str = "bounds") -> Rule:
-    """The value must fit the type. NaN and the infinities fit no integer or decimal."""
-    return Rule(name, column, F.col(column).isNotNull() & F.col(column).try_cast(sql_type).isNull())
+def check_type_bounds(column: str, kind: NumericType, name: str = "bounds") -> Rule:
+    """The number must fit the type. NaN and the infinities fit no integer or decimal."""
+    number = F.col(column)
+    doubtful = number.isNotNull()
+    if isinstance(kind, DecimalType):
+        # This cast is slow, so it is only tried on numbers that are near or past the limit.
+        doubtful = F.abs(number) >= 10.0 ** (kind.precision - kind.scale) / 2
+    return Rule(name, column, doubtful & number.try_cast(kind).isNull())
 
 
 def check_parent_found(column: str, found: str, name: str = "foreign_key") -> Rule:

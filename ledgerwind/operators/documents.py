@@ -6,36 +6,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from ledgerwind.functions.columns import Schema, as_schema, named
-from ledgerwind.functions.json import from_wire, wire_type
+from ledgerwind.functions.columns import ColumnOrName, Schema, as_column, as_schema, named
+from ledgerwind.functions.extended_json import simplify_text, unwrap, wire_type
+from ledgerwind.functions.json import from_variant, has_doubtful_text
+from ledgerwind.operators.cleaning import compute_once
 from ledgerwind.operators.joins import lookup_join, matching
 from ledgerwind.operators.running import number_rows
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
 
 
-def parse_documents(
-    rows: DataFrame, text: str, schema: Schema, into: str, extended: bool = False
-) -> DataFrame:
-    """Add the struct ``into``: the JSON object in the column ``text``, or null if that is anything else.
+def parse_documents(rows: DataFrame, text: ColumnOrName, schema: Schema, into: str) -> DataFrame:
+    """Add the struct ``into``: the JSON object in ``text``, or null if the text is anything else.
 
-    Absent and mistyped fields are null. With ``extended``, Extended JSON wrappers are removed.
+    Absent and mistyped fields are null. A sound document is parsed once; only doubtful ones are read again.
     """
     schema = as_schema(schema)
     # Spark stops reading at the first complete value. A closing member shows that no other text follows it.
     enveloped = F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}'))
-    envelope_type = (
-        StructType().add("content", wire_type(schema, extended)).add("closed", "boolean").add("flawed", "string")
-    )
-    parsed = F.from_json(enveloped, envelope_type, {**STRICT_JSON, "columnNameOfCorruptRecord": "flawed"})
-    # Filters are not pushed through a generator. Without it, each one would parse the text again.
-    rows = rows.withColumn("_envelope", F.explode(F.array(parsed)))
-
-    envelope = F.col("_envelope")
-    # A flaw is either a mistyped field or bad syntax; only flawed texts are read again to tell which.
-    well_formed = envelope["closed"] & (envelope["flawed"].isNull() | F.try_parse_json(text).isNotNull())
-    document = F.when(well_formed, from_wire(envelope["content"], schema, extended))
-    return rows.withColumn(into, F.explode(F.array(document))).drop("_envelope")
+    envelope_type = StructType().add("content", schema).add("closed", "boolean").add("flawed", "string")
+    rows = compute_once(rows, _envelope=F.from_json(enveloped, envelope_type, _STRICT_JSON))
+
+    content, closed, flawed = (F.col("_envelope")[name] for name in envelope_type.names)
+    # ``transform`` over one element gives the variant a name, so that it is not parsed anew for each field.
+    reread = F.transform(F.array(F.try_parse_json(text)), lambda variant: from_variant(variant, schema))[0]
+    document = F.when(flawed.isNotNull() | has_doubtful_text(content, schema), reread).otherwise(content)
+    return compute_once(rows, **{into: F.when(closed, document)}).drop("_envelope")
+
+
+def parse_extended_documents(rows: DataFrame, text: ColumnOrName, schema: Schema, into: str) -> DataFrame:
+    """Like :func:`parse_documents` for Extended JSON, with object ids, dates and numbers unwrapped."""
+    schema = as_schema(schema)
+    parsed = parse_documents(rows, simplify_text(as_column(text), schema), wire_type(schema), into)
+    return parsed.withColumn(into, unwrap(F.col(into), schema))
 
 
 def flatten_documents(documents: DataFrame, separator: str = ".") -> DataFrame:

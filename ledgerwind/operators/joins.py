@@ -29,7 +29,7 @@ def lookup_join(
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
+    """The rows whose key occurs in ``other``, however often."""
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_semi", nulls_match)
 
 
@@ -38,10 +38,9 @@ def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], nulls_matc
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti", nulls_match)
 
 
-def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether the row's key occurs in ``other``."""
-    known = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup_with_default(rows, known, keys, {flag: False})
+def flag_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Add the boolean column ``flag``: whether the lookup has the row's key."""
+    return lookup_with_default(rows, lookup.select(*keys, F.lit(True).alias(flag)), keys, {flag: False})
 
 
 def lookup_with_default(

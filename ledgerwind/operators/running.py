@@ -1,16 +1,17 @@
 """Running totals and row numbers within groups of any size.
 
 A plain window sends each group to one task, which fails for a hot key and for numbering a whole table.
-Here rows are cut into evenly sized *slices* of their sort order. Each slice is scanned on its own and
-then corrected by the totals of the slices before it.
+Groups are therefore measured first. Those beyond ``settings.max_group_rows`` are cut into evenly sized
+*slices* of their sort order; each slice is scanned on its own and corrected by the totals of those before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwind import settings
 from ledgerwind.functions.columns import ColumnOrName
 from ledgerwind.operators.joins import lookup_join
 from ledgerwind.workspace import materialize
@@ -57,10 +58,45 @@ def over_earlier_rows(
 ) -> DataFrame:
     """Add columns that accumulate over the rows that have the same key and come earlier in ``order``.
 
-    ``order`` must be unique within a key. Null keys are equal to each other.
+    ``order`` must be unique within a key, and null keys are equal. ``rows`` is read more than once.
     """
-    sliced = sorted_slices(rows, [*keys, *order])
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    hot_keys = materialize(sizes.where(F.col("_size") > settings.max_group_rows(rows.sparkSession)).select(*keys))
+    if hot_keys.isEmpty():
+        return _scan(rows, keys, order, columns)
+    ordinary, hot = (lookup_join(rows, hot_keys, keys, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    return _scan(ordinary, keys, order, columns).union(_scan_in_slices(hot, keys, order, columns))
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], column: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows of each key, or of the whole table, from 1 without gaps in the unique ``order``."""
+    earlier = {column: count_of(F.lit(True))}
+    counted = over_earlier_rows(rows, keys, order, **earlier) if keys else _scan_in_slices(rows, [], order, earlier)
+    return counted.withColumn(column, F.col(column) + 1)
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    columns: Mapping[str, Accumulator],
+    carried: Column | None = None,
+) -> DataFrame:
+    """Accumulate with one window per key, starting from the fields of ``carried``."""
+    earlier_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    accumulated = {}
+    for name, column in columns.items():
+        start = F.lit(None) if carried is None else carried[name]
+        accumulated[name] = column.merge(start, column.aggregate(column.value).over(earlier_rows))
+    return rows.withColumns(accumulated)
 
+
+def _scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: Mapping[str, Accumulator]
+) -> DataFrame:
+    sliced = sorted_slices(rows, [*keys, *order])
     slice_totals = sliced.groupBy(*keys, SLICE).agg(
         *[column.aggregate(column.value).alias(name) for name, column in columns.items()]
     )
@@ -70,19 +106,5 @@ def over_earlier_rows(
     carried = slice_totals.select(*keys, SLICE, F.when(continued, F.struct(*totals_before)).alias("_carried"))
     # Only a slice's first key can have begun in an earlier slice, so this has at most one row per slice.
     carried = F.broadcast(carried.where(F.col("_carried").isNotNull()))
-
-    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    accumulated = {
-        name: column.merge(F.col("_carried")[name], column.aggregate(column.value).over(earlier_rows))
-        for name, column in columns.items()
-    }
     joined = lookup_join(sliced, carried, [*keys, SLICE], nulls_match=True)
-    return joined.withColumns(accumulated).drop("_carried", SLICE)
-
-
-def number_rows(
-    rows: DataFrame, order: Sequence[ColumnOrName], column: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each key, or of the whole table, from 1 without gaps."""
-    counted = over_earlier_rows(rows, keys, order, **{column: count_of(F.lit(True))})
-    return counted.withColumn(column, F.col(column) + 1)
+    return _scan(joined, [*keys, SLICE], order, columns, F.col("_carried")).drop("_carried", SLICE)

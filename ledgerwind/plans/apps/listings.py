@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.columns import all_present
 from ledgerwind.functions.numbers import parse_count, parse_finite, parse_integer, parse_price
 from ledgerwind.functions.text import normalize_label
-from ledgerwind.operators.cleaning import normalize_missing
+from ledgerwind.operators.cleaning import compute_once, normalize_missing
 from ledgerwind.sources.catalog import SCHEMAS
 from ledgerwind.sources.csv import csv_scan_typed
 
@@ -26,14 +26,14 @@ def read_listing_file(spark: SparkSession, source: str) -> DataFrame:
 
 def clean_listings(listings: DataFrame) -> DataFrame:
     """The typed listings that have a name, an install count and no impossible rating, with tidy values."""
-    tidy = listings.select(
+    counted = compute_once(listings, installs=parse_count("installs"), rating=F.col("rating"))
+    plausible = F.col("rating").isNull() | F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
+    return counted.where(all_present("app", "installs") & plausible).select(
         "app",
         normalize_label("category").alias("category"),
         normalize_label("app_type", capitalize=True).alias("app_type"),
-        parse_count("installs").alias("installs"),
+        "installs",
         "reviews",
         "rating",
         parse_price("price").alias("price"),
     )
-    plausible = F.col("rating").isNull() | F.col("rating").between(LOWEST_RATING, HIGHEST_RATING)
-    return tidy.where(all_present("app", "installs") & plausible)

@@ -11,7 +11,7 @@ from ledgerwind.operators.documents import (
     delete_first_match,
     flatten_documents,
     match_any_path,
-    parse_documents,
+    parse_extended_documents,
     update_first_match,
 )
 from ledgerwind.sources.csv import csv_sink
@@ -44,7 +44,7 @@ FIELD_TYPES = {
 def parse_requests(requests: DataFrame, fields: Sequence[str] = tuple(FIELD_TYPES)) -> DataFrame:
     """Parse each payload once into ``content``. One that is no JSON object stays text, in ``unreadable``."""
     schema = ", ".join(f"{name} {FIELD_TYPES[name]}" for name in fields)
-    parsed = parse_documents(requests, "payload", schema, "content", extended=True)
+    parsed = parse_extended_documents(requests, "payload", schema, "content")
     unreadable = F.when(F.col("content").isNull(), F.col("payload"))
     return materialize(parsed.select("request_id", "request_type", "content", unreadable.alias("unreadable")))
 

@@ -55,13 +55,16 @@ class Effects(NamedTuple):
 
 def trace_effects(parsed: DataFrame) -> Effects:
     """Find the document that each parsed request reaches. Only ids and statuses are shuffled."""
-    events = parsed.where(F.col("content").isNotNull()).select("request_id", "request_type", "content.*").select(
-        "request_id",
-        "request_type",
-        "_id",
-        "manual_id",
-        is_appointment().alias("is_appointment"),
-        F.when(is_type(INSERT), F.col(STATUS_PATH)).otherwise(F.col("status")).alias("status"),
+    contents = parsed.where(F.col("content").isNotNull()).select("request_id", "request_type", "content.*")
+    events = materialize(
+        contents.select(
+            "request_id",
+            "request_type",
+            "_id",
+            "manual_id",
+            is_appointment().alias("is_appointment"),
+            F.when(is_type(INSERT), F.col(STATUS_PATH)).otherwise(F.col("status")).alias("status"),
+        )
     )
     keyed = events.where(F.col("manual_id").isNotNull())
     documents = materialize(_with_expiry(events))
@@ -159,7 +162,7 @@ def _status_changes(periods: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that fall in a period. The entry just before a change holds the status that it replaces."""
     requested = changes.select("manual_id", F.col("request_id").alias("moment"), "status")
     timeline = over_earlier_rows(
-        periods.unionByName(requested, allowMissingColumns=True),
+        materialize(periods.unionByName(requested, allowMissingColumns=True)),
         ["manual_id"],
         ["moment"],
         period=highest(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "until"))),

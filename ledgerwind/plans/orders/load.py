@@ -6,9 +6,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from ledgerwind.functions.dates import wall_time
-from ledgerwind.functions.numbers import line_amount
+from ledgerwind.functions.numbers import line_amount, round_to_decimal
 from ledgerwind.operators.changes import apply_defaults
 from ledgerwind.operators.cleaning import conform_types
 from ledgerwind.operators.constraints import (
@@ -23,6 +24,7 @@ from ledgerwind.operators.constraints import (
 from ledgerwind.operators.joins import flag_matches
 from ledgerwind.plans.orders.schema import NAME_LENGTH, PRICE_TYPE, TABLES, TOTAL_TYPE, read_source
 from ledgerwind.sources.tables import overwrite_table
+from ledgerwind.workspace import concurrently, materialize
 
 _AMOUNT_COLUMNS = {"orders": "total_amount", "order_lines": "line_total"}
 
@@ -40,8 +42,12 @@ def load_tables(
     A row that breaks a constraint goes to ``refused/<table>`` as it came, with the first ``rule`` it broke.
     Its children are then refused too.
     """
-    customers = _store(target, "customers", customers, _name_rules())
-    products = _store(target, "products", products, _product_rules())
+    spark = orders.sparkSession
+    customers, products = concurrently(
+        spark,
+        functools.partial(_store, target, "customers", customers, _name_rules()),
+        functools.partial(_store, target, "products", products, _product_rules()),
+    )
 
     orders = flag_matches(orders, customers, ["customer_id"], "customer_found")
     orders = _store(target, "orders", orders, _order_rules())
@@ -50,7 +56,7 @@ def load_tables(
     lines = flag_matches(lines, products, ["product_id"], "product_found")
     lines = lines.withColumn("line_total", line_amount(_quantity(), _price("unit_price")))
     _store(target, "order_lines", lines, _line_rules())
-    return load_summary(orders.sparkSession, target)
+    return load_summary(spark, target)
 
 
 def load_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -75,10 +81,14 @@ def combine_order_batches(batches: Iterable[DataFrame], load_time: datetime | No
 
 
 def _store(target: str, table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    judged = rows.withColumn("rule", first_broken(rules))
-    overwrite_table(judged.where(F.col("rule").isNotNull()), f"{target}/refused/{table}")
+    judged = materialize(rows.withColumn("rule", first_broken(rules)))
     accepted = conform_types(judged.where(F.col("rule").isNull()), TABLES[table])
-    return overwrite_table(accepted, f"{target}/{table}")
+    stored, _ = concurrently(
+        rows.sparkSession,
+        lambda: overwrite_table(accepted, f"{target}/{table}"),
+        lambda: overwrite_table(judged.where(F.col("rule").isNotNull()), f"{target}/refused/{table}"),
+    )
+    return stored
 
 
 def _name_rules() -> list[Rule]:
@@ -105,7 +115,7 @@ def _line_rules() -> list[Rule]:
     return [
         check_not_null("order_id"),
         check_not_null("product_id"),
-        check_type_bounds("quantity", "int"),
+        check_type_bounds("quantity", IntegerType()),
         check_type_bounds("unit_price", PRICE_TYPE),
         check_type_bounds("line_total", TOTAL_TYPE),
         check_predicate("quantity", _quantity() > 0),
@@ -120,4 +130,4 @@ def _quantity() -> Column:
 
 
 def _price(column: str) -> Column:
-    return F.col(column).try_cast(PRICE_TYPE)
+    return round_to_decimal(column, PRICE_TYPE)

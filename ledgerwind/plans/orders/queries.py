@@ -36,7 +36,7 @@ def price_deviation(spark: SparkSession, tables: str) -> DataFrame:
     """How far each order line's unit price lies from its product's base price."""
     lines = conform_types(
         schema.read_source(spark, tables, "order_lines"),
-        f"order_id bigint, product_id bigint, unit_price {schema.PRICE_TYPE}",
+        f"order_id bigint, product_id bigint, unit_price {schema.PRICE_TYPE.simpleString()}",
     )
     return reports.price_deviation(lines, _typed(spark, tables, "products"))
 

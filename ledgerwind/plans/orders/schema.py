@@ -1,22 +1,23 @@
 """The order schema: its tables, the source columns that feed them, and its fixed lists."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DecimalType
 
 from ledgerwind.sources.catalog import read_table
 from ledgerwind.sources.values import values_source
 
 NAME_LENGTH = 100
-PRICE_TYPE = "decimal(10,2)"
-TOTAL_TYPE = "decimal(12,2)"
+PRICE_TYPE = DecimalType(10, 2)
+TOTAL_TYPE = DecimalType(12, 2)
 
 TABLES = {
     "customers": "customer_id bigint, name string",
-    "products": f"product_id bigint, name string, base_price {PRICE_TYPE}",
-    "orders": f"""
+    "products": "product_id bigint, name string, base_price decimal(10,2)",
+    "orders": """
         order_id bigint, customer_id bigint, sale_date timestamp_ntz, method_key string, channel_key string,
-        total_amount {TOTAL_TYPE}""",
-    "order_lines": f"""
-        order_id bigint, product_id bigint, quantity int, unit_price {PRICE_TYPE}, line_total {TOTAL_TYPE}""",
+        total_amount decimal(12,2)""",
+    "order_lines": """
+        order_id bigint, product_id bigint, quantity int, unit_price decimal(10,2), line_total decimal(12,2)""",
 }
 
 # For each table, its source table and what the source's columns are called here.

@@ -19,8 +19,9 @@ LAGS = tuple(lag_names(7))
 FEATURES = (*LAGS, "weekday", "month", "on_hand", "promo_count")
 HOLDOUT_DAYS = 28
 
-# Boosting runs several short Spark jobs per tree, so smaller tasks would spend their time being scheduled.
-TRAINING_ROWS_PER_TASK = 50_000
+# Boosting runs several short Spark jobs per tree over cached rows. Smaller tasks would spend their time
+# being scheduled, and larger ones would not stay in memory.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 15_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -56,8 +57,11 @@ def train_demand_model(features: DataFrame, boosting: Boosting = Boosting()) ->
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
     )
-    examples = assembler.transform(training).select("features", "qty")
-    examples = materialize(examples.coalesce(size // TRAINING_ROWS_PER_TASK + 1))
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, size // MIN_ROWS_PER_TASK + 1), size // MAX_ROWS_PER_TASK + 1)
+    # Split points come from a seeded draw per partition, so a fixed layout makes the model repeatable.
+    arranged = training.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
+    examples = materialize(assembler.transform(arranged).select("features", "qty"))
     return PipelineModel([assembler, regressor.fit(examples)])
 
 

@@ -14,7 +14,7 @@ from ledgerwind.sources import files
 from ledgerwind.sources.catalog import SCHEMAS
 from ledgerwind.sources.csv import csv_scan_typed, csv_sink
 from ledgerwind.sources.tables import overwrite_table
-from ledgerwind.workspace import materialize
+from ledgerwind.workspace import concurrently, materialize
 
 SERIES = ("store_id", "sku")
 DAY_KEY = ("sale_date", *SERIES)
@@ -83,7 +83,9 @@ def build_layers(spark: SparkSession, root: str) -> DataFrame:
     for name, layers in {"promotions": ("bronze", "silver"), "customers": ("bronze",)}.items():
         if files.exists(spark, f"{root}/raw/{name}"):
             carry(name, *layers)
-    sales, inventory = build_silver_sales(raw("sales"), root), carry("inventory", "bronze", "silver")
+    sales, inventory = concurrently(
+        spark, lambda: build_silver_sales(raw("sales"), root), lambda: carry("inventory", "bronze", "silver")
+    )
     gold = layer_sink(gold_sales(sales, inventory), root, "gold", "daily_sales")
     csv_sink(gold, f"{root}/gold/daily_sales_csv")
     return gold

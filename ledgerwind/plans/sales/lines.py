@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType
 
 from ledgerwind.functions.dates import parse_timestamp
 from ledgerwind.functions.numbers import nan_to_null
@@ -48,8 +49,8 @@ def check_violations(lines: DataFrame) -> DataFrame:
     rules = [
         check_predicate("quantity", F.col("quantity") > 0, "quantity_positive"),
         check_predicate("price", F.col("price") >= 0, "price_not_negative"),
-        check_type_bounds("quantity", "int", "quantity_bounds"),
-        check_type_bounds("price", "decimal(10,2)", "price_bounds"),
+        check_type_bounds("quantity", IntegerType(), "quantity_bounds"),
+        check_type_bounds("price", DecimalType(10, 2), "price_bounds"),
     ]
     numbers = lines.withColumns({name: nan_to_null(name) for name in ("quantity", "price")})
     return violations(numbers, rules).select("line_id", "rule")

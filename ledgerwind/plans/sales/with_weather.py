@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from ledgerwind.functions.columns import all_present
 from ledgerwind.functions.dates import parse_timestamp
 from ledgerwind.functions.numbers import finite, line_amount
-from ledgerwind.operators.cleaning import parse_columns
+from ledgerwind.operators.cleaning import compute_once, parse_columns
 from ledgerwind.operators.constraints import check_not_null, check_type_bounds, first_broken
 from ledgerwind.operators.ranking import first_per_key
 from ledgerwind.plans.sales.lines import (
@@ -25,7 +26,7 @@ from ledgerwind.sources.csv import csv_scan_lines
 from ledgerwind.sources.tables import AppendTable
 from ledgerwind.sources.values import values_source
 from ledgerwind.sources.weather_service import RecordedService, Service, weather_requests
-from ledgerwind.workspace import materialize
+from ledgerwind.workspace import concurrently, materialize
 
 SALES_SCHEMA = """
     sale_id bigint, customer_id bigint, product_id bigint, store_code int, quantity int, price double,
@@ -44,11 +45,10 @@ def quarantine_table(spark: SparkSession, target: str) -> AppendTable:
     return AppendTable(spark, f"{target}/quarantine", f"{SCHEMAS['store_sales']}, reason string")
 
 
-def quarantine(judged: DataFrame, target: str) -> DataFrame:
-    """Record each line that has a ``reason`` once, however often it is offered, and return the others."""
+def quarantine(judged: DataFrame, target: str) -> None:
+    """Record each line that has a ``reason`` once, however often it is offered."""
     table = quarantine_table(judged.sparkSession, target)
     table.insert_if_absent(judged.where(F.col("reason").isNotNull()), ["line_id", *SALE_COLUMNS], ["reason"])
-    return judged.where(F.col("reason").isNull()).drop("reason")
 
 
 def judge_lines(repaired: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def judge_lines(repaired: DataFrame) -> DataFrame:
     required = ("sale_id", "customer_id", "product_id", "store_code")
     rules = [
         *[check_not_null(name, f"no_{name}") for name in required],
-        check_type_bounds("quantity", "int", "quantity_too_large"),
+        check_type_bounds("quantity", IntegerType(), "quantity_too_large"),
         check_sale_time(),
     ]
     return repaired.withColumn("reason", first_broken(rules))
@@ -78,11 +78,15 @@ def load_sales(lines: DataFrame, service: Service, target: str) -> DataFrame:
 
     Beside the table, ``target`` gets the ``cleaned`` CSV and the ``quarantine``.
     """
-    repaired = repair_lines(materialize(lines))
-    write_cleaned_sales(repaired, f"{target}/cleaned")
-    sound = quarantine(judge_lines(repaired), target).withColumn("sold_at", parse_timestamp("sold_at"))
     table = sales_table(lines.sparkSession, target)
-    table.insert_if_absent(enrich_with_weather(sound, service), ["sale_id"], ["line_id"])
+    judged = judge_lines(repair_lines(materialize(lines)))
+    sound = judged.where(F.col("reason").isNull()).withColumn("sold_at", parse_timestamp("sold_at"))
+    concurrently(
+        lines.sparkSession,
+        lambda: write_cleaned_sales(judged, f"{target}/cleaned"),
+        lambda: quarantine(judged, target),
+        lambda: table.insert_if_absent(enrich_with_weather(sound, service), ["sale_id"], ["line_id"]),
+    )
     return table.read()
 
 
@@ -94,10 +98,11 @@ def load_sales_file(spark: SparkSession, source: str, weather_log: str, target:
 
 def daily_sales_with_weather(lines: DataFrame, responses: DataFrame) -> DataFrame:
     """Each city's number of sales and revenue per day, beside the last weather fetched there that day."""
-    sound = lines.where((finite("price") > 0) & (finite("quantity") > 0)).select(
+    priced = lines.where((finite("price") > 0) & (finite("quantity") > 0))
+    sound = compute_once(priced, sale_date=parse_timestamp("sold_at").cast("date")).select(
         "sale_id",
         "line_id",
-        parse_timestamp("sold_at").cast("date").alias("sale_date"),
+        "sale_date",
         store_city().alias("city"),
         line_amount("quantity", "price").alias("amount"),
     )

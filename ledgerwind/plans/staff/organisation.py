@@ -41,6 +41,8 @@ def seed_organisation(spark: SparkSession, target: str) -> Organisation:
     stored = {}
     for (name, seeds), code in zip(standard_organisation(spark)._asdict().items(), CODES):
         table = AppendTable(spark, f"{target}/{name}", seeds.schema)
-        table.insert_if_absent(seeds, [code], [code])
+        absent = seeds.join(table.read(), code, "left_anti")
+        if not absent.isEmpty():
+            table.append(absent.coalesce(1))
         stored[name] = table.read()
     return Organisation(**stored)

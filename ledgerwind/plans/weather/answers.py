@@ -1,6 +1,6 @@
 """Parsing the service's answers, and keeping account of those that cannot be used."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwind.operators.documents import parse_documents
 from ledgerwind.sources.tables import AppendTable
 from ledgerwind.sources.weather_service import HTTP_OK, RESPONSE_SCHEMA, LookupBy
+from ledgerwind.workspace import concurrently, materialize
 
 COORD_TYPE = "struct<lon double, lat double>"
 WIND_TYPE = "struct<speed double, deg int, gust double>"
@@ -65,10 +66,15 @@ def rejected_table(spark: SparkSession, target: str) -> AppendTable:
     return AppendTable(spark, f"{target}/rejected", REJECTED_SCHEMA)
 
 
-def set_aside(answers: DataFrame, target: str) -> None:
-    """Record each unusable answer once, however often it is offered."""
-    table = rejected_table(answers.sparkSession, target)
-    table.insert_if_absent(rejected(answers), ["response_id"], ["fetched_at"])
+def store_usable(answers: DataFrame, store: Callable[[DataFrame], None], target: str) -> DataFrame:
+    """Hand the usable answers to ``store`` and return them; record each other one once in ``target``."""
+    spark, judged = answers.sparkSession, materialize(answers)
+    concurrently(
+        spark,
+        lambda: store(usable(judged)),
+        lambda: rejected_table(spark, target).insert_if_absent(rejected(judged), ["response_id"], ["fetched_at"]),
+    )
+    return usable(judged)
 
 
 def first_description(conditions: str) -> Column:

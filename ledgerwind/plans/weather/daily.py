@@ -2,21 +2,21 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerwind.functions.dates import utc_date, utc_midnight
 from ledgerwind.operators.changes import upsert
 from ledgerwind.operators.constraints import check_length, check_type_bounds, first_broken
 from ledgerwind.operators.ranking import latest_per_key
-from ledgerwind.plans.weather.answers import first_description, parse_answers, read_responses, set_aside, usable
+from ledgerwind.plans.weather.answers import first_description, parse_answers, read_responses, store_usable, usable
 from ledgerwind.sources.tables import AppendTable, VersionedTable
 from ledgerwind.sources.weather_service import FETCH_ORDER
-from ledgerwind.workspace import materialize
 
 # The provider's tag on stored documents.
 SOURCE_TAG = "openweather"
 
-CITY_LENGTH, DESCRIPTION_LENGTH, TEMPERATURE_TYPE = 100, 255, "decimal(5,2)"
-TABLE_SCHEMA = f"weather_date date, city string, temp_c {TEMPERATURE_TYPE}, humidity int, description string"
+CITY_LENGTH, DESCRIPTION_LENGTH, TEMPERATURE_TYPE = 100, 255, DecimalType(5, 2)
+TABLE_SCHEMA = "weather_date date, city string, temp_c decimal(5,2), humidity int, description string"
 COLLECTION_SCHEMA = """
     weather_date timestamp, city string, temp_c double, humidity int, description string,
     fetched_at timestamp, source string, response_id bigint, day date"""
@@ -75,23 +75,22 @@ def append_daily_weather(spark: SparkSession, source: str, target: str) -> DataF
         check_type_bounds("temp_c", TEMPERATURE_TYPE, "temperature_out_of_range"),
     ]
     flat = flatten_weather(read_responses(spark, source), required)
-    judged = materialize(flat.withColumn("reason", F.coalesce("reason", first_broken(bounds))))
-    set_aside(judged, target)
+    judged = flat.withColumn("reason", F.coalesce("reason", first_broken(bounds)))
     table = weather_table(spark, target)
-    table.append(usable(judged).withColumnRenamed("day", "weather_date"))
+    store_usable(judged.withColumnRenamed("day", "weather_date"), table.append, target)
     return table.read()
 
 
 def merge_daily_weather(responses: DataFrame, target: str) -> None:
     """Merge responses into the collection. The later fetch wins, whichever batch it comes in."""
-    weather = materialize(complete_weather(responses))
-    set_aside(weather, target)
-    documents = last_of_day(weather).withColumns(
-        {"weather_date": utc_midnight("fetched_at"), "source": F.lit(SOURCE_TAG)}
-    )
-    weather_collection(responses.sparkSession, target).merge(
-        documents, lambda stored, batch: upsert(stored, batch, ["day", "city"], FETCH_ORDER)
-    )
+    collection = weather_collection(responses.sparkSession, target)
+
+    def merge(weather: DataFrame) -> None:
+        tags = {"weather_date": utc_midnight("fetched_at"), "source": F.lit(SOURCE_TAG)}
+        documents = last_of_day(weather).withColumns(tags)
+        collection.merge(documents, lambda stored, batch: upsert(stored, batch, ["day", "city"], FETCH_ORDER))
+
+    store_usable(complete_weather(responses), merge, target)
 
 
 def upsert_daily_weather(spark: SparkSession, source: str, target: str) -> DataFrame:

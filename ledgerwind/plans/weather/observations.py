@@ -18,12 +18,11 @@ from ledgerwind.plans.weather.answers import (
     first_description,
     parse_answers,
     read_responses,
-    set_aside,
+    store_usable,
     usable,
 )
 from ledgerwind.sources.tables import AppendTable
 from ledgerwind.sources.weather_service import FETCH_ORDER
-from ledgerwind.workspace import materialize
 
 KEY = ("city_id", "obs_time")
 OBSERVATION_SCHEMA = f"""
@@ -105,12 +104,12 @@ def observation_collection(spark: SparkSession, target: str) -> AppendTable:
 
 def store_observations(responses: DataFrame, target: str) -> DataFrame:
     """Store the observations that are new, set unusable responses aside, and return all that were offered."""
-    answers = materialize(polled_answers(responses, ANSWER_SCHEMA))
-    set_aside(answers, target)
-    offered = build_observation(usable(answers))
     collection = observation_collection(responses.sparkSession, target)
-    collection.insert_if_absent(offered, KEY, ["ingest_time", "response_id"])
-    return offered
+
+    def insert(answers: DataFrame) -> None:
+        collection.insert_if_absent(build_observation(answers), KEY, ["ingest_time", "response_id"])
+
+    return build_observation(store_usable(polled_answers(responses, ANSWER_SCHEMA), insert, target))
 
 
 def load_observations(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""CSV files with a header. Commas, quotes, line breaks and outer spaces survive writing and reading.
+"""CSV files with a header. Commas, quotes, line breaks, outer spaces and empty texts survive a round trip.
 
 A file whose fields may hold line breaks can only be read from its start, so by default each file is one
-task. For very large files that have no such fields, pass ``line_breaks=False`` and Spark will split them.
+task. For very large files without such fields, turn ``settings.CSV_LINE_BREAKS`` off and Spark splits them.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from ledgerwind import settings
 from ledgerwind.functions.columns import Schema, as_schema, named
 from ledgerwind.functions.text import MISSING_TEXTS
 from ledgerwind.operators.cleaning import normalize_missing, parse_columns, parse_text
@@ -37,24 +38,24 @@ def csv_copy(rows: DataFrame) -> str:
     return path
 
 
-def csv_scan_strings(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def csv_scan_strings(spark: SparkSession, path: str) -> DataFrame:
     """Read every field as text, under the header's names without their outer spaces.
 
     All files must have the same header; one that differs fails the read instead of mixing up columns.
     """
-    texts = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
+    texts = spark.read.options(**_read_options(spark), enforceSchema=False).csv(path)
     return texts.select(*[named(name).alias(name.strip(" ")) for name in texts.columns])
 
 
-def csv_scan_typed(spark: SparkSession, path: str, schema: Schema, line_breaks: bool = True) -> DataFrame:
+def csv_scan_typed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read with a schema that is applied by position. A field that cannot be parsed becomes null."""
-    texts = spark.read.schema(_as_text(schema)).options(**_DIALECT, multiLine=line_breaks).csv(path)
+    texts = spark.read.schema(_as_text(schema)).options(**_read_options(spark)).csv(path)
     return parse_columns(texts, schema)
 
 
 def csv_stream(spark: SparkSession, path: str, schema: Schema, **options) -> DataFrame:
     """Like :func:`csv_scan_typed`, as a stream of the files that arrive in a folder."""
-    reader = spark.readStream.schema(_as_text(schema)).options(**_DIALECT, multiLine=True, **options)
+    reader = spark.readStream.schema(_as_text(schema)).options(**_read_options(spark), **options)
     return parse_columns(reader.csv(path), schema)
 
 
@@ -63,13 +64,12 @@ def csv_scan_inferred(
     path: str,
     date_columns: Sequence[str] = (),
     missing: Sequence[str] = MISSING_TEXTS,
-    line_breaks: bool = True,
 ) -> DataFrame:
     """Read without a schema: a column gets the narrowest type that fits all its values.
 
     Unlike in Spark's own inference, the ``missing`` texts become null and keep no column from being numeric.
     """
-    texts = normalize_missing(csv_scan_strings(spark, path, line_breaks), missing)
+    texts = normalize_missing(csv_scan_strings(spark, path), missing)
     unknown = set(date_columns) - set(texts.columns)
     if unknown:
         raise ValueError(f"{path} has no column named {', '.join(sorted(unknown))}")
@@ -77,13 +77,13 @@ def csv_scan_inferred(
     return parse_columns(texts, StructType([StructField(name, kinds[name]) for name in texts.columns]))
 
 
-def csv_scan_lines(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def csv_scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read every field as text, for jobs in which the first line or the delivering file matters.
 
     Unless the files carry these columns themselves, ``source_file`` is the file's name and ``line_id``
     counts the lines of all files, taken in order of their paths.
     """
-    lines = csv_scan_strings(spark, path, line_breaks)
+    lines = csv_scan_strings(spark, path)
     if "source_file" not in lines.columns:
         lines = lines.withColumn("source_file", F.col("_metadata.file_name"))
     if "line_id" in lines.columns:
@@ -93,6 +93,12 @@ def csv_scan_lines(spark: SparkSession, path: str, line_breaks: bool = True) ->
     return number_rows(positioned, ["_position"], "line_id").drop("_position")
 
 
+def _read_options(spark: SparkSession) -> dict[str, object]:
+    # Spark reads an unquoted empty field as ``nullValue`` and that as null. Left at its default, the empty
+    # text, it would turn a quoted empty text into null as well.
+    return {**_DIALECT, "nullValue": "\0no value\0", "multiLine": settings.csv_line_breaks(spark)}
+
+
 def _as_text(schema: Schema) -> StructType:
     return StructType([StructField(name, StringType()) for name in as_schema(schema).names])
 

@@ -4,53 +4,38 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ledgerwind.functions.columns import Schema, as_schema, named
-from ledgerwind.functions.json import from_wire, to_extended, wire_type
-from ledgerwind.operators.documents import STRICT_JSON, parse_documents
-from ledgerwind.operators.joins import matching, unmatched
+from ledgerwind.functions.columns import Schema, named
+from ledgerwind.functions.extended_json import wrap
+from ledgerwind.operators.documents import parse_extended_documents
 
 
 def document_sink(
     documents: DataFrame, path: str, mode: str = "overwrite", iso_dates: Collection[str] = ()
 ) -> None:
     """Write one document per line. Dates hold epoch milliseconds, or ISO text in the ``iso_dates`` fields."""
-    wrapped = [to_extended(named(f.name), f.dataType, f.name, iso_dates).alias(f.name) for f in documents.schema]
+    wrapped = [wrap(named(f.name), f.dataType, f.name, iso_dates).alias(f.name) for f in documents.schema]
     documents.select(*wrapped).write.mode(mode).option("timeZone", "UTC").json(path)
 
 
 def document_scan(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read documents into ``schema``, unwrapping object ids, dates and numbers.
 
-    Each file may hold one document per line, which Spark can split, or one array over many lines. A line
-    that is no document fails the read, since an export that lacks documents must not pass for whole.
+    Each file may hold one document per line, which Spark can split, or one array, which a task reads whole.
+    Anything else fails the read, since an export that lacks documents must not pass for complete.
     """
-    schema = as_schema(schema)
-    lines = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
-    lines = lines.where(F.col("value").rlike(r"\S"))
-    array_files = _array_files(lines)
-
-    listed = parse_documents(unmatched(lines, array_files, ["file"]), "value", schema, "document", extended=True)
-    damaged = F.raise_error(F.concat(F.lit("A line is not a JSON document in "), "file"))
-    listed = listed.select(F.coalesce("document", damaged).alias("document"))
-    arrayed = matching(_read_arrays(spark, path, schema), array_files, ["file"]).drop("file")
-    return listed.union(arrayed).select("document.*")
-
-
-def _array_files(lines: DataFrame) -> DataFrame:
-    """The files whose first line opens an array."""
-    opening = lines.where(F.col("split_start") == 0).select(
-        "file", F.col("value").rlike(r"^\s*\[").alias("opens"), F.monotonically_increasing_id().alias("line")
-    )
-    return opening.groupBy("file").agg(F.min_by("opens", "line").alias("opens")).where("opens").select("file")
-
-
-def _read_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    parsed = spark.read.schema(wire_type(schema, extended=True)).options(**STRICT_JSON, multiLine=True).json(path)
-    document = from_wire(F.struct(*map(named, schema.names)), schema, extended=True)
-    return parsed.select(document.alias("document"), F.col("_metadata.file_path").alias("file"))
+    parsed = parse_extended_documents(_document_texts(spark, path), "text", schema, "document")
+    damaged = F.raise_error(F.concat(F.lit("Found something other than a JSON document in "), "file"))
+    return parsed.select(F.coalesce("document", damaged).alias("document")).select("document.*")
+
+
+def _document_texts(spark: SparkSession, path: str) -> DataFrame:
+    file, text = F.col("_metadata.file_path").alias("file"), F.col("value")
+    lines = spark.read.text(path)
+    array_files = [row.file for row in lines.where(text.rlike(r"^\s*\[")).select(file).distinct().collect()]
+    listed = lines.where(~file.isin(array_files) & text.rlike(r"\S")).select(file, text.alias("text"))
+    if not array_files:
+        return listed
+    elements = F.explode(F.from_json(text, "array<string>", {"mode": "FAILFAST"}))
+    arrays = spark.read.text(path, wholetext=True).where(file.isin(array_files))
+    return listed.union(arrays.select(file, elements))

@@ -57,7 +57,8 @@ class RecordedService:
     def __call__(self, requests: DataFrame) -> DataFrame:
         keys = ["lookup_by", "city"]
         by_name = self.log.where(F.col("lookup_by") == "name").select(*keys, *FETCH_ORDER, "http_status", "body")
-        last = latest_per_key(matching(by_name, requests, ["city"]), keys, FETCH_ORDER)
+        # With few requests, Spark applies this filter before it shuffles any bodies.
+        last = matching(latest_per_key(by_name, keys, FETCH_ORDER), requests, keys)
         status = F.when(F.col("response_id").isNull(), HTTP_NOT_FOUND).otherwise(F.col("http_status"))
         answered = lookup_join(requests, last, keys).withColumn("http_status", status)
         return answered.select(*as_schema(RESPONSE_SCHEMA).names)

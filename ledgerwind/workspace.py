@@ -1,9 +1,15 @@
-"""Working storage that every executor can reach, so that losing an executor loses no data."""
+"""Running the steps of a job.
+
+Working data goes to storage that every executor can reach, so losing an executor loses none of it.
+"""
 
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,6 +39,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results in order. A failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="ledgerwind-", ignore_cleanup_errors=True)
