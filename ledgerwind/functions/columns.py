@@ -32,6 +32,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
+    return functools.reduce(operator.or_, conditions, F.lit(False))
+
+
 def all_present(*values: ColumnOrName) -> Column:
     """True where none of the values is null."""
     return all_of(as_column(value).isNotNull() for value in values)

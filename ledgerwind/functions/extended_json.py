@@ -25,7 +25,7 @@ _NUMERIC_DATE = r'"\$date"(?=\s*:\s*-?\d)'
 
 def simplify_text(text: Column, declared: StructType) -> Column:
     """The text with wrapped numbers as plain ones, so that each field has the one type in :func:`wire_type`."""
-    plain = F.regexp_replace(text, _WRAPPED_NUMBER, "$1$2")
+    plain = F.when(text.contains("$number"), F.regexp_replace(text, _WRAPPED_NUMBER, "$1$2")).otherwise(text)
     has_dates = TimestampType.typeName() in declared.simpleString()
     return F.regexp_replace(plain, _NUMERIC_DATE, '"milliseconds"') if has_dates else plain
 

@@ -5,14 +5,14 @@ drops a whole list for one bad element. These functions find the few documents t
 and read them again, exactly, as variants.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, NumericType, StringType, StructType
 
-# What the parser makes of an object, list, number or truth value, between the separators used below.
-_NOT_A_STRING = r'\x00(?:[\[{"]|(?:true|false|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?:\x00|\z))'
+from ledgerwind.functions.columns import any_of
+
+# What the parser makes of an object, list, number or truth value when it is asked for a string.
+_NOT_A_STRING = r'^(?:[\[{"]|(?:true|false|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)\z)'
 
 _VARIANT_KINDS = {
     StringType: "^STRING",
@@ -22,9 +22,13 @@ _VARIANT_KINDS = {
 }
 
 
-def has_doubtful_text(parsed: Column, declared: StructType) -> Column:
-    """Whether some text field reads like another kind of JSON value, and so may have been one."""
-    return F.concat_ws("\0", F.lit(""), *_texts(parsed, declared)).rlike(_NOT_A_STRING)
+def has_doubtful_text(parsed: Column, declared: DataType) -> Column:
+    """True if some text in a parsed value reads like another kind of JSON value, and so may have been one."""
+    if isinstance(declared, StructType):
+        return any_of(has_doubtful_text(parsed[f.name], f.dataType) for f in declared)
+    if isinstance(declared, ArrayType):
+        return F.exists(parsed, lambda item: has_doubtful_text(item, declared.elementType))
+    return parsed.rlike(_NOT_A_STRING) if isinstance(declared, StringType) else F.lit(False)
 
 
 def from_variant(value: Column, declared: DataType) -> Column:
@@ -42,14 +46,3 @@ def from_variant(value: Column, declared: DataType) -> Column:
         if isinstance(declared, family):
             return F.when(kind.rlike(pattern), value.try_cast(declared))
     raise TypeError(f"JSON has no value of type {declared.simpleString()}")
-
-
-def _texts(value: Column, declared: DataType, in_list: bool = False) -> Iterator[Column]:
-    """Every text field; those inside lists come as arrays of text."""
-    if isinstance(declared, StructType):
-        for field in declared:
-            yield from _texts(value[field.name], field.dataType, in_list)
-    elif isinstance(declared, ArrayType):
-        yield from _texts(F.flatten(F.array_compact(value)) if in_list else value, declared.elementType, True)
-    elif isinstance(declared, StringType):
-        yield value

@@ -12,7 +12,7 @@ from ledgerwind.operators.medians import approximate_median
 from ledgerwind.plans.sales import lines, transactions, with_weather
 from ledgerwind.sources.catalog import read_table, table_path
 from ledgerwind.sources.csv import csv_copy
-from ledgerwind.sources.jdbc import Database, configured_database
+from ledgerwind.sources.jdbc import configured_database
 from ledgerwind.workspace import new_folder
 
 
@@ -71,9 +71,9 @@ def top_customers(spark: SparkSession, tables: str) -> DataFrame:
     return transactions.top_customers(_transactions(spark, tables))
 
 
-def transactions_database_extract(spark: SparkSession, tables: str, database: Database | None = None) -> DataFrame:
-    """Every transaction after a trip through a new database table, with its amount."""
-    database = database or configured_database(spark)
+def transactions_database_extract(spark: SparkSession, tables: str) -> DataFrame:
+    """Every transaction after a trip through a new table in the configured database, with its amount."""
+    database = configured_database(spark)
     table = f"transactions_{uuid.uuid4().hex[:12]}"
     transactions.append_to_database(_transactions(spark, tables), database, table)
     return transactions.extract_from_database(spark, database, table)

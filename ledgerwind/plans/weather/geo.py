@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwind.functions.columns import ColumnOrName
 from ledgerwind.functions.geo import geojson_point
 from ledgerwind.operators.joins import lookup_join, lookup_with_default
 from ledgerwind.operators.ranking import latest_per_key
@@ -26,7 +27,8 @@ REPORT_SCHEMA = f"""
     geojson_location struct<type string, coordinates array<double>>"""
 
 _POSITION = ("latitude", "longitude")
-_MAP_FIELDS = "coord struct<lon double, lat double>, main struct<temp double>, weather array<struct<description string>>"
+_MAP_FIELDS = """
+    coord struct<lon double, lat double>, main struct<temp double>, weather array<struct<description string>>"""
 
 
 def report_collection(spark: SparkSession, target: str) -> AppendTable:
@@ -76,16 +78,14 @@ def fetch_audit(locations: DataFrame, responses: DataFrame) -> DataFrame:
 
 def map_reports(responses: DataFrame) -> DataFrame:
     """Every successful lookup by coordinates, with the fields that the map shows and the position asked for."""
-    return usable(parse_answers(responses, "coord", _MAP_FIELDS)).select(
-        "response_id",
-        F.col("city").alias("city_name"),
-        F.col("answer.main.temp").alias("temperature"),
-        F.coalesce(first_description("answer.weather"), F.lit(UNKNOWN_CONDITION)).alias("condition"),
-        "answer.coord.lat",
-        "answer.coord.lon",
-        F.col("fetched_at").alias("fetch_timestamp"),
-        *_POSITION,
-    )
+    answers = usable(parse_answers(responses, "coord", _MAP_FIELDS))
+    tagged = answers.withColumnsRenamed({"city": "city_name_clean", "fetched_at": "fetch_timestamp"})
+    return tagged.select("*", "answer.*").select(*_shown_fields(), *_POSITION)
+
+
+def stored_map_reports(spark: SparkSession, target: str) -> DataFrame:
+    """The fields that the map shows of each report stored at ``target``, for the views by city name below."""
+    return report_collection(spark, target).read().select(*_shown_fields())
 
 
 def latest_reports(reports: DataFrame) -> DataFrame:
@@ -119,3 +119,15 @@ def temperature_history(reports: DataFrame, city: str | None = None) -> DataFram
     numbered = number_rows(series, REPORT_ORDER, "position", keys=["city_name"])
     history = numbered.select("city_name", "position", "fetch_timestamp", "temperature")
     return history if city is None else history.orderBy("position")
+
+
+def _shown_fields() -> list[ColumnOrName]:
+    return [
+        "response_id",
+        F.col("city_name_clean").alias("city_name"),
+        F.col("main.temp").alias("temperature"),
+        F.coalesce(first_description("weather"), F.lit(UNKNOWN_CONDITION)).alias("condition"),
+        "coord.lat",
+        "coord.lon",
+        "fetch_timestamp",
+    ]

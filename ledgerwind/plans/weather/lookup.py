@@ -1,17 +1,21 @@
 """Asking a weather service about places. Raw answers are always stored before they are used."""
 
+import os
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwind.plans.locations.places import fetch_batch, location_table
 from ledgerwind.plans.weather.answers import parse_answers
 from ledgerwind.sources.tables import AppendTable
-from ledgerwind.sources.weather_service import RESPONSE_SCHEMA, LookupBy, Service, weather_requests
+from ledgerwind.sources.weather_service import RESPONSE_SCHEMA, HttpService, LookupBy, Service, weather_requests
 from ledgerwind.workspace import materialize
 
 FailurePolicy = Literal["fail", "keep", "skip"]
 
+API_KEY_VARIABLE = "WEATHER_API_KEY"
+
 
 class LookupFailed(RuntimeError):
     """A lookup failed under the policy ``fail``."""
@@ -27,6 +31,29 @@ def fetch_responses(places: DataFrame, lookup_by: LookupBy, service: Service, la
     return responses
 
 
+def fetch_live_weather(
+    spark: SparkSession,
+    locations: str,
+    url: str,
+    landing: str,
+    lookup_by: LookupBy = "coord",
+    quota: int | None = None,
+    calls_per_second: float = 1.0,
+    connections: int = 1,
+) -> DataFrame:
+    """Call the service at ``url`` for the stored locations and add its raw responses to ``landing``.
+
+    All locations are fetched unless the service sets a ``quota`` per run. The access key comes from the
+    environment variable ``WEATHER_API_KEY``.
+    """
+    service = HttpService(
+        url, os.environ[API_KEY_VARIABLE], calls_per_second=calls_per_second, connections=connections
+    )
+    stored = location_table(spark, locations).read()
+    places = stored if quota is None else fetch_batch(stored, quota)
+    return fetch_responses(places.withColumnRenamed("city_name", "city"), lookup_by, service, landing)
+
+
 def lookup_by_city(
     places: DataFrame, service: Service, landing: str, on_failure: FailurePolicy = "keep"
 ) -> DataFrame:

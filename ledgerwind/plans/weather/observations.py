@@ -3,6 +3,8 @@
 The key is the answer's city id and observation time. The first delivery counts; revisions are ignored.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,6 +135,13 @@ def daily_temperature_stats(observed: DataFrame) -> DataFrame:
     )
 
 
+def stored_daily_stats(spark: SparkSession, target: str, days: Collection[str] | None = None) -> DataFrame:
+    """:func:`daily_temperature_stats` of the observations stored at ``target``, for all days or for some."""
+    stored = observation_collection(spark, target).read(days)
+    observed = stored.select("city_id", F.col("city.name").alias("city_name"), "day", "main.temp_c")
+    return daily_temperature_stats(observed)
+
+
 def key_conflicts(delivered: DataFrame) -> DataFrame:
     """The observations with several :func:`readings`, and how many temperatures these claim."""
     return repeated_keys(

@@ -7,13 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerwind.functions.dates import utc_date
 from ledgerwind.plans.weather.daily import merge_daily_weather
 from ledgerwind.plans.weather.geo import UNKNOWN_CITY, latest_reports, map_reports
-from ledgerwind.plans.weather.observations import (
-    KEY,
-    daily_temperature_stats,
-    observation_collection,
-    readings,
-    store_observations,
-)
+from ledgerwind.plans.weather.observations import KEY, readings, store_observations, stored_daily_stats
 from ledgerwind.sources.tables import VersionedTable, partitions_of
 from ledgerwind.sources.weather_service import FETCH_ORDER, RESPONSE_SCHEMA
 from ledgerwind.streaming.runner import Pace, read_landing, start
@@ -47,10 +41,7 @@ def track_daily_stats(spark: SparkSession, landing: str, target: str, pace: Pace
 
     def refresh(batch: DataFrame, label: str) -> None:
         days = partitions_of(store_observations(batch, target), "day")
-        observed = observation_collection(spark, target).read(days).select(
-            "city_id", F.col("city.name").alias("city_name"), "day", "main.temp_c"
-        )
-        _stats_table(spark, target).replace_partitions(daily_temperature_stats(observed), label=label)
+        _stats_table(spark, target).replace_partitions(stored_daily_stats(spark, target, days), label=label)
 
     return start(read_landing(spark, landing, RESPONSE_SCHEMA, pace), refresh, target, "daily-stats", pace)
 
