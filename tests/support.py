@@ -1,7 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import json
 import math
 from collections.abc import Sequence
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -20,6 +22,37 @@ def source_rows(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFr
     return values_source(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
 
 
+def write_source(spark: SparkSession, table: str, rows: Sequence[dict], folder: Path) -> str:
+    """Add rows of a source table to a Parquet folder and return its path."""
+    source_rows(spark, table, rows).coalesce(1).write.mode("append").parquet(str(folder))
+    return str(folder)
+
+
+def response(number: int, lookup_by: str, city: str, answer: object, status: int | None = 200, hour: int = 0) -> dict:
+    """A made-up response of the weather service, fetched ``hour`` hours into 1 June 2025."""
+    return {
+        "response_id": number,
+        "fetched_at": datetime(2025, 6, 1, tzinfo=UTC) + timedelta(hours=hour),
+        "lookup_by": lookup_by,
+        "city": city,
+        "http_status": status,
+        "body": json.dumps(answer),
+    }
+
+
+def employee(number: int) -> dict:
+    """A made-up employee in the first role and department."""
+    return {
+        "employee_id": number,
+        "first_name": "Ana",
+        "last_name": "Test",
+        "email": f"{number}@staff.example",
+        "hire_date": date(2025, 1, 1),
+        "role_code": 1,
+        "department_code": 1,
+    }
+
+
 def rows_of(result: DataFrame | pa.Table, ordered: bool = False) -> list[tuple]:
     """The rows as plain tuples, sorted unless their order is under test."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
