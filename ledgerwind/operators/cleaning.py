@@ -10,8 +10,9 @@ from ledgerwind.functions.columns import Schema, all_of, as_schema, named
 from ledgerwind.functions.dates import parse_date
 from ledgerwind.functions.numbers import nan_to_null, parse_double, parse_integer, round_to_decimal
 from ledgerwind.functions.text import MISSING_TEXTS, null_if_missing
-from ledgerwind.operators.joins import unmatched
+from ledgerwind.operators.joins import broadcast_if_small, lookup_join
 from ledgerwind.operators.medians import exact_median
+from ledgerwind.workspace import materialize
 
 Median = Callable[[DataFrame, Column], float | None]
 
@@ -86,5 +87,6 @@ def conversion_fails(conversions: Mapping[str, Column]) -> Column:
 
 def cast_all_or_nothing(rows: DataFrame, conversions: Mapping[str, Column], batch: str) -> DataFrame:
     """Convert columns, leaving out every ``batch`` in which even one value cannot be converted."""
-    spoiled = rows.where(conversion_fails(conversions))
-    return unmatched(rows, spoiled, [batch], nulls_match=True).withColumns(dict(conversions))
+    spoiled = materialize(rows.where(conversion_fails(conversions)).select(batch).distinct())
+    sound = lookup_join(rows, broadcast_if_small(spoiled), [batch], "left_anti", nulls_match=True)
+    return sound.withColumns(dict(conversions))

@@ -1,7 +1,7 @@
 """Joins of many rows to a table that has one row per key.
 
-Nothing here forces a broadcast. Spark broadcasts a side that it finds to be small, and otherwise shuffles
-both and splits the partitions of hot keys over several tasks.
+A lookup that grows with the data is never broadcast unmeasured. Spark broadcasts it if it turns out to be
+small, and otherwise shuffles both sides and splits the partitions of hot keys over several tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.columns import all_of, all_present
 
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Count a narrow, stored lookup and mark it for broadcast if it is small.
+
+    Left to itself, Spark starts shuffling the large side of a join before it learns the other's size.
+    """
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind import settings
 from ledgerwind.functions.columns import ColumnOrName
-from ledgerwind.operators.joins import lookup_join
+from ledgerwind.operators.joins import broadcast_if_small, lookup_join
 from ledgerwind.workspace import materialize
 
 SLICE = "_slice"
@@ -64,7 +64,9 @@ def over_earlier_rows(
     hot_keys = materialize(sizes.where(F.col("_size") > settings.max_group_rows(rows.sparkSession)).select(*keys))
     if hot_keys.isEmpty():
         return _scan(rows, keys, order, columns)
-    ordinary, hot = (lookup_join(rows, hot_keys, keys, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    hot_keys = broadcast_if_small(hot_keys)
+    hot = lookup_join(rows, hot_keys, keys, "left_semi", nulls_match=True)
+    ordinary = lookup_join(rows, hot_keys, keys, "left_anti", nulls_match=True)
     return _scan(ordinary, keys, order, columns).union(_scan_in_slices(hot, keys, order, columns))
 
 

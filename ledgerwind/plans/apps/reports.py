@@ -37,7 +37,7 @@ def top_paid_by_rating(apps: DataFrame, min_reviews: int = MIN_REVIEWS, k: int =
 
 def type_summary(apps: DataFrame) -> DataFrame:
     """Listings, installs, their shares and the mean rating per app type."""
-    types = _summary(apps, "app_type", "app_count")
+    types = _installs_as_double(_summary(apps, "app_type", "app_count"))
     return share_of_total(types, app_share="app_count", install_share="total_installs").select(
         "app_type", "app_count", "total_installs", "app_share", "install_share", "avg_rating"
     )
@@ -45,26 +45,27 @@ def type_summary(apps: DataFrame) -> DataFrame:
 
 def category_summary(apps: DataFrame) -> DataFrame:
     """Listings, installs and the mean rating per category, most installed first."""
-    return _summary(apps, "category", "num_apps").orderBy(*highest_first(["total_installs"], ["category"]))
+    categories = _summary(apps, "category", "num_apps")
+    return _installs_as_double(categories.orderBy(*highest_first(["total_installs"], ["category"])))
 
 
 def insights(apps: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
     """One row of findings: totals, free against paid, the top category, the best paid app and correlation."""
     apps = materialize(apps)
     paid_rating = F.when(_is("Paid"), F.col("rating"))
+    installs = F.sum(_installs()).cast("double")
+    free_installs = F.sum(F.when(_is("Free"), _installs())).cast("double")
     totals = apps.agg(
         F.count("*").alias("total_apps"),
-        F.sum(_installs()).alias("total_installs"),
+        installs.alias("total_installs"),
         share(F.count_if(_is("Free")), F.count("*")).alias("free_share_apps"),
-        share(F.sum(F.when(_is("Free"), _installs())), F.sum(_installs())).alias("free_share_installs"),
+        share(free_installs, installs).alias("free_share_installs"),
         F.avg(F.when(_is("Free"), F.col("rating"))).alias("avg_rating_free"),
         F.avg(paid_rating).alias("avg_rating_paid"),
         guarded_corr("price", paid_rating).alias("corr_price_rating"),
     )
-    category = category_summary(apps).limit(1).select(
-        F.coalesce("category", F.lit("Unknown")).alias("top_category"),
-        F.col("total_installs").alias("top_category_installs"),
-    )
+    leader = category_summary(apps).limit(1).fillna({"category": "Unknown"})
+    category = leader.select("category", "total_installs").toDF("top_category", "top_category_installs")
     contenders = _well_reviewed_paid(apps, min_reviews).select("app", "rating", "reviews")
     best = best_row(contenders, ["rating", "reviews"]).toDF("best_paid_app", "best_paid_rating", "best_paid_reviews")
     *figures, correlation = totals.columns
@@ -111,5 +112,9 @@ def _is(app_type: str) -> Column:
 
 
 def _installs() -> Column:
-    """Installs as doubles, since their sum can pass the largest 64-bit integer."""
-    return F.col("installs").cast("double")
+    """Installs as decimals, whose sum is exact even beyond the largest 64-bit integer."""
+    return F.col("installs").cast("decimal(20,0)")
+
+
+def _installs_as_double(summary: DataFrame) -> DataFrame:
+    return summary.withColumn("total_installs", F.col("total_installs").cast("double"))

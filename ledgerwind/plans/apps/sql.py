@@ -44,7 +44,7 @@ CATEGORY_SUMMARY = f"""
 WITH {_APPS}
 SELECT category, count(*) AS num_apps, CAST(sum(installs) AS DOUBLE) AS total_installs,
        avg(rating) AS avg_rating
-FROM apps GROUP BY category ORDER BY total_installs DESC, category
+FROM apps GROUP BY category ORDER BY sum(installs) DESC, category
 """
 
 LISTING_FINDINGS = f"""

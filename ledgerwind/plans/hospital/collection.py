@@ -15,7 +15,7 @@ from ledgerwind.operators.documents import (
     update_first_match,
 )
 from ledgerwind.sources.csv import csv_sink
-from ledgerwind.sources.tables import overwrite_table
+from ledgerwind.sources.tables import write_table
 from ledgerwind.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -106,7 +106,7 @@ def update_statuses(requests: DataFrame, target: str) -> DataFrame:
         path=STATUS_PATH,
         eligible=is_appointment(),
     )
-    return overwrite_table(updated, target)
+    return write_table(updated, target)
 
 
 def delete_documents(requests: DataFrame, target: str) -> DataFrame:
@@ -118,6 +118,6 @@ def delete_documents(requests: DataFrame, target: str) -> DataFrame:
     documents = inserted_documents(parsed)
     unnamed = delete_by_key(documents, readable(parsed, DELETE_BY_ID), ["_id"])
     remaining = delete_first_match(unnamed, readable(parsed, DELETE_ONE), key="manual_id", doc_id="doc_id")
-    stored = overwrite_table(remaining, target)
+    stored = write_table(remaining, target)
     log.info("Deleted %d documents", documents.count() - stored.count())
     return stored

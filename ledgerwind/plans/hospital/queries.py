@@ -15,9 +15,8 @@ def hospital_requests_replay(spark: SparkSession, tables: str) -> DataFrame:
     """The collection after all inserts, status changes and deletes, taken in request order."""
     stored = replay.rebuild_collection(spark, table_path(tables, _REQUESTS), new_folder(spark, "hospital"))
     patient = F.coalesce("patient_patient_id", "patient_id").alias("patient_id")
-    return _flat(
-        stored, "doc_id", "object_id", "entity_type", "manual_id", patient, "status", "appointment_date", "appointment_status"
-    )
+    appointment = ("appointment_date", "appointment_status")
+    return _flat(stored, "doc_id", "object_id", "entity_type", "manual_id", patient, "status", *appointment)
 
 
 def hospital_request_audit(spark: SparkSession, tables: str) -> DataFrame:

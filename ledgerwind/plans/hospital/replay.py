@@ -32,7 +32,7 @@ from ledgerwind.plans.hospital.collection import (
     parse_requests,
 )
 from ledgerwind.sources.catalog import SCHEMAS
-from ledgerwind.sources.tables import overwrite_table
+from ledgerwind.sources.tables import write_table
 from ledgerwind.workspace import materialize
 
 CHANGING_TYPES = (INSERT, SET_STATUS, DELETE_ONE, DELETE_BY_ID)
@@ -95,8 +95,8 @@ def rebuild_collection(spark: SparkSession, source: str, target: str) -> DataFra
     unreadable = parsed.where(F.col("content").isNull()).select(
         "request_id", "request_type", F.col("unreadable").alias("payload")
     )
-    overwrite_table(unreadable, f"{target}/unreadable")
-    return overwrite_table(replay(parsed), f"{target}/documents")
+    write_table(unreadable, f"{target}/unreadable", "overwrite")
+    return write_table(replay(parsed), f"{target}/documents", "overwrite")
 
 
 def request_audit(requests: DataFrame) -> DataFrame:
@@ -105,8 +105,9 @@ def request_audit(requests: DataFrame) -> DataFrame:
     effects = trace_effects(parsed)
     deletions = effects.removals.select("request_id", F.lit(True).alias("modified")).distinct()
     matches = deletions.union(effects.status_changes.select("request_id", "modified"))
-    outcomes = parsed.select("request_id", "request_type", F.col("content").isNotNull().alias("readable"))
-    return outcomes.join(matches, "request_id", "left").groupBy("request_type").agg(
+    sent = parsed.select("request_id", "request_type", F.col("content").isNotNull().alias("readable"))
+    outcomes = sent.join(matches, "request_id", "left")
+    return outcomes.groupBy("request_type").agg(
         F.count("*").alias("requests"),
         F.count_if(~F.col("readable")).alias("unreadable"),
         F.count("modified").alias("matched"),
@@ -130,22 +131,18 @@ def _with_expiry(events: DataFrame) -> DataFrame:
 
 def _taken_by_delete_one(documents: DataFrame, deletes: DataFrame) -> DataFrame:
     """The ``doc_id`` of each document that a ``delete_one`` removes, and that request as ``taken_by``."""
-    arrivals_and_exits = documents.select("manual_id", "doc_id", F.explode(F.array("doc_id", "expires")).alias("moment"))
+    arrival_and_exit = F.explode(F.array("doc_id", "expires")).alias("moment")
+    movements = documents.select("manual_id", "doc_id", arrival_and_exit).dropna()
     calls = deletes.select("manual_id", F.lit(None).alias("doc_id"), F.col("request_id").alias("moment"))
-    is_call = F.col("doc_id").isNull()
-    timeline = materialize(
-        over_earlier_rows(
-            arrivals_and_exits.dropna().union(calls), ["manual_id"], ["moment", "doc_id"], turns_past=count_of(is_call)
-        )
-    )
-    members = timeline.where(~is_call).groupBy(F.col("manual_id").alias("queue"), F.col("doc_id").alias("member")).agg(
-        (F.min("turns_past") + 1).alias("first_turn"),
-        F.max(F.when(F.col("moment") > F.col("doc_id"), F.col("turns_past"))).alias("last_turn"),
-    )
-    turns = timeline.where(is_call).select(
-        F.col("manual_id").alias("queue"), (F.col("turns_past") + 1).alias("turn"), F.col("moment").alias("taken_by")
-    )
-    return serve_in_order(members).join(turns, ["queue", "turn"]).select(F.col("member").alias("doc_id"), "taken_by")
+    entries = movements.union(calls).toDF("queue", "member", "moment")
+    is_call, is_exit = F.col("member").isNull(), F.col("moment") > F.col("member")
+    timeline = materialize(over_earlier_rows(entries, ["queue"], ["moment", "member"], turns=count_of(is_call)))
+
+    first_turn = (F.min("turns") + 1).alias("first_turn")
+    last_turn = F.max(F.when(is_exit, F.col("turns"))).alias("last_turn")
+    served = serve_in_order(timeline.where(~is_call).groupBy("queue", "member").agg(first_turn, last_turn))
+    turns = timeline.where(is_call).select("queue", (F.col("turns") + 1).alias("turn"), "moment")
+    return served.join(turns, ["queue", "turn"]).select("member", "moment").toDF("doc_id", "taken_by")
 
 
 def _first_match_periods(fates: DataFrame) -> DataFrame:

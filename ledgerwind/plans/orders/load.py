@@ -23,14 +23,14 @@ from ledgerwind.operators.constraints import (
 )
 from ledgerwind.operators.joins import flag_matches
 from ledgerwind.plans.orders.schema import NAME_LENGTH, PRICE_TYPE, TABLES, TOTAL_TYPE, read_source
-from ledgerwind.sources.tables import overwrite_table
+from ledgerwind.sources.tables import AppendTable, write_table
 from ledgerwind.workspace import concurrently, materialize
 
 _AMOUNT_COLUMNS = {"orders": "total_amount", "order_lines": "line_total"}
 
 
 def load_order_schema(spark: SparkSession, tables: str, target: str) -> DataFrame:
-    """Load the source tables in the folder ``tables`` into the order schema at ``target``."""
+    """Load the source tables in the folder ``tables`` into a new order schema at ``target``."""
     return load_tables(target, **{table: read_source(spark, tables, table) for table in TABLES})
 
 
@@ -40,7 +40,7 @@ def load_tables(
     """Write the four typed tables, parents first, and return :func:`load_summary`.
 
     A row that breaks a constraint goes to ``refused/<table>`` as it came, with the first ``rule`` it broke.
-    Its children are then refused too.
+    Its children are then refused too. Customers, products and orders must each have unique ids.
     """
     spark = orders.sparkSession
     customers, products = concurrently(
@@ -74,10 +74,16 @@ def load_summary(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def combine_order_batches(batches: Iterable[DataFrame], load_time: datetime | None = None) -> DataFrame:
-    """All batches as one. A batch without ``sale_date`` gets the load time; an explicit null stays null."""
+def append_order_batches(batches: Iterable[DataFrame], target: str, load_time: datetime | None = None) -> DataFrame:
+    """Append batches to the table at ``target`` and return it.
+
+    A batch without ``sale_date`` gets the load time, by default now in UTC; an explicit null stays null.
+    """
     defaults = {"sale_date": wall_time(load_time or datetime.now(UTC))}
-    return functools.reduce(DataFrame.unionByName, [apply_defaults(batch, defaults) for batch in batches])
+    orders = functools.reduce(DataFrame.unionByName, [apply_defaults(batch, defaults) for batch in batches])
+    table = AppendTable(orders.sparkSession, target, orders.schema)
+    table.append(orders)
+    return table.read()
 
 
 def _store(target: str, table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -85,8 +91,8 @@ def _store(target: str, table: str, rows: DataFrame, rules: Sequence[Rule]) -> D
     accepted = conform_types(judged.where(F.col("rule").isNull()), TABLES[table])
     stored, _ = concurrently(
         rows.sparkSession,
-        lambda: overwrite_table(accepted, f"{target}/{table}"),
-        lambda: overwrite_table(judged.where(F.col("rule").isNotNull()), f"{target}/refused/{table}"),
+        lambda: write_table(accepted, f"{target}/{table}"),
+        lambda: write_table(judged.where(F.col("rule").isNotNull()), f"{target}/refused/{table}"),
     )
     return stored
 

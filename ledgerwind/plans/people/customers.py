@@ -31,7 +31,7 @@ def clean_customers(customers: DataFrame, placeholders: Mapping[str, str] = PLAC
 def clean_customer_file(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Clean the customer CSV at ``source`` and overwrite the CSV at ``target`` with the result."""
     cleaned = clean_customers(parse_columns(csv_scan_strings(spark, source), SCHEMAS["customer_file"]))
-    csv_sink(cleaned, target)
+    csv_sink(cleaned, target, "overwrite")
     return cleaned
 
 

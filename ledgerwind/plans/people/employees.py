@@ -44,5 +44,5 @@ def clean_employees(
 def clean_employee_file(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Clean the personnel CSV at ``source`` and overwrite the CSV at ``target`` with the result."""
     cleaned = clean_employees(parse_columns(csv_scan_strings(spark, source), SCHEMAS["employee_file"]))
-    csv_sink(cleaned, target)
+    csv_sink(cleaned, target, "overwrite")
     return cleaned

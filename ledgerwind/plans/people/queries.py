@@ -7,7 +7,7 @@ from ledgerwind.operators.medians import approximate_median
 from ledgerwind.plans.people import customers, employees
 from ledgerwind.sources.catalog import read_table
 from ledgerwind.sources.csv import csv_copy
-from ledgerwind.sources.tables import overwrite_table
+from ledgerwind.sources.tables import write_table
 from ledgerwind.workspace import new_folder
 
 
@@ -25,7 +25,7 @@ def customer_cleaning_audit(spark: SparkSession, tables: str) -> DataFrame:
 def customer_unique_violations(spark: SparkSession, tables: str) -> DataFrame:
     """The customer ids and addresses that several rows hold; those rows are written out for correction."""
     offending = customers.unique_violations(read_table(spark, tables, "customer_file"))
-    written = overwrite_table(offending, new_folder(spark, "customer-violations"))
+    written = write_table(offending, new_folder(spark, "customer-violations"))
     return repeated_keys(written, ["column_name", "key_value"])
 
 

@@ -66,8 +66,8 @@ def train_demand_model(features: DataFrame, boosting: Boosting = Boosting()) ->
 
 
 def save_model(model: PipelineModel, path: str) -> PipelineModel:
-    """Save the model and return it as loaded from ``path``, which is what later scoring will see."""
-    model.write().overwrite().save(path)
+    """Save the model to a new ``path`` and return it as loaded from there, which is what later scoring will see."""
+    model.save(path)
     return PipelineModel.load(path)
 
 

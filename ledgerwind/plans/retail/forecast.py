@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,9 @@ def recursive_forecast(gold: DataFrame, scorer: Scorer, horizon: int = HORIZON_D
         scored = scorer(state.withColumns(calendar_features(date)))
         decided = scored.select(*state.columns, non_negative_int("prediction").alias("forecast_qty"))
         stock = F.greatest(F.col("on_hand") - F.col("forecast_qty"), F.lit(0.0))
-        outcome = F.struct(F.lit(step).alias("step"), date.alias("forecast_date"), "forecast_qty", stock.alias("stock_after"))
+        outcome = F.struct(
+            F.lit(step).alias("step"), date.alias("forecast_date"), "forecast_qty", stock.alias("stock_after")
+        )
         shifted = dict(zip(LAGS, map(F.col, ("forecast_qty", *LAGS))))
         state = decided.withColumns({**shifted, "on_hand": stock, f"day_{step}": outcome}).drop("forecast_qty")
     return state.select(*SERIES, F.inline(F.array(*[f"day_{step}" for step in range(1, horizon + 1)])))
@@ -64,7 +67,7 @@ def model_forecast(gold: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def publish_forecast(gold: DataFrame, root: str, boosting: Boosting = Boosting()) -> DataFrame:
-    """Fit the model, log its holdout errors, save it under ``root`` and export its forecast to gold as CSV."""
+    """Fit the model, log its holdout errors, add it to ``<root>/models`` and export its forecast as CSV."""
     features = demand_features(gold)
     model = train_demand_model(features, boosting)
     if model is None:
@@ -72,9 +75,9 @@ def publish_forecast(gold: DataFrame, root: str, boosting: Boosting = Boosting()
     else:
         errors = model_errors(features, model).first()
         log.info("On %d holdout rows MAPE is %s and RMSE is %s", errors.test_rows, errors.mape, errors.rmse)
-        model.write().overwrite().save(f"{root}/demand_model")
+        model.save(f"{root}/models/demand-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
     forecast = materialize(model_forecast(gold, model))
-    csv_sink(forecast, f"{root}/gold/forecast_csv")
+    csv_sink(forecast, f"{root}/gold/forecast_csv", "overwrite")
     return forecast
 
 
@@ -88,14 +91,16 @@ def history_with_forecast(gold: DataFrame, forecast: DataFrame, rows: int = HIST
     actual = last_n_per_key(gold.select(*SERIES, "sale_date", "qty"), SERIES, "sale_date", rows).select(
         *SERIES, F.col("sale_date").alias("day"), F.lit("actual").alias("kind"), F.col("qty").alias("actual_qty")
     )
-    ahead = forecast.select(*SERIES, F.col("forecast_date").alias("day"), F.lit("forecast").alias("kind"), "forecast_qty")
+    ahead = forecast.select(
+        *SERIES, F.col("forecast_date").alias("day"), F.lit("forecast").alias("kind"), "forecast_qty"
+    )
     return actual.unionByName(ahead, allowMissingColumns=True)
 
 
 def _latest_state(gold: DataFrame) -> DataFrame:
     """One row per series: its newest quantities as lags, its last stock, and the last date of all series."""
     recent = last_n_per_key(gold.select(*SERIES, "sale_date", "qty", "on_hand"), SERIES, "sale_date", len(LAGS))
-    lags = [F.max(F.when(F.col("place") == place, F.col("qty"))).alias(name) for place, name in enumerate(LAGS, start=1)]
+    lags = [F.max(F.when(F.col("place") == n, F.col("qty"))).alias(lag) for n, lag in enumerate(LAGS, start=1)]
     series = materialize(
         recent.groupBy(*SERIES).agg(
             *lags, F.max_by("on_hand", "sale_date").alias("on_hand"), F.max("sale_date").alias("last_date")

@@ -13,7 +13,7 @@ from ledgerwind.operators.cleaning import impute_median
 from ledgerwind.sources import files
 from ledgerwind.sources.catalog import SCHEMAS
 from ledgerwind.sources.csv import csv_scan_typed, csv_sink
-from ledgerwind.sources.tables import overwrite_table
+from ledgerwind.sources.tables import write_table
 from ledgerwind.workspace import concurrently, materialize
 
 SERIES = ("store_id", "sku")
@@ -55,7 +55,7 @@ def gold_sales(silver: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def layer_sink(rows: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     """Replace one table of a layer and return it as stored, for the next layer to build on."""
-    return overwrite_table(rows, f"{root}/{layer}/{name}")
+    return write_table(rows, f"{root}/{layer}/{name}", "overwrite")
 
 
 def build_silver_sales(raw_sales: DataFrame, root: str) -> DataFrame:
@@ -87,5 +87,5 @@ def build_layers(spark: SparkSession, root: str) -> DataFrame:
         spark, lambda: build_silver_sales(raw("sales"), root), lambda: carry("inventory", "bronze", "silver")
     )
     gold = layer_sink(gold_sales(sales, inventory), root, "gold", "daily_sales")
-    csv_sink(gold, f"{root}/gold/daily_sales_csv")
+    csv_sink(gold, f"{root}/gold/daily_sales_csv", "overwrite")
     return gold

@@ -35,7 +35,7 @@ def repair_lines(lines: DataFrame, median: Median = exact_median) -> DataFrame:
 def write_cleaned_sales(repaired: DataFrame, target: str) -> DataFrame:
     """Overwrite the CSV at ``target`` with the distinct sales among repaired lines, and return them."""
     cleaned = materialize(repaired.select(*SALE_COLUMNS).distinct())
-    csv_sink(cleaned, target)
+    csv_sink(cleaned, target, "overwrite")
     return cleaned
 
 

@@ -68,7 +68,7 @@ def enrich_with_weather(sales: DataFrame, service: Service) -> DataFrame:
     answers = parse_answers(
         service(weather_requests(cities, "name")), "name", "main struct<temp double, humidity double>"
     )
-    weather = materialize(answers.select("city", F.col("answer.main.temp").alias("temperature"), "answer.main.humidity"))
+    weather = materialize(answers.select("city", "answer.main.*").withColumnRenamed("temp", "temperature"))
     # The service gives one response per request, so the broadcast has one row per store city.
     return sales.withColumn("city", store_city()).join(F.broadcast(weather), "city", "left")
 

@@ -4,9 +4,12 @@ from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerwind.operators.joins import broadcast_if_small
 from ledgerwind.sources.tables import AppendTable
 from ledgerwind.sources.values import values_source
+from ledgerwind.workspace import concurrently
 
 # The standard roles with their yearly salaries, and the standard departments.
 ROLES = [
@@ -18,6 +21,8 @@ ROLES = [
 ]
 DEPARTMENTS = [(1, "Sales"), (2, "Marketing"), (3, "Engineering"), (4, "Human Resources"), (5, "Finance")]
 
+ROLE_SCHEMA = "role_code int, title string, salary decimal(10,2)"
+DEPARTMENT_SCHEMA = "department_code int, department_name string"
 CODES = ("role_code", "department_code")
 
 
@@ -29,20 +34,26 @@ class Organisation(NamedTuple):
 
 
 def standard_organisation(spark: SparkSession) -> Organisation:
-    """The standard roles and departments."""
+    """The standard roles and departments, marked for broadcast since they are the short lists above."""
     return Organisation(
-        values_source(spark, ROLES, "role_code int, title string, salary decimal(10,2)"),
-        values_source(spark, DEPARTMENTS, "department_code int, department_name string"),
+        F.broadcast(values_source(spark, ROLES, ROLE_SCHEMA)),
+        F.broadcast(values_source(spark, DEPARTMENTS, DEPARTMENT_SCHEMA)),
     )
 
 
 def seed_organisation(spark: SparkSession, target: str) -> Organisation:
     """Store the standard roles and departments that ``target`` lacks, and return all that it then has."""
-    stored = {}
-    for (name, seeds), code in zip(standard_organisation(spark)._asdict().items(), CODES):
-        table = AppendTable(spark, f"{target}/{name}", seeds.schema)
-        absent = seeds.join(table.read(), code, "left_anti")
-        if not absent.isEmpty():
-            table.append(absent.coalesce(1))
-        stored[name] = table.read()
-    return Organisation(**stored)
+    roles, departments = concurrently(
+        spark,
+        lambda: _seed(AppendTable(spark, f"{target}/roles", ROLE_SCHEMA), ROLES),
+        lambda: _seed(AppendTable(spark, f"{target}/departments", DEPARTMENT_SCHEMA), DEPARTMENTS),
+    )
+    return Organisation(roles, departments)
+
+
+def _seed(table: AppendTable, rows: list[tuple]) -> DataFrame:
+    seeds = values_source(table.spark, rows, table.schema)
+    absent = seeds.join(table.read(), seeds.columns[0], "left_anti")
+    if not absent.isEmpty():
+        table.append(absent.coalesce(1))
+    return broadcast_if_small(table.read())

@@ -2,11 +2,12 @@
 
 A file whose fields may hold line breaks can only be read from its start, so by default each file is one
 task. For very large files without such fields, turn ``settings.CSV_LINE_BREAKS`` off and Spark splits them.
+In a file whose lines end in CR LF, Spark reads that pair inside a field as a single line feed.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -14,7 +15,8 @@ from ledgerwind import settings
 from ledgerwind.functions.columns import Schema, as_schema, named
 from ledgerwind.functions.text import MISSING_TEXTS
 from ledgerwind.operators.cleaning import normalize_missing, parse_columns, parse_text
-from ledgerwind.operators.running import number_rows
+from ledgerwind.operators.joins import broadcast_if_small
+from ledgerwind.sources import files
 from ledgerwind.workspace import materialize, new_folder
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -26,15 +28,15 @@ _TIME_FORMATS = {
 _INFERRED_TYPES = (LongType(), DoubleType())
 
 
-def csv_sink(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def csv_sink(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of CSV files, each with a header."""
-    rows.write.mode(mode).options(**_DIALECT, **_TIME_FORMATS).csv(path)
+    files.writer(rows, path, mode).options(**_DIALECT, **_TIME_FORMATS).csv(path)
 
 
 def csv_copy(rows: DataFrame) -> str:
     """Export rows unchanged to a new shared folder and return its path."""
     path = new_folder(rows.sparkSession, "csv")
-    csv_sink(rows, path, mode="errorifexists")
+    csv_sink(rows, path)
     return path
 
 
@@ -88,9 +90,19 @@ def csv_scan_lines(spark: SparkSession, path: str) -> DataFrame:
         lines = lines.withColumn("source_file", F.col("_metadata.file_name"))
     if "line_id" in lines.columns:
         return lines.withColumn("line_id", F.col("line_id").cast("bigint"))
-    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    positioned = materialize(lines.withColumn("_position", position))
-    return number_rows(positioned, ["_position"], "line_id").drop("_position")
+    return _numbered(lines)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Count lines without shuffling them: each file split numbers its own and adds the lines before it."""
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    placed = materialize(lines.withColumns({"_split": split, "line_id": F.monotonically_increasing_id()}))
+    splits = placed.groupBy("_split").agg(F.max("line_id").alias("last_id"), F.count("*").alias("size"))
+    # This window has one row per split, a list that Spark has already held whole in order to plan the scan.
+    shift = F.sum("size").over(Window.orderBy("_split")) - F.col("last_id")
+    shifts = broadcast_if_small(materialize(splits.select("_split", shift.alias("_shift"))))
+    shifted = placed.join(shifts, "_split").withColumn("line_id", F.col("line_id") + F.col("_shift"))
+    return shifted.drop("_split", "_shift")
 
 
 def _read_options(spark: SparkSession) -> dict[str, object]:

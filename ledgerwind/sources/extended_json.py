@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.columns import Schema, named
 from ledgerwind.functions.extended_json import wrap
 from ledgerwind.operators.documents import parse_extended_documents
+from ledgerwind.sources import files
 
 
 def document_sink(
-    documents: DataFrame, path: str, mode: str = "overwrite", iso_dates: Collection[str] = ()
+    documents: DataFrame, path: str, mode: str = "errorifexists", iso_dates: Collection[str] = ()
 ) -> None:
     """Write one document per line. Dates hold epoch milliseconds, or ISO text in the ``iso_dates`` fields."""
     wrapped = [wrap(named(f.name), f.dataType, f.name, iso_dates).alias(f.name) for f in documents.schema]
-    documents.select(*wrapped).write.mode(mode).option("timeZone", "UTC").json(path)
+    files.writer(documents.select(*wrapped), path, mode).option("timeZone", "UTC").json(path)
 
 
 def document_scan(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -1,6 +1,22 @@
 """The few file-system calls that the jobs need, for any address that Spark can read."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_SPARK_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
+
+
+def writer(rows: DataFrame, path: str, mode: str) -> DataFrameWriter:
+    """A writer in the given save mode that will only overwrite an earlier output.
+
+    Spark would clear any folder, so a mistyped path could cost its owner unrelated files.
+    """
+    spark = rows.sparkSession
+    if mode == "overwrite" and exists(spark, path):
+        system, folder = _locate(spark, path)
+        for status in system.listStatus(folder):
+            if not status.getPath().getName().startswith(_SPARK_OUTPUT_PREFIXES):
+                raise FileExistsError(f"Not overwriting {path}: {status.getPath().getName()} is no earlier output")
+    return rows.write.mode(mode)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

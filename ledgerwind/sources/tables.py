@@ -15,9 +15,9 @@ from ledgerwind.sources.values import no_rows
 from ledgerwind.workspace import materialize
 
 
-def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``rows`` as the whole table at ``path`` and return it as stored."""
+    files.writer(rows, path, mode).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

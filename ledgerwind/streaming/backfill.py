@@ -1,6 +1,7 @@
 """Feeding a stored table through a streaming job, to build its target from history."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +20,29 @@ def deliver_parquet(rows: DataFrame, landing: str) -> None:
 
 def backfill(
     history: DataFrame,
-    arrival: Column,
+    arrival: str,
     job: Job,
     target: str,
     batches: int = BATCHES,
     deliver: Deliver = deliver_parquet,
 ) -> None:
-    """Land all rows unchanged in ``batches`` of similar size, in order of the integer ``arrival``.
+    """Land all rows unchanged in ``batches`` of similar size, in order of the column ``arrival``.
 
     The job drains each batch and resumes from its checkpoint for the next, so the order holds whatever
     times the storage gives the files. Rows without an ``arrival`` come first.
     """
-    spark = history.sparkSession
     landing = f"{target}/landing"
+    for in_batch in _ranges(history, arrival, batches):
+        deliver(history.where(in_batch), landing)
+        job(history.sparkSession, landing, target).awaitTermination()
+
+
+def _ranges(history: DataFrame, arrival: str, batches: int) -> list[Column]:
+    """Conditions that put every row in exactly one batch. As plain ranges, they let scans skip row groups."""
+    order = F.col(arrival)
     fractions = [batch / batches for batch in range(1, batches)]
-    cuts = history.select(arrival.alias("arrival")).approxQuantile("arrival", fractions, 0.01)
-    batch_number = sum((F.coalesce(arrival > cut, F.lit(False)).cast("int") for cut in cuts), F.lit(0))
-    for number in range(len(cuts) + 1):
-        deliver(history.where(batch_number == number), landing)
-        job(spark, landing, target).awaitTermination()
+    cuts = history.agg(F.percentile_approx(order, fractions, 100)).first()[0] if fractions else None
+    if not cuts:
+        return [F.lit(True)]
+    between = [(order > low) & (order <= high) for low, high in pairwise(cuts)]
+    return [order.isNull() | (order <= cuts[0]), *between, order > cuts[-1]]

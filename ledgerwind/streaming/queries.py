@@ -1,6 +1,6 @@
 """The streaming jobs backfilled from a folder of source tables. Each query returns the job's final table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.plans.staff.store import import_employees, read_employees
@@ -15,7 +15,7 @@ from ledgerwind.workspace import new_folder
 
 def stream_observation_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Each observation of the polled feed, stored once."""
-    target = _backfill_weather(spark, tables, weather.ingest_observations, F.unix_micros("fetched_at"))
+    target = _backfill_weather(spark, tables, weather.ingest_observations, "fetched_at")
     return flatten_observations(observation_collection(spark, target).read()).select(
         "city_id", "obs_time", "city_name", "temp_c", "humidity_pct", "ingest_time"
     )
@@ -23,25 +23,25 @@ def stream_observation_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_daily_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Exact daily temperature statistics over the polled feed."""
-    target = _backfill_weather(spark, tables, weather.track_daily_stats, F.unix_micros("fetched_at"))
+    target = _backfill_weather(spark, tables, weather.track_daily_stats, "fetched_at")
     return weather.read_daily_stats(spark, target)
 
 
 def stream_daily_stats_bounded_lateness(spark: SparkSession, tables: str) -> DataFrame:
     """Daily temperature statistics with bounded memory; observations a day late or more may be missing."""
-    target = _backfill_weather(spark, tables, weather.track_recent_daily_stats, F.unix_micros("fetched_at"))
+    target = _backfill_weather(spark, tables, weather.track_recent_daily_stats, "fetched_at")
     return weather.read_recent_daily_stats(spark, target)
 
 
 def stream_current_conditions(spark: SparkSession, tables: str) -> DataFrame:
     """Each city's latest report, with responses arriving as they were logged, not as they were fetched."""
-    target = _backfill_weather(spark, tables, weather.track_current_conditions, F.col("response_id"))
+    target = _backfill_weather(spark, tables, weather.track_current_conditions, "response_id")
     return weather.read_current_conditions(spark, target)
 
 
 def stream_daily_weather_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Each city's last weather per day, with responses arriving as they were logged."""
-    target = _backfill_weather(spark, tables, weather.track_daily_weather, F.col("response_id"))
+    target = _backfill_weather(spark, tables, weather.track_daily_weather, "response_id")
     return weather_collection(spark, target).read().select(
         F.col("day").alias("weather_date"), "city", "temp_c", "humidity", "description", "fetched_at"
     )
@@ -52,7 +52,7 @@ def stream_store_sales_load(spark: SparkSession, tables: str) -> DataFrame:
     target = new_folder(spark, "stream")
     backfill(
         read_table(spark, tables, "store_sales"),
-        F.col("line_id"),
+        "line_id",
         sales.ingest_sales,
         target,
         deliver=lambda lines, landing: csv_sink(lines, landing, mode="append"),
@@ -64,19 +64,18 @@ def stream_staff_changes(spark: SparkSession, tables: str) -> DataFrame:
     """The employees after the stream of updates and deletes."""
     target = new_folder(spark, "stream")
     import_employees(spark, table_path(tables, "staff"), target)
-    backfill(read_table(spark, tables, "staff_changes"), F.col("change_id"), staff.track_staff, target)
+    backfill(read_table(spark, tables, "staff_changes"), "change_id", staff.track_staff, target)
     return read_employees(spark, target)
 
 
 def stream_retail_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily totals per store and SKU. The rows carry no arrival time, so they come in no order of date."""
+    """Daily totals per store and SKU, added up batch by batch."""
     target = new_folder(spark, "stream")
-    rows = read_table(spark, tables, "retail_sales")
-    backfill(rows, F.hash(*rows.columns), retail.track_daily_sales, target)
+    backfill(read_table(spark, tables, "retail_sales"), "sale_date", retail.track_daily_sales, target)
     return retail.read_daily_sales(spark, target)
 
 
-def _backfill_weather(spark: SparkSession, tables: str, job: Job, arrival: Column) -> str:
+def _backfill_weather(spark: SparkSession, tables: str, job: Job, arrival: str) -> str:
     target = new_folder(spark, "stream")
     backfill(read_table(spark, tables, "weather_responses"), arrival, job, target)
     return target

@@ -64,8 +64,10 @@ def track_recent_daily_stats(
     deliveries = readings(read_landing(spark, landing, RESPONSE_SCHEMA, pace))
     remembered = (
         deliveries.withColumn("batch_time", F.current_timestamp())
-        .withWatermark("obs_time", lateness)
-        .groupBy(*KEY)
+        # The watermark starts at the epoch, which must not by itself make an earlier time late.
+        .withColumn("event_time", F.greatest("obs_time", F.timestamp_seconds(F.lit(1))))
+        .withWatermark("event_time", lateness)
+        .groupBy(*KEY, "event_time")
         .agg(
             F.min_by("temp_c", F.struct(*FETCH_ORDER)).alias("temp_c"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),

@@ -151,6 +151,7 @@ def _recipes(draw: random.Random, size: int) -> dict[str, tuple[int, list[Source
 
 def _weather_answer(draw: random.Random) -> dict:
     condition = {"id": 1, "main": "Sky", "description": draw.choice([*TEXTS, "y" * 255, "y" * 256]), "icon": "i"}
+    humidity = draw.choice([5, 2**31])
     temperatures = [12, -3.25, 290.16, 301.14, 999.99, 1000.0, -1000]
     return {
         "id": draw.choice([1, 2, 3, 2**40]),
@@ -158,7 +159,7 @@ def _weather_answer(draw: random.Random) -> dict:
         "dt": int(MIDNIGHT.timestamp()) + draw.choice([-1, 0, 600, 7200, 86400, -200000, 2**60]) + draw.randrange(9),
         "coord": {"lon": draw.choice(POSITIONS), "lat": 4},
         "sys": {"country": "XA"},
-        "main": {"temp": draw.choice(temperatures), "feels_like": 280, "pressure": 1000, "humidity": draw.choice([5, 2**31])},
+        "main": {"temp": draw.choice(temperatures), "feels_like": 280, "pressure": 1000, "humidity": humidity},
         "wind": {"speed": 2.5, "deg": 90, "gust": 4},
         "clouds": {"all": 20},
         "visibility": 9000,

@@ -68,6 +68,11 @@ def test_figures_are_printed_and_null_is_not_available(spark, function, expected
     assert apply(spark, function, "double", [*expected, None]) == [*expected.values(), "n/a"]
 
 
+def test_every_exact_half_of_a_tenth_of_a_percent_rounds_up(spark):
+    printed = apply(spark, formatting.format_percent, "double", [(2 * n - 1) / 2000 for n in range(1, 1001)])
+    assert printed == [f"{n // 10}.{n % 10}%" for n in range(1, 1001)]
+
+
 @pytest.mark.parametrize("kind", [DecimalType(10, 2), DecimalType(5, 0), DecimalType(38, 4)])
 def test_quick_decimal_rounding_equals_the_cast(spark, kind):
     draw = random.Random(1)

@@ -2,6 +2,7 @@ import logging
 import math
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -11,7 +12,7 @@ from ledgerwind.plans.retail import demand, forecast, layers, queries
 from ledgerwind.sources.catalog import read_table
 from ledgerwind.sources.csv import csv_scan_typed, csv_sink
 from ledgerwind.sources.values import values_source
-from tests.support import rows_of
+from tests.support import rows_of, write_source
 
 GOLD_SCHEMA = "sale_date date, store_id string, sku string, qty bigint, promo_count bigint, on_hand double"
 
@@ -39,7 +40,8 @@ def gold(spark, root):
 
 @pytest.fixture(scope="module")
 def model(root):
-    return PipelineModel.load(f"{root}/demand_model")
+    [saved] = Path(root, "models").iterdir()
+    return PipelineModel.load(str(saved))
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +93,36 @@ def test_the_chart_has_sixty_actual_rows_and_then_the_forecast(gold, histories,
     assert rows_of(forecast.history_with_forecast(gold, published)) == sorted(actual + ahead)
 
 
+def test_model_queries_learn_a_weekly_pattern_among_odd_rows(spark, tmp_path, monkeypatch):
+    def wanted(day, size):
+        return size * (3 if day.weekday() >= 5 else 1)
+
+    days, sizes = [date(2025, 1, 1) + timedelta(days=n) for n in range(90)], {"small": 10, "large": 40}
+    sales = [
+        {"sale_date": day, "store_id": "s", "sku": sku, "qty": wanted(day, size)}
+        for day in days
+        for sku, size in sizes.items()
+    ]
+    odd = [{**sales[0], "qty": -5}, {**sales[0], "qty": None}, {**sales[0], "sku": None}, {**sales[0], "sku": "brief"}]
+    stock = [{"snapshot_date": days[0], "store_id": "s", "sku": "small", "on_hand": 900}]
+    write_source(spark, "retail_sales", sales + odd, tmp_path / "retail_sales.parquet")
+    write_source(spark, "retail_inventory", stock, tmp_path / "retail_inventory.parquet")
+    tables, model_path = str(tmp_path), str(tmp_path / "model")
+
+    scored = queries.demand_holdout_predictions(spark, tables, model_path).collect()
+    assert len(scored) == 2 * 28 and all(abs(row.prediction - row.qty) < 0.5 for row in scored)
+
+    # The other queries would fit the same model again.
+    for module in (demand, forecast):
+        monkeypatch.setattr(module, "train_demand_model", lambda *_: PipelineModel.load(model_path))
+    assert queries.demand_model_errors(spark, tables).first().rmse < 0.5
+    ahead = [days[-1] + timedelta(days=step) for step in range(1, 8)]
+    expected = sorted((day, "s", sku, wanted(day, size)) for day in ahead for sku, size in sizes.items())
+    assert rows_of(queries.retail_forecast(spark, tables)) == expected
+    charted = queries.demand_history_with_forecast(spark, tables).groupBy("kind").count()
+    assert rows_of(charted) == [("actual", 2 * 60 + 1), ("forecast", 2 * 7)]
+
+
 def test_holdout_rows_never_enter_the_fit(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "ledgerwind")
     jump = series(spark, [5] * 20 + [1000] * 28)

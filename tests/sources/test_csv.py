@@ -34,6 +34,20 @@ def test_types_are_inferred_past_missing_value_texts(spark, tmp_path):
         csv.csv_scan_inferred(spark, str(tmp_path), date_columns=["left"])
 
 
+def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('id,name\r\n1,"a\r\nb"\r\n2,c\r\n'.encode("utf-8-sig"))
+    texts = csv.csv_scan_strings(spark, str(tmp_path))
+    assert (texts.columns, rows_of(texts)) == (["id", "name"], [("1", "a\nb"), ("2", "c")])
+
+
+def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            csv.csv_sink(spark.range(1), str(target), "overwrite")
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
     (tmp_path / "a.csv").write_text("lat,lon\n1,2\n")
     (tmp_path / "b.csv").write_text("lon,lat\n2,1\n")
