@@ -1,6 +1,7 @@
 """Inserts, updates and deletes in bulk: each takes a table and a table of changes and writes nothing.
 
-Changes are reduced to one row per key before they meet the table, so a much-changed key stays cheap.
+The table has one row per key. Changes are reduced to that too before they meet it, so a much-changed key
+stays cheap.
 """
 
 from collections.abc import Mapping, Sequence
@@ -8,14 +9,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwind.operators.joins import lookup_join, unmatched
 from ledgerwind.operators.ranking import first_per_key, latest_per_key
 from ledgerwind.operators.running import number_rows
 
 
 def absent_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The batch's first row in ``order`` for each key that ``target`` lacks. Null keys are equal."""
-    return lookup_join(first_per_key(batch, keys, order), target.select(*keys), keys, "left_anti", nulls_match=True)
+    stored_keys = target.select(*keys, F.lit(True).alias("_stored"))
+    both = batch.unionByName(stored_keys, allowMissingColumns=True)
+    firsts = first_per_key(both, keys, order, _times_stored=F.count("_stored"))
+    return firsts.where(F.col("_times_stored") == 0).select(*batch.columns)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -45,14 +48,14 @@ def update_by_key(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
 ) -> DataFrame:
     """Apply partial updates in ``order``. Null leaves a value unchanged, and unknown keys do nothing."""
-    updated = lookup_join(target, net_updates(changes, keys, order, columns).drop("updates"), keys)
+    updated = target.join(net_updates(changes, keys, order, columns).drop("updates"), list(keys), "left")
     values = {name: F.coalesce(f"new_{name}", name) for name in columns}
     return updated.withColumns(values).select(*target.columns)
 
 
 def delete_by_key(target: DataFrame, deletes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the rows whose key ``deletes`` names. Null and unknown keys do nothing."""
-    return unmatched(target, deletes, keys)
+    return target.join(deletes.select(*keys).distinct(), list(keys), "left_anti").select(*target.columns)
 
 
 def assign_keys(batch: DataFrame, target: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

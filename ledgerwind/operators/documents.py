@@ -10,8 +10,9 @@ from ledgerwind.functions.columns import ColumnOrName, Schema, as_column, as_sch
 from ledgerwind.functions.extended_json import simplify_text, unwrap, wire_type
 from ledgerwind.functions.json import from_variant, has_doubtful_text
 from ledgerwind.operators.cleaning import compute_once
-from ledgerwind.operators.joins import lookup_join, matching
+from ledgerwind.operators.joins import find_hot_keys, lookup_join, matching
 from ledgerwind.operators.running import number_rows
+from ledgerwind.workspace import materialize
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -110,8 +111,12 @@ def update_first_match(
 
 
 def delete_first_match(documents: DataFrame, deletes: DataFrame, *, key: str, doc_id: str) -> DataFrame:
-    """Let each delete remove one document with its ``key``, in order of the unique ``doc_id``."""
+    """Let each delete remove one document with its ``key``, in order of the unique ``doc_id``.
+
+    ``documents`` is read more than once.
+    """
     quotas = deletes.groupBy(key).agg(F.count("*").alias("_quota"))
-    candidates = lookup_join(documents.select(doc_id, key), quotas, [key], "inner")
+    keyed = documents.select(doc_id, key).dropna()
+    candidates = materialize(lookup_join(keyed, quotas, [key], "inner", hot_keys=find_hot_keys(keyed, [key])))
     removed = number_rows(candidates, [doc_id], "_turn", keys=[key]).where(F.col("_turn") <= F.col("_quota"))
     return documents.join(removed.select(doc_id), doc_id, "left_anti")

@@ -1,7 +1,6 @@
-"""Joins of many rows to a table that has one row per key.
+"""Joins of many rows to a lookup table, where a few keys may hold most of the rows.
 
-A lookup that grows with the data is never broadcast unmeasured. Spark broadcasts it if it turns out to be
-small, and otherwise shuffles both sides and splits the partitions of hot keys over several tasks.
+A lookup that grows with the data is never broadcast unmeasured, so these joins must also work as shuffles.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,10 +8,30 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwind import settings
 from ledgerwind.functions.columns import all_of, all_present
 
 MAX_BROADCAST_ROWS = 200_000
 
+# Any key beyond the hottest so many holds no more rows than an ordinary shuffle partition does.
+MAX_HOT_KEYS = 10_000
+MAX_SALTS = 10_000
+_DRAWS_PER_HOT_KEY = 200
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with more than about ``settings.max_group_rows`` rows, or ``None`` if there are none.
+
+    The result is marked for broadcast and tells in ``_parts`` how many tasks each key needs. Sizes are
+    estimated from a random draw; they decide only how work is spread, never what a result holds.
+    """
+    limit = settings.max_group_rows(rows.sparkSession)
+    fraction = min(1.0, _DRAWS_PER_HOT_KEY / limit)
+    parts = F.least(F.ceil(F.count("*") / (limit * fraction)), F.lit(MAX_SALTS)).alias("_parts")
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(parts)
+    hottest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hottest, sizes.schema)) if hottest.num_rows else None
+
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Count a narrow, stored lookup and mark it for broadcast if it is small.
@@ -23,34 +42,50 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup`` on ``keys`` in a form that lets Spark split hot keys.
+    """An inner, left, semi or anti join on ``keys`` that salts the ``hot_keys`` from :func:`find_hot_keys`.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A lookup that
-    was just aggregated on the keys would keep its partitioning and so prevent that. Null-safe equality
-    partitions on other expressions, which gives the join shuffles of its own.
+    Spark's adaptive execution splits any skew that remains, but only if both sides come straight from a
+    shuffle, which a lookup that was just aggregated on the keys does not. Null-safe equality partitions on
+    other expressions, and so gives the join shuffles of its own.
     """
     if not nulls_match:
         lookup = lookup.where(all_present(*keys))
-    aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    if hot_keys is None:
+        return _join(rows, lookup, keys, how)
+
+    # Unlike a random salt, a row's partition is the same when a lost task runs again.
+    parts = F.coalesce("_parts", F.lit(1))
+    salted = _join(rows, hot_keys, keys).withColumn("_salt", F.pmod(F.spark_partition_id(), parts))
+    copies = _join(lookup, hot_keys, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return _join(salted.drop("_parts"), copies.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
-    """The rows whose key occurs in ``other``, however often."""
-    return lookup_join(rows, other.select(*keys).distinct(), keys, "left_semi", nulls_match)
+    """The rows whose key occurs in ``other``. Keys may be hot on both sides; ``rows`` is read twice."""
+    wanted = other.select(*keys).distinct()
+    return lookup_join(rows, wanted, keys, "left_semi", nulls_match=nulls_match, hot_keys=find_hot_keys(rows, keys))
 
 
 def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
-    """The rows whose key does not occur in ``other``."""
-    return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti", nulls_match)
+    """The rows that :func:`matching` leaves out."""
+    known = other.select(*keys).distinct()
+    return lookup_join(rows, known, keys, "left_anti", nulls_match=nulls_match, hot_keys=find_hot_keys(rows, keys))
 
 
-def flag_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether the lookup has the row's key."""
-    return lookup_with_default(rows, lookup.select(*keys, F.lit(True).alias(flag)), keys, {flag: False})
+def flag_matches(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], flag: str, hot_keys: DataFrame | None = None
+) -> DataFrame:
+    """Add the boolean column ``flag``: whether the lookup, which has one row per key, has the row's key."""
+    flagged = lookup_join(rows, lookup.select(*keys, F.lit(True).alias(flag)), keys, hot_keys=hot_keys)
+    return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
 def lookup_with_default(
@@ -59,3 +94,9 @@ def lookup_with_default(
     """Add the lookup's columns, with ``defaults`` where it has no value for the row's key."""
     filled = {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
     return lookup_join(rows, lookup, keys).withColumns(filled)
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
+    return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgerwind import settings
 from ledgerwind.functions.columns import ColumnOrName
-from ledgerwind.operators.joins import broadcast_if_small, lookup_join
+from ledgerwind.operators.joins import find_hot_keys, lookup_join
+from ledgerwind.values import values_source
 from ledgerwind.workspace import materialize
 
 SLICE = "_slice"
@@ -48,9 +49,7 @@ def sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     The boundaries come from a sample, so the result is checkpointed: every reader, and every retry after
     a lost executor, must see the same slices.
     """
-    return materialize(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(SLICE, F.spark_partition_id())
-    )
+    return materialize(_sorted(rows, order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def over_earlier_rows(
@@ -60,11 +59,9 @@ def over_earlier_rows(
 
     ``order`` must be unique within a key, and null keys are equal. ``rows`` is read more than once.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    hot_keys = materialize(sizes.where(F.col("_size") > settings.max_group_rows(rows.sparkSession)).select(*keys))
-    if hot_keys.isEmpty():
+    hot_keys = find_hot_keys(rows, keys)
+    if hot_keys is None:
         return _scan(rows, keys, order, columns)
-    hot_keys = broadcast_if_small(hot_keys)
     hot = lookup_join(rows, hot_keys, keys, "left_semi", nulls_match=True)
     ordinary = lookup_join(rows, hot_keys, keys, "left_anti", nulls_match=True)
     return _scan(ordinary, keys, order, columns).union(_scan_in_slices(hot, keys, order, columns))
@@ -74,11 +71,33 @@ def number_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], column: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each key, or of the whole table, from 1 without gaps in the unique ``order``."""
-    earlier = {column: count_of(F.lit(True))}
-    counted = over_earlier_rows(rows, keys, order, **earlier) if keys else _scan_in_slices(rows, [], order, earlier)
+    if not keys:
+        return number_blocks(_sorted(rows, order), F.spark_partition_id(), column)
+    counted = over_earlier_rows(rows, keys, order, **{column: count_of(F.lit(True))})
     return counted.withColumn(column, F.col(column) + 1)
 
 
+def number_blocks(rows: DataFrame, block: Column, column: str) -> DataFrame:
+    """Number rows from 1 as they lie, block after block, without shuffling them.
+
+    A ``block`` is a partition or a file split. Each numbers its own rows and adds those of the blocks before
+    it. Only one row per block is collected and broadcast, a list that Spark already holds to plan its tasks.
+    """
+    placed = materialize(rows.withColumns({"_block": block, column: F.monotonically_increasing_id()}))
+    blocks = placed.groupBy("_block").agg(F.count("*").alias("size"), F.max(column).alias("last_id"))
+    shifts, counted = [], 0
+    for name, size, last_id in sorted(blocks.collect()):
+        counted += size
+        shifts.append((name, counted - last_id))
+    schema = StructType([placed.schema["_block"]]).add("_shift", "long")
+    shifted = placed.join(F.broadcast(values_source(rows.sparkSession, shifts, schema)), "_block")
+    return shifted.withColumn(column, F.col(column) + F.col("_shift")).drop("_block", "_shift")
+
+
+def _sorted(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwind.operators.changes import delete_by_key
 from ledgerwind.operators.documents import (
     delete_first_match,
     flatten_documents,
@@ -14,6 +13,7 @@ from ledgerwind.operators.documents import (
     parse_extended_documents,
     update_first_match,
 )
+from ledgerwind.operators.joins import unmatched
 from ledgerwind.sources.csv import csv_sink
 from ledgerwind.sources.tables import write_table
 from ledgerwind.workspace import materialize
@@ -116,8 +116,9 @@ def delete_documents(requests: DataFrame, target: str) -> DataFrame:
     """
     parsed = parse_requests(requests.where(is_type(INSERT, DELETE_ONE, DELETE_BY_ID)))
     documents = inserted_documents(parsed)
-    unnamed = delete_by_key(documents, readable(parsed, DELETE_BY_ID), ["_id"])
+    ids = materialize(documents.select("doc_id", "_id", "manual_id"))
+    unnamed = materialize(unmatched(ids, readable(parsed, DELETE_BY_ID), ["_id"]))
     remaining = delete_first_match(unnamed, readable(parsed, DELETE_ONE), key="manual_id", doc_id="doc_id")
-    stored = write_table(remaining, target)
-    log.info("Deleted %d documents", documents.count() - stored.count())
+    stored = write_table(documents.join(remaining, "doc_id", "left_semi"), target)
+    log.info("Deleted %d documents", ids.count() - stored.count())
     return stored

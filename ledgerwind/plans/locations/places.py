@@ -19,7 +19,7 @@ from ledgerwind.sources import files
 from ledgerwind.sources.catalog import SCHEMAS
 from ledgerwind.sources.csv import csv_scan_lines
 from ledgerwind.sources.tables import VersionedTable
-from ledgerwind.sources.values import no_rows
+from ledgerwind.values import no_rows
 from ledgerwind.workspace import materialize
 
 log = logging.getLogger(__name__)

@@ -21,7 +21,7 @@ from ledgerwind.operators.constraints import (
     check_type_bounds,
     first_broken,
 )
-from ledgerwind.operators.joins import flag_matches
+from ledgerwind.operators.joins import find_hot_keys, flag_matches
 from ledgerwind.plans.orders.schema import NAME_LENGTH, PRICE_TYPE, TABLES, TOTAL_TYPE, read_source
 from ledgerwind.sources.tables import AppendTable, write_table
 from ledgerwind.workspace import concurrently, materialize
@@ -48,12 +48,8 @@ def load_tables(
         functools.partial(_store, target, "customers", customers, _name_rules()),
         functools.partial(_store, target, "products", products, _product_rules()),
     )
-
-    orders = flag_matches(orders, customers, ["customer_id"], "customer_found")
-    orders = _store(target, "orders", orders, _order_rules())
-
-    lines = flag_matches(order_lines, orders, ["order_id"], "order_found")
-    lines = flag_matches(lines, products, ["product_id"], "product_found")
+    orders = _store(target, "orders", _flag_parents(orders, customer=customers), _order_rules())
+    lines = _flag_parents(order_lines, order=orders, product=products)
     lines = lines.withColumn("line_total", line_amount(_quantity(), _price("unit_price")))
     _store(target, "order_lines", lines, _line_rules())
     return load_summary(spark, target)
@@ -86,6 +82,15 @@ def append_order_batches(batches: Iterable[DataFrame], target: str, load_time: d
     return table.read()
 
 
+def _flag_parents(children: DataFrame, **parents: DataFrame) -> DataFrame:
+    """Add ``<parent>_found`` for each parent table, which is matched on ``<parent>_id``."""
+    flagged = children
+    for name, parent in parents.items():
+        keys = [f"{name}_id"]
+        flagged = flag_matches(flagged, parent, keys, f"{name}_found", find_hot_keys(children, keys))
+    return flagged
+
+
 def _store(target: str, table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     judged = materialize(rows.withColumn("rule", first_broken(rules)))
     accepted = conform_types(judged.where(F.col("rule").isNull()), TABLES[table])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
 from ledgerwind.sources.catalog import read_table
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 
 NAME_LENGTH = 100
 PRICE_TYPE = DecimalType(10, 2)

@@ -21,7 +21,7 @@ from ledgerwind.plans.retail.demand import (
 )
 from ledgerwind.plans.retail.layers import SERIES, build_layers
 from ledgerwind.sources.csv import csv_sink
-from ledgerwind.sources.values import no_rows
+from ledgerwind.values import no_rows
 from ledgerwind.workspace import materialize
 
 log = logging.getLogger(__name__)

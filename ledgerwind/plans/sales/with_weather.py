@@ -24,8 +24,8 @@ from ledgerwind.plans.weather.daily import complete_weather, last_of_day
 from ledgerwind.sources.catalog import SCHEMAS
 from ledgerwind.sources.csv import csv_scan_lines
 from ledgerwind.sources.tables import AppendTable
-from ledgerwind.sources.values import values_source
 from ledgerwind.sources.weather_service import RecordedService, Service, weather_requests
+from ledgerwind.values import values_source
 from ledgerwind.workspace import concurrently, materialize
 
 SALES_SCHEMA = """

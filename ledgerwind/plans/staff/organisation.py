@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.operators.joins import broadcast_if_small
 from ledgerwind.sources.tables import AppendTable
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from ledgerwind.workspace import concurrently
 
 # The standard roles with their yearly salaries, and the standard departments.

@@ -12,7 +12,7 @@ from ledgerwind.operators.constraints import (
     first_broken,
     violations,
 )
-from ledgerwind.operators.joins import flag_matches, lookup_join, matching
+from ledgerwind.operators.joins import find_hot_keys, flag_matches, lookup_join
 from ledgerwind.plans.staff.organisation import CODES, Organisation
 
 REQUIRED_COLUMNS = ("first_name", "last_name", "email", "hire_date")
@@ -53,7 +53,9 @@ def judge_hires(changes: DataFrame, staff: DataFrame, organisation: Organisation
 
 def judge_updates(changes: DataFrame, staff: DataFrame, organisation: Organisation) -> DataFrame:
     """The updates with their ``outcome``. One unknown code refuses the whole update."""
-    updates = flag_matches(_flag_codes(of_type(changes, "update"), organisation), staff, ["employee_id"], "employed")
+    requested = of_type(changes, "update")
+    updates = _flag_codes(requested, organisation)
+    updates = flag_matches(updates, staff, ["employee_id"], "employed", find_hot_keys(requested, ["employee_id"]))
     outcome = (
         F.when(F.coalesce(*CODES).isNull(), "no_fields")
         .when(~F.col("employed"), "no_match")
@@ -67,7 +69,8 @@ def judge_deletes(changes: DataFrame, staff: DataFrame) -> DataFrame:
     """The deletes with their ``outcome``. Only the first delete of an employee finds anyone."""
     deletes = of_type(changes, "delete")
     firsts = deletes.groupBy("employee_id").agg(F.min("change_id").alias("first_delete"))
-    compared = lookup_join(deletes, matching(firsts, staff, ["employee_id"]), ["employee_id"])
+    effective = firsts.join(staff, "employee_id", "left_semi")
+    compared = lookup_join(deletes, effective, ["employee_id"], hot_keys=find_hot_keys(deletes, ["employee_id"]))
     outcome = F.when(F.col("change_id") == F.col("first_delete"), APPLIED).otherwise("no_match")
     return compared.select(*changes.columns, outcome.alias("outcome"))
 

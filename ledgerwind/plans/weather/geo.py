@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.functions.columns import ColumnOrName
+from ledgerwind.functions.columns import ColumnOrName, all_present
 from ledgerwind.functions.geo import geojson_point
-from ledgerwind.operators.joins import lookup_join, lookup_with_default
+from ledgerwind.operators.joins import find_hot_keys, lookup_join, lookup_with_default
 from ledgerwind.operators.ranking import latest_per_key
 from ledgerwind.operators.running import number_rows
 from ledgerwind.operators.summaries import load_audit
@@ -47,9 +47,10 @@ def ingest_reports(spark: SparkSession, locations: str, source: str, target: str
         log.warning("There are no locations at %s; nothing was loaded", locations)
         return collection.read()
 
-    responses = read_responses(spark, source).withColumn("raw_answer", F.col("body"))
-    calls = lookup_join(parse_answers(responses, "coord", ANSWER_SCHEMA), places, _POSITION, "inner")
-    calls = materialize(calls)
+    responses = read_responses(spark, source).where(all_present(*_POSITION))
+    answers = parse_answers(responses.withColumn("raw_answer", F.col("body")), "coord", ANSWER_SCHEMA)
+    busy_positions = find_hot_keys(responses, _POSITION)
+    calls = materialize(lookup_join(answers, places, _POSITION, "inner", hot_keys=busy_positions))
     collection.append(
         usable(calls).select(
             "answer.*",

@@ -8,7 +8,7 @@ JDBC_PREFIX = "spark.ledgerwind.jdbc."
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The number of rows beyond which a group is split before a window runs over it."""
+    """The number of rows beyond which a key is hot, and is spread over several tasks in joins and windows."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 

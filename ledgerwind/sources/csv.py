@@ -7,7 +7,7 @@ In a file whose lines end in CR LF, Spark reads that pair inside a field as a si
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -15,9 +15,9 @@ from ledgerwind import settings
 from ledgerwind.functions.columns import Schema, as_schema, named
 from ledgerwind.functions.text import MISSING_TEXTS
 from ledgerwind.operators.cleaning import normalize_missing, parse_columns, parse_text
-from ledgerwind.operators.joins import broadcast_if_small
+from ledgerwind.operators.running import number_blocks
 from ledgerwind.sources import files
-from ledgerwind.workspace import materialize, new_folder
+from ledgerwind.workspace import new_folder
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _TIME_FORMATS = {
@@ -90,19 +90,7 @@ def csv_scan_lines(spark: SparkSession, path: str) -> DataFrame:
         lines = lines.withColumn("source_file", F.col("_metadata.file_name"))
     if "line_id" in lines.columns:
         return lines.withColumn("line_id", F.col("line_id").cast("bigint"))
-    return _numbered(lines)
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Count lines without shuffling them: each file split numbers its own and adds the lines before it."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    placed = materialize(lines.withColumns({"_split": split, "line_id": F.monotonically_increasing_id()}))
-    splits = placed.groupBy("_split").agg(F.max("line_id").alias("last_id"), F.count("*").alias("size"))
-    # This window has one row per split, a list that Spark has already held whole in order to plan the scan.
-    shift = F.sum("size").over(Window.orderBy("_split")) - F.col("last_id")
-    shifts = broadcast_if_small(materialize(splits.select("_split", shift.alias("_shift"))))
-    shifted = placed.join(shifts, "_split").withColumn("line_id", F.col("line_id") + F.col("_shift"))
-    return shifted.drop("_split", "_shift")
+    return number_blocks(lines, F.struct("_metadata.file_path", "_metadata.file_block_start"), "line_id")
 
 
 def _read_options(spark: SparkSession) -> dict[str, object]:
@@ -116,13 +104,13 @@ def _as_text(schema: Schema) -> StructType:
 
 
 def _infer_types(texts: DataFrame) -> dict[str, DataType]:
+    def all_fit(name: str, kind: DataType) -> Column:
+        return F.bool_and(F.when(named(name).isNotNull(), parse_text(named(name), kind).isNotNull()))
+
     if not texts.columns:
         return {}
-    verdicts = [
-        F.array(*[F.bool_and(F.when(text.isNotNull(), parse_text(text, kind).isNotNull())) for kind in _INFERRED_TYPES])
-        for text in map(named, texts.columns)
-    ]
+    verdicts = texts.agg(*[F.array(*[all_fit(name, kind) for kind in _INFERRED_TYPES]) for name in texts.columns])
     return {
         name: next((kind for kind, fit in zip(_INFERRED_TYPES, fits) if fit), StringType())
-        for name, fits in zip(texts.columns, texts.agg(*verdicts).first())
+        for name, fits in zip(texts.columns, verdicts.first())
     }

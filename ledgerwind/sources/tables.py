@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.columns import Schema, as_schema
 from ledgerwind.operators.changes import absent_rows
 from ledgerwind.sources import files
-from ledgerwind.sources.values import no_rows
+from ledgerwind.values import no_rows
 from ledgerwind.workspace import materialize
 
 

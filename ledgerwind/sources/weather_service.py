@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.columns import as_schema
 from ledgerwind.operators.changes import apply_defaults
-from ledgerwind.operators.joins import lookup_join, matching
+from ledgerwind.operators.joins import lookup_join
 from ledgerwind.operators.ranking import latest_per_key
 from ledgerwind.sources.catalog import SCHEMAS
 
@@ -58,7 +58,7 @@ class RecordedService:
         keys = ["lookup_by", "city"]
         by_name = self.log.where(F.col("lookup_by") == "name").select(*keys, *FETCH_ORDER, "http_status", "body")
         # With few requests, Spark applies this filter before it shuffles any bodies.
-        last = matching(latest_per_key(by_name, keys, FETCH_ORDER), requests, keys)
+        last = latest_per_key(by_name, keys, FETCH_ORDER).join(requests, keys, "left_semi")
         status = F.when(F.col("response_id").isNull(), HTTP_NOT_FOUND).otherwise(F.col("http_status"))
         answered = lookup_join(requests, last, keys).withColumn("http_status", status)
         return answered.select(*as_schema(RESPONSE_SCHEMA).names)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerwind.functions import dates, formatting, geo, numbers, text
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from tests.awkward_tables import HUGE_NUMBERS, INFINITY, NAN, NUMBERS
 from tests.support import rows_of
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwind.operators import changes
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from tests.support import rows_of
 
 COLUMNS = "id int, moment int, value string"

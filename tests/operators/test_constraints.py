@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerwind.operators import constraints
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from tests.awkward_tables import NAN
 from tests.support import rows_of
 

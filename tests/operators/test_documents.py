@@ -3,7 +3,7 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from ledgerwind.operators import documents
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from tests.support import final_plan, rows_of
 
 SHAPE = "n int, text string, items array<struct<label string>>"

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerwind.operators.medians import approximate_median, exact_median
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from tests.awkward_tables import INFINITY, NAN
 
 DRAW = random.Random(5)

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from ledgerwind.operators.queues import serve_in_order
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from tests.support import rows_of
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwind.operators.running import SLICE, count_of, highest, lowest, number_rows, over_earlier_rows, sorted_slices
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from tests.support import final_plan, rows_of
 
 DRAW = random.Random(3)

@@ -3,7 +3,7 @@ import statistics
 import pytest
 
 from ledgerwind.operators.summaries import guarded_corr, share_of_total, side_by_side
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from tests.support import rows_of
 
 

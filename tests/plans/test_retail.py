@@ -11,7 +11,7 @@ from pyspark.ml.linalg import Vectors
 from ledgerwind.plans.retail import demand, forecast, layers, queries
 from ledgerwind.sources.catalog import read_table
 from ledgerwind.sources.csv import csv_scan_typed, csv_sink
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from tests.support import rows_of, write_source
 
 GOLD_SCHEMA = "sale_date date, store_id string, sku string, qty bigint, promo_count bigint, on_hand double"

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerwind import settings
 from ledgerwind.sources import csv
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from tests.awkward_tables import INFINITY, TEXTS
 from tests.support import rows_of
 

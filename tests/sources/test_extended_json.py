@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from ledgerwind.sources.extended_json import document_scan, document_sink
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from tests.support import rows_of
 
 SCHEMA = "_id string, seen timestamp, visits array<struct<count int, at timestamp>>, speed double"

@@ -3,7 +3,7 @@ from pyspark.sql import DataFrame
 
 from ledgerwind.sources import files
 from ledgerwind.sources.tables import AppendTable, VersionedTable
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 from tests.support import rows_of
 
 SCHEMA = "id int, value string, part int"

@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 import requests
 
-from ledgerwind.sources.values import values_source
 from ledgerwind.sources.weather_service import HttpService, weather_requests
+from ledgerwind.values import values_source
 
 API_KEY = "made-up-key"
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwind.functions.columns import as_schema
 from ledgerwind.sources.catalog import SCHEMAS
-from ledgerwind.sources.values import values_source
+from ledgerwind.values import values_source
 
 
 def source_rows(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
