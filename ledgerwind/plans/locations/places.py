@@ -71,13 +71,12 @@ def location_table(spark: SparkSession, path: str) -> VersionedTable:
 def append_locations(locations: DataFrame, target: str) -> None:
     """Add cleaned locations, with a point geometry, to the table at ``target``."""
     table = location_table(locations.sparkSession, target)
-    added = {"geom": srid_point("longitude", "latitude"), "load_number": F.lit(len(table.versions()) + 1)}
-    table.replace_partitions(locations.drop("source_file").withColumns(added))
+    table.add_partition(locations.drop("source_file").withColumn("geom", srid_point("longitude", "latitude")))
 
 
 def load_locations(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load the place CSV files at ``source`` into the table at ``target`` and return the audit per file."""
-    if not files.exists(spark, source):
+    if not files.has_data(spark, source):
         log.error("There are no place files at %s; nothing was loaded", source)
         nothing = no_rows(spark, SCHEMAS["city_file"])
         return file_audit(nothing, clean_locations(nothing))

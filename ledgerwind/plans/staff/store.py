@@ -12,7 +12,8 @@ from ledgerwind.sources.catalog import SCHEMAS
 from ledgerwind.sources.tables import AppendTable, VersionedTable
 from ledgerwind.workspace import materialize
 
-EMPLOYEES_PER_BUCKET = 1_000_000
+# Small buckets keep a few changes cheap; the limit keeps the table's folders quick to list.
+EMPLOYEES_PER_BUCKET, MAX_BUCKETS = 20_000, 4096
 
 
 def employee_table(spark: SparkSession, target: str) -> VersionedTable:
@@ -35,7 +36,7 @@ def import_employees(spark: SparkSession, source: str, target: str) -> DataFrame
     table = employee_table(spark, target)
     if not table.versions():
         staff = spark.read.schema(SCHEMAS["staff"]).parquet(source)
-        buckets = staff.count() // EMPLOYEES_PER_BUCKET + 1
+        buckets = min(staff.count() // EMPLOYEES_PER_BUCKET + 1, MAX_BUCKETS)
         table.replace_partitions(staff.withColumn("bucket", table.bucket_of("employee_id", buckets)))
     return read_employees(spark, target)
 

@@ -30,6 +30,11 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(glob(spark, pattern))
 
 
+def has_data(spark: SparkSession, pattern: str) -> bool:
+    """Whether Spark would find any file to read at a path or pattern."""
+    return exists(spark, pattern) and bool(spark.read.text(pattern).inputFiles())
+
+
 def make_folder(spark: SparkSession, address: str) -> None:
     """Create a folder and its parents."""
     system, path = _locate(spark, address)

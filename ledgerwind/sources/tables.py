@@ -1,4 +1,7 @@
-"""The Parquet tables that jobs keep between runs. Each has one writer at a time."""
+"""The Parquet tables that jobs keep between runs. Each has one writer at a time.
+
+Partitioned writes are rebalanced: Spark gathers a small partition into one file and splits a large one over tasks.
+"""
 
 import re
 import uuid
@@ -94,16 +97,12 @@ class VersionedTable:
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = (), label: str = "") -> None:
         """Replace the partitions that ``rows`` fall in. Those in ``emptied`` are replaced even without rows."""
-        if self.has_label(label):
-            return
-        versions = self.versions()
-        number = int(versions[-1].split("_")[0]) + 1 if versions else 1
-        version = f"{number:012d}_{uuid.uuid4().hex[:12]}_{label}"
-        writer = rows.hint("rebalance", self.partition_by).withColumn("version", F.lit(version)).write
-        writer.mode("append").partitionBy(self.partition_by, "version").parquet(self.path)
-        for value in emptied:
-            files.make_folder(self.spark, f"{self.path}/{self.partition_by}={value}/version={version}")
-        files.make_marker(self.spark, f"{self.path}/_commits/{version}")
+        if not self.has_label(label):
+            self._commit(rows.hint("rebalance", self.partition_by), emptied, label)
+
+    def add_partition(self, rows: DataFrame) -> None:
+        """Add the rows as one new partition, whose value is the number of this write."""
+        self._commit(rows.withColumn(self.partition_by, F.lit(self._next_number())))
 
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = ""
@@ -138,6 +137,18 @@ class VersionedTable:
         """Folders of replaced or unfinished writes, which a retention job may remove while no job writes."""
         return sorted(set(self._version_folders(None)) - set(self._current_folders(None)))
 
+    def _next_number(self) -> int:
+        return max((int(version.partition("_")[0]) for version in self.versions()), default=0) + 1
+
+    def _commit(self, rows: DataFrame, emptied: Collection[str] = (), label: str = "") -> None:
+        # The random part keeps the files of a stopped attempt apart from those of its retry.
+        version = f"{self._next_number():012d}_{uuid.uuid4().hex[:12]}_{label}"
+        writer = rows.withColumn("version", F.lit(version)).write.partitionBy(self.partition_by, "version")
+        writer.mode("append").parquet(self.path)
+        for value in emptied:
+            files.make_folder(self.spark, f"{self.path}/{self.partition_by}={value}/version={version}")
+        files.make_marker(self.spark, f"{self.path}/_commits/{version}")
+
     def _version_folders(self, partitions: Collection[str] | None) -> list[str]:
         return _partition_folders(self.spark, self.path, self.partition_by, partitions, "/version=*")
 

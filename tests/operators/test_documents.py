@@ -35,13 +35,13 @@ def test_only_whole_objects_parse_and_mistyped_fields_are_null(spark):
 
 def test_extended_wrappers_are_removed_but_text_that_resembles_them_is_not(spark):
     texts = [
-        '{"_id": {"$oid": "ab"}, "n": {"$numberLong": "-9223372036854775808"}, "at": {"$date": "1970-01-01T00:00:01Z"}}',
+        '{"_id": {"$oid": "ab"}, "n": {"$numberLong": "-9007199254740993"}, "at": {"$date": "1970-01-01T00:00:01Z"}}',
         '{"_id": "ab", "n": { "$numberInt" : "007" }, "at": {"$date": {"$numberLong": "1000"}}}',
         r'{"n": {"$numberInt": "x"}, "at": {"$date": 1000}, "note": "{\"$numberInt\":\"7\"}"}',
     ]
     second = datetime(1970, 1, 1, 0, 0, 1, tzinfo=UTC)
     assert parse(spark, documents.parse_extended_documents, texts, "_id string, n long, at timestamp, note string") == [
-        {"_id": "ab", "n": -(2**63), "at": second, "note": None},
+        {"_id": "ab", "n": -(2**53) - 1, "at": second, "note": None},
         {"_id": None, "n": 7, "at": second, "note": None},
         {"_id": None, "n": None, "at": second, "note": '{"$numberInt":"7"}'},
     ]

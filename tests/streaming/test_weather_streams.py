@@ -30,7 +30,8 @@ def assert_only_late_observations_are_missing(stats, tables):
         assert punctual[key] <= samples <= len(temperatures)
         if samples == len(temperatures):
             known = [value for value in temperatures if value is not None]
-            assert figures == (pytest.approx([min(known), max(known), sum(known) / len(known)]) if known else [None] * 3)
+            expected = [min(known), max(known), sum(known) / len(known)] if known else [None] * 3
+            assert figures == pytest.approx(expected)
 
 
 def polled(number, seconds, kelvin):
