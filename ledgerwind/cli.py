@@ -9,6 +9,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerwind.operators.documents import flatten_documents
 from ledgerwind.plans.apps import queries as app_queries
 from ledgerwind.plans.apps.reports import listing_file_insights
 from ledgerwind.plans.hospital import queries as hospital_queries
@@ -26,15 +27,19 @@ from ledgerwind.plans.retail.layers import build_layers
 from ledgerwind.plans.rides import queries as ride_queries
 from ledgerwind.plans.rides.reports import trip_file_insights
 from ledgerwind.plans.sales import queries as sales_queries
+from ledgerwind.plans.sales.transactions import load_transaction_file
 from ledgerwind.plans.sales.with_weather import load_sales_file
 from ledgerwind.plans.staff import queries as staff_queries
 from ledgerwind.plans.staff.store import apply_staff_changes, import_employees
 from ledgerwind.plans.weather import queries as weather_queries
 from ledgerwind.plans.weather.daily import append_daily_weather, upsert_daily_weather
 from ledgerwind.plans.weather.geo import ingest_reports
-from ledgerwind.plans.weather.lookup import fetch_live_weather
+from ledgerwind.plans.weather.lookup import fetch_cities, fetch_locations
 from ledgerwind.plans.weather.observations import load_observations
 from ledgerwind.session import build_session
+from ledgerwind.sources.csv import csv_sink
+from ledgerwind.sources.extended_json import document_sink
+from ledgerwind.sources.tables import write_table
 from ledgerwind.streaming import queries as stream_queries
 from ledgerwind.streaming import retail, sales, staff, weather
 from ledgerwind.streaming.runner import Pace
@@ -44,13 +49,15 @@ JOBS = (
     clean_employee_file,
     load_order_schema,
     load_sales_file,
+    load_transaction_file,
     import_employees,
     apply_staff_changes,
     rebuild_collection,
     trip_file_insights,
     listing_file_insights,
     load_locations,
-    fetch_live_weather,
+    fetch_locations,
+    fetch_cities,
     ingest_reports,
     append_daily_weather,
     upsert_daily_weather,
@@ -81,6 +88,11 @@ QUERY_MODULES = (
     retail_queries,
     stream_queries,
 )
+OUTPUT_FORMATS = {
+    "parquet": write_table,
+    "csv": lambda rows, path: csv_sink(flatten_documents(rows), path),
+    "extended-json": document_sink,
+}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -113,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A result is written to ``--output``, or else its first rows are printed."""
     options = vars(build_parser().parse_args(arguments))
-    function, output = options.pop("function"), options.pop("output", None)
+    function, output, output_format = (options.pop(name, None) for name in ("function", "output", "format"))
     if function in STREAMS:
         options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -123,7 +135,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif output:
-        result.write.parquet(output)
+        OUTPUT_FORMATS[output_format](result, output)
     else:
         result.show()
 
@@ -144,4 +156,5 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         command.add_argument("--interval", help="such as '30 minutes'; without it, stop when the input is drained")
         command.add_argument("--files-per-batch", type=int)
     else:
-        command.add_argument("--output", help="a new folder for the result, as Parquet")
+        command.add_argument("--output", help="a new folder for the result")
+        command.add_argument("--format", choices=OUTPUT_FORMATS, default="parquet")

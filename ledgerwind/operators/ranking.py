@@ -28,9 +28,9 @@ def highest_first(measures: Sequence[str], ties: Sequence[str] = ()) -> list[Col
 
 def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in a leading ``place``."""
-    # The window has no partitions, but it only ever sees the k rows.
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(place.alias("place"), "*")
+    # Within a single partition, these ids count up from 0.
+    chosen = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return chosen.select((F.monotonically_increasing_id() + 1).cast("int").alias("place"), "*")
 
 
 def top_k_rows(rows: DataFrame, by: Sequence[str], k: int) -> DataFrame:

@@ -21,6 +21,7 @@ from ledgerwind.plans.retail.demand import (
 )
 from ledgerwind.plans.retail.layers import SERIES, build_layers
 from ledgerwind.sources.csv import csv_sink
+from ledgerwind.sources.tables import write_table
 from ledgerwind.values import no_rows
 from ledgerwind.workspace import materialize
 
@@ -67,15 +68,13 @@ def model_forecast(gold: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def publish_forecast(gold: DataFrame, root: str, boosting: Boosting = Boosting()) -> DataFrame:
-    """Fit the model, log its holdout errors, add it to ``<root>/models`` and export its forecast as CSV."""
+    """Fit the model, add it with its holdout errors to ``<root>/models``, and export its forecast as CSV."""
     features = demand_features(gold)
     model = train_demand_model(features, boosting)
     if model is None:
         log.warning("There are no training rows, so there is no forecast")
     else:
-        errors = model_errors(features, model).first()
-        log.info("On %d holdout rows MAPE is %s and RMSE is %s", errors.test_rows, errors.mape, errors.rmse)
-        model.save(f"{root}/models/demand-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        _keep_model(model, features, f"{root}/models/demand-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
     forecast = materialize(model_forecast(gold, model))
     csv_sink(forecast, f"{root}/gold/forecast_csv", "overwrite")
     return forecast
@@ -97,6 +96,12 @@ def history_with_forecast(gold: DataFrame, forecast: DataFrame, rows: int = HIST
     return actual.unionByName(ahead, allowMissingColumns=True)
 
 
+def _keep_model(model: PipelineModel, features: DataFrame, path: str) -> None:
+    model.save(path)
+    errors = write_table(model_errors(features, model), f"{path}/holdout_errors").first()
+    log.info("Saved %s. On %d holdout rows MAPE is %s and RMSE is %s", path, errors.test_rows, errors.mape, errors.rmse)
+
+
 def _latest_state(gold: DataFrame) -> DataFrame:
     """One row per series: its newest quantities as lags, its last stock, and the last date of all series."""
     recent = last_n_per_key(gold.select(*SERIES, "sale_date", "qty", "on_hand"), SERIES, "sale_date", len(LAGS))

@@ -6,8 +6,10 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwind import settings
 from ledgerwind.plans.locations.places import fetch_batch, location_table
 from ledgerwind.plans.weather.answers import parse_answers
+from ledgerwind.sources.csv import csv_scan_typed
 from ledgerwind.sources.tables import AppendTable
 from ledgerwind.sources.weather_service import RESPONSE_SCHEMA, HttpService, LookupBy, Service, weather_requests
 from ledgerwind.workspace import materialize
@@ -31,27 +33,28 @@ def fetch_responses(places: DataFrame, lookup_by: LookupBy, service: Service, la
     return responses
 
 
-def fetch_live_weather(
-    spark: SparkSession,
-    locations: str,
-    url: str,
-    landing: str,
-    lookup_by: LookupBy = "coord",
-    quota: int | None = None,
-    calls_per_second: float = 1.0,
-    connections: int = 1,
-) -> DataFrame:
-    """Call the service at ``url`` for the stored locations and add its raw responses to ``landing``.
+def live_service(spark: SparkSession, url: str) -> HttpService:
+    """The service at ``url``, with the key in ``WEATHER_API_KEY`` and the session's limits on calls."""
+    return HttpService(url, os.environ[API_KEY_VARIABLE], **settings.weather_limits(spark))
+
 
-    All locations are fetched unless the service sets a ``quota`` per run. The access key comes from the
-    environment variable ``WEATHER_API_KEY``.
+def fetch_locations(spark: SparkSession, locations: str, url: str, landing: str, quota: int | None = None) -> DataFrame:
+    """Ask the live service about the stored locations by coordinates, and add its responses to ``landing``.
+
+    All locations are fetched unless the service sets a ``quota`` per run.
     """
-    service = HttpService(
-        url, os.environ[API_KEY_VARIABLE], calls_per_second=calls_per_second, connections=connections
-    )
     stored = location_table(spark, locations).read()
     places = stored if quota is None else fetch_batch(stored, quota)
-    return fetch_responses(places.withColumnRenamed("city_name", "city"), lookup_by, service, landing)
+    return fetch_responses(places.withColumnRenamed("city_name", "city"), "coord", live_service(spark, url), landing)
+
+
+def fetch_cities(spark: SparkSession, cities: str, url: str, landing: str, lookup_by: LookupBy = "name") -> DataFrame:
+    """Ask the live service about listed cities by name or id, and add its responses to ``landing``.
+
+    ``cities`` is a CSV with each city's name and then, optionally, the service's id for it.
+    """
+    places = csv_scan_typed(spark, cities, "city string, city_id bigint")
+    return fetch_responses(places, lookup_by, live_service(spark, url), landing)
 
 
 def lookup_by_city(
@@ -63,7 +66,7 @@ def lookup_by_city(
     """
     if on_failure not in get_args(FailurePolicy):
         raise ValueError(f"on_failure must be one of {get_args(FailurePolicy)}")
-    responses = fetch_responses(places.select("city").dropna(), "name", service, landing)
+    responses = fetch_responses(places.select("city"), "name", service, landing)
     answers = parse_answers(responses, "name", "main struct<temp double, humidity int>")
     outcome = F.coalesce("reason", F.when(F.col("answer.main").isNull(), "bad_body"), F.lit("ok"))
     results = answers.select(

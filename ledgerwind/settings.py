@@ -1,10 +1,11 @@
-"""The library's own Spark settings. They tune how work is spread and are read from the session."""
+"""The library's own Spark settings, which are read from the session."""
 
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.ledgerwind.maxGroupRows"
 CSV_LINE_BREAKS = "spark.ledgerwind.csv.lineBreaks"
 JDBC_PREFIX = "spark.ledgerwind.jdbc."
+WEATHER_PREFIX = "spark.ledgerwind.weather."
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -17,6 +18,15 @@ def csv_line_breaks(spark: SparkSession) -> bool:
     return spark.conf.get(CSV_LINE_BREAKS, "true").lower() != "false"
 
 
+def weather_limits(spark: SparkSession) -> dict[str, float]:
+    """How fast, over how many connections and with what timeout the live weather service is called."""
+    return {
+        "calls_per_second": float(spark.conf.get(f"{WEATHER_PREFIX}callsPerSecond", "1")),
+        "connections": int(spark.conf.get(f"{WEATHER_PREFIX}connections", "1")),
+        "timeout_seconds": float(spark.conf.get(f"{WEATHER_PREFIX}timeoutSeconds", "20")),
+    }
+
+
 def jdbc_options(spark: SparkSession) -> dict[str, str]:
     """The database's ``url``, its number of ``connections`` and any Spark JDBC options, such as ``user``."""
     settings = spark.conf.getAll.items()

@@ -15,7 +15,7 @@ import requests as http
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwind.functions.columns import as_schema
+from ledgerwind.functions.columns import all_present, as_schema
 from ledgerwind.operators.changes import apply_defaults
 from ledgerwind.operators.joins import lookup_join
 from ledgerwind.operators.ranking import latest_per_key
@@ -38,14 +38,18 @@ QUERY_PARAMETERS = {
 
 
 def weather_requests(places: DataFrame, lookup_by: LookupBy) -> DataFrame:
-    """One request per distinct place. ``city`` is the caller's name for it, whatever the lookup uses."""
-    absent = set(QUERY_PARAMETERS[lookup_by].values()) - set(places.columns)
+    """One request per distinct place that has the values which the lookup needs.
+
+    ``city`` is the caller's name for the place, whatever the lookup uses.
+    """
+    needed = QUERY_PARAMETERS[lookup_by].values()
+    absent = set(needed) - set(places.columns)
     if absent:
         raise ValueError(f"A lookup by {lookup_by} needs the columns {', '.join(sorted(absent))}")
     schema = as_schema(RESPONSE_SCHEMA)
     blanks = {name: F.lit(None).cast(schema[name].dataType) for name in REQUEST_COLUMNS}
     complete = apply_defaults(places.withColumn("lookup_by", F.lit(lookup_by)), blanks)
-    return complete.select(*REQUEST_COLUMNS).distinct()
+    return complete.where(all_present(*needed)).select(*REQUEST_COLUMNS).distinct()
 
 
 @dataclass(frozen=True)

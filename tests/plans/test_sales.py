@@ -48,6 +48,11 @@ def test_a_retried_database_write_doubles_no_transaction(spark):
     assert rows_of(extracted.select("transaction_id", "total_amount")) == [(1, Decimal(6)), (2, Decimal(6))]
 
 
+def test_a_transaction_file_is_reported_from_the_database(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text(f"line_id,{HEADER}1,1,1,7,1,2,1.5,{NOON}\n2,1,1,7,1,2,1.5,{NOON}\n")
+    assert rows_of(transactions.load_transaction_file(spark, str(tmp_path), "sales")) == [(7, Decimal(6))]
+
+
 def test_approximate_fill_uses_one_middling_price(spark, tables):
     rows = queries.store_sales_approx_median_fill(spark, tables).collect()
     known = [row.known_price for row in rows if row.known_price is not None]

@@ -19,6 +19,17 @@ def test_a_query_takes_typed_options_and_writes_its_result(spark, tmp_path):
     assert rows_of(spark.read.parquet(output).select("employee_id", "department_name")) == [(0, "Sales")]
 
 
+@pytest.mark.parametrize(
+    ("output_format", "written"),
+    [("csv", "Junior Associate,45000.0,1"), ("extended-json", '"total_employees":{"$numberLong":"1"}')],
+)
+def test_a_result_can_be_exported_as_text(spark, tmp_path, output_format, written):
+    write_source(spark, "staff", [employee(0)], tmp_path / "staff.parquet")
+    output = tmp_path / "result"
+    cli.main(["query", "salary_by_role", "--tables", str(tmp_path), "--output", str(output), "--format", output_format])
+    assert written in "".join(part.read_text() for part in output.glob("part-*"))
+
+
 def test_a_job_prints_its_result(tmp_path, capsys):
     (tmp_path / "in.csv").write_text("customer_id,name,email,age,city\n1,,,30,\n")
     cli.main(["job", "clean_customer_file", "--source", str(tmp_path / "in.csv"), "--target", str(tmp_path / "out")])
