@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.columns import Schema, as_schema
 from ledgerwind.operators.changes import absent_rows
+from ledgerwind.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from ledgerwind.sources import files
 from ledgerwind.values import no_rows
 from ledgerwind.workspace import materialize
@@ -53,18 +54,24 @@ class AppendTable:
     def insert_if_absent(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Add the batch's first row in ``order`` for each key that is not stored yet.
 
-        Running it again, also after a stop part way, adds nothing twice. Only the stored keys that could
-        collide are read: those in the batch's partitions (which must follow from the keys), or else those in
-        the range of its first key. ``batch`` is read more than once.
+        Running it again, also after a stop part way, adds nothing twice. A row's partition must follow from
+        its key. ``batch`` is read more than once.
         """
-        if self.partition_by:
-            stored = self.read(partitions_of(batch, self.partition_by))
-        elif files.exists(self.spark, self.path):
-            low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-            stored = self.read().where(F.col(keys[0]).between(low, high) | F.col(keys[0]).isNull())
-        else:
-            stored = self.read()
-        self.append(absent_rows(stored, batch, keys, order))
+        self.append(absent_rows(self._rows_that_may_collide(batch, keys), batch, keys, order))
+
+    def _rows_that_may_collide(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Read only the batch's partitions and key range; for a small batch, pass on only its very keys."""
+        if not files.exists(self.spark, self.path):
+            return self.read()
+        first_key = F.col(keys[0])
+        partition = F.col(self.partition_by) if self.partition_by else F.lit(None)
+        size, low, high, partitions = batch.agg(
+            F.count("*"), F.min(first_key), F.max(first_key), F.collect_set(partition.cast("string"))
+        ).first()
+        nearby = self.read(partitions).where(first_key.between(low, high) | first_key.isNull())
+        if size > MAX_BROADCAST_ROWS:
+            return nearby
+        return lookup_join(nearby, F.broadcast(batch.select(*keys)), keys, "left_semi", nulls_match=True)
 
 
 @dataclass(frozen=True)
@@ -145,8 +152,10 @@ class VersionedTable:
         version = f"{self._next_number():012d}_{uuid.uuid4().hex[:12]}_{label}"
         writer = rows.withColumn("version", F.lit(version)).write.partitionBy(self.partition_by, "version")
         writer.mode("append").parquet(self.path)
-        for value in emptied:
-            files.make_folder(self.spark, f"{self.path}/{self.partition_by}={value}/version={version}")
+        written = _partition_folders(self.spark, self.path, self.partition_by, emptied, f"/version={version}")
+        filled = {folder.split("/")[-2] for folder in written}
+        for partition in {f"{self.partition_by}={value}" for value in emptied} - filled:
+            files.make_folder(self.spark, f"{self.path}/{partition}/version={version}")
         files.make_marker(self.spark, f"{self.path}/_commits/{version}")
 
     def _version_folders(self, partitions: Collection[str] | None) -> list[str]:

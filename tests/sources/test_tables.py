@@ -22,7 +22,9 @@ def table(spark, tmp_path, rows):
 
 
 @pytest.mark.parametrize("partition_by", [None, "part"])
-def test_stored_keys_are_never_inserted_again(spark, tmp_path, rows, partition_by):
+@pytest.mark.parametrize("small_batch", [0, 10])
+def test_stored_keys_are_never_inserted_again(spark, tmp_path, rows, monkeypatch, partition_by, small_batch):
+    monkeypatch.setattr("ledgerwind.sources.tables.MAX_BROADCAST_ROWS", small_batch)
     table = AppendTable(spark, str(tmp_path / "table"), SCHEMA, partition_by)
     assert rows_of(table.read()) == []
     table.insert_if_absent(rows((1, "b", 1), (1, "c", 1), (None, "b", 1)), ["id"], ["value"])
