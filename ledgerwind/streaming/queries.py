@@ -1,5 +1,7 @@
 """The streaming jobs backfilled from a folder of source tables. Each query returns the job's final table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ def stream_daily_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_daily_stats_bounded_lateness(spark: SparkSession, tables: str) -> DataFrame:
     """Daily temperature statistics with bounded memory; observations a day late or more may be missing."""
-    target = _backfill_weather(spark, tables, weather.track_recent_daily_stats, "fetched_at")
+    job = partial(weather.track_recent_daily_stats, state_partitions=spark.sparkContext.defaultParallelism)
+    target = _backfill_weather(spark, tables, job, "fetched_at")
     return weather.read_recent_daily_stats(spark, target)
 
 

@@ -1,7 +1,8 @@
 """Reading a landing folder and handing its micro-batches to a job."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwind.functions.columns import Schema
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,6 +34,21 @@ def read_landing(spark: SparkSession, landing: str, schema: Schema, pace: Pace)
     return spark.readStream.schema(schema).options(**pace.source_options()).parquet(landing)
 
 
+@contextmanager
+def state_spread_over(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Give the streams started inside so many state partitions, unless their checkpoint has fixed the number.
+
+    Spark takes it from the shuffle setting, which suits whole tables. State is far smaller, and every one of
+    its partitions is saved after every batch.
+    """
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def start(
     stream: DataFrame, handle: Callable[[DataFrame, str], object], target: str, name: str, pace: Pace
 ) -> StreamingQuery:

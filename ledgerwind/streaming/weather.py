@@ -10,7 +10,7 @@ from ledgerwind.plans.weather.geo import UNKNOWN_CITY, latest_reports, map_repor
 from ledgerwind.plans.weather.observations import KEY, readings, store_observations, stored_daily_stats
 from ledgerwind.sources.tables import VersionedTable, partitions_of
 from ledgerwind.sources.weather_service import FETCH_ORDER, RESPONSE_SCHEMA
-from ledgerwind.streaming.runner import Pace, read_landing, start
+from ledgerwind.streaming.runner import Pace, read_landing, start, state_spread_over
 from ledgerwind.workspace import materialize
 
 ALLOWED_LATENESS = "24 hours"
@@ -52,7 +52,12 @@ def read_daily_stats(spark: SparkSession, target: str) -> DataFrame:
 
 
 def track_recent_daily_stats(
-    spark: SparkSession, landing: str, target: str, pace: Pace = Pace(), lateness: str = ALLOWED_LATENESS
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    pace: Pace = Pace(),
+    lateness: str = ALLOWED_LATENESS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep daily temperature statistics with bounded memory, giving up observations later than ``lateness``.
 
@@ -86,7 +91,8 @@ def track_recent_daily_stats(
         totals = materialize(_running_totals(terms))
         _running_table(spark, target).merge(totals, lambda old, new: _running_totals(old.unionByName(new)), label)
 
-    return start(remembered, add, target, "recent-daily-stats", pace)
+    with state_spread_over(spark, state_partitions):
+        return start(remembered, add, target, "recent-daily-stats", pace)
 
 
 def read_recent_daily_stats(spark: SparkSession, target: str) -> DataFrame:
