@@ -11,14 +11,8 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.dates import calendar_features, future_dates
 from ledgerwind.functions.numbers import non_negative_int
 from ledgerwind.operators.ranking import last_n_per_key
-from ledgerwind.plans.retail.demand import (
-    LAGS,
-    Boosting,
-    demand_features,
-    model_errors,
-    moving_average,
-    train_demand_model,
-)
+from ledgerwind.plans.retail import demand
+from ledgerwind.plans.retail.demand import LAGS, Boosting
 from ledgerwind.plans.retail.layers import SERIES, build_layers
 from ledgerwind.sources.csv import csv_sink
 from ledgerwind.sources.tables import write_table
@@ -58,7 +52,7 @@ def recursive_forecast(gold: DataFrame, scorer: Scorer, horizon: int = HORIZON_D
 
 def stock_capped_average(features: DataFrame) -> DataFrame:
     """A scorer that needs no training: the moving average, but no more than is in stock."""
-    return features.withColumn("prediction", F.least(moving_average(), "on_hand"))
+    return features.withColumn("prediction", F.least(demand.moving_average(), "on_hand"))
 
 
 def model_forecast(gold: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -69,8 +63,8 @@ def model_forecast(gold: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 def publish_forecast(gold: DataFrame, root: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Fit the model, add it with its holdout errors to ``<root>/models``, and export its forecast as CSV."""
-    features = demand_features(gold)
-    model = train_demand_model(features, boosting)
+    features = demand.demand_features(gold)
+    model = demand.train_demand_model(features, boosting)
     if model is None:
         log.warning("There are no training rows, so there is no forecast")
     else:
@@ -98,7 +92,7 @@ def history_with_forecast(gold: DataFrame, forecast: DataFrame, rows: int = HIST
 
 def _keep_model(model: PipelineModel, features: DataFrame, path: str) -> None:
     model.save(path)
-    errors = write_table(model_errors(features, model), f"{path}/holdout_errors").first()
+    errors = write_table(demand.model_errors(features, model), f"{path}/holdout_errors").first()
     log.info("Saved %s. On %d holdout rows MAPE is %s and RMSE is %s", path, errors.test_rows, errors.mape, errors.rmse)
 
 

@@ -12,7 +12,8 @@ def employee_directory(staff: DataFrame, organisation: Organisation, employee_id
     """Employees by id with role title, department and salary, or just the one with ``employee_id``."""
     if employee_id is not None:
         staff = staff.where(F.col("employee_id") == employee_id)
-    return _placed(staff, organisation).orderBy("employee_id").select(
+    listed = _placed(staff, organisation).orderBy("employee_id")
+    return listed.select(
         "employee_id",
         "first_name",
         "last_name",
@@ -34,7 +35,8 @@ def top_earners(staff: DataFrame, organisation: Organisation, k: int = 10) -> Da
 
 def salary_by_role(staff: DataFrame, organisation: Organisation) -> DataFrame:
     """Mean salary and head count per title in use, best paid first."""
-    titles = staff.join(organisation.roles, "role_code").groupBy("title").agg(
+    paid = staff.join(organisation.roles, "role_code")
+    titles = paid.groupBy("title").agg(
         F.avg("salary").cast("double").alias("avg_salary"), F.count("*").alias("total_employees")
     )
     return titles.orderBy(*highest_first(["avg_salary"], ["title"]))

@@ -25,8 +25,12 @@ _ANSWER_FIELDS = "main struct<temp double, humidity int>, weather array<struct<d
 
 
 def flatten_weather(responses: DataFrame, required: dict[str, Column]) -> DataFrame:
-    """Lookups by name as flat rows, under the requested name and the UTC ``day`` of the call."""
-    return parse_answers(responses, "name", _ANSWER_FIELDS, {"no_city": F.col("city").isNotNull(), **required}).select(
+    """Lookups by name as flat rows, under the requested name and the UTC ``day`` of the call.
+
+    A row without a city, or that fails a ``required`` condition on its answer, has a ``reason``.
+    """
+    answers = parse_answers(responses, "name", _ANSWER_FIELDS, {"no_city": F.col("city").isNotNull(), **required})
+    return answers.select(
         utc_date("fetched_at").alias("day"),
         "city",
         F.col("answer.main.temp").alias("temp_c"),

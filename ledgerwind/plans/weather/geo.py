@@ -68,7 +68,9 @@ def ingest_reports(spark: SparkSession, locations: str, source: str, target: str
 
 def fetch_audit(locations: DataFrame, responses: DataFrame) -> DataFrame:
     """Each location's number of calls, and how many of them loaded and failed."""
-    per_position = parse_answers(responses, "coord", "dt bigint").groupBy(*_POSITION).agg(
+    # No field is needed here, but the parser must be given one.
+    calls = parse_answers(responses, "coord", "dt bigint")
+    per_position = calls.groupBy(*_POSITION).agg(
         F.count("*").alias("calls"),
         F.count_if(F.col("reason").isNull()).alias("loaded"),
         F.count("reason").alias("failed"),
@@ -103,9 +105,8 @@ def weather_map(locations: DataFrame, reports: DataFrame) -> DataFrame:
     """Every location with its number of reports and its latest conditions, if any."""
     shown = reports.select(*_POSITION, *REPORT_ORDER, "temperature", "condition")
     latest = latest_per_key(shown, _POSITION, REPORT_ORDER, reports=F.count("*"))
-    return lookup_with_default(locations, latest, _POSITION, {"reports": 0, "condition": UNKNOWN_CONDITION}).select(
-        "city_name", *_POSITION, "reports", "fetch_timestamp", "temperature", "condition"
-    )
+    placed = lookup_with_default(locations, latest, _POSITION, {"reports": 0, "condition": UNKNOWN_CONDITION})
+    return placed.select("city_name", *_POSITION, "reports", "fetch_timestamp", "temperature", "condition")
 
 
 def tracked_cities(reports: DataFrame) -> DataFrame:

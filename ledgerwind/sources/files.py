@@ -1,22 +1,19 @@
 """The few file-system calls that the jobs need, for any address that Spark can read."""
 
+import secrets
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SPARK_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
 
 
 def writer(rows: DataFrame, path: str, mode: str) -> DataFrameWriter:
-    """A writer in the given save mode that will only overwrite an earlier output.
-
-    Spark would clear any folder, so a mistyped path could cost its owner unrelated files.
-    """
-    spark = rows.sparkSession
-    if mode == "overwrite" and exists(spark, path):
-        system, folder = _locate(spark, path)
-        for status in system.listStatus(folder):
-            if not status.getPath().getName().startswith(_SPARK_OUTPUT_PREFIXES):
-                raise FileExistsError(f"Not overwriting {path}: {status.getPath().getName()} is no earlier output")
-    return rows.write.mode(mode)
+    """A writer for ``path`` in the given save mode that is safe to run again after a killed run."""
+    if mode == "overwrite":
+        _require_earlier_output(rows.sparkSession, path)
+    # Hadoop stages task files under an attempt number that is otherwise always 0, and publishes all that it
+    # finds there, including those of a run that was killed before it could clean up.
+    return rows.write.mode(mode).option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -47,6 +44,15 @@ def make_marker(spark: SparkSession, address: str) -> None:
     system.create(path, False).close()
 
 
+def _require_earlier_output(spark: SparkSession, path: str) -> None:
+    """Spark would clear any folder in order to overwrite it, so a mistyped path could cost unrelated files."""
+    system, folder = _locate(spark, path)
+    for status in system.listStatus(folder) if system.exists(folder) else []:
+        name = status.getPath().getName()
+        if not name.startswith(_SPARK_OUTPUT_PREFIXES):
+            raise FileExistsError(f"Not overwriting {path}: {name} is not part of an earlier output")
+
+
 def _locate(spark: SparkSession, address: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(address)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

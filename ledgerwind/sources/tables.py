@@ -46,10 +46,8 @@ class AppendTable:
         """Add the rows, in the table's column types."""
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in as_schema(self.schema)])
         if self.partition_by:
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.mode("append").parquet(self.path)
+            rows = rows.hint("rebalance", self.partition_by)
+        files.writer(rows, self.path, "append").parquet(self.path, partitionBy=self.partition_by)
 
     def insert_if_absent(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Add the batch's first row in ``order`` for each key that is not stored yet.
@@ -150,8 +148,8 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, emptied: Collection[str] = (), label: str = "") -> None:
         # The random part keeps the files of a stopped attempt apart from those of its retry.
         version = f"{self._next_number():012d}_{uuid.uuid4().hex[:12]}_{label}"
-        writer = rows.withColumn("version", F.lit(version)).write.partitionBy(self.partition_by, "version")
-        writer.mode("append").parquet(self.path)
+        writer = files.writer(rows.withColumn("version", F.lit(version)), self.path, "append")
+        writer.parquet(self.path, partitionBy=[self.partition_by, "version"])
         written = _partition_folders(self.spark, self.path, self.partition_by, emptied, f"/version={version}")
         filled = {folder.split("/")[-2] for folder in written}
         for partition in {f"{self.partition_by}={value}" for value in emptied} - filled:

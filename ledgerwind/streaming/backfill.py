@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerwind.sources import files
+
 Job = Callable[[SparkSession, str, str], StreamingQuery]
 Deliver = Callable[[DataFrame, str], None]
 
@@ -15,7 +17,7 @@ BATCHES = 3
 
 def deliver_parquet(rows: DataFrame, landing: str) -> None:
     """Add rows to a landing folder as Parquet files."""
-    rows.write.mode("append").parquet(landing)
+    files.writer(rows, landing, "append").parquet(landing)
 
 
 def backfill(

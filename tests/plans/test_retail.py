@@ -113,8 +113,7 @@ def test_model_queries_learn_a_weekly_pattern_among_odd_rows(spark, tmp_path, mo
     assert len(scored) == 2 * 28 and all(abs(row.prediction - row.qty) < 0.5 for row in scored)
 
     # The other queries would fit the same model again.
-    for module in (demand, forecast):
-        monkeypatch.setattr(module, "train_demand_model", lambda *_: PipelineModel.load(model_path))
+    monkeypatch.setattr(demand, "train_demand_model", lambda *_: PipelineModel.load(model_path))
     assert queries.demand_model_errors(spark, tables).first().rmse < 0.5
     ahead = [days[-1] + timedelta(days=step) for step in range(1, 8)]
     expected = sorted((day, "s", sku, wanted(day, size)) for day in ahead for sku, size in sizes.items())

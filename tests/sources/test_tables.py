@@ -16,7 +16,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    table = VersionedTable(spark, str(tmp_path / "table"), SCHEMA, partition_by="part")
+    table = VersionedTable(spark, str(tmp_path / "my table"), SCHEMA, partition_by="part")
     table.replace_partitions(rows((1, "old", 1), (2, "old", 2)))
     return table
 
@@ -33,6 +33,14 @@ def test_stored_keys_are_never_inserted_again(spark, tmp_path, rows, monkeypatch
     assert rows_of(table.read()) == [(1, "b", 1), (2, "a", 2), (None, "b", 1)]
 
 
+def test_task_files_that_a_killed_run_left_behind_are_not_published(spark, tmp_path, rows):
+    batch = rows((1, "a", 1))
+    batch.write.parquet(str(tmp_path / "table" / "_temporary" / "0" / "task_of_a_killed_run"))
+    table = AppendTable(spark, str(tmp_path / "table"), SCHEMA)
+    table.insert_if_absent(batch, ["id"], ["value"])
+    assert rows_of(table.read()) == [(1, "a", 1)]
+
+
 def test_a_merge_reads_and_rewrites_only_the_partitions_it_touches(table, rows):
     untouched = table.read(["2"]).inputFiles()
 
