@@ -13,7 +13,7 @@ from ledgerwind.functions.columns import all_of, all_present
 
 MAX_BROADCAST_ROWS = 200_000
 
-# Any key beyond the hottest so many holds no more rows than an ordinary shuffle partition does.
+# Further keys take the ordinary, equally exact path: each has under a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
 _DRAWS_PER_HOT_KEY = 200
@@ -89,11 +89,15 @@ def flag_matches(
 
 
 def lookup_with_default(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], defaults: Mapping[str, object]
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    defaults: Mapping[str, object],
+    hot_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add the lookup's columns, with ``defaults`` where it has no value for the row's key."""
     filled = {name: F.coalesce(name, F.lit(default)) for name, default in defaults.items()}
-    return lookup_join(rows, lookup, keys).withColumns(filled)
+    return lookup_join(rows, lookup, keys, hot_keys=hot_keys).withColumns(filled)
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.columns import ColumnOrName
 from ledgerwind.functions.numbers import nan_to_null
 
+# Doubles span about 2,100 doublings on each side of zero, so no histogram exceeds 135,000 bins.
 _BINS_PER_DOUBLING = 32
 _BINS_PER_ZOOM = 8192
 

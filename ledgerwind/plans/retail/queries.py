@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwind.plans.retail import demand, forecast, layers
 from ledgerwind.sources.catalog import read_table
 from ledgerwind.sources.csv import csv_sink
-from ledgerwind.workspace import new_folder
+from ledgerwind.workspace import concurrently, new_folder
 
 
 def retail_silver(spark: SparkSession, tables: str) -> DataFrame:
@@ -16,8 +16,11 @@ def retail_silver(spark: SparkSession, tables: str) -> DataFrame:
 def retail_gold(spark: SparkSession, tables: str) -> DataFrame:
     """Daily sales with stock per store and SKU, built from raw files through all layers."""
     root = new_folder(spark, "retail")
-    for name in ("sales", "inventory"):
-        csv_sink(read_table(spark, tables, f"retail_{name}"), f"{root}/raw/{name}")
+    concurrently(
+        spark,
+        lambda: csv_sink(read_table(spark, tables, "retail_sales"), f"{root}/raw/sales"),
+        lambda: csv_sink(read_table(spark, tables, "retail_inventory"), f"{root}/raw/inventory"),
+    )
     return layers.build_layers(spark, root)
 
 

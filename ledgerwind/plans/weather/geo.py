@@ -76,7 +76,7 @@ def fetch_audit(locations: DataFrame, responses: DataFrame) -> DataFrame:
         F.count("reason").alias("failed"),
     )
     counts = dict.fromkeys(("calls", "loaded", "failed"), 0)
-    return lookup_with_default(locations, per_position, _POSITION, counts).select("city_name", *counts)
+    return _per_location(locations, per_position, counts).select("city_name", *counts)
 
 
 def map_reports(responses: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def weather_map(locations: DataFrame, reports: DataFrame) -> DataFrame:
     """Every location with its number of reports and its latest conditions, if any."""
     shown = reports.select(*_POSITION, *REPORT_ORDER, "temperature", "condition")
     latest = latest_per_key(shown, _POSITION, REPORT_ORDER, reports=F.count("*"))
-    placed = lookup_with_default(locations, latest, _POSITION, {"reports": 0, "condition": UNKNOWN_CONDITION})
+    placed = _per_location(locations, latest, {"reports": 0, "condition": UNKNOWN_CONDITION})
     return placed.select("city_name", *_POSITION, "reports", "fetch_timestamp", "temperature", "condition")
 
 
@@ -123,6 +123,12 @@ def temperature_history(reports: DataFrame, city: str | None = None) -> DataFram
     return history if city is None else history.orderBy("position")
 
 
+def _per_location(locations: DataFrame, per_position: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Give each location its position's figures. Very many can share one, such as a placeholder 0, 0."""
+    locations = materialize(locations.select("city_name", *_POSITION))
+    return lookup_with_default(locations, per_position, _POSITION, defaults, find_hot_keys(locations, _POSITION))
+
+
 def _shown_fields() -> list[ColumnOrName]:
     return [
         "response_id",

@@ -33,6 +33,7 @@ def document_scan(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 def _document_texts(spark: SparkSession, path: str) -> DataFrame:
     file, text = F.col("_metadata.file_path").alias("file"), F.col("value")
     lines = spark.read.text(path)
+    # At most one name per file is collected, and Spark has already listed all of those.
     array_files = [row.file for row in lines.where(text.rlike(r"^\s*\[")).select(file).distinct().collect()]
     listed = lines.where(~file.isin(array_files) & text.rlike(r"\S")).select(file, text.alias("text"))
     if not array_files:
