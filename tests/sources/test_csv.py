@@ -1,3 +1,4 @@
+import random
 from datetime import UTC, date, datetime
 
 import pytest
@@ -19,6 +20,13 @@ def test_every_value_survives_a_round_trip(spark):
     assert rows_of(csv.csv_scan_typed(spark, csv.csv_copy(rows), rows.schema)) == rows_of(rows)
 
 
+def test_any_mix_of_special_characters_survives_a_round_trip(spark):
+    draw, characters = random.Random(1), '"",\\\n\r\t\0\ufeff #a'
+    texts = [tuple("".join(draw.choices(characters, k=draw.randrange(6))) for _ in "ab") for _ in range(5000)]
+    path = csv.csv_copy(values_source(spark, texts, "first string, last string"))
+    assert rows_of(csv.csv_scan_strings(spark, path)) == sorted(texts)
+
+
 def test_a_bad_field_or_a_ragged_line_loses_no_row(spark, tmp_path):
     (tmp_path / "a.csv").write_text('any,old,header\nx,"1,204",2.5\ny,7\nz,8,oops,extra\n')
     typed = csv.csv_scan_typed(spark, str(tmp_path), "app string, reviews bigint, rating double")
