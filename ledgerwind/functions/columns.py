@@ -1,6 +1,7 @@
 """Small helpers for combining columns."""
 
 import functools
+import json
 import operator
 from collections.abc import Iterable
 
@@ -27,6 +28,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def array_literal(values: Iterable[object], element_type: str) -> Column:
+    """A constant array. It is sent to Spark in one piece, where ``lit`` would make a call for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by AND; true if there are none."""
     return functools.reduce(operator.and_, conditions, F.lit(True))

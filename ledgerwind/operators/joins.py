@@ -68,6 +68,15 @@ def lookup_join(
     return _join(salted.drop("_parts"), copies.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def measured_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
+) -> DataFrame:
+    """Join to a narrow, stored lookup: by broadcast if it counts as small, else by a shuffle with salted hot keys."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return lookup_join(rows, F.broadcast(lookup), keys, how, nulls_match=nulls_match)
+    return lookup_join(rows, lookup, keys, how, nulls_match=nulls_match, hot_keys=find_hot_keys(rows, keys))
+
+
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``other``. Keys may be hot on both sides; ``rows`` is read twice."""
     wanted = other.select(*keys).distinct()

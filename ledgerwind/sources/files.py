@@ -1,5 +1,6 @@
 """The few file-system calls that the jobs need, for any address that Spark can read."""
 
+import contextlib
 import secrets
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -38,10 +39,11 @@ def make_folder(spark: SparkSession, address: str) -> None:
     system.mkdirs(path)
 
 
-def make_marker(spark: SparkSession, address: str) -> None:
-    """Create an empty file; fail if it is already there."""
+def make_file(spark: SparkSession, address: str, content: bytes = b"") -> None:
+    """Create a small file; fail if it is already there."""
     system, path = _locate(spark, address)
-    system.create(path, False).close()
+    with contextlib.closing(system.create(path, False)) as stream:
+        stream.write(content)
 
 
 def _require_earlier_output(spark: SparkSession, path: str) -> None:

@@ -124,7 +124,7 @@ class VersionedTable:
         """A key's hash bucket, for tables that are partitioned by one. The first call fixes their number."""
         recorded = files.glob(self.spark, f"{self.path}/_buckets/*")
         if not recorded:
-            files.make_marker(self.spark, f"{self.path}/_buckets/{buckets_if_new}")
+            files.make_file(self.spark, f"{self.path}/_buckets/{buckets_if_new}")
         buckets = int(recorded[0].rpartition("/")[2]) if recorded else buckets_if_new
         return F.pmod(F.xxhash64(key), buckets).cast("int")
 
@@ -154,7 +154,7 @@ class VersionedTable:
         filled = {folder.split("/")[-2] for folder in written}
         for partition in {f"{self.partition_by}={value}" for value in emptied} - filled:
             files.make_folder(self.spark, f"{self.path}/{partition}/version={version}")
-        files.make_marker(self.spark, f"{self.path}/_commits/{version}")
+        files.make_file(self.spark, f"{self.path}/_commits/{version}")
 
     def _version_folders(self, partitions: Collection[str] | None) -> list[str]:
         return _partition_folders(self.spark, self.path, self.partition_by, partitions, "/version=*")

@@ -4,16 +4,24 @@ Working data goes to storage that every executor can reach, so losing an executo
 """
 
 import functools
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwind.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_supplied_contexts: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may leave it unset."""
@@ -39,6 +47,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint it is compressed, lets each reader skip columns and tells the planner its true size.
+    """
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library without having it installed."""
+    package = Path(__file__).parent
+    # A library that was itself loaded from an archive came through --py-files, and so is there already.
+    if spark.sparkContext in _supplied_contexts or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    address = f"{new_folder(spark, package.name)}.zip"
+    files.make_file(spark, address, content.getvalue())
+    spark.sparkContext.addPyFile(files.glob(spark, address)[0])
+    _supplied_contexts.add(spark.sparkContext)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that one's last tasks do not leave the cluster idle.
 

@@ -34,7 +34,7 @@ def test_a_stopped_batch_leaves_the_old_table_and_then_applies_once(spark, targe
         raise OSError("stopped before the commit")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "make_marker", stop)
+        patch.setattr(files, "make_file", stop)
         store.apply_staff_changes(spark, changes, target, label="june")
     assert rows_of(store.read_employees(spark, target)) == rows_of(source_rows(spark, "staff", STAFF))
 

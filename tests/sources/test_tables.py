@@ -67,7 +67,7 @@ def test_a_stopped_write_is_invisible_and_its_repeats_count_once(table, rows, mo
         raise OSError("stopped before the commit")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "make_marker", stop)
+        patch.setattr(files, "make_file", stop)
         table.merge(rows((3, "new", 1)), DataFrame.union, label="batch-1")
     assert rows_of(table.read()) == [(1, "old", 1), (2, "old", 2)]
 
