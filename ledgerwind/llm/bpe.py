@@ -35,6 +35,8 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # The bytes that a byte-level vocabulary writes as themselves; the others take the code points from 256 up.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _MERGED_AWAY = -1
+# The second cache and the decoded texts take memory too.
+_SLICE_BYTES = SLICE_BYTES // 2
 
 Merges = Mapping[tuple[int, int], tuple[int, int]]
 
@@ -55,7 +57,7 @@ def encode_documents(
         return struct_array(token_ids=ids, decoded=codec.decode(ids)) if decode else struct_array(token_ids=ids)
 
     fields = "token_ids: array<int>, decoded: string" if decode else "token_ids: array<int>"
-    return with_fields(documents, map_texts(encode, text, f"struct<{fields}>", size=SLICE_BYTES, streamed=True))
+    return with_fields(documents, map_texts(encode, text, f"struct<{fields}>", size=_SLICE_BYTES, streamed=True))
 
 
 def decode_tokens(token_ids: ColumnOrName, tokenizer: str | None = None) -> Column:
