@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.columns import array_literal, named
 from ledgerwind.llm.batches import Batches, as_bytes, map_batches, map_texts, slices
 from ledgerwind.llm.texts import code_points, list_array, sum_parts
+from ledgerwind.operators.cleaning import compute_once
 from ledgerwind.operators.joins import measured_join
 from ledgerwind.workspace import stored
 
@@ -225,7 +226,8 @@ def _smoothed(votes: Column, own_votes: Column, parent: Column, settings: Fusion
 
 def _softmax(rows: DataFrame, logarithms: str, result: str) -> DataFrame:
     rows = rows.withColumn(result, F.array_max(logarithms))
-    return rows.withColumn(result, _normalised(F.transform(logarithms, lambda value: F.exp(value - F.col(result)))))
+    shares = _normalised(F.transform(logarithms, lambda value: F.exp(value - F.col(result))))
+    return compute_once(rows, **{result: shares})
 
 
 def _normalised(weights: Column) -> Column:
