@@ -1,7 +1,7 @@
 """Running array code inside Spark tasks with bounded memory.
 
-Spark sizes Arrow batches by rows, but memory here goes by bytes. Batches are therefore cut into slices, so a
-task needs a small multiple of the slice size, or of its longest text if that is longer.
+Arrow batches are cut into slices by their bytes, so a task needs a small multiple of the slice size, or of its
+longest text if that is longer. A session that sets no limit of its own on the bytes of a batch is given one.
 """
 
 import uuid
@@ -17,10 +17,18 @@ from ledgerwind.functions.columns import ColumnOrName, as_column
 from ledgerwind.workspace import ship_library
 
 SLICE_SIZE = 1 << 19
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the Python workers, and keep the batches that both sides must hold small."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut an array of texts or lists into runs of about ``size`` bytes or elements. No value is ever cut."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
@@ -46,10 +54,10 @@ def map_slices(
     Results much larger than their input should be ``streamed`` back slice by slice as well. Such a column needs a
     Python worker to itself, while others share one.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def stream(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (function(batch[part]) for batch in batches for part in slices(batch, size))
+        return (function(batch[part]) for batch in _releasing(batches) for part in slices(batch, size))
 
     def gather(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(stream(iter([batch]))))
@@ -65,8 +73,8 @@ def map_texts(function: Callable[[list[bytes]], pa.Array], text: ColumnOrName, r
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``function`` to the Arrow batches of each partition."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(_releasing(batches)), schema)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
@@ -98,3 +106,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """An Arrow struct array with the given fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _releasing[Batch](batches: Iterator[Batch]) -> Iterator[Batch]:
+    """Return freed memory to the system after each batch. Workers are reused, and would stay at their peak."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()

@@ -35,8 +35,6 @@ _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # The bytes that a byte-level vocabulary writes as themselves; the others take the code points from 256 up.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _MERGED_AWAY = -1
-# The second cache and the decoded texts take memory too.
-_SLICE_BYTES = SLICE_BYTES // 2
 
 Merges = Mapping[tuple[int, int], tuple[int, int]]
 
@@ -57,7 +55,7 @@ def encode_documents(
         return struct_array(token_ids=ids, decoded=codec.decode(ids)) if decode else struct_array(token_ids=ids)
 
     fields = "token_ids: array<int>, decoded: string" if decode else "token_ids: array<int>"
-    return with_fields(documents, map_texts(encode, text, f"struct<{fields}>", size=_SLICE_BYTES, streamed=True))
+    return with_fields(documents, map_texts(encode, text, f"struct<{fields}>", size=SLICE_BYTES, streamed=True))
 
 
 def decode_tokens(token_ids: ColumnOrName, tokenizer: str | None = None) -> Column:
@@ -90,7 +88,7 @@ def apply_merges(symbols: list[int], merges: Merges) -> list[int]:
 
 
 class BpeCodec:
-    """The tables of one tokenizer, with caches of the words and pieces that it has encoded."""
+    """The tables of one tokenizer, with a cache of the words, or else the pieces, that it has encoded."""
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
@@ -106,8 +104,9 @@ class BpeCodec:
         self.normalize = cutter.normalizer.normalize_str if cutter.normalizer else str
         self.pre_tokenize = cutter.pre_tokenizer.pre_tokenize_str
 
-        self.piece_cache = IdCache(lambda pieces: pa.array(map(self._piece_ids, pieces), ID_LISTS))
-        self.encode = TextEncoder(self._encode_strings, encodes_words_separately(definition))
+        by_word = encodes_words_separately(definition)
+        self.encode = TextEncoder(self._encode_strings, by_word)
+        self.piece_cache = None if by_word else IdCache(self._encode_pieces)
 
         tokens = {number: token for token, number in (vocabulary | self.added).items()}
         self.byte_level = spec["decoder"] is not None
@@ -134,9 +133,14 @@ class BpeCodec:
                 elif part:
                     pieces += [piece for piece, _ in self.pre_tokenize(self.normalize(part))]
             offsets.append(len(pieces))
+        if self.piece_cache is None:
+            return join_lists(self._encode_pieces(pieces), offsets)
         encoded = pa.array(pieces, pa.string()).dictionary_encode()
         return join_lists(self.piece_cache.lookup(encoded.dictionary).take(encoded.indices), offsets)
 
+    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
+        return pa.array(map(self._piece_ids, pieces), ID_LISTS)
+
     def _piece_ids(self, piece: str) -> list[int]:
         if piece in self.added:
             return [self.added[piece]]
@@ -146,7 +150,7 @@ class BpeCodec:
 
 @functools.lru_cache(maxsize=1)
 def load_codec(definition: str) -> BpeCodec:
-    """The codec of a tokenizer. A reused Python worker keeps it, and its caches, from task to task."""
+    """The codec of a tokenizer. A reused Python worker keeps it, and its cache, from task to task."""
     return BpeCodec(definition)
 
 

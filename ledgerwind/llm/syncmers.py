@@ -20,9 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from ledgerwind.functions.columns import ColumnOrName
-from ledgerwind.llm.batches import as_bytes, map_texts
+from ledgerwind.llm.batches import as_bytes, map_texts, prepare_workers
 from ledgerwind.llm.texts import MIXER, code_points
-from ledgerwind.workspace import ship_library
 
 ANCHOR = np.dtype([("gap", "u1"), ("hash", "<u4")])
 
@@ -145,7 +144,7 @@ def _whole_text(text: bytes) -> bytes:
 
 
 def _compare(function: Callable[[bytes, bytes], object], left: ColumnOrName, right: ColumnOrName, kind: str) -> Column:
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     def apply(ones: pa.Array, others: pa.Array) -> pa.Array:

@@ -20,9 +20,12 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Each slice looks through the whole cache once, so slices are larger than usual.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+CACHE_BYTES = 16 << 20
 ID_LISTS = pa.list_(pa.int32())
 
+_ENCODED_AT_ONCE = 4096
+
 # Words end at white space, and where closing punctuation follows an ASCII letter or digit.
 _CLOSING = rb"""[.,;:!?)"]"""
 _WORD_BYTES = byte_classes(rb"[0-9A-Za-z]", _CLOSING, rb"\S")
@@ -68,7 +71,7 @@ def encodes_words_separately(definition: str) -> bool:
 class IdCache:
     """The ids of recently used strings, in at most ``max_bytes`` of Arrow arrays. Results never depend on it."""
 
-    def __init__(self, encode: Encode, max_bytes: int = 48 << 20) -> None:
+    def __init__(self, encode: Encode, max_bytes: int = CACHE_BYTES) -> None:
         self.encode, self.max_bytes = encode, max_bytes
         self.strings, self.ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
         self.last_used, self.clock = np.empty(0, np.int32), 0
@@ -84,8 +87,9 @@ class IdCache:
         if len(missing):
             entries[missing] = len(self.strings) + np.arange(len(missing))
             added = distinct.take(missing)
-            ids = self.encode(added.to_numpy(zero_copy_only=False).tolist())
-            self.strings, self.ids = pa.concat_arrays([self.strings, added]), pa.concat_arrays([self.ids, ids])
+            portions = (added[start : start + _ENCODED_AT_ONCE] for start in range(0, len(added), _ENCODED_AT_ONCE))
+            ids = [self.encode(portion.to_numpy(zero_copy_only=False).tolist()) for portion in portions]
+            self.strings, self.ids = pa.concat_arrays([self.strings, added]), pa.concat_arrays([self.ids, *ids])
             self.last_used = np.pad(self.last_used, (0, len(missing)))
 
         self.clock += 1
