@@ -94,7 +94,7 @@ def fit_ftrl(examples: Examples, settings: QualitySettings) -> QualityModel:
         features = ngram_features(texts, settings)
         cuts = np.searchsorted(features.rows, np.arange(1, features.height))
         for columns, values in zip(np.split(features.columns, cuts), np.split(features.values, cuts)):
-            vectors.append((np.append(columns, bias_column), np.append(values, 1.0)))
+            vectors.append((np.int32(np.append(columns, bias_column)), np.float32(np.append(values, 1.0))))
 
     pull, squared_gradients = np.zeros(bias_column + 1), np.zeros(bias_column + 1)
 
