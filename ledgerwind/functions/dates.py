@@ -10,11 +10,10 @@ from ledgerwind.functions.columns import ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86_400
 
-# The first and last second of the years 1 to 9999, counted from the epoch.
-_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+# A timestamp counts microseconds in 64 bits, which reach this many seconds to either side of the epoch.
+_FARTHEST_SECOND = 2**63 // 1_000_000
 
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
-_PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -35,9 +34,9 @@ def wall_time(moment: datetime) -> Column:
 
 
 def epoch_to_utc(seconds: ColumnOrName) -> Column:
-    """The instant of an epoch second; null outside the years 1 to 9999."""
+    """The instant of an epoch second; null only if no timestamp can hold it."""
     seconds = as_column(seconds)
-    return F.timestamp_seconds(F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds))
+    return F.timestamp_seconds(F.when(seconds.between(-_FARTHEST_SECOND, _FARTHEST_SECOND), seconds))
 
 
 def utc_date(instant: ColumnOrName) -> Column:
@@ -52,7 +51,8 @@ def utc_midnight(instant: ColumnOrName) -> Column:
 
 def period_label(date: ColumnOrName, unit: Literal["month", "day"]) -> Column:
     """A date's month as ``YYYY-MM``, or the date as ``YYYY-MM-DD``."""
-    return F.date_format(date, _PERIOD_FORMATS[unit])
+    day = as_column(date).cast("date").cast("string")
+    return day if unit == "day" else F.regexp_replace(day, r"-\d\d$", "")
 
 
 def calendar_features(date: ColumnOrName) -> dict[str, Column]:

@@ -22,6 +22,7 @@ HOLDOUT_DAYS = 28
 # Boosting runs several short Spark jobs per tree over cached rows. Smaller tasks would spend their time
 # being scheduled, and larger ones would not stay in memory.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 15_000, 1_000_000
+USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,8 @@ def train_demand_model(features: DataFrame, boosting: Boosting = Boosting()) ->
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
     )
-    cores = features.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, size // MIN_ROWS_PER_TASK + 1), size // MAX_ROWS_PER_TASK + 1)
-    # Split points come from a seeded draw per partition, so a fixed layout makes the model repeatable.
+    tasks = max(min(USUAL_TASKS, size // MIN_ROWS_PER_TASK + 1), size // MAX_ROWS_PER_TASK + 1)
+    # Split points come from a seeded draw per partition, so the layout follows from the rows alone.
     arranged = training.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
     examples = materialize(assembler.transform(arranged).select("features", "qty"))
     return PipelineModel([assembler, regressor.fit(examples)])

@@ -26,7 +26,7 @@ DAILY_WEATHER_STEPS = f"""{ANSWER_STEPS}, daily_weather AS (
 
 OBSERVATION_STEPS = f"""{ANSWER_STEPS}, polled AS (
     SELECT * REPLACE ({json_field("doc", "id", "BIGINT")} AS city_id), {json_field("doc", "dt", "BIGINT")} AS dt,
-           CASE WHEN dt BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(dt) END AS obs_time,
+           CASE WHEN abs(dt) <= 9223372036854 THEN to_timestamp(dt) END AS obs_time,
            answer_name AS city_name, round(temperature - 273.15, 2) AS temp_c
     FROM answers WHERE lookup_by = 'id'),
 deliveries AS (SELECT * FROM polled WHERE obs_time IS NOT NULL AND has_main),
