@@ -20,12 +20,14 @@ from pyspark.sql.types import (
 
 # Quotes are escaped inside JSON strings, so these patterns only ever match real objects.
 _WRAPPED_NUMBER = r'\{\s*"\$number(?:Int|Long|Double)"\s*:\s*"\+?(-?)0*(\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)"\s*\}'
+_WHOLE_DOUBLE = r'("\$numberDouble"\s*:\s*"[+-]?\d+)"'
 _NUMERIC_DATE = r'"\$date"(?=\s*:\s*-?\d)'
 
 
 def simplify_text(text: Column, declared: StructType) -> Column:
     """The text with wrapped numbers as plain ones, so that each field has the one type in :func:`wire_type`."""
-    plain = F.when(text.contains("$number"), F.regexp_replace(text, _WRAPPED_NUMBER, "$1$2")).otherwise(text)
+    fractional = F.regexp_replace(text, _WHOLE_DOUBLE, '$1.0"')
+    plain = F.when(text.contains("$number"), F.regexp_replace(fractional, _WRAPPED_NUMBER, "$1$2")).otherwise(text)
     has_dates = TimestampType.typeName() in declared.simpleString()
     return F.regexp_replace(plain, _NUMERIC_DATE, '"milliseconds"') if has_dates else plain
 

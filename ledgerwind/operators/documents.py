@@ -1,5 +1,7 @@
 """Parsing, searching and changing collections of nested documents."""
 
+import functools
+import uuid
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -19,24 +21,29 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed",
 }
+_CLOSING_MEMBER = f"closed_{uuid.uuid4().hex}"
 
 
 def parse_documents(rows: DataFrame, text: ColumnOrName, schema: Schema, into: str) -> DataFrame:
     """Add the struct ``into``: the JSON object in ``text``, or null if the text is anything else.
 
-    Absent and mistyped fields are null. A sound document is parsed once; only doubtful ones are read again.
+    Absent and mistyped fields are null, and of repeated names the last counts; the session is set to read
+    variants by the same rule. A sound document is parsed once; only doubtful ones are read again.
     """
     schema = as_schema(schema)
-    # Spark stops reading at the first complete value. A closing member shows that no other text follows it.
-    enveloped = F.concat(F.lit('{"content":'), text, F.lit(',"closed":true}'))
-    envelope_type = StructType().add("content", schema).add("closed", "boolean").add("flawed", "string")
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+    # Spark stops reading at the first complete value. No other text follows it if the envelope's second and last
+    # member is the closing one, whose name no text can know.
+    enveloped = F.concat(F.lit('{"content":'), text, F.lit(f',"{_CLOSING_MEMBER}":true}}'))
+    envelope_type = StructType().add("content", schema).add(_CLOSING_MEMBER, "boolean").add("flawed", "string")
     rows = compute_once(rows, _envelope=F.from_json(enveloped, envelope_type, _STRICT_JSON))
 
     content, closed, flawed = (F.col("_envelope")[name] for name in envelope_type.names)
     # ``transform`` over one element gives the variant a name, so that it is not parsed anew for each field.
     reread = F.transform(F.array(F.try_parse_json(text)), lambda variant: from_variant(variant, schema))[0]
     document = F.when(flawed.isNotNull() | has_doubtful_text(content, schema), reread).otherwise(content)
-    return compute_once(rows, **{into: F.when(closed, document)}).drop("_envelope")
+    alone = closed & (F.array_size(F.json_object_keys(enveloped)) == 2)
+    return compute_once(rows, **{into: F.when(alone, document)}).drop("_envelope")
 
 
 def parse_extended_documents(rows: DataFrame, text: ColumnOrName, schema: Schema, into: str) -> DataFrame:
@@ -61,6 +68,48 @@ def flatten_documents(documents: DataFrame, separator: str = ".") -> DataFrame:
     )
 
 
+def document_leaves(documents: DataFrame, key: str, document: str) -> DataFrame:
+    """One row per leaf of variant documents of any shape: the ``key``, a dotted ``path``, its ``kind`` and value.
+
+    Wrapped object ids and integers are leaves, and so are empty objects and lists. Each pass opens one level.
+    """
+    value = F.col("value")
+    members, items = value.try_cast("map<string, variant>"), value.try_cast("array<variant>")
+    numbered = F.transform(items, lambda item, place: F.struct(place.cast("string").alias("key"), item.alias("value")))
+    children, shape = F.coalesce(F.map_entries(members), numbered), F.col("shape")
+
+    def wrapped_text(*names: str) -> Column:
+        only = F.when(F.array_size("children") == 1, F.get("children", 0))
+        return F.when(only.key.isin(*names) & (F.schema_of_variant(only.value) == "STRING"), only.value.cast("string"))
+
+    digits = F.regexp_extract(wrapped_text("$numberInt", "$numberLong"), r"^-?[0-9]+\z", 0)
+    integer = F.when(shape == "BIGINT", value.try_cast("bigint")).otherwise(digits.try_cast("bigint"))
+    text = F.when(shape.isin("STRING", "BOOLEAN"), value.cast("string")).otherwise(wrapped_text("$oid"))
+    number = F.when(shape.rlike("^(DECIMAL|DOUBLE)"), value.try_cast("double"))
+    kinds = {
+        "text": shape == "STRING",
+        "boolean": shape == "BOOLEAN",
+        "null": shape == "VOID",
+        "object_id": F.col("text_value").isNotNull(),
+        "integer": F.col("integer_value").isNotNull(),
+        "number": F.col("number_value").isNotNull(),
+        "empty": F.array_size("children") == 0,
+    }
+    values = {"text_value": text, "integer_value": integer, "number_value": number}
+
+    roots = documents.select(key, F.lit(None).cast("string").alias("path"), F.col(document).alias("value"))
+    branches, leaves = roots.withColumn("children", children), []
+    while not leaves or not branches.isEmpty():
+        level = branches.select(key, "path", F.explode("children").alias("child"))
+        level = level.select(key, F.concat_ws(".", "path", "child.key").alias("path"), "child.value")
+        level = level.withColumns({"children": children, "shape": F.schema_of_variant(value)}).withColumns(values)
+        kind = F.coalesce(*[F.when(applies, name) for name, applies in kinds.items()]).alias("kind")
+        level = materialize(level.select(key, "path", kind, *values, "children"))
+        branches = level.where(F.col("kind").isNull())
+        leaves.append(level.where(F.col("kind").isNotNull()).drop("children"))
+    return functools.reduce(DataFrame.union, leaves)
+
+
 def append_documents(collection: DataFrame, batch: DataFrame) -> DataFrame:
     """Add documents of any shape, repeats too. Fields that a shape lacks, nested or not, are null."""
     return collection.unionByName(batch, allowMissingColumns=True)

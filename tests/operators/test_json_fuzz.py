@@ -38,7 +38,9 @@ def mostly_fitting(draw, kind):
 def maybe_damaged(draw, text):
     at = draw.randrange(len(text) + 1)
     damaged = [text[:at], text[:at] + text[at + 1 :], text[:at] + draw.choice('{}[],:"\\\n x') + text[at:]]
-    return draw.choice([text] * 4 + damaged)
+    trailing = text + draw.choice([',"cod":200', ',"closed":true} x', ',"content":{}'])
+    repeated = f'{text[:-1]}, "{draw.choice(["count", "inner", "list"])}": {json.dumps(any_value(draw))}}}'
+    return draw.choice([text] * 4 + damaged + [trailing, repeated])
 
 
 def conformed(value, kind):
