@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from ledgerwind import settings
-from ledgerwind.functions.columns import all_of, all_present
+from ledgerwind.functions.columns import all_of, all_present, named
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -17,6 +18,7 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
 _DRAWS_PER_HOT_KEY = 200
+_SALTED_TYPES = (NumericType, StringType, DateType, TimestampType, TimestampNTZType)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -28,9 +30,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     limit = settings.max_group_rows(rows.sparkSession)
     fraction = min(1.0, _DRAWS_PER_HOT_KEY / limit)
     parts = F.least(F.ceil(F.count("*") / (limit * fraction)), F.lit(MAX_SALTS)).alias("_parts")
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(parts)
-    hottest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(hottest, sizes.schema)) if hottest.num_rows else None
+    return _hottest(rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(parts))
+
+
+def find_hot_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Like :func:`find_hot_keys`, for a lookup that repeats keys too: a key's size is that of its joined rows."""
+    counts = [side.groupBy(*keys).agg(F.count("*").alias(name)) for name, side in (("_a", rows), ("_b", lookup))]
+    needed = F.ceil(F.col("_a") / settings.max_group_rows(rows.sparkSession) * F.col("_b"))
+    parts = F.least(needed, "_a", F.lit(MAX_SALTS)).alias("_parts")
+    return _hottest(counts[0].join(counts[1], list(keys)).select(*keys, parts))
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -61,9 +69,12 @@ def lookup_join(
     if hot_keys is None:
         return _join(rows, lookup, keys, how)
 
-    # Unlike a random salt, a row's partition is the same when a lost task runs again.
+    # The values spread the rows of one partition, and the partition spreads identical rows. Unlike a random salt,
+    # both are the same when a lost task runs again.
+    values = [named(f.name) for f in rows.schema if isinstance(f.dataType, _SALTED_TYPES)]
     parts = F.coalesce("_parts", F.lit(1))
-    salted = _join(rows, hot_keys, keys).withColumn("_salt", F.pmod(F.spark_partition_id(), parts))
+    salt = F.when(parts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *values), parts)).otherwise(0)
+    salted = _join(rows, hot_keys, keys).withColumn("_salt", salt)
     copies = _join(lookup, hot_keys, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return _join(salted.drop("_parts"), copies.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 
@@ -109,6 +120,11 @@ def lookup_with_default(
     return lookup_join(rows, lookup, keys, hot_keys=hot_keys).withColumns(filled)
 
 
+def _hottest(sizes: DataFrame) -> DataFrame | None:
+    hottest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(sizes.sparkSession.createDataFrame(hottest, sizes.schema)) if hottest.num_rows else None
+
+
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())

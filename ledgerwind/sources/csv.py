@@ -1,7 +1,8 @@
 """CSV files with a header. Commas, quotes, line breaks, outer spaces and empty texts survive a round trip.
 
-A file whose fields may hold line breaks can only be read from its start, so by default each file is one
-task. For very large files without such fields, turn ``settings.CSV_LINE_BREAKS`` off and Spark splits them.
+A file whose fields may hold line breaks can only be read from its start, so by default each file is read by
+one task, and the rows of large ones are then dealt out for all further work. For very large files without such
+fields, turn ``settings.CSV_LINE_BREAKS`` off and Spark splits them.
 In a file whose lines end in CR LF, Spark reads that pair inside a field as a single line feed.
 """
 
@@ -52,19 +53,21 @@ def csv_scan_strings(spark: SparkSession, path: str) -> DataFrame:
 
     All files must have the same header; one that differs fails the read instead of mixing up columns.
     """
-    texts = spark.read.options(**_read_options(spark), enforceSchema=False).csv(path)
-    return texts.select(*[named(name).alias(name.strip(" ")) for name in texts.columns])
+    return _spread(_scan_with_header(spark, path), path)
 
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read with a schema that is applied by position. A field that cannot be parsed becomes null."""
     texts = spark.read.schema(_as_text(schema)).options(**_read_options(spark)).csv(path)
-    return parse_columns(texts, schema)
+    return parse_columns(_spread(texts, path), schema)
 
 
 def csv_stream(spark: SparkSession, path: str, schema: Schema, **options) -> DataFrame:
-    """Like :func:`csv_scan_typed`, as a stream of the files that arrive in a folder."""
-    reader = spark.readStream.schema(_as_text(schema)).options(**_read_options(spark), **options)
+    """Like :func:`csv_scan_typed`, as a stream of the files that arrive in a folder.
+
+    A file whose header does not name the schema's columns in order stops the stream instead of shifting them.
+    """
+    reader = spark.readStream.schema(_as_text(schema)).options(**_read_options(spark), enforceSchema=False, **options)
     return parse_columns(reader.csv(path), schema)
 
 
@@ -92,12 +95,27 @@ def csv_scan_lines(spark: SparkSession, path: str) -> DataFrame:
     Unless the files carry these columns themselves, ``source_file`` is the file's name and ``line_id``
     counts the lines of all files, taken in order of their paths.
     """
-    lines = csv_scan_strings(spark, path)
+    lines = _scan_with_header(spark, path)
     if "source_file" not in lines.columns:
         lines = lines.withColumn("source_file", F.col("_metadata.file_name"))
     if "line_id" in lines.columns:
-        return lines.withColumn("line_id", F.col("line_id").cast("bigint"))
-    return number_blocks(lines, F.struct("_metadata.file_path", "_metadata.file_block_start"), "line_id")
+        return _spread(lines.withColumn("line_id", F.col("line_id").cast("bigint")), path)
+    numbered = number_blocks(lines, F.struct("_metadata.file_path", "_metadata.file_block_start"), "line_id")
+    return _spread(numbered, path, len(lines.inputFiles()))
+
+
+def _scan_with_header(spark: SparkSession, path: str) -> DataFrame:
+    texts = spark.read.options(**_read_options(spark), enforceSchema=False).csv(path)
+    return texts.select(*[named(name).alias(name.strip(" ")) for name in texts.columns])
+
+
+def _spread(rows: DataFrame, path: str, file_count: int | None = None) -> DataFrame:
+    """Deal the rows of files that could not be split over as many tasks as splitting would have given."""
+    spark = rows.sparkSession
+    if not settings.csv_line_breaks(spark):
+        return rows
+    splits = files.total_size(spark, path) // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.repartition(splits) if splits > (file_count or len(rows.inputFiles())) else rows
 
 
 def _read_options(spark: SparkSession) -> dict[str, object]:

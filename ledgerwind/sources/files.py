@@ -33,6 +33,19 @@ def has_data(spark: SparkSession, pattern: str) -> bool:
     return exists(spark, pattern) and bool(spark.read.text(pattern).inputFiles())
 
 
+def total_size(spark: SparkSession, pattern: str) -> int:
+    """The bytes of all files at or below a path or pattern."""
+    system, path = _locate(spark, pattern)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(path) or [])
+
+
+def read_text(spark: SparkSession, address: str) -> str:
+    """The content of a small file."""
+    system, path = _locate(spark, address)
+    with contextlib.closing(system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def make_folder(spark: SparkSession, address: str) -> None:
     """Create a folder and its parents."""
     system, path = _locate(spark, address)

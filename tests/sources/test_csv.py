@@ -7,7 +7,7 @@ from ledgerwind import settings
 from ledgerwind.sources import csv
 from ledgerwind.values import values_source
 from tests.awkward_tables import INFINITY, TEXTS
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 
 def test_every_value_survives_a_round_trip(spark):
@@ -70,4 +70,13 @@ def test_lines_are_numbered_in_reading_order_also_when_files_are_split(spark, tm
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("n\n" + "".join(f"{n}\n" for n, file, _ in expected if file == name))
     assert rows_of(csv.csv_scan_lines(spark, str(tmp_path))) == sorted(expected)
-    assert (csv.csv_scan_strings(spark, str(tmp_path)).rdd.getNumPartitions() > 2) == (line_breaks == "false")
+    texts = csv.csv_scan_strings(spark, str(tmp_path))
+    assert texts.rdd.getNumPartitions() > 2 and ("Exchange" not in final_plan(texts)) == (line_breaks == "false")
+
+
+def test_the_rows_of_one_large_file_are_dealt_over_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "large.csv").write_text("number\n" + "".join(f"{number}\n" for number in range(1, 1500)))
+    lines = csv.csv_scan_lines(spark, str(tmp_path))
+    assert lines.rdd.getNumPartitions() == csv.csv_scan_strings(spark, str(tmp_path)).rdd.getNumPartitions() == 6
+    assert rows_of(lines.select("line_id", "number")) == [(number, str(number)) for number in range(1, 1500)]
