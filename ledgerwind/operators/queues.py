@@ -22,7 +22,7 @@ def serve_in_order(members: DataFrame) -> DataFrame:
     Whether a member is served depends on everyone before it, yet a long queue must not go through one
     task. It is cut into slices that are served in parallel, each from an estimate of the last turn given
     out before it. The estimates are corrected until they agree with the outcome, which is then exact.
-    A few passes are usual; every pass settles at least one more slice, and only serves the cut queues.
+    A few passes are usual; every pass settles at least one more slice, and only serves those whose estimate moved.
     """
     columns = [F.col(name).cast("bigint") for name in ("queue", "member", "first_turn", "last_turn")]
     sliced = sorted_slices(members.select(*columns), ["queue", "member"])
@@ -31,12 +31,16 @@ def serve_in_order(members: DataFrame) -> DataFrame:
 
 def _settle_handovers(sliced: DataFrame) -> Handovers:
     cut_queues = _queues_in_several_slices(sliced)
-    handovers: Handovers = {}
+    unsettled = in_cut_queues = sliced.where(F.col("queue").isin(cut_queues))
+    handovers, outcomes = {}, {}
     while cut_queues:
-        corrected = _correct(sliced.where(F.col("queue").isin(cut_queues)), handovers)
-        if corrected == handovers:
+        served = _serve(unsettled, handovers).groupBy("queue", SLICE).agg(F.count("turn"), F.max("turn"))
+        outcomes |= {(queue, slice_id): outcome for queue, slice_id, *outcome in served.collect()}
+        corrected = _correct(outcomes, handovers)
+        moved = {place[1] for place, turn in corrected.items() if turn != handovers.get(place, 0)}
+        if not moved:
             break
-        handovers = corrected
+        handovers, unsettled = corrected, in_cut_queues.where(F.col(SLICE).isin(moved))
     return handovers
 
 
@@ -47,11 +51,10 @@ def _queues_in_several_slices(sliced: DataFrame) -> list[int]:
     return sorted({after.first for before, after in zip(ends, ends[1:]) if before.last == after.first})
 
 
-def _correct(sliced: DataFrame, handovers: Handovers) -> Handovers:
-    """Serve all slices from the given estimates and chain their outcomes into better ones."""
-    outcomes = _serve(sliced, handovers).groupBy("queue", SLICE).agg(F.count("turn"), F.max("turn"))
+def _correct(outcomes: Mapping[tuple[int, int], list[int]], handovers: Handovers) -> Handovers:
+    """Chain the number served and the last turn of each slice, under the given estimates, into better ones."""
     corrected, given_out = {}, {}
-    for queue, slice_id, served, last_turn in sorted(outcomes.collect()):
+    for (queue, slice_id), (served, last_turn) in sorted(outcomes.items()):
         corrected[queue, slice_id] = given_out.get(queue, 0)
         given_out[queue] = corrected[queue, slice_id] + served
         # Once a turn has lapsed in a slice, an earlier start cannot make the slice end any sooner.

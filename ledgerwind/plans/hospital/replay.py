@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.operators.documents import set_field
+from ledgerwind.operators.joins import lookup_join
 from ledgerwind.operators.queues import serve_in_order
 from ledgerwind.operators.running import count_of, highest, lowest, over_earlier_rows
 from ledgerwind.plans.hospital.collection import (
@@ -140,8 +141,11 @@ def _taken_by_delete_one(documents: DataFrame, deletes: DataFrame) -> DataFrame:
 
     first_turn = (F.min("turns") + 1).alias("first_turn")
     last_turn = F.max(F.when(is_exit, F.col("turns"))).alias("last_turn")
-    served = serve_in_order(timeline.where(~is_call).groupBy("queue", "member").agg(first_turn, last_turn))
+    members = timeline.where(~is_call).groupBy("queue", "member").agg(first_turn, last_turn)
     turns = timeline.where(is_call).select("queue", (F.col("turns") + 1).alias("turn"), "moment")
+    # Whoever arrives after the last delete of a queue, or in a queue without any, is never served.
+    reachable = lookup_join(members, turns.groupBy("queue").agg(F.max("turn").alias("turns")), ["queue"], "inner")
+    served = serve_in_order(reachable.where(F.col("first_turn") <= F.col("turns")))
     return served.join(turns, ["queue", "turn"]).select("member", "moment").toDF("doc_id", "taken_by")
 
 
