@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.operators.joins import broadcast_if_small
 from ledgerwind.sources.tables import AppendTable
 from ledgerwind.values import values_source
 from ledgerwind.workspace import concurrently
@@ -52,8 +51,4 @@ def seed_organisation(spark: SparkSession, target: str) -> Organisation:
 
 
 def _seed(table: AppendTable, rows: list[tuple]) -> DataFrame:
-    seeds = values_source(table.spark, rows, table.schema)
-    absent = seeds.join(table.read(), seeds.columns[0], "left_anti")
-    if not absent.isEmpty():
-        table.append(absent.coalesce(1))
-    return broadcast_if_small(table.read())
+    return table.seed(values_source(table.spark, rows, table.schema))

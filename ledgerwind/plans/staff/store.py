@@ -3,17 +3,20 @@
 A staff folder holds ``employees``, ``roles``, ``departments`` and the ``refused`` changes.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwind.operators.changes import delete_by_key, update_by_key
 from ledgerwind.plans.staff.organisation import CODES, Organisation, seed_organisation
 from ledgerwind.plans.staff.requests import judge_deletes, judge_hires, judge_updates, of_type, succeeded
 from ledgerwind.sources.catalog import SCHEMAS
-from ledgerwind.sources.tables import AppendTable, VersionedTable
+from ledgerwind.sources.tables import AppendTable, VersionedTable, content_label
 from ledgerwind.workspace import materialize
 
 # Small buckets keep a few changes cheap; the limit keeps the table's folders quick to list.
 EMPLOYEES_PER_BUCKET, MAX_BUCKETS = 20_000, 4096
+BUCKETS_IF_EMPTY = 64
 
 
 def employee_table(spark: SparkSession, target: str) -> VersionedTable:
@@ -31,12 +34,15 @@ def refused_table(spark: SparkSession, target: str) -> AppendTable:
     return AppendTable(spark, f"{target}/refused", f"{SCHEMAS['staff_changes']}, outcome string")
 
 
-def import_employees(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Start the staff folder ``target`` from the Parquet employees at ``source``, unless it has some already."""
+def import_employees(spark: SparkSession, source: str, target: str, buckets: int | None = None) -> DataFrame:
+    """Start the staff folder ``target`` from the Parquet employees at ``source``, unless it has some already.
+
+    The number of ``buckets`` is fixed for good, so name one if the table will grow far beyond its first size.
+    """
     table = employee_table(spark, target)
     if not table.versions():
         staff = spark.read.schema(SCHEMAS["staff"]).parquet(source)
-        buckets = min(staff.count() // EMPLOYEES_PER_BUCKET + 1, MAX_BUCKETS)
+        buckets = buckets or min(math.ceil(staff.count() / EMPLOYEES_PER_BUCKET), MAX_BUCKETS) or BUCKETS_IF_EMPTY
         table.replace_partitions(staff.withColumn("bucket", table.bucket_of("employee_id", buckets)))
     return read_employees(spark, target)
 
@@ -58,18 +64,19 @@ def apply_changes(staff: DataFrame, valid: DataFrame) -> DataFrame:
 def merge_changes(valid: DataFrame, target: str, label: str = "") -> None:
     """Apply valid changes to the stored table in one step that happens wholly or not at all."""
     table = employee_table(valid.sparkSession, target)
-    table.merge(valid.withColumn("bucket", table.bucket_of("employee_id", 1)), apply_changes, label)
+    table.merge(valid.withColumn("bucket", table.bucket_of("employee_id", BUCKETS_IF_EMPTY)), apply_changes, label)
 
 
 def apply_staff_changes(spark: SparkSession, changes: str, target: str, label: str = "") -> DataFrame:
     """Apply the Parquet requests at ``changes`` to the staff folder ``target`` and return its employees.
 
-    Requests that have no effect are recorded and stop no others. A batch with a ``label`` is applied once,
-    however often the job is run.
+    Requests that have no effect are recorded and stop no others. A batch is applied once, however often the job
+    is run; it is known by its ``label``, or else by its content.
     """
     organisation = seed_organisation(spark, target)
+    requests = spark.read.schema(SCHEMAS["staff_changes"]).parquet(changes)
+    label = label or content_label(requests)
     if not employee_table(spark, target).has_label(label):
-        requests = spark.read.schema(SCHEMAS["staff_changes"]).parquet(changes)
         judged = materialize(judge_changes(requests, read_employees(spark, target), organisation))
         refused_table(spark, target).insert_if_absent(judged.where(~succeeded()), ["change_id"], ["change_id"])
         merge_changes(judged.where(succeeded()).drop("outcome"), target, label)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.columns import Schema, as_schema
 from ledgerwind.operators.changes import absent_rows
-from ledgerwind.operators.joins import MAX_BROADCAST_ROWS, lookup_join
+from ledgerwind.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup_join
 from ledgerwind.sources import files
 from ledgerwind.values import no_rows
 from ledgerwind.workspace import materialize
@@ -57,6 +57,13 @@ class AppendTable:
         """
         self.append(absent_rows(self._rows_that_may_collide(batch, keys), batch, keys, order))
 
+    def seed(self, entries: DataFrame) -> DataFrame:
+        """Add those of a short list's entries whose first column is not stored yet, and return the whole table."""
+        absent = entries.join(self.read(), entries.columns[0], "left_anti")
+        if not absent.isEmpty():
+            self.append(absent.coalesce(1))
+        return broadcast_if_small(self.read())
+
     def _rows_that_may_collide(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Read only the batch's partitions and key range; for a small batch, pass on only its very keys."""
         if not files.exists(self.spark, self.path):
@@ -119,6 +126,8 @@ class VersionedTable:
         touched = partitions_of(batch, self.partition_by)
         if touched:
             self.replace_partitions(combine(self.read(touched), batch), touched, label)
+        elif label:
+            files.make_file(self.spark, f"{self.path}/_commits/{self._new_version(label)}")
 
     def bucket_of(self, key: str, buckets_if_new: int) -> Column:
         """A key's hash bucket, for tables that are partitioned by one. The first call fixes their number."""
@@ -145,9 +154,12 @@ class VersionedTable:
     def _next_number(self) -> int:
         return max((int(version.partition("_")[0]) for version in self.versions()), default=0) + 1
 
-    def _commit(self, rows: DataFrame, emptied: Collection[str] = (), label: str = "") -> None:
+    def _new_version(self, label: str) -> str:
         # The random part keeps the files of a stopped attempt apart from those of its retry.
-        version = f"{self._next_number():012d}_{uuid.uuid4().hex[:12]}_{label}"
+        return f"{self._next_number():012d}_{uuid.uuid4().hex[:12]}_{label}"
+
+    def _commit(self, rows: DataFrame, emptied: Collection[str] = (), label: str = "") -> None:
+        version = self._new_version(label)
         writer = files.writer(rows.withColumn("version", F.lit(version)), self.path, "append")
         writer.parquet(self.path, partitionBy=[self.partition_by, "version"])
         written = _partition_folders(self.spark, self.path, self.partition_by, emptied, f"/version={version}")
@@ -169,6 +181,12 @@ class VersionedTable:
         return list(newest.values())
 
 
+def content_label(rows: DataFrame) -> str:
+    """A label that is the same for the same rows, in whatever order and files they come."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)"))).first()
+    return f"rows-{count}-{int(total or 0) % 2**64:016x}"
+
+
 def partitions_of(rows: DataFrame, column: str) -> list[str]:
     """The partitions that rows fall in. Tables are partitioned by calendar or bucket, so there are few."""
     return [row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]

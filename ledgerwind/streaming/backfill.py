@@ -34,12 +34,12 @@ def backfill(
     times the storage gives the files. Rows without an ``arrival`` come first.
     """
     landing = f"{target}/landing"
-    for in_batch in _ranges(history, arrival, batches):
+    for in_batch in batch_ranges(history, arrival, batches):
         deliver(history.where(in_batch), landing)
         job(history.sparkSession, landing, target).awaitTermination()
 
 
-def _ranges(history: DataFrame, arrival: str, batches: int) -> list[Column]:
+def batch_ranges(history: DataFrame, arrival: str, batches: int) -> list[Column]:
     """Conditions that put every row in exactly one batch. As plain ranges, they let scans skip row groups."""
     order = F.col(arrival)
     fractions = [batch / batches for batch in range(1, batches)]

@@ -72,9 +72,10 @@ def stream_staff_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_retail_daily_sales(spark: SparkSession, tables: str) -> DataFrame:
-    """Daily totals per store and SKU, added up batch by batch."""
+    """Daily totals per store and SKU, added up from batches that each bring late rows for all days."""
     target = new_folder(spark, "stream")
-    backfill(read_table(spark, tables, "retail_sales"), "sale_date", retail.track_daily_sales, target)
+    rows = read_table(spark, tables, "retail_sales")
+    backfill(rows.withColumn("arrival", F.hash(*rows.columns)), "arrival", retail.track_daily_sales, target)
     return retail.read_daily_sales(spark, target)
 
 

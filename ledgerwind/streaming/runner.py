@@ -1,5 +1,7 @@
 """Reading a landing folder and handing its micro-batches to a job."""
 
+import functools
+import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwind.functions.columns import Schema
+from ledgerwind.sources import files
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -52,12 +55,31 @@ def state_spread_over(spark: SparkSession, partitions: int | None) -> Iterator[N
 def start(
     stream: DataFrame, handle: Callable[[DataFrame, str], object], target: str, name: str, pace: Pace
 ) -> StreamingQuery:
-    """Call ``handle(batch, label)`` for each micro-batch. A batch that is replayed has the same label."""
+    """Call ``handle(batch, label)`` for each micro-batch. A batch that is replayed has the same label.
+
+    A new checkpoint would feed ``target`` the files that it already holds, so the stream then stops with an error.
+    """
+    checkpoint = f"{target}/_checkpoints/{name}"
+    identity = functools.cache(lambda: _claim(stream.sparkSession, checkpoint, f"{target}/_streams/{name}"))
     writer = (
         stream.writeStream.queryName(f"{name}-{uuid.uuid4().hex[:8]}")
         .outputMode("update")
-        .option("checkpointLocation", f"{target}/_checkpoints/{name}")
-        .foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, number: handle(batch, f"{name}-{identity()[:8]}-{number}"))
     )
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return writer.trigger(**trigger).start()
+
+
+def _claim(spark: SparkSession, checkpoint: str, record: str) -> str:
+    """The id of the checkpoint's query. The first one is kept in the folder ``record``, and any other is refused."""
+    identity = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
+    recorded = files.glob(spark, f"{record}/*")
+    if not recorded:
+        files.make_file(spark, f"{record}/{identity}")
+    elif not recorded[0].endswith(identity):
+        raise RuntimeError(
+            f"The checkpoint {checkpoint} is not the one that built this table. Restore it, or use a new target. "
+            f"If the landing folder holds only files that were never loaded, remove {record} to carry on."
+        )
+    return identity

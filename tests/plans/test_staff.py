@@ -57,3 +57,8 @@ def test_seeding_again_adds_nothing(spark, tmp_path):
 def test_the_directory_can_be_asked_for_employee_zero(spark):
     staff, standard = source_rows(spark, "staff", STAFF), organisation.standard_organisation(spark)
     assert rows_of(reports.employee_directory(staff, standard, employee_id=0).select("employee_id")) == [(0,)]
+
+
+def test_a_batch_without_a_label_is_known_by_its_content(spark, target, changes):
+    first, second = (rows_of(store.apply_staff_changes(spark, changes, target)) for _ in range(2))
+    assert first == second and store.refused_table(spark, target).read().count() == 4

@@ -1,7 +1,11 @@
 """Late and conflicting rows in the retail, sales and staff streams."""
 
+import shutil
 from datetime import date
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from ledgerwind.plans.sales.with_weather import quarantine_table
 from ledgerwind.plans.staff.store import import_employees, read_employees
 from ledgerwind.sources.csv import csv_sink
@@ -44,3 +48,22 @@ def test_no_update_brings_a_deleted_employee_back(spark, tmp_path, monkeypatch):
         landing = write_source(spark, "staff_changes", batch, tmp_path / "landing")
         staff.track_staff(spark, landing, target).awaitTermination()
     assert rows_of(read_employees(spark, target).select("employee_id", "role_code")) == [(1, 4), (2, 1)]
+
+
+def test_a_replaced_checkpoint_stops_the_stream(spark, tmp_path):
+    sale, target = {"sale_date": date(2025, 1, 1), "store_id": "s", "sku": "k", "qty": 2}, tmp_path / "target"
+    landing = write_source(spark, "retail_sales", [sale], tmp_path / "landing")
+    retail.track_daily_sales(spark, landing, str(target)).awaitTermination()
+    restored = shutil.copytree(target, tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="not the one that built this table"):
+        retail.track_daily_sales(spark, landing, str(restored)).awaitTermination()
+    assert rows_of(retail.read_daily_sales(spark, str(restored)).select("qty")) == [(2,)]
+
+
+def test_a_sales_file_with_other_columns_stops_the_stream(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    header = "sale_id,customer_id,product_id,store_code,quantity,price,sold_at"
+    (tmp_path / "landing" / "sales.csv").write_text(f"{header}\n1,1,1,1,1,5,2025-06-01 12:00:00\n")
+    with pytest.raises(StreamingQueryException, match="CSV header"):
+        sales.ingest_sales(spark, str(tmp_path / "landing"), str(tmp_path / "target")).awaitTermination()
+    assert quarantine_table(spark, str(tmp_path / "target")).read().isEmpty()
