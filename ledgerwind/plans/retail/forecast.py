@@ -1,13 +1,15 @@
 """Forecasting every series several days ahead, feeding each day's forecast into the next."""
 
+import functools
 import logging
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwind.functions.columns import as_schema
 from ledgerwind.functions.dates import calendar_features, future_dates
 from ledgerwind.functions.numbers import non_negative_int
 from ledgerwind.operators.ranking import last_n_per_key
@@ -24,26 +26,35 @@ log = logging.getLogger(__name__)
 HORIZON_DAYS = 7
 HISTORY_ROWS = 60
 FORECAST_SCHEMA = "forecast_date date, store_id string, sku string, forecast_qty bigint"
+BACKTEST_SCHEMA = """
+    store_id string, sku string, forecast_date date, origin_date date, forecast_qty bigint, naive_qty bigint,
+    actual_qty bigint"""
 
 # Adds a ``prediction`` to rows that have the demand features.
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def recursive_forecast(gold: DataFrame, scorer: Scorer, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast the ``horizon`` days after gold's last date for every series that has all its lags.
+def recursive_forecast(
+    gold: DataFrame, scorer: Scorer, horizon: int = HORIZON_DAYS, origin: date | None = None
+) -> DataFrame:
+    """Forecast the ``horizon`` days after ``origin``, or gold's last date, for each series with all its lags by then.
 
     No promotions are assumed. Each day's forecast becomes the newest lag and runs down the stock. A series
     is one row throughout, so the steps form a single pass over all series with no shuffle between them.
     """
     if horizon < 1:
         raise ValueError("The horizon must be at least one day")
-    state = _latest_state(gold).withColumn("promo_count", F.lit(0))
-    for step, date in enumerate(future_dates("last_date", horizon), start=1):
-        scored = scorer(state.withColumns(calendar_features(date)))
+    if origin is None:
+        state = _latest_state(gold)
+    else:
+        state = _latest_state(gold.where(F.col("sale_date") <= origin)).withColumn("last_date", F.lit(origin))
+    state = state.withColumn("promo_count", F.lit(0))
+    for step, day in enumerate(future_dates("last_date", horizon), start=1):
+        scored = scorer(state.withColumns(calendar_features(day)))
         decided = scored.select(*state.columns, non_negative_int("prediction").alias("forecast_qty"))
         stock = F.greatest(F.col("on_hand") - F.col("forecast_qty"), F.lit(0.0))
         outcome = F.struct(
-            F.lit(step).alias("step"), date.alias("forecast_date"), "forecast_qty", stock.alias("stock_after")
+            F.lit(step).alias("step"), day.alias("forecast_date"), "forecast_qty", stock.alias("stock_after")
         )
         shifted = dict(zip(LAGS, map(F.col, ("forecast_qty", *LAGS))))
         state = decided.withColumns({**shifted, "on_hand": stock, f"day_{step}": outcome}).drop("forecast_qty")
@@ -55,10 +66,45 @@ def stock_capped_average(features: DataFrame) -> DataFrame:
     return features.withColumn("prediction", F.least(demand.moving_average(), "on_hand"))
 
 
-def model_forecast(gold: DataFrame, model: PipelineModel | None) -> DataFrame:
+def model_forecast(gold: DataFrame, model: PipelineModel | None, origin: date | None = None) -> DataFrame:
     """The learned model's forecast per day and series; no rows without a model."""
     nothing = no_rows(gold.sparkSession, FORECAST_SCHEMA)
-    return nothing if model is None else recursive_forecast(gold, model.transform).select(*nothing.columns)
+    if model is None:
+        return nothing
+    return recursive_forecast(gold, model.transform, origin=origin).select(*nothing.columns)
+
+
+def forecast_from_model(spark: SparkSession, model: str, gold: str, origin: str | None = None) -> DataFrame:
+    """Forecast with the ``model`` saved at that path, without refitting, from the Parquet table ``gold``.
+
+    ``origin``, written YYYY-MM-DD, is the last day that is taken as known; by default it is gold's last date.
+    """
+    return model_forecast(spark.read.parquet(gold), PipelineModel.load(model), origin and date.fromisoformat(origin))
+
+
+def backtest(gold: DataFrame, target: str, boosting: Boosting = Boosting()) -> DataFrame:
+    """Fit once on the training rows, then forecast each holdout week from what was known at its start.
+
+    Beside each forecast stand the last quantity known at its origin and the quantity really sold. The model and
+    a CSV of the rows go to the new folder ``target``. Without training rows there are no rows.
+    """
+    features = demand.demand_features(gold)
+    model = demand.train_demand_model(features, boosting)
+    if model is None:
+        return no_rows(gold.sparkSession, BACKTEST_SCHEMA)
+    model, cutoff = demand.save_model(model, f"{target}/model"), features.first().cutoff_date
+
+    def from_origin(origin: date) -> DataFrame:
+        known = gold.where(F.col("sale_date") <= origin).groupBy(*SERIES)
+        naive = known.agg(F.lit(origin).alias("origin_date"), F.max_by("qty", "sale_date").alias("naive_qty"))
+        return model_forecast(gold, model, origin).join(naive, list(SERIES))
+
+    weeks = [from_origin(cutoff + timedelta(days)) for days in range(0, demand.HOLDOUT_DAYS, HORIZON_DAYS)]
+    sold = gold.select(*SERIES, F.col("sale_date").alias("forecast_date"), F.col("qty").alias("actual_qty"))
+    compared = functools.reduce(DataFrame.union, weeks).join(sold, [*SERIES, "forecast_date"], "left")
+    compared = materialize(compared.select(*as_schema(BACKTEST_SCHEMA).names))
+    csv_sink(compared, f"{target}/forecasts")
+    return compared
 
 
 def publish_forecast(gold: DataFrame, root: str, boosting: Boosting = Boosting()) -> DataFrame:

@@ -59,6 +59,11 @@ def retail_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return forecast.publish_forecast(_gold(spark, tables), new_folder(spark, "retail"))
 
 
+def demand_forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Four weekly forecasts by one saved model, beside the naive forecast and what was really sold."""
+    return forecast.backtest(_gold(spark, tables), new_folder(spark, "backtest"))
+
+
 def demand_history_with_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Each series' last 60 daily quantities followed by the learned model's forecast."""
     gold = _gold(spark, tables)
