@@ -26,7 +26,7 @@ from ledgerwind.plans.orders.schema import NAME_LENGTH, PRICE_TYPE, TABLES, TOTA
 from ledgerwind.sources.tables import AppendTable, write_table
 from ledgerwind.workspace import concurrently, materialize
 
-_AMOUNT_COLUMNS = {"orders": "total_amount", "order_lines": "line_total"}
+AMOUNT_COLUMNS = {"orders": "total_amount", "order_lines": "line_total"}
 
 
 def load_order_schema(spark: SparkSession, tables: str, target: str) -> DataFrame:
@@ -45,13 +45,12 @@ def load_tables(
     spark = orders.sparkSession
     customers, products = concurrently(
         spark,
-        functools.partial(_store, target, "customers", customers, _name_rules()),
-        functools.partial(_store, target, "products", products, _product_rules()),
+        functools.partial(_store, target, "customers", customers, name_rules()),
+        functools.partial(_store, target, "products", products, product_rules()),
     )
-    orders = _store(target, "orders", _flag_parents(orders, customer=customers), _order_rules())
-    lines = _flag_parents(order_lines, order=orders, product=products)
-    lines = lines.withColumn("line_total", line_amount(_quantity(), _price("unit_price")))
-    _store(target, "order_lines", lines, _line_rules())
+    orders = _store(target, "orders", flag_parents(orders, customer=customers), order_rules())
+    lines = with_line_total(flag_parents(order_lines, order=orders, product=products))
+    _store(target, "order_lines", lines, line_rules())
     return load_summary(spark, target)
 
 
@@ -59,7 +58,7 @@ def load_summary(spark: SparkSession, target: str) -> DataFrame:
     """Rows and amounts per table and outcome (``loaded`` or a rule), counted from what a load wrote."""
     outcomes = []
     for table, schema in TABLES.items():
-        amount = F.col(_AMOUNT_COLUMNS[table]) if table in _AMOUNT_COLUMNS else F.lit(None)
+        amount = F.col(AMOUNT_COLUMNS[table]) if table in AMOUNT_COLUMNS else F.lit(None)
         loaded = spark.read.schema(schema).parquet(f"{target}/{table}")
         refused = spark.read.schema("rule string").parquet(f"{target}/refused/{table}")
         outcomes.append(loaded.select(F.lit(table), F.lit("loaded"), amount.cast(TOTAL_TYPE)))
@@ -82,7 +81,12 @@ def append_order_batches(batches: Iterable[DataFrame], target: str, load_time: d
     return table.read()
 
 
-def _flag_parents(children: DataFrame, **parents: DataFrame) -> DataFrame:
+def with_line_total(lines: DataFrame) -> DataFrame:
+    """Derive ``line_total`` from the quantity and unit price as they will be stored, in place of any supplied."""
+    return lines.withColumn("line_total", line_amount(_quantity(), _price("unit_price")))
+
+
+def flag_parents(children: DataFrame, **parents: DataFrame) -> DataFrame:
     """Add ``<parent>_found`` for each parent table, which is matched on ``<parent>_id``."""
     flagged = children
     for name, parent in parents.items():
@@ -102,19 +106,22 @@ def _store(target: str, table: str, rows: DataFrame, rules: Sequence[Rule]) -> D
     return stored
 
 
-def _name_rules() -> list[Rule]:
+def name_rules() -> list[Rule]:
+    """The constraints on the name of a customer or product."""
     return [check_not_null("name"), check_length("name", NAME_LENGTH)]
 
 
-def _product_rules() -> list[Rule]:
+def product_rules() -> list[Rule]:
+    """The constraints on a product."""
     return [
-        *_name_rules(),
+        *name_rules(),
         check_type_bounds("base_price", PRICE_TYPE),
         check_predicate("base_price", _price("base_price") > 0),
     ]
 
 
-def _order_rules() -> list[Rule]:
+def order_rules() -> list[Rule]:
+    """The constraints on an order with flagged parents."""
     return [
         check_not_null("customer_id"),
         check_type_bounds("total_amount", TOTAL_TYPE),
@@ -122,7 +129,8 @@ def _order_rules() -> list[Rule]:
     ]
 
 
-def _line_rules() -> list[Rule]:
+def line_rules() -> list[Rule]:
+    """The constraints on an order line with flagged parents and its total."""
     return [
         check_not_null("order_id"),
         check_not_null("product_id"),

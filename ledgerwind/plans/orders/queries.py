@@ -1,17 +1,31 @@
 """The order jobs over a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwind.operators.cleaning import conform_types
-from ledgerwind.plans.orders import load, reports, schema
+from ledgerwind.plans.orders import batches, load, reports, schema
 from ledgerwind.workspace import new_folder
 
+# The first batch ends before this year, and this channel opens after it.
+_SECOND_BATCH_YEAR, _LATER_CHANNEL = 1999, "5-LOW"
+
 
 def order_schema_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load the order schema and count, per table, the rows loaded and those refused by each constraint."""
     return load.load_order_schema(spark, tables, new_folder(spark, "orders"))
 
 
+def order_schema_append(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the early orders and then everything, and count what each batch loaded, refused and repeated."""
+    return batches.batch_summary(spark, _load_two_batches(spark, tables))
+
+
+def order_store_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """The revenue and price reports over the schema that :func:`order_schema_append` leaves stored."""
+    return batches.publish_order_reports(spark, _load_two_batches(spark, tables))
+
+
 def monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
     """Total order revenue per calendar month."""
     return reports.monthly_revenue(_typed(spark, tables, "orders"))
@@ -41,5 +55,17 @@ def price_deviation(spark: SparkSession, tables: str) -> DataFrame:
     return reports.price_deviation(lines, _typed(spark, tables, "products"))
 
 
+def _load_two_batches(spark: SparkSession, tables: str) -> str:
+    target, everything = new_folder(spark, "orders"), batches.read_batch(spark, tables)
+    early = everything._replace(
+        orders=everything.orders.where(F.year("sale_date") < _SECOND_BATCH_YEAR),
+        order_lines=everything.order_lines.where(F.year("ship_date") < _SECOND_BATCH_YEAR),
+        channels=everything.channels.where(F.col("channel_key") != _LATER_CHANNEL),
+    )
+    for number, batch in enumerate((early, everything), start=1):
+        batches.append_batch(batch, number, target)
+    return target
+
+
 def _typed(spark: SparkSession, tables: str, table: str) -> DataFrame:
     return conform_types(schema.read_source(spark, tables, table), schema.TABLES[table])

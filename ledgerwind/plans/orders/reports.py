@@ -37,6 +37,25 @@ def price_deviation(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def report_figures(orders: DataFrame, deviations: DataFrame, channels: DataFrame, methods: DataFrame) -> DataFrame:
+    """Count, sum and mean of the order totals by month, channel and payment method, and of deviations by product."""
+
+    def figures(rows: DataFrame, report: str, label: Column, value: str) -> DataFrame:
+        amount = F.col(value).cast("decimal(12,2)")
+        return rows.groupBy(F.lit(report).alias("report"), label.alias("label")).agg(
+            F.count("*").alias("row_count"),
+            F.sum(amount).cast("decimal(38,2)").alias("amount"),
+            F.avg(amount).alias("mean_amount"),
+        )
+
+    return (
+        figures(orders, "month", period_label("sale_date", "month"), "total_amount")
+        .union(figures(orders.join(channels, "channel_key"), "channel", F.col("channel_name"), "total_amount"))
+        .union(figures(orders.join(methods, "method_key"), "payment_method", F.col("method_name"), "total_amount"))
+        .union(figures(deviations, "price_deviation", F.col("product_name"), "deviation"))
+    )
+
+
 def _by_month(orders: DataFrame, measure: Column) -> DataFrame:
     months = orders.groupBy(F.trunc(F.col("sale_date").cast("date"), "month").alias("month")).agg(measure)
     return months.orderBy("month").withColumn("month", period_label("month", "month"))
