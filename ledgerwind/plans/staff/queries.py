@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwind.plans.staff import reports, requests, store
+from ledgerwind.plans.staff import replay, reports, requests, store
 from ledgerwind.plans.staff.organisation import standard_organisation
 from ledgerwind.sources.catalog import read_table, table_path
+from ledgerwind.streaming.backfill import BATCHES, batch_ranges
 from ledgerwind.workspace import new_folder
 
 
@@ -15,6 +16,15 @@ def staff_changes_apply(spark: SparkSession, tables: str) -> DataFrame:
     return store.apply_staff_changes(spark, table_path(tables, "staff_changes"), target)
 
 
+def staff_requests_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """The employees after all requests, taken strictly in order and in several batches, with role and department."""
+    target, changes = new_folder(spark, "staff"), _changes(spark, tables)
+    store.import_employees(spark, table_path(tables, "staff"), target)
+    for in_batch in batch_ranges(changes, "change_id", BATCHES):
+        replay.replay_batch(changes.where(in_batch), target)
+    return replay.publish_staff_reports(spark, target)
+
+
 def staff_hire_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Each requested hire's outcome and, if it is accepted, its new employee id."""
     judged = requests.judge_hires(_changes(spark, tables), _staff(spark, tables), standard_organisation(spark))

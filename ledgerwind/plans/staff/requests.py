@@ -37,13 +37,23 @@ def hire_violations(changes: DataFrame, organisation: Organisation) -> DataFrame
     return violations(hires, _hire_rules()).select("change_id", "column_name", "rule")
 
 
+def checked_hires(changes: DataFrame, organisation: Organisation) -> DataFrame:
+    """The hires, without any id that they supply, and the first constraint that each has ``broken``."""
+    hires = _flag_codes(of_type(changes, "create").drop("employee_id"), organisation)
+    return hires.withColumn("broken", first_broken(_hire_rules()))
+
+
+def checked_codes(changes: DataFrame, organisation: Organisation) -> DataFrame:
+    """The requests, with ``broken`` set for those that name an unknown role or department."""
+    return _flag_codes(changes, organisation).withColumn("broken", first_broken(_code_rules()))
+
+
 def judge_hires(changes: DataFrame, staff: DataFrame, organisation: Organisation) -> DataFrame:
     """The hires with their ``outcome``; accepted ones get the next ``employee_id`` in request order.
 
     An address goes to the first otherwise sound hire that asks for it, unless an employee already has it.
     """
-    hires = _flag_codes(of_type(changes, "create").drop("employee_id"), organisation)
-    hires = hires.withColumn("broken", first_broken(_hire_rules()))
+    hires = checked_hires(changes, organisation)
     sound = hires.where(F.col("broken").isNull()).select("change_id", "email")
     accepted = absent_rows(staff, sound, ["email"], ["change_id"]).select("change_id")
     keyed = hires.join(assign_keys(accepted, staff, "employee_id", ["change_id"]), "change_id", "left")
