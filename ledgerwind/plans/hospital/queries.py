@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.operators.documents import flatten_documents
-from ledgerwind.plans.hospital import collection, replay
+from ledgerwind.operators.documents import document_leaves, flatten_documents
+from ledgerwind.plans.hospital import archive, collection, replay
 from ledgerwind.sources.catalog import read_table, table_path
 from ledgerwind.workspace import new_folder
 
@@ -29,6 +29,15 @@ def hospital_documents_flatten(spark: SparkSession, tables: str) -> DataFrame:
     return _flat(collection.export_flat(read_table(spark, tables, _REQUESTS), new_folder(spark, "hospital")), "*")
 
 
+def hospital_documents_append(spark: SparkSession, tables: str) -> DataFrame:
+    """Every leaf of a collection that first stored the documents with a patient, and then those of other shapes."""
+    target, requests = new_folder(spark, "hospital"), read_table(spark, tables, _REQUESTS)
+    has_patient = F.array_contains(F.json_object_keys("payload"), "patient").eqNullSafe(True)
+    for in_batch in (has_patient, ~has_patient):
+        archive.append_inserts(requests.where(in_batch), target)
+    return document_leaves(archive.archived_documents(spark, target).read(), "doc_id", "document")
+
+
 def hospital_patient_records(spark: SparkSession, tables: str) -> DataFrame:
     """The documents of each requested patient, whether the patient id is nested or at top level."""
     return collection.patient_records(read_table(spark, tables, _REQUESTS))
