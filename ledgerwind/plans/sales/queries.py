@@ -1,6 +1,7 @@
 """The sales jobs over a folder of source tables."""
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,19 @@ from ledgerwind.functions.numbers import nan_to_null
 from ledgerwind.operators.cleaning import impute_median
 from ledgerwind.operators.constraints import check_foreign_key
 from ledgerwind.operators.medians import approximate_median
-from ledgerwind.plans.sales import lines, transactions, with_weather
+from ledgerwind.plans.sales import deliveries, lines, transactions, with_weather
 from ledgerwind.sources.catalog import read_table, table_path
 from ledgerwind.sources.csv import csv_copy
 from ledgerwind.sources.jdbc import configured_database
+from ledgerwind.sources.weather_service import RecordedService
+from ledgerwind.values import values_source
 from ledgerwind.workspace import new_folder
 
+# The store list that comes with the two deliveries, and when each is loaded.
+_DELIVERED_STORES = [(1, "Taldrith"), (2, "Orvenna"), (3, "Brimmolt"), (5, "Taldrith"), (6, "Orvenna")]
+_UNLISTED_STORE_CITY = "Quessary"
+_LOAD_TIMES = {1: datetime(2025, 6, 16, tzinfo=UTC), 2: datetime(2025, 7, 1, tzinfo=UTC)}
+
 
 def store_sales_clean(spark: SparkSession, tables: str) -> DataFrame:
     """The sales file with prices and quantities filled in, and without non-positive or repeated rows."""
@@ -54,6 +62,18 @@ def store_sales_weather_load(spark: SparkSession, tables: str) -> DataFrame:
     return with_weather.load_sales_file(spark, source, weather_log, new_folder(spark, "sales"))
 
 
+def sales_deliveries_load(spark: SparkSession, tables: str) -> DataFrame:
+    """The sales table after two deliveries, the odd lines and then the rest, each with the weather at its load."""
+    target, log = new_folder(spark, "sales"), read_table(spark, tables, "weather_responses")
+    stores = deliveries.Stores(values_source(spark, _DELIVERED_STORES, deliveries.STORE_SCHEMA), _UNLISTED_STORE_CITY)
+    for number, load_time in _LOAD_TIMES.items():
+        part = _lines(spark, tables).where(F.pmod("line_id", 2) == number % 2).orderBy("line_id")
+        source = csv_copy(part.select(*lines.SALE_COLUMNS).toDF(*deliveries.HEADER.split(",")))
+        weather = RecordedService(log.where(F.col("fetched_at") < load_time))
+        loaded = deliveries.store_delivery(deliveries.read_delivery(spark, source), number, stores, weather, target)
+    return loaded
+
+
 def daily_sales_with_weather(spark: SparkSession, tables: str) -> DataFrame:
     """Each city's daily sales beside that day's weather."""
     responses = read_table(spark, tables, "weather_responses")

@@ -32,6 +32,9 @@ SALES_SCHEMA = """
     sale_id bigint, customer_id bigint, product_id bigint, store_code int, quantity int, price double,
     sold_at timestamp_ntz, temperature double, humidity double"""
 
+# Other spellings of the header in delivered files.
+HEADER_NAMES = {"store_id": "store_code", "timestamp": "sold_at"}
+
 _CITIES = sorted({*STORE_CITIES.values(), DEFAULT_CITY})
 
 
@@ -62,13 +65,16 @@ def judge_lines(repaired: DataFrame) -> DataFrame:
     return repaired.withColumn("reason", first_broken(rules))
 
 
+def current_weather(cities: DataFrame, service: Service) -> DataFrame:
+    """The ``temperature`` and ``humidity`` in each distinct ``city``; a failed lookup leaves nulls."""
+    responses = service(weather_requests(cities, "name"))
+    answers = parse_answers(responses, "name", "main struct<temp double, humidity double>")
+    return materialize(answers.select("city", "answer.main.*").withColumnRenamed("temp", "temperature"))
+
+
 def enrich_with_weather(sales: DataFrame, service: Service) -> DataFrame:
-    """Add the current temperature and humidity in the store's city; a failed lookup leaves nulls."""
-    cities = values_source(sales.sparkSession, [(city,) for city in _CITIES], "city string")
-    answers = parse_answers(
-        service(weather_requests(cities, "name")), "name", "main struct<temp double, humidity double>"
-    )
-    weather = materialize(answers.select("city", "answer.main.*").withColumnRenamed("temp", "temperature"))
+    """Add the :func:`current_weather` in the city of each sale's store."""
+    weather = current_weather(values_source(sales.sparkSession, [(city,) for city in _CITIES], "city string"), service)
     # The service gives one response per request, so the broadcast has one row per store city.
     return sales.withColumn("city", store_city()).join(F.broadcast(weather), "city", "left")
 
@@ -92,7 +98,7 @@ def load_sales(lines: DataFrame, service: Service, target: str) -> DataFrame:
 
 def load_sales_file(spark: SparkSession, source: str, weather_log: str, target: str) -> DataFrame:
     """Load the sales CSV at ``source`` into ``target``, with the latest weather in the log at ``weather_log``."""
-    lines = parse_columns(csv_scan_lines(spark, source), SCHEMAS["store_sales"])
+    lines = parse_columns(csv_scan_lines(spark, source).withColumnsRenamed(HEADER_NAMES), SCHEMAS["store_sales"])
     return load_sales(lines, RecordedService(read_responses(spark, weather_log)), target)
 
 
