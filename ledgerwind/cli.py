@@ -13,26 +13,32 @@ from ledgerwind.operators.documents import flatten_documents
 from ledgerwind.plans.apps import queries as app_queries
 from ledgerwind.plans.apps.reports import listing_file_insights
 from ledgerwind.plans.hospital import queries as hospital_queries
+from ledgerwind.plans.hospital.archive import archive_documents
 from ledgerwind.plans.hospital.replay import rebuild_collection
 from ledgerwind.plans.locations import queries as location_queries
 from ledgerwind.plans.locations.places import load_locations
 from ledgerwind.plans.orders import queries as order_queries
+from ledgerwind.plans.orders.batches import load_order_batch, publish_order_reports
 from ledgerwind.plans.orders.load import load_order_schema
 from ledgerwind.plans.people import queries as people_queries
 from ledgerwind.plans.people.customers import clean_customer_file
 from ledgerwind.plans.people.employees import clean_employee_file
 from ledgerwind.plans.retail import queries as retail_queries
-from ledgerwind.plans.retail.forecast import forecast_demand
+from ledgerwind.plans.retail.forecast import forecast_demand, forecast_from_model
 from ledgerwind.plans.retail.layers import build_layers
 from ledgerwind.plans.rides import queries as ride_queries
 from ledgerwind.plans.rides.reports import trip_file_insights
 from ledgerwind.plans.sales import queries as sales_queries
+from ledgerwind.plans.sales.deliveries import load_delivery
 from ledgerwind.plans.sales.transactions import load_transaction_file
 from ledgerwind.plans.sales.with_weather import load_sales_file
 from ledgerwind.plans.staff import queries as staff_queries
+from ledgerwind.plans.staff.replay import publish_staff_reports, replay_staff_requests
 from ledgerwind.plans.staff.store import apply_staff_changes, import_employees
 from ledgerwind.plans.weather import queries as weather_queries
 from ledgerwind.plans.weather.daily import append_daily_weather, upsert_daily_weather
+from ledgerwind.plans.weather.dashboard import refresh_dashboard
+from ledgerwind.plans.weather.export import export_collection, import_collection
 from ledgerwind.plans.weather.geo import ingest_reports
 from ledgerwind.plans.weather.lookup import fetch_cities, fetch_locations
 from ledgerwind.plans.weather.observations import load_observations
@@ -48,22 +54,32 @@ JOBS = (
     clean_customer_file,
     clean_employee_file,
     load_order_schema,
+    load_order_batch,
+    publish_order_reports,
     load_sales_file,
+    load_delivery,
     load_transaction_file,
     import_employees,
     apply_staff_changes,
+    replay_staff_requests,
+    publish_staff_reports,
     rebuild_collection,
+    archive_documents,
     trip_file_insights,
     listing_file_insights,
     load_locations,
     fetch_locations,
     fetch_cities,
     ingest_reports,
+    refresh_dashboard,
     append_daily_weather,
     upsert_daily_weather,
     load_observations,
+    export_collection,
+    import_collection,
     build_layers,
     forecast_demand,
+    forecast_from_model,
 )
 STREAMS = (
     weather.ingest_observations,

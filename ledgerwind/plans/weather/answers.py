@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwind.functions.dates import utc_date
 from ledgerwind.operators.documents import parse_documents
 from ledgerwind.sources.tables import AppendTable
 from ledgerwind.sources.weather_service import HTTP_OK, RESPONSE_SCHEMA, LookupBy
@@ -21,7 +22,7 @@ ANSWER_SCHEMA = f"""
     clouds struct<all int>, visibility int, weather {CONDITIONS_TYPE}, cod int"""
 
 # Bodies stay out of this table: error pages can echo the request, and with it the access key.
-REJECTED_SCHEMA = "response_id bigint, fetched_at timestamp, city string, http_status int, reason string"
+REJECTED_SCHEMA = "response_id bigint, fetched_at timestamp, city string, http_status int, reason string, week date"
 
 
 def read_responses(spark: SparkSession, source: str) -> DataFrame:
@@ -62,17 +63,19 @@ def rejected(answers: DataFrame) -> DataFrame:
 
 
 def rejected_table(spark: SparkSession, target: str) -> AppendTable:
-    """The responses that the job at ``target`` set aside."""
-    return AppendTable(spark, f"{target}/rejected", REJECTED_SCHEMA)
+    """The responses that the job at ``target`` set aside, by week of the fetch so that a load reads few of them."""
+    return AppendTable(spark, f"{target}/rejected", REJECTED_SCHEMA, partition_by="week")
 
 
 def store_usable(answers: DataFrame, store: Callable[[DataFrame], None], target: str) -> DataFrame:
     """Hand the usable answers to ``store`` and return them; record each other one once in ``target``."""
     spark, judged = answers.sparkSession, materialize(answers)
+    fetch_day = utc_date(F.coalesce("fetched_at", F.timestamp_seconds(F.lit(0))))
+    set_aside = rejected(judged).withColumn("week", F.trunc(fetch_day, "week"))
     concurrently(
         spark,
         lambda: store(usable(judged)),
-        lambda: rejected_table(spark, target).insert_if_absent(rejected(judged), ["response_id"], ["fetched_at"]),
+        lambda: rejected_table(spark, target).insert_if_absent(set_aside, ["response_id"], ["fetched_at"]),
     )
     return usable(judged)
 

@@ -3,12 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwind.functions.dates import utc_date
+from ledgerwind.plans.weather.observations import KEY, observation_collection
 from ledgerwind.sources.extended_json import document_scan, document_sink
+from ledgerwind.workspace import materialize
 
 OBJECT_ID_DIGITS = 24
 EXPORT_SCHEMA = """
     _id string, city struct<id bigint, name string>, obs_time timestamp, ingest_time timestamp,
     main struct<humidity_pct int>"""
+DOCUMENT_FIELDS = ("city", "obs_time", "main", "wind", "clouds_pct", "visibility_m", "weather", "ingest_time")
+
+
+def export_collection(spark: SparkSession, collection: str, target: str) -> DataFrame:
+    """Back up the whole observations stored at ``collection`` to the new folder ``target``, and return them.
+
+    An object id is derived from the observation's key, so every backup gives it the same one.
+    """
+    key = F.to_json(F.struct("city_id", F.unix_micros("obs_time").alias("time")))
+    object_id = F.substring(F.sha2(key, 256), 1, OBJECT_ID_DIGITS).alias("_id")
+    documents = observation_collection(spark, collection).read().select(object_id, *DOCUMENT_FIELDS)
+    document_sink(documents, target)
+    return documents
+
+
+def import_collection(spark: SparkSession, source: str, collection: str) -> DataFrame:
+    """Add the exported observations at ``source`` that ``collection`` lacks, and return all that it then holds."""
+    table = observation_collection(spark, collection)
+    documents = materialize(document_scan(spark, source, table.read([]).select(*DOCUMENT_FIELDS).schema))
+    derived = {"city_id": F.col("city.id"), "day": utc_date("obs_time"), "response_id": F.lit(None).cast("bigint")}
+    table.insert_if_absent(documents.withColumns(derived), KEY, ["ingest_time"])
+    return table.read()
 
 
 def export_observations(delivered: DataFrame, target: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwind.functions.columns import ColumnOrName, all_present
 from ledgerwind.functions.geo import geojson_point
-from ledgerwind.operators.joins import find_hot_keys, lookup_join, lookup_with_default
+from ledgerwind.operators.joins import find_hot_keys, find_hot_matches, lookup_join, lookup_with_default
 from ledgerwind.operators.ranking import latest_per_key
 from ledgerwind.operators.running import number_rows
 from ledgerwind.operators.summaries import load_audit
@@ -41,15 +41,21 @@ def ingest_reports(spark: SparkSession, locations: str, source: str, target: str
 
     ``source`` is the log of calls. A call belongs to every location at exactly its coordinates.
     """
+    return store_reports(read_responses(spark, source), locations, target)
+
+
+def store_reports(responses: DataFrame, locations: str, target: str) -> DataFrame:
+    """Like :func:`ingest_reports`, for the responses of one fetch run."""
+    spark = responses.sparkSession
     places = location_table(spark, locations).read().select("city_name", *_POSITION)
     collection = report_collection(spark, target)
     if places.isEmpty():
         log.warning("There are no locations at %s; nothing was loaded", locations)
         return collection.read()
 
-    responses = read_responses(spark, source).where(all_present(*_POSITION))
+    responses = responses.where(all_present(*_POSITION))
     answers = parse_answers(responses.withColumn("raw_answer", F.col("body")), "coord", ANSWER_SCHEMA)
-    busy_positions = find_hot_keys(responses, _POSITION)
+    busy_positions = find_hot_matches(responses, places, _POSITION)
     calls = materialize(lookup_join(answers, places, _POSITION, "inner", hot_keys=busy_positions))
     collection.append(
         usable(calls).select(

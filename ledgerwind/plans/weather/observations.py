@@ -5,7 +5,7 @@ The key is the answer's city id and observation time. The first delivery counts;
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.dates import epoch_to_utc, utc_date
@@ -81,8 +81,8 @@ def build_observation(answers: DataFrame) -> DataFrame:
     return documents.withColumn("day", utc_date("obs_time"))
 
 
-def flatten_observations(documents: DataFrame) -> DataFrame:
-    """Stored documents as one flat row each."""
+def flatten_observations(documents: DataFrame, *extras: Column) -> DataFrame:
+    """Stored documents as one flat row each, followed by any ``extras``."""
     return documents.select(
         *KEY,
         F.col("city.name").alias("city_name"),
@@ -96,6 +96,20 @@ def flatten_observations(documents: DataFrame) -> DataFrame:
         F.array_size("weather").alias("weather_count"),
         first_description("weather").alias("first_description"),
         "ingest_time",
+        *extras,
+    )
+
+
+def flatten_conditions(documents: DataFrame) -> DataFrame:
+    """One flat row per element of each document's weather list, numbered from 1; position 0 if it has none."""
+    listed = documents.select("*", F.posexplode_outer("weather").alias("place", "condition"))
+    position = F.zeroifnull(F.col("place") + 1).alias("weather_position")
+    return flatten_observations(listed, position, F.col("wind.gust").alias("wind_gust"), F.col("condition")).select(
+        *(*KEY, "weather_position", "city_name", "country", "lon", "lat"),
+        *("temp_c", "feels_like_c", "pressure_hpa", "humidity_pct", "wind_speed", "wind_deg", "wind_gust"),
+        *("clouds_pct", "visibility_m", "weather_count"),
+        *[F.col("condition")[name].alias(f"weather_{name}") for name in ("id", "main", "description", "icon")],
+        "ingest_time",
     )
 
 

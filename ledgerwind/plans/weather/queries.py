@@ -1,17 +1,21 @@
 """The weather jobs over a folder of source tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwind import settings
 from ledgerwind.functions.dates import period_label
 from ledgerwind.functions.text import null_if_missing
 from ledgerwind.plans.locations.places import append_locations, clean_locations
-from ledgerwind.plans.weather import answers, daily, export, geo, lookup, observations
+from ledgerwind.plans.weather import answers, daily, dashboard, export, geo, lookup, observations
 from ledgerwind.sources.catalog import read_table, table_path
-from ledgerwind.sources.weather_service import RecordedService
+from ledgerwind.sources.weather_service import FETCH_ORDER, RecordedService
 from ledgerwind.workspace import new_folder
 
 _LOG = "weather_responses"
+_SECOND_FETCH_RUN = datetime(2025, 6, 16, tzinfo=UTC)
 
 
 def daily_weather_append(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,6 +56,41 @@ def observation_export_scan(spark: SparkSession, tables: str) -> DataFrame:
     return export.read_observation_export(spark, folder)
 
 
+def observation_collection_restore(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored observations, backed up and restored twice over: one row for each of their weather conditions."""
+    folder = new_folder(spark, "observations")
+    observations.store_observations(read_table(spark, tables, _LOG), f"{folder}/original")
+    export.export_collection(spark, f"{folder}/original", f"{folder}/backup")
+    export.import_collection(spark, f"{folder}/backup", f"{folder}/restored")
+    return observations.flatten_conditions(export.import_collection(spark, f"{folder}/backup", f"{folder}/restored"))
+
+
+def weather_dashboard_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """The dashboard's tables after two fetch runs over the stored locations, as one row per report."""
+    folder, log = new_folder(spark, "dashboard"), read_table(spark, tables, _LOG)
+    append_locations(_locations(spark, tables), f"{folder}/locations")
+    early = F.col("fetched_at") < _SECOND_FETCH_RUN
+    for in_run in (early, ~early):
+        geo.store_reports(log.where(in_run), f"{folder}/locations", f"{folder}/reports")
+        shown = dashboard.refresh_dashboard(spark, f"{folder}/reports", f"{folder}/views")
+    return shown
+
+
+def live_weather_fetch(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw answer for every location, from the service that the session names or else from the log.
+
+    The session also sets the kind of lookup and the limits on calls. Place files carry no service ids, so a
+    lookup by id covers the locations for whose name the log has one.
+    """
+    log, url, lookup_by = read_table(spark, tables, _LOG), settings.weather_url(spark), settings.weather_lookup(spark)
+    places = _locations(spark, tables).withColumnRenamed("city_name", "city")
+    if lookup_by == "id":
+        last_id = F.max_by("city_id", F.struct(*FETCH_ORDER)).alias("city_id")
+        places = places.join(log.dropna(subset="city_id").groupBy("city").agg(last_id), "city")
+    service = lookup.live_service(spark, url) if url else RecordedService(log)
+    return lookup.fetch_responses(places, lookup_by, service, new_folder(spark, "responses"))
+
+
 def geo_weather_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """The report collection after loading every successful call about a stored location."""
     folder = new_folder(spark, "geo")

@@ -18,6 +18,16 @@ def csv_line_breaks(spark: SparkSession) -> bool:
     return spark.conf.get(CSV_LINE_BREAKS, "true").lower() != "false"
 
 
+def weather_url(spark: SparkSession) -> str | None:
+    """The address of the live weather service, if there is one."""
+    return spark.conf.get(f"{WEATHER_PREFIX}url", None)
+
+
+def weather_lookup(spark: SparkSession) -> str:
+    """Whether locations are looked up by ``name``, ``id`` or ``coord``."""
+    return spark.conf.get(f"{WEATHER_PREFIX}lookupBy", "coord")
+
+
 def weather_limits(spark: SparkSession) -> dict[str, float]:
     """How fast, over how many connections and with what timeout the live weather service is called."""
     return {

@@ -54,17 +54,22 @@ def weather_requests(places: DataFrame, lookup_by: LookupBy) -> DataFrame:
 
 @dataclass(frozen=True)
 class RecordedService:
-    """Answers lookups by name from a log: with the name's last response, or status 404 if it has none."""
+    """Answers lookups from a log: with the last response to the same question, or status 404 if there is none."""
 
     log: DataFrame
 
     def __call__(self, requests: DataFrame) -> DataFrame:
-        keys = ["lookup_by", "city"]
-        by_name = self.log.where(F.col("lookup_by") == "name").select(*keys, *FETCH_ORDER, "http_status", "body")
+        asked = {
+            f"asked_{column}": F.when(F.col("lookup_by") == lookup_by, F.col(column))
+            for lookup_by, parameters in QUERY_PARAMETERS.items()
+            for column in parameters.values()
+        }
+        keys, requests = ["lookup_by", *asked], requests.withColumns(asked)
+        calls = self.log.withColumns(asked).select(*keys, *FETCH_ORDER, "http_status", "body")
         # With few requests, Spark applies this filter before it shuffles any bodies.
-        last = latest_per_key(by_name, keys, FETCH_ORDER).join(requests, keys, "left_semi")
+        last = lookup_join(latest_per_key(calls, keys, FETCH_ORDER), requests, keys, "left_semi", nulls_match=True)
         status = F.when(F.col("response_id").isNull(), HTTP_NOT_FOUND).otherwise(F.col("http_status"))
-        answered = lookup_join(requests, last, keys).withColumn("http_status", status)
+        answered = lookup_join(requests, last, keys, nulls_match=True).withColumn("http_status", status)
         return answered.select(*as_schema(RESPONSE_SCHEMA).names)
 
 
