@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from ledgerwind.functions.columns import named
 from ledgerwind.llm.batches import Batches, as_bytes, map_batches, slices
 from ledgerwind.llm.texts import list_array
-from ledgerwind.llm.vocabulary import ID_LISTS, SLICE_BYTES, TextEncoder, encodes_words_separately, read_tokenizer
+from ledgerwind.llm.vocabulary import ID_LISTS, TextEncoder, encodes_words_separately, read_tokenizer
 from ledgerwind.sources import files
 from ledgerwind.values import values_source
 
@@ -35,6 +35,8 @@ END_ID = 1
 
 _SHARDS = "shard int, n_documents bigint, n_tokens bigint, start bigint"
 _WORDS_PER_CALL = 512
+# Words that miss the cache are most of the cost here, and the workers hold little else.
+_SLICE_BYTES, _CACHE_BYTES = 4 << 20, 40 << 20
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ def write_token_files(
     def encode(batches: Batches) -> Batches:
         encoder, written = load_encoder(definition), 0
         for batch in batches:
-            for part in slices(batch["text"], SLICE_BYTES):
+            for part in slices(batch["text"], _SLICE_BYTES):
                 ids = encoder(as_bytes(batch["text"][part]))
                 offsets = ids.offsets.to_numpy()
                 values = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
@@ -188,4 +190,4 @@ class _LibraryTokenizer:
 def load_encoder(definition: str) -> TextEncoder:
     """The library's encoder. A reused Python worker keeps it, and its cache of words, from task to task."""
     library, by_word = _LibraryTokenizer(definition), encodes_words_separately(definition)
-    return TextEncoder(library.encode_words if by_word else library.encode_texts, by_word)
+    return TextEncoder(library.encode_words if by_word else library.encode_texts, by_word, _CACHE_BYTES)

@@ -104,8 +104,8 @@ class IdCache:
 class TextEncoder:
     """Encodes whole texts with ``encode``: word by word through a cache where that is exact, else text by text."""
 
-    def __init__(self, encode: Encode, by_word: bool) -> None:
-        self.encode, self.cache = encode, IdCache(encode) if by_word else None
+    def __init__(self, encode: Encode, by_word: bool, cache_bytes: int = CACHE_BYTES) -> None:
+        self.encode, self.cache = encode, IdCache(encode, cache_bytes) if by_word else None
 
     def __call__(self, texts: Sequence[bytes]) -> pa.ListArray:
         decoded = [text.decode(errors="replace") for text in texts]
