@@ -52,8 +52,8 @@ def model(spark):
 
 def test_rules_equal_plain_regular_expressions(spark):
     draw = random.Random(0)
-    pieces = ["token", "PassWord", "api_key", "apikey", "ſecret", "=", ":", " ", '"', "'", "😀", "é", "\n", "abc", "AKIA"]
-    pieces += [HEX, HEX[1:], ACCESS, ACCESS[:-1]]
+    pieces = ["token", "PassWord", "api_key", "apikey", "ſecret", "=", ":", " ", '"', "'", "😀", "é", "\n"]
+    pieces += ["abc", "AKIA", HEX, HEX[1:], ACCESS, ACCESS[:-1]]
     texts = [*ODD_TEXTS, "token:token:abcdefgh", "secret=12345 secret=123456"]
     texts += ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(400)]
     rules_only = train_secret_model(samples(spark, []))
