@@ -102,7 +102,8 @@ def publish_order_reports(spark: SparkSession, target: str) -> DataFrame:
         "revenue_by_payment_method": reports.revenue_by_name(orders, methods),
         "price_deviation": reports.price_deviation(lines, products),
     }
-    writes = [functools.partial(write_table, rows, f"{target}/reports/{n}", "overwrite") for n, rows in contents.items()]
+    folder = f"{target}/reports"
+    writes = [functools.partial(write_table, rows, f"{folder}/{name}", "overwrite") for name, rows in contents.items()]
     *_, deviations = concurrently(spark, *writes)
     return reports.report_figures(orders, deviations, channels, methods)
 

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwind.plans.hospital import queries as hospital
-from ledgerwind.plans.orders import batches
 from ledgerwind.plans.orders import queries as orders
 from ledgerwind.plans.retail import demand, forecast
 from ledgerwind.plans.sales import deliveries
@@ -116,7 +115,8 @@ def test_staff_batches_equal_one_request_at_a_time_and_ignore_retries(spark, tmp
 def test_documents_of_any_shape_keep_every_leaf(spark, folder):
     payloads = [
         '{"_id": {"$oid": "ab"}, "patient": {"age": {"$numberLong": "-7"}, "tags": ["x", null, []]}}',
-        '{"age": 1, "age": "12", "a.b": true, "w": 7.0, "big": 9223372036854775808, "odd": {"$numberInt": "x"}, "n": 3}',
+        '{"age": 1, "age": "12", "a.b": true, "w": 7.0, "big": 9223372036854775808,'
+        ' "odd": {"$numberInt": "x"}, "n": 3}',
         "{}",
         '{"cut": 1}, "off": 2',
     ]
