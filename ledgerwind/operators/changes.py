@@ -44,6 +44,26 @@ def net_updates(changes: DataFrame, keys: Sequence[str], order: str, columns: Se
     return changes.groupBy(*keys).agg(F.count("*").alias("updates"), *last_values)
 
 
+def net_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Reduce each key's changes in ``order`` to one that has the same effect on any table.
+
+    The ``change_type`` is ``create``, ``delete`` or ``update``. The last create or delete overrides all before it,
+    and each later update sets those of its ``columns`` that are not null.
+    """
+    is_update, moment = F.col("change_type") == "update", F.struct(*order)
+
+    def last_update(name: str) -> Column:
+        return F.max(F.when(is_update & F.col(name).isNotNull(), F.struct(moment.alias("moment"), name)))
+
+    def final_value(name: str) -> Column:
+        update = F.col(f"_last_{name}")
+        return F.when(is_update | (update["moment"] > moment), update[name]).otherwise(F.col(name))
+
+    updates = {f"_last_{name}": last_update(name) for name in columns}
+    deciding = latest_per_key(changes.withColumn("_overrides", ~is_update), keys, ["_overrides", *order], **updates)
+    return deciding.withColumns({name: final_value(name) for name in columns}).select(*changes.columns)
+
+
 def update_by_key(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
 ) -> DataFrame:

@@ -72,7 +72,7 @@ def store_delivery(lines: DataFrame, delivery: int, stores: Stores, service: Ser
     cities = stores.cities.select("city").union(values_source(spark, [[stores.default_city]], "city string"))
     sales = measured_join(placed, current_weather(cities, service), ["city"])
 
-    table = AppendTable(spark, f"{target}/delivered_sales", SALES_SCHEMA)
+    table = AppendTable(spark, f"{target}/delivered_sales", SALES_SCHEMA, ranged_by="sale_id")
     concurrently(
         spark, lambda: quarantine(judged, target), lambda: table.insert_if_absent(sales, ["sale_id"], ["line_id"])
     )

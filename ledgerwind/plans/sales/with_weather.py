@@ -39,13 +39,14 @@ _CITIES = sorted({*STORE_CITIES.values(), DEFAULT_CITY})
 
 
 def sales_table(spark: SparkSession, target: str) -> AppendTable:
-    """The loaded sales, one row per ``sale_id``."""
-    return AppendTable(spark, f"{target}/sales", SALES_SCHEMA)
+    """The loaded sales, one row per ``sale_id``. A load reads only the ranges of ids that it brings."""
+    return AppendTable(spark, f"{target}/sales", SALES_SCHEMA, ranged_by="sale_id")
 
 
 def quarantine_table(spark: SparkSession, target: str) -> AppendTable:
     """The lines that could not be loaded, with their ``reason``."""
-    return AppendTable(spark, f"{target}/quarantine", f"{SCHEMAS['store_sales']}, reason string")
+    schema = f"{SCHEMAS['store_sales']}, reason string"
+    return AppendTable(spark, f"{target}/quarantine", schema, ranged_by="coalesce(sale_id, line_id)")
 
 
 def quarantine(judged: DataFrame, target: str) -> None:

@@ -21,9 +21,6 @@ from ledgerwind.sources.catalog import SCHEMAS
 from ledgerwind.sources.tables import content_label, write_table
 from ledgerwind.workspace import concurrently, materialize, stored
 
-# The last id used is part of a batch's label, so that both are recorded in the one step that stores the batch.
-_LAST_ID = "-last-id-"
-
 
 def replay_staff_requests(spark: SparkSession, changes: str, target: str) -> DataFrame:
     """Apply the Parquet requests at ``changes``, in order, to the staff folder ``target``; return its employees."""
@@ -32,19 +29,22 @@ def replay_staff_requests(spark: SparkSession, changes: str, target: str) -> Dat
 
 
 def replay_batch(changes: DataFrame, target: str) -> None:
-    """Apply a batch and record its refused requests. A batch that was applied before changes nothing."""
+    """Apply a batch and record its refused requests. A batch that was applied before changes nothing.
+
+    The last id used is noted in the same step that stores the batch.
+    """
     spark = changes.sparkSession
-    label, versions = content_label(changes) + _LAST_ID, employee_table(spark, target).versions()
-    if any(label in version for version in versions):
+    label, layers = f"{content_label(changes)}-in-order", employee_table(spark, target).layers
+    if layers.has_label(label):
         return
     staff = read_employees(spark, target)
-    used = [int(version.rpartition(_LAST_ID)[2]) for version in versions if _LAST_ID in version]
-    last_id = max({*used, staff.agg(F.max("employee_id")).first()[0]} - {None}, default=0)
+    used = {layers.last_commit().notes.get("last_id"), staff.agg(F.max("employee_id")).first()[0]}
+    last_id = max(used - {None}, default=0)
 
     judged = materialize(judge_in_order(changes, staff, seed_organisation(spark, target), last_id))
     refused_table(spark, target).insert_if_absent(judged.where(~succeeded()), ["change_id"], ["change_id"])
     last_id += of_type(judged, "create").count()
-    merge_changes(judged.where(succeeded()).drop("outcome"), target, f"{label}{last_id}")
+    merge_changes(judged.where(succeeded()).drop("outcome"), target, label, last_id=last_id)
 
 
 def judge_in_order(changes: DataFrame, staff: DataFrame, organisation: Organisation, last_id: int) -> DataFrame:

@@ -3,47 +3,47 @@
 A staff folder holds ``employees``, ``roles``, ``departments`` and the ``refused`` changes.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerwind.operators.changes import delete_by_key, update_by_key
+from ledgerwind.functions.columns import array_literal
+from ledgerwind.operators.changes import delete_by_key, net_changes, update_by_key
 from ledgerwind.plans.staff.organisation import CODES, Organisation, seed_organisation
 from ledgerwind.plans.staff.requests import judge_deletes, judge_hires, judge_updates, of_type, succeeded
 from ledgerwind.sources.catalog import SCHEMAS
-from ledgerwind.sources.tables import AppendTable, VersionedTable, content_label
+from ledgerwind.sources.journal import LAYER, JournaledTable
+from ledgerwind.sources.tables import AppendTable, content_label
 from ledgerwind.workspace import materialize
 
-# Small buckets keep a few changes cheap; the limit keeps the table's folders quick to list.
-EMPLOYEES_PER_BUCKET, MAX_BUCKETS = 20_000, 4096
-BUCKETS_IF_EMPTY = 64
+_KEY = ("employee_id",)
+_ORDER_IN_BATCH = ("create", "update", "delete")
 
 
-def employee_table(spark: SparkSession, target: str) -> VersionedTable:
-    """The employees, in hash buckets of their id so that a change rewrites only its own bucket."""
-    return VersionedTable(spark, f"{target}/employees", f"{SCHEMAS['staff']}, bucket int", partition_by="bucket")
+def employee_table(spark: SparkSession, target: str) -> JournaledTable:
+    """The employees. A batch appends its net changes, however many employees there are."""
+    return JournaledTable(
+        spark,
+        f"{target}/employees",
+        f"{SCHEMAS['staff']}, change_type string",
+        net=lambda changes: net_changes(changes, _KEY, [LAYER], CODES),
+        apply=_apply_net_changes,
+    )
 
 
 def read_employees(spark: SparkSession, target: str) -> DataFrame:
     """The current employees."""
-    return employee_table(spark, target).read().drop("bucket")
+    return employee_table(spark, target).read().drop("change_type")
 
 
 def refused_table(spark: SparkSession, target: str) -> AppendTable:
     """The changes that had no effect, with the reason in ``outcome``."""
-    return AppendTable(spark, f"{target}/refused", f"{SCHEMAS['staff_changes']}, outcome string")
-
+    schema = f"{SCHEMAS['staff_changes']}, outcome string"
+    return AppendTable(spark, f"{target}/refused", schema, ranged_by="change_id")
 
-def import_employees(spark: SparkSession, source: str, target: str, buckets: int | None = None) -> DataFrame:
-    """Start the staff folder ``target`` from the Parquet employees at ``source``, unless it has some already.
 
-    The number of ``buckets`` is fixed for good, so name one if the table will grow far beyond its first size.
-    """
-    table = employee_table(spark, target)
-    if not table.versions():
-        staff = spark.read.schema(SCHEMAS["staff"]).parquet(source)
-        buckets = buckets or min(math.ceil(staff.count() / EMPLOYEES_PER_BUCKET), MAX_BUCKETS) or BUCKETS_IF_EMPTY
-        table.replace_partitions(staff.withColumn("bucket", table.bucket_of("employee_id", buckets)))
+def import_employees(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Start the staff folder ``target`` from the Parquet employees at ``source``, unless it has some already."""
+    employee_table(spark, target).start(spark.read.schema(SCHEMAS["staff"]).parquet(source))
     return read_employees(spark, target)
 
 
@@ -54,17 +54,11 @@ def judge_changes(changes: DataFrame, staff: DataFrame, organisation: Organisati
     return hires.union(judge_updates(changes, employed, organisation)).union(judge_deletes(changes, employed))
 
 
-def apply_changes(staff: DataFrame, valid: DataFrame) -> DataFrame:
-    """The employees after valid hires, then updates, then deletes."""
-    hired = staff.union(of_type(valid, "create").select(*staff.columns))
-    updated = update_by_key(hired, of_type(valid, "update"), ["employee_id"], "change_id", CODES)
-    return delete_by_key(updated, of_type(valid, "delete"), ["employee_id"])
-
-
-def merge_changes(valid: DataFrame, target: str, label: str = "") -> None:
-    """Apply valid changes to the stored table in one step that happens wholly or not at all."""
-    table = employee_table(valid.sparkSession, target)
-    table.merge(valid.withColumn("bucket", table.bucket_of("employee_id", BUCKETS_IF_EMPTY)), apply_changes, label)
+def merge_changes(valid: DataFrame, target: str, label: str = "", **notes: int) -> None:
+    """Store the effect of valid hires, then updates, then deletes, in one step that happens wholly or not at all."""
+    phase = F.array_position(array_literal(_ORDER_IN_BATCH, "string"), F.col("change_type"))
+    net = net_changes(valid.withColumn("phase", phase), _KEY, ["phase", "change_id"], CODES)
+    employee_table(valid.sparkSession, target).append(net.drop("phase", "change_id"), label, **notes)
 
 
 def apply_staff_changes(spark: SparkSession, changes: str, target: str, label: str = "") -> DataFrame:
@@ -76,8 +70,15 @@ def apply_staff_changes(spark: SparkSession, changes: str, target: str, label: s
     organisation = seed_organisation(spark, target)
     requests = spark.read.schema(SCHEMAS["staff_changes"]).parquet(changes)
     label = label or content_label(requests)
-    if not employee_table(spark, target).has_label(label):
+    if not employee_table(spark, target).layers.has_label(label):
         judged = materialize(judge_changes(requests, read_employees(spark, target), organisation))
         refused_table(spark, target).insert_if_absent(judged.where(~succeeded()), ["change_id"], ["change_id"])
         merge_changes(judged.where(succeeded()).drop("outcome"), target, label)
     return read_employees(spark, target)
+
+
+def _apply_net_changes(staff: DataFrame, changes: DataFrame) -> DataFrame:
+    """A net hire also replaces any deleted employee who had the same id."""
+    remaining = delete_by_key(staff, changes.where(F.col("change_type") != "update"), _KEY)
+    updated = update_by_key(remaining, of_type(changes, "update"), _KEY, LAYER, CODES)
+    return updated.unionByName(of_type(changes, "create"))

@@ -46,12 +46,6 @@ def read_text(spark: SparkSession, address: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def make_folder(spark: SparkSession, address: str) -> None:
-    """Create a folder and its parents."""
-    system, path = _locate(spark, address)
-    system.mkdirs(path)
-
-
 def make_file(spark: SparkSession, address: str, content: bytes = b"") -> None:
     """Create a small file; fail if it is already there."""
     system, path = _locate(spark, address)
@@ -59,6 +53,15 @@ def make_file(spark: SparkSession, address: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
+def publish_file(spark: SparkSession, address: str, content: bytes) -> None:
+    """Create a small file that nobody can see half written."""
+    draft = f"{address}.{secrets.token_hex(6)}.draft"
+    make_file(spark, draft, content)
+    system, path = _locate(spark, address)
+    if system.exists(path) or not system.rename(_locate(spark, draft)[1], path):
+        raise FileExistsError(f"{address} was written by another job")
+
+
 def _require_earlier_output(spark: SparkSession, path: str) -> None:
     """Spark would clear any folder in order to overwrite it, so a mistyped path could cost unrelated files."""
     system, folder = _locate(spark, path)

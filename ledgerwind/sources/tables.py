@@ -3,12 +3,15 @@
 Partitioned writes are rebalanced: Spark gathers a small partition into one file and splits a large one over tasks.
 """
 
+import bisect
+import json
 import re
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.columns import Schema, as_schema
@@ -18,6 +21,10 @@ from ledgerwind.sources import files
 from ledgerwind.values import no_rows
 from ledgerwind.workspace import materialize
 
+# Consecutive ids share a folder. Folders are reused in turn, so that scattered ids cannot make one each.
+IDS_PER_RANGE, MAX_RANGES = 1 << 20, 1024
+_RANGE = "id_range"
+
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``rows`` as the whole table at ``path`` and return it as stored."""
@@ -27,16 +34,20 @@ def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> Data
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A plain Parquet table with declared column types. It is created on first use; its rows never change."""
+    """A plain Parquet table with declared column types. It is created on first use; its rows never change.
+
+    It may be partitioned by one of its columns, or else by ranges of the integer SQL expression ``ranged_by``.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     partition_by: str | None = None
+    ranged_by: str | None = None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions."""
-        folders = _partition_folders(self.spark, self.path, self.partition_by, partitions)
+        folders = self._folders(partitions)
         if not folders:
             return no_rows(self.spark, self.schema)
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
@@ -45,9 +56,9 @@ class AppendTable:
     def append(self, rows: DataFrame) -> None:
         """Add the rows, in the table's column types."""
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in as_schema(self.schema)])
-        if self.partition_by:
-            rows = rows.hint("rebalance", self.partition_by)
-        files.writer(rows, self.path, "append").parquet(self.path, partitionBy=self.partition_by)
+        if self._partition:
+            rows = self._with_partition(rows).hint("rebalance", self._partition)
+        files.writer(rows, self.path, "append").parquet(self.path, partitionBy=self._partition)
 
     def insert_if_absent(self, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Add the batch's first row in ``order`` for each key that is not stored yet.
@@ -64,13 +75,30 @@ class AppendTable:
             self.append(absent.coalesce(1))
         return broadcast_if_small(self.read())
 
+    @property
+    def _partition(self) -> str | None:
+        return _RANGE if self.ranged_by else self.partition_by
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        if not self.ranged_by:
+            return rows
+        number = F.zeroifnull(F.call_function("div", F.expr(self.ranged_by), F.lit(IDS_PER_RANGE)))
+        return rows.withColumn(_RANGE, F.pmod(number, MAX_RANGES))
+
+    def _folders(self, partitions: Collection[str] | None) -> list[str]:
+        if not self._partition:
+            return files.glob(self.spark, self.path)
+        _refuse_other_layout(self.spark, self.path, "part-*")
+        wanted = "*" if partitions is None else "{" + ",".join(partitions) + "}"
+        return files.glob(self.spark, f"{self.path}/{self._partition}={wanted}")
+
     def _rows_that_may_collide(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Read only the batch's partitions and key range; for a small batch, pass on only its very keys."""
         if not files.exists(self.spark, self.path):
             return self.read()
         first_key = F.col(keys[0])
-        partition = F.col(self.partition_by) if self.partition_by else F.lit(None)
-        size, low, high, partitions = batch.agg(
+        partition = F.col(self._partition) if self._partition else F.lit(None)
+        size, low, high, partitions = self._with_partition(batch).agg(
             F.count("*"), F.min(first_key), F.max(first_key), F.collect_set(partition.cast("string"))
         ).first()
         nearby = self.read(partitions).where(first_key.between(low, high) | first_key.isNull())
@@ -79,14 +107,23 @@ class AppendTable:
         return lookup_join(nearby, F.broadcast(batch.select(*keys)), keys, "left_semi", nulls_match=True)
 
 
+class Commit(NamedTuple):
+    """A completed write: its ``version``, the ``current`` version of every partition, and the writers' ``notes``."""
+
+    number: int
+    version: str
+    current: Mapping[str, str]
+    notes: Mapping[str, int]
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A partitioned Parquet table whose partitions are replaced all at once or not at all.
 
-    A write goes to new folders ``<partition>=<value>/version=<version>`` and then creates the marker
-    ``_commits/<version>``. Readers take each partition's newest marked version, so they never see half a
-    write and a stop part way leaves the previous table. A write may carry a ``label``, such as a stream's
-    batch number; repeating a labelled write does nothing.
+    A write goes to new folders ``<partition>=<value>/version=<version>`` and then publishes ``_commits/<number>``,
+    which names each partition's version. Readers need only the newest commit, so they never see half a write and
+    never list the history. A write may carry a ``label``, such as a stream's batch number; repeating a labelled
+    write does nothing.
 
     With ``open_schema`` the table also keeps columns beyond the declared ones.
     """
@@ -99,7 +136,7 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
-        folders = self._current_folders(partitions)
+        folders = [folder for value, folder in self.folders().items() if partitions is None or value in partitions]
         declared = no_rows(self.spark, self.schema)
         if not folders:
             return declared
@@ -109,12 +146,17 @@ class VersionedTable:
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = (), label: str = "") -> None:
         """Replace the partitions that ``rows`` fall in. Those in ``emptied`` are replaced even without rows."""
-        if not self.has_label(label):
-            self._commit(rows.hint("rebalance", self.partition_by), emptied, label)
+        self._commit(rows.hint("rebalance", self.partition_by), emptied, label, {})
+
+    def set_partition(
+        self, value: int, rows: DataFrame, emptied: Collection[str] = (), label: str = "", **notes: int
+    ) -> None:
+        """Make the rows the one partition ``value``, and record ``notes`` in the same step."""
+        self._commit(rows.withColumn(self.partition_by, F.lit(value)), {str(value), *emptied}, label, notes)
 
     def add_partition(self, rows: DataFrame) -> None:
         """Add the rows as one new partition, whose value is the number of this write."""
-        self._commit(rows.withColumn(self.partition_by, F.lit(self._next_number())))
+        self.set_partition(self.last_commit().number + 1, rows)
 
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = ""
@@ -126,59 +168,63 @@ class VersionedTable:
         touched = partitions_of(batch, self.partition_by)
         if touched:
             self.replace_partitions(combine(self.read(touched), batch), touched, label)
-        elif label:
-            files.make_file(self.spark, f"{self.path}/_commits/{self._new_version(label)}")
-
-    def bucket_of(self, key: str, buckets_if_new: int) -> Column:
-        """A key's hash bucket, for tables that are partitioned by one. The first call fixes their number."""
-        recorded = files.glob(self.spark, f"{self.path}/_buckets/*")
-        if not recorded:
-            files.make_file(self.spark, f"{self.path}/_buckets/{buckets_if_new}")
-        buckets = int(recorded[0].rpartition("/")[2]) if recorded else buckets_if_new
-        return F.pmod(F.xxhash64(key), buckets).cast("int")
 
-    def versions(self) -> list[str]:
-        """The completed writes, oldest first."""
-        return [marker.rpartition("/")[2] for marker in files.glob(self.spark, f"{self.path}/_commits/*")]
+    def folders(self) -> dict[str, str]:
+        """The current folder of each partition."""
+        return {value: self._folder(value, version) for value, version in self.last_commit().current.items()}
+
+    def last_commit(self) -> Commit:
+        """The newest write, or number 0. Commits are numbered without gaps, so a binary search finds it."""
+        beyond = 1
+        while self._is_committed(beyond):
+            beyond *= 2
+        number = bisect.bisect(range(beyond), False, beyond // 2 + 1, key=lambda n: not self._is_committed(n)) - 1
+        if number:
+            return self._read_commit(number)
+        _refuse_other_layout(self.spark, self.path, "_commits/*_*")
+        return Commit(0, "", {}, {})
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label was completed."""
         if not re.fullmatch(r"[A-Za-z0-9-]*", label):
             raise ValueError(f"A label may only have letters, digits and hyphens: {label!r}")
-        return bool(label) and files.exists(self.spark, f"{self.path}/_commits/*_{label}")
+        for attempt in files.glob(self.spark, f"{self.path}/_labels/{label}/*") if label else []:
+            version = attempt.rpartition("/")[2]
+            number = int(version.partition("_")[0])
+            if self._is_committed(number) and self._read_commit(number).version == version:
+                return True
+        return False
 
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention job may remove while no job writes."""
-        return sorted(set(self._version_folders(None)) - set(self._current_folders(None)))
-
-    def _next_number(self) -> int:
-        return max((int(version.partition("_")[0]) for version in self.versions()), default=0) + 1
+        current = self.last_commit().current.items()
+        return [folder for folder in files.glob(self.spark, self._folder("*", "*")) if _names(folder) not in current]
 
-    def _new_version(self, label: str) -> str:
+    def _commit(self, rows: DataFrame, emptied: Collection[str], label: str, notes: Mapping[str, int]) -> None:
+        if self.has_label(label):
+            return
+        last = self.last_commit()
+        number = last.number + 1
         # The random part keeps the files of a stopped attempt apart from those of its retry.
-        return f"{self._next_number():012d}_{uuid.uuid4().hex[:12]}_{label}"
-
-    def _commit(self, rows: DataFrame, emptied: Collection[str] = (), label: str = "") -> None:
-        version = self._new_version(label)
+        version = f"{number:012d}_{uuid.uuid4().hex[:12]}"
         writer = files.writer(rows.withColumn("version", F.lit(version)), self.path, "append")
         writer.parquet(self.path, partitionBy=[self.partition_by, "version"])
-        written = _partition_folders(self.spark, self.path, self.partition_by, emptied, f"/version={version}")
-        filled = {folder.split("/")[-2] for folder in written}
-        for partition in {f"{self.partition_by}={value}" for value in emptied} - filled:
-            files.make_folder(self.spark, f"{self.path}/{partition}/version={version}")
-        files.make_file(self.spark, f"{self.path}/_commits/{version}")
 
-    def _version_folders(self, partitions: Collection[str] | None) -> list[str]:
-        return _partition_folders(self.spark, self.path, self.partition_by, partitions, "/version=*")
+        current = {value: kept for value, kept in last.current.items() if value not in emptied}
+        current.update(map(_names, files.glob(self.spark, self._folder("*", version))))
+        if label:
+            files.make_file(self.spark, f"{self.path}/_labels/{label}/{version}")
+        commit = Commit(number, version, current, {**last.notes, **notes})
+        files.publish_file(self.spark, f"{self.path}/_commits/{number}", json.dumps(commit._asdict()).encode())
+
+    def _folder(self, value: str, version: str) -> str:
+        return f"{self.path}/{self.partition_by}={value}/version={version}"
+
+    def _is_committed(self, number: int) -> bool:
+        return files.exists(self.spark, f"{self.path}/_commits/{number}")
 
-    def _current_folders(self, partitions: Collection[str] | None) -> list[str]:
-        completed = set(self.versions())
-        newest = {}
-        for folder in self._version_folders(partitions):
-            partition, _, version = folder.rpartition("/version=")
-            if version in completed:
-                newest[partition] = folder
-        return list(newest.values())
+    def _read_commit(self, number: int) -> Commit:
+        return Commit(**json.loads(files.read_text(self.spark, f"{self.path}/_commits/{number}")))
 
 
 def content_label(rows: DataFrame) -> str:
@@ -188,14 +234,16 @@ def content_label(rows: DataFrame) -> str:
 
 
 def partitions_of(rows: DataFrame, column: str) -> list[str]:
-    """The partitions that rows fall in. Tables are partitioned by calendar or bucket, so there are few."""
+    """The partitions that rows fall in. Tables are partitioned by the calendar, so there are few."""
     return [row[0] for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
 
 
-def _partition_folders(
-    spark: SparkSession, path: str, column: str | None, values: Collection[str] | None, below: str = ""
-) -> list[str]:
-    if column is None:
-        return files.glob(spark, path)
-    wanted = "*" if values is None else "{" + ",".join(values) + "}"
-    return files.glob(spark, f"{path}/{column}={wanted}{below}")
+def _names(folder: str) -> tuple[str, ...]:
+    """The partition value and the version that a folder holds."""
+    return tuple(name.partition("=")[2] for name in folder.split("/")[-2:])
+
+
+def _refuse_other_layout(spark: SparkSession, path: str, telltale: str) -> None:
+    """Rows that are stored in another layout would be overlooked, and then loaded a second time."""
+    if files.exists(spark, f"{path}/{telltale}"):
+        raise ValueError(f"The table at {path} has another layout than this job writes; load into a new target")

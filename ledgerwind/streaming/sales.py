@@ -22,7 +22,7 @@ SALES_SCHEMA = """
 
 def arrived_sales_table(spark: SparkSession, target: str) -> AppendTable:
     """The sales loaded so far, one row per ``sale_id``."""
-    return AppendTable(spark, f"{target}/arrived_sales", SALES_SCHEMA)
+    return AppendTable(spark, f"{target}/arrived_sales", SALES_SCHEMA, ranged_by="sale_id")
 
 
 def ingest_sales(spark: SparkSession, landing: str, target: str, pace: Pace = Pace()) -> StreamingQuery:

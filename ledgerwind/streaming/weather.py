@@ -8,13 +8,13 @@ from ledgerwind.functions.dates import utc_date
 from ledgerwind.plans.weather.daily import merge_daily_weather
 from ledgerwind.plans.weather.geo import UNKNOWN_CITY, latest_reports, map_reports
 from ledgerwind.plans.weather.observations import KEY, readings, store_observations, stored_daily_stats
+from ledgerwind.sources.journal import JournaledTable
 from ledgerwind.sources.tables import VersionedTable, partitions_of
 from ledgerwind.sources.weather_service import FETCH_ORDER, RESPONSE_SCHEMA
 from ledgerwind.streaming.runner import Pace, read_landing, start, state_spread_over
 from ledgerwind.workspace import materialize
 
 ALLOWED_LATENESS = "24 hours"
-CITY_BUCKETS = 8
 
 STATS_SCHEMA = """
     city_id bigint, city_name string, day date, min_temp double, max_temp double, avg_temp double,
@@ -24,7 +24,7 @@ RUNNING_STATS_SCHEMA = """
     samples bigint"""
 CONDITIONS_SCHEMA = """
     response_id bigint, city_name string, temperature double, condition string, lat double, lon double,
-    fetch_timestamp timestamp, bucket int"""
+    fetch_timestamp timestamp"""
 
 
 def ingest_observations(spark: SparkSession, landing: str, target: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -101,23 +101,18 @@ def read_recent_daily_stats(spark: SparkSession, target: str) -> DataFrame:
     return _running_table(spark, target).read().select("city_id", "day", "min_temp", "max_temp", mean, "samples")
 
 
-def track_current_conditions(
-    spark: SparkSession, landing: str, target: str, pace: Pace = Pace(), buckets: int = CITY_BUCKETS
-) -> StreamingQuery:
+def track_current_conditions(spark: SparkSession, landing: str, target: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each city's latest report; a late, older one never replaces a newer one."""
-    table = _conditions_table(spark, target)
-    bucket = table.bucket_of("city_name", buckets)
 
     def refresh(batch: DataFrame, label: str) -> None:
-        newest = latest_reports(map_reports(batch)).withColumn("bucket", bucket)
-        table.merge(newest, lambda stored, new: latest_reports(stored.unionByName(new)), label)
+        _conditions_table(spark, target).append(latest_reports(map_reports(batch)), label)
 
     return start(read_landing(spark, landing, RESPONSE_SCHEMA, pace), refresh, target, "conditions", pace)
 
 
 def read_current_conditions(spark: SparkSession, target: str) -> DataFrame:
     """The reports that :func:`track_current_conditions` keeps."""
-    return _conditions_table(spark, target).read().drop("bucket").fillna({"city_name": UNKNOWN_CITY})
+    return _conditions_table(spark, target).read().fillna({"city_name": UNKNOWN_CITY})
 
 
 def track_daily_weather(spark: SparkSession, landing: str, target: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -142,5 +137,8 @@ def _running_table(spark: SparkSession, target: str) -> VersionedTable:
     return VersionedTable(spark, f"{target}/running_stats", RUNNING_STATS_SCHEMA, partition_by="day")
 
 
-def _conditions_table(spark: SparkSession, target: str) -> VersionedTable:
-    return VersionedTable(spark, f"{target}/conditions", CONDITIONS_SCHEMA, partition_by="bucket")
+def _conditions_table(spark: SparkSession, target: str) -> JournaledTable:
+    def apply(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return latest_reports(stored.unionByName(arrived))
+
+    return JournaledTable(spark, f"{target}/conditions", CONDITIONS_SCHEMA, net=latest_reports, apply=apply)

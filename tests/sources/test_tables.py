@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from ledgerwind.operators.changes import absent_rows
 from ledgerwind.sources import files
 from ledgerwind.sources.tables import AppendTable, VersionedTable
 from ledgerwind.values import values_source
@@ -42,7 +43,7 @@ def test_task_files_that_a_killed_run_left_behind_are_not_published(spark, tmp_p
 
 
 def test_a_merge_reads_and_rewrites_only_the_partitions_it_touches(table, rows):
-    untouched = table.read(["2"]).inputFiles()
+    untouched, replaced = table.read(["2"]).inputFiles(), table.folders()["1"]
 
     def combine(stored, batch):
         assert rows_of(stored) == [(1, "old", 1)]
@@ -52,7 +53,7 @@ def test_a_merge_reads_and_rewrites_only_the_partitions_it_touches(table, rows):
     assert rows_of(table.read()) == [(1, "old", 1), (2, "old", 2), (3, "new", 1)]
     assert table.read(["2"]).inputFiles() == untouched
     [obsolete] = table.obsolete_folders()
-    assert obsolete.endswith(f"part=1/version={table.versions()[0]}")
+    assert obsolete.endswith(replaced)
 
 
 def test_an_emptied_partition_does_not_fall_back_to_its_old_rows(table, rows):
@@ -62,14 +63,17 @@ def test_an_emptied_partition_does_not_fall_back_to_its_old_rows(table, rows):
     assert rows_of(table.read()) == []
 
 
-def test_a_stopped_write_is_invisible_and_its_repeats_count_once(table, rows, monkeypatch):
+@pytest.mark.parametrize("step", ["make_file", "publish_file"])
+def test_a_stopped_write_is_invisible_and_its_repeats_count_once(table, rows, monkeypatch, step):
     def stop(*_):
         raise OSError("stopped before the commit")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "make_file", stop)
+        patch.setattr(files, step, stop)
         table.merge(rows((3, "new", 1)), DataFrame.union, label="batch-1")
     assert rows_of(table.read()) == [(1, "old", 1), (2, "old", 2)]
+    # Another write takes the number that the stopped one would have had.
+    table.replace_partitions(rows((2, "old", 2)))
 
     for _ in range(2):
         table.merge(rows((3, "new", 1)), DataFrame.union, label="batch-1")
@@ -82,6 +86,46 @@ def test_a_label_cannot_be_a_path_or_pattern(table):
         table.has_label("../*")
 
 
-def test_the_number_of_buckets_is_fixed_by_the_first_use(spark, table):
-    table.bucket_of("id", 2)
-    assert rows_of(spark.range(50).select(table.bucket_of("id", 9)).distinct()) == [(0,), (1,)]
+def test_a_read_does_not_list_the_history(table, rows, monkeypatch):
+    for number in range(2, 10):
+        table.set_partition(1, rows((number, "new", 1)), label=f"batch-{number}")
+        assert table.last_commit().number == number
+    patterns, glob = [], files.glob
+    monkeypatch.setattr(files, "glob", lambda spark, pattern: patterns.append(pattern) or glob(spark, pattern))
+    assert rows_of(table.read()) == [(2, "old", 2), (9, "new", 1)]
+    assert len(patterns) < 10 and not any("*" in pattern for pattern in patterns)
+
+
+def test_files_read_and_written_stay_flat_over_twenty_batches_of_rising_ids(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("ledgerwind.sources.tables.IDS_PER_RANGE", 20)
+    table, read = AppendTable(spark, str(tmp_path / "table"), SCHEMA, ranged_by="id"), []
+
+    def counting(stored, *arguments):
+        read.append(len(stored.inputFiles()))
+        return absent_rows(stored, *arguments)
+
+    monkeypatch.setattr("ledgerwind.sources.tables.absent_rows", counting)
+    for start in range(0, 200, 10):
+        batch = rows(*[(number, f"from {start}", 0) for number in range(start - 1, start + 10)])
+        table.insert_if_absent(batch, ["id"], ["value"])
+    assert rows_of(table.read()) == [(number, f"from {max(0, number) // 10 * 10}", 0) for number in range(-1, 200)]
+    assert 0 < max(read) <= 2 and len(table.read().inputFiles()) == 20
+
+
+def test_scattered_and_null_ids_share_a_bounded_number_of_ranges(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("ledgerwind.sources.tables.MAX_RANGES", 4)
+    table = AppendTable(spark, str(tmp_path), SCHEMA, ranged_by="id")
+    batch = rows((None, "a", 0), *[(number, "a", 0) for number in range(-(2**31), 2**31, 10**8)])
+    for _ in range(2):
+        table.insert_if_absent(batch, ["id"], ["value"])
+    assert rows_of(table.read()) == rows_of(batch)
+    assert len(list(tmp_path.glob("id_range=*"))) == 4
+
+
+def test_rows_in_another_layout_are_not_overlooked(spark, tmp_path, rows):
+    AppendTable(spark, str(tmp_path), SCHEMA).append(rows((1, "a", 1)))
+    files.make_file(spark, f"{tmp_path}/_commits/000000000001_0123456789ab_")
+    path = str(tmp_path)
+    for table in (AppendTable(spark, path, SCHEMA, ranged_by="id"), VersionedTable(spark, path, SCHEMA, "part")):
+        with pytest.raises(ValueError, match="another layout"):
+            table.read()

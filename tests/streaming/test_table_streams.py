@@ -39,8 +39,7 @@ def test_a_quarantined_line_does_not_take_its_sale_id(spark, tmp_path):
     assert rows_of(quarantine_table(spark, target).read().select("line_id", "reason")) == [(0, "no_price")]
 
 
-def test_no_update_brings_a_deleted_employee_back(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("ledgerwind.plans.staff.store.EMPLOYEES_PER_BUCKET", 1)
+def test_no_update_brings_a_deleted_employee_back(spark, tmp_path):
     target = str(tmp_path / "target")
     import_employees(spark, write_source(spark, "staff", [employee(n) for n in range(3)], tmp_path / "staff"), target)
     updates = [{"change_id": n + 1, "change_type": "update", "employee_id": n, "role_code": 4} for n in (0, 1)]
