@@ -6,7 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwind.operators.running import SLICE, sorted_slices
+from ledgerwind.operators.joins import find_hot_keys, flag_matches
+from ledgerwind.operators.running import SLICE, highest, number_rows, over_earlier_rows, sorted_slices
+from ledgerwind.values import no_rows
+from ledgerwind.workspace import concurrently, materialize
 
 # The last turn that earlier slices gave out, by queue and slice. An absent entry means 0.
 Handovers = Mapping[tuple[int, int], int]
@@ -19,13 +22,39 @@ def serve_in_order(members: DataFrame) -> DataFrame:
     ``first_turn``, the first turn after the member arrives; and ``last_turn``, the last one before it
     leaves, or null if it stays. The result has ``queue``, ``member`` and ``turn`` for everyone served.
 
-    Whether a member is served depends on everyone before it, yet a long queue must not go through one
-    task. It is cut into slices that are served in parallel, each from an estimate of the last turn given
-    out before it. The estimates are corrected until they agree with the outcome, which is then exact.
-    A few passes are usual; every pass settles at least one more slice, and only serves those whose estimate moved.
+    Queues that nobody leaves have a closed form, which windows compute. Only the others are served in Python.
     """
     columns = [F.col(name).cast("bigint") for name in ("queue", "member", "first_turn", "last_turn")]
-    sliced = sorted_slices(members.select(*columns), ["queue", "member"])
+    # Someone who comes and goes between two turns holds up nobody.
+    sees_a_turn = F.coalesce("last_turn", "first_turn") >= F.col("first_turn")
+    waiting = materialize(members.select(*columns).where(sees_a_turn))
+    with_exits = waiting.where(F.col("last_turn").isNotNull()).select("queue").distinct()
+    flagged = flag_matches(waiting, with_exits, ["queue"], "has_exits", find_hot_keys(waiting, ["queue"]))
+    served = concurrently(
+        members.sparkSession,
+        lambda: _serve_without_exits(flagged.where(~F.col("has_exits"))),
+        lambda: _serve_with_exits(flagged.where("has_exits")),
+    )
+    return DataFrame.union(*served)
+
+
+def _serve_without_exits(members: DataFrame) -> DataFrame:
+    """The n-th member gets turn n plus the turns that have lapsed: the most that anyone so far arrived too late."""
+    placed, lateness = number_rows(members, ["member"], "place", ["queue"]), F.col("first_turn") - F.col("place")
+    delayed = over_earlier_rows(placed, ["queue"], ["member"], lapsed=highest(lateness))
+    return delayed.select("queue", "member", (F.col("place") + F.greatest("lapsed", lateness)).alias("turn"))
+
+
+def _serve_with_exits(members: DataFrame) -> DataFrame:
+    """Whether a member is served depends on everyone before it, yet a long queue must not go through one task.
+
+    It is cut into slices that are served in parallel, each from an estimate of the last turn given out before it.
+    The estimates are corrected until they agree with the outcome, which is then exact. A few passes are usual;
+    every pass settles at least one more slice, and only serves those whose estimate moved.
+    """
+    sliced = sorted_slices(members, ["queue", "member"])
+    if sliced.isEmpty():
+        return no_rows(members.sparkSession, "queue bigint, member bigint, turn bigint")
     return _serve(sliced, _settle_handovers(sliced)).where(F.col("turn").isNotNull()).drop(SLICE)
 
 

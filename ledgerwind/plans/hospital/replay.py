@@ -145,7 +145,9 @@ def _taken_by_delete_one(documents: DataFrame, deletes: DataFrame) -> DataFrame:
     turns = timeline.where(is_call).select("queue", (F.col("turns") + 1).alias("turn"), "moment")
     # Whoever arrives after the last delete of a queue, or in a queue without any, is never served.
     reachable = lookup_join(members, turns.groupBy("queue").agg(F.max("turn").alias("turns")), ["queue"], "inner")
-    served = serve_in_order(reachable.where(F.col("first_turn") <= F.col("turns")))
+    reachable = reachable.where(F.col("first_turn") <= F.col("turns"))
+    # Leaving after the last delete is as good as staying.
+    served = serve_in_order(reachable.withColumn("last_turn", F.nullif("last_turn", "turns")))
     return served.join(turns, ["queue", "turn"]).select("member", "moment").toDF("doc_id", "taken_by")
 
 

@@ -4,7 +4,9 @@ import pytest
 
 from ledgerwind.operators.queues import serve_in_order
 from ledgerwind.values import values_source
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
+
+SCHEMA = "queue int, member int, first_turn int, last_turn int"
 
 
 def random_members(seed, turns_per_arrival, patience):
@@ -22,6 +24,7 @@ QUEUES = {
     "mostly idle": list(random_members(3, [0, 3, 5], patience=3)),
     "each depends on the one before": [(1, member, 1, member // 2 + 1) for member in range(400)],
     "all leave at once": [(1, member, 1, 130) for member in range(400)],
+    "only some have exits": [(*m[:3], m[3] if m[0] > 3 else None) for m in random_members(4, [0, 0, 1, 3], 9)],
     "nobody": [],
 }
 
@@ -40,5 +43,18 @@ def call_each_turn(members):
 
 @pytest.mark.parametrize("name", QUEUES)
 def test_sliced_queues_are_served_as_if_turn_by_turn(spark, as_if_large, name):
-    members = values_source(spark, QUEUES[name], "queue int, member int, first_turn int, last_turn int")
+    members = values_source(spark, QUEUES[name], SCHEMA)
     assert rows_of(serve_in_order(members)) == call_each_turn(QUEUES[name])
+
+
+def test_one_queue_with_random_exits_in_many_slices(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "24"})
+    members = [member for member in QUEUES["crowded"] if member[0] == 3]
+    assert rows_of(serve_in_order(values_source(spark, members, SCHEMA))) == call_each_turn(members)
+
+
+def test_queues_without_exits_need_no_python(spark, as_if_large):
+    members = [(*member[:3], None) for member in random_members(5, [0, 0, 1, 3], patience=1)]
+    served = serve_in_order(values_source(spark, members, SCHEMA))
+    assert rows_of(served) == call_each_turn(members)
+    assert "Arrow" not in final_plan(served)
