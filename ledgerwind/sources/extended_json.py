@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.columns import Schema, named
 from ledgerwind.functions.extended_json import wrap
 from ledgerwind.operators.documents import parse_extended_documents
+from ledgerwind.operators.joins import measured_join
+from ledgerwind.operators.running import count_of, over_earlier_rows
 from ledgerwind.sources import files
+from ledgerwind.workspace import stored
+
+# Text up to and including the next brace that is not inside a string. A JSON string never spans lines.
+_UP_TO_BRACE = r'(?:[^"{}]++|"(?:[^"\\]++|\\.)*+"?)*+[{}]?'
 
 
 def document_sink(
@@ -22,7 +28,7 @@ def document_sink(
 def document_scan(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read documents into ``schema``, unwrapping object ids, dates and numbers.
 
-    Each file may hold one document per line, which Spark can split, or one array, which a task reads whole.
+    Each file may hold one document per line or one array; Spark splits both between lines, so neither is read whole.
     Anything else fails the read, since an export that lacks documents must not pass for complete.
     """
     parsed = parse_extended_documents(_document_texts(spark, path), "text", schema, "document")
@@ -31,13 +37,31 @@ def document_scan(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 
 def _document_texts(spark: SparkSession, path: str) -> DataFrame:
-    file, text = F.col("_metadata.file_path").alias("file"), F.col("value")
-    lines = spark.read.text(path)
-    # At most one name per file is collected, and Spark has already listed all of those.
-    array_files = [row.file for row in lines.where(text.rlike(r"^\s*\[")).select(file).distinct().collect()]
-    listed = lines.where(~file.isin(array_files) & text.rlike(r"\S")).select(file, text.alias("text"))
-    if not array_files:
-        return listed
-    elements = F.explode(F.from_json(text, "array<string>", {"mode": "FAILFAST"}))
-    arrays = spark.read.text(path, wholetext=True).where(file.isin(array_files))
-    return listed.union(arrays.select(file, elements))
+    lines = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value")
+    lines = lines.toDF("file", "block", "text").where(F.col("text").rlike(r"\S"))
+    array_files = stored(lines.where(F.col("text").rlike(r"^\s*\[")).select("file").distinct(), "array-files")
+    if array_files.isEmpty():
+        return lines.drop("block")
+    listed = measured_join(lines, array_files, ["file"], "left_anti").drop("block")
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    return listed.union(_array_elements(measured_join(numbered, array_files, ["file"], "left_semi")))
+
+
+def _array_elements(lines: DataFrame) -> DataFrame:
+    """Cut lines after each brace, and join the pieces again up to where all the braces so far are closed.
+
+    Whatever lacks the ``[`` or the comma that must precede an element, and is not the array's end, becomes empty.
+    """
+    cuts = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(_UP_TO_BRACE), 0)
+    pieces = lines.select("file", "block", "line", F.posexplode(F.array_remove(cuts, "")).alias("place", "text"))
+    order, text = ["block", "line", "place"], F.col("text")
+    opens, closes = text.endswith("{"), text.endswith("}")
+    nested = over_earlier_rows(stored(pieces), ["file"], order, opened=count_of(opens), closed=count_of(closes))
+    ends_element = closes & (F.col("opened") == F.col("closed") + 1)
+    numbered = over_earlier_rows(nested, ["file"], order, element=count_of(ends_element))
+
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "")
+    elements, is_first = numbered.groupBy("file", "element").agg(joined.alias("text")), F.col("element") == 0
+    is_end = F.when(is_first, text.rlike(r"^\s*\[\s*\]\s*$")).otherwise(text.rlike(r"^\s*\]\s*$"))
+    after_bracket, after_comma = (F.regexp_extract(text, rf"(?s)^\s*{mark}(.*)", 1) for mark in (r"\[", ","))
+    return elements.where(~is_end).select("file", F.when(is_first, after_bracket).otherwise(after_comma).alias("text"))

@@ -3,6 +3,7 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from ledgerwind.sources.extended_json import document_scan, document_sink
 from ledgerwind.values import values_source
@@ -40,3 +41,21 @@ def test_a_cut_off_export_fails_the_read(spark, tmp_path):
     (tmp_path / "lines.json").write_text(json.dumps(DOCUMENT)[:-9])
     with pytest.raises(SparkRuntimeException, match="lines.json"):
         document_scan(spark, str(tmp_path), SCHEMA).collect()
+
+
+def test_one_array_is_read_by_many_tasks(spark, as_if_large, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    names = [f'{number:02} }} ], {{ " \\' for number in range(40)] + ["long " * 50_000 + "\n" * 20_000]
+    array = [{**DOCUMENT, "_id": {"$oid": name}} for name in names]
+    (tmp_path / "array.json").write_text(json.dumps(array, indent=1))
+    documents = document_scan(spark, str(tmp_path), SCHEMA)
+    assert rows_of(documents) == [(name, *ROW[1:]) for name in names]
+    assert documents.select(F.spark_partition_id()).distinct().count() > 4
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize("text", ["[{},\n{}", '[{},\n{"speed":', "[{}\n{}]", "[{}, 7]", "[{}]\n{}"])
+def test_a_damaged_array_fails_the_read(spark, tmp_path, text):
+    (tmp_path / "array.json").write_text(text)
+    with pytest.raises(SparkRuntimeException, match="array.json"):
+        document_scan(spark, str(tmp_path), SCHEMA).collect()
