@@ -15,6 +15,11 @@ from ledgerwind.sources.catalog import SCHEMAS
 from ledgerwind.values import values_source
 
 
+def named_rows(columns: str, *rows: Sequence) -> list[dict]:
+    """Rows as dictionaries, given their space-separated column names."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def source_rows(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
     """Rows of a source table; the columns that a row leaves out are null."""
     schema = as_schema(SCHEMAS[table])
