@@ -1,7 +1,7 @@
 """Finding benchmark passages in documents by Wu-Manber multi-pattern search (Wu and Manber, 1994).
 
 The symbols are words, and the patterns are the windows of consecutive words in the benchmark's items. Search
-tables of bounded size go to every task, so the documents are scanned where they lie and never shuffled.
+tables of bounded size go to every task, so the documents are scanned where they lie.
 """
 
 import functools
@@ -12,12 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.columns import named
 from ledgerwind.llm.batches import map_texts, struct_array, with_fields
 from ledgerwind.llm.texts import MIXER, Words, byte_classes, expand_ranges, list_array, offsets_of, owners, split_words
+from ledgerwind.operators.joins import find_hot_keys, lookup_join, measured_join
 from ledgerwind.workspace import stored
 
 WINDOW_WORDS = 10
@@ -48,27 +49,41 @@ def find_contamination(
     items found, as sorted distinct strings), in place of any columns of those names. A null text has no words,
     repeated rows are all kept, and an empty benchmark hits nothing. An item with a null id hits but is not listed.
 
-    A benchmark of more than ``max_table_bytes`` is searched part by part, one pass over the documents each.
+    A benchmark of more than ``max_table_bytes`` is searched part by part, one scan of the documents each. Only the
+    hits are stored in between, and they are joined back once.
     """
+    findings, earlier_hits = _search_in_parts(documents, benchmark, text, window, max_table_bytes)
+    if earlier_hits is None:
+        return with_fields(documents, findings)
+
     holder = f"findings_{uuid.uuid4().hex}"
-    searched, earlier = None, F.col(holder)
-    for items in _benchmark_parts(benchmark, max_table_bytes):
-        findings = map_texts(BenchmarkSearch(items, window).search, text, _FINDINGS)
-        if searched is None:
-            searched = documents.withColumn(holder, findings)
-            continue
-        both = stored(searched, "searched").withColumn(holder, F.array(earlier, findings))
-        lists = [F.array_sort(F.array_distinct(F.flatten(earlier[n]))).alias(n) for n in ("hit_words", "item_ids")]
-        searched = both.withColumn(holder, F.struct(earlier[0]["n_words"].alias("n_words"), *lists))
-    return with_fields(searched, earlier).drop(holder)
+    digest, earlier, lists = f"{holder}_digest", f"{holder}_earlier", ("hit_words", "item_ids")
+    gathered = F.struct(*[F.flatten(F.collect_list(name)).alias(name) for name in lists]).alias(earlier)
+    hits = stored(earlier_hits.groupBy(F.col("digest").alias(digest)).agg(gathered), "hits")
+    keyed = documents.withColumn(digest, _digest(text))
+    searched = lookup_join(keyed, hits, [digest], hot_keys=find_hot_keys(keyed, [digest])).withColumn(holder, findings)
+
+    def merged(name: str) -> Column:
+        return F.sort_array(F.array_union(F.col(holder)[name], F.coalesce(F.col(earlier)[name], F.array())))
+
+    added = {"n_words": F.col(holder)["n_words"], **{name: merged(name) for name in lists}}
+    return searched.withColumns(added).drop(holder, digest, earlier)
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW_WORDS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    window: int = WINDOW_WORDS,
+    max_table_bytes: int = MAX_TABLE_BYTES,
 ) -> DataFrame:
     """The rows, with all their columns unchanged, in which :func:`find_contamination` hits no word."""
     packed = documents.select(F.struct("*").alias("row"), named(text).alias("text"))
-    return find_contamination(packed, benchmark, window=window).where(F.size("hit_words") == 0).select("row.*")
+    findings, earlier_hits = _search_in_parts(packed, benchmark, "text", window, max_table_bytes)
+    if earlier_hits is not None:
+        leaks = stored(earlier_hits.select("digest").distinct(), "hits")
+        packed = measured_join(packed.withColumn("digest", _digest("text")), leaks, ["digest"], "left_anti")
+    return packed.withColumn("findings", findings).where(F.size("findings.hit_words") == 0).select("row.*")
 
 
 class WuManber:
@@ -185,6 +200,24 @@ def _distinct_per_part(parts: np.ndarray, values: np.ndarray, count: int) -> tup
     return pairs & 0xFFFFFFFF, offsets_of(np.bincount(pairs >> 32, minlength=count))
 
 
+def _search_in_parts(
+    documents: DataFrame, benchmark: DataFrame, text: str, window: int, max_bytes: int
+) -> tuple[Column, DataFrame | None]:
+    """The search for the benchmark's last part, and what any earlier parts hit: one row per part and text digest."""
+    findings, hits = None, []
+    for items in _benchmark_parts(benchmark, max_bytes):
+        if findings is not None:
+            found = documents.select(named(text).alias("text"), findings.alias("found")).select("text", "found.*")
+            leaks = found.where(F.size("hit_words") > 0).withColumn("digest", _digest("text"))
+            hits.append(stored(leaks.select("digest", "hit_words", "item_ids").distinct(), "hits"))
+        findings = map_texts(BenchmarkSearch(items, window).search, named(text), _FINDINGS)
+    return findings, functools.reduce(DataFrame.union, hits) if hits else None
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(named(text).cast("string"), 256))
+
+
 def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[list[Item]]:
     """The items in at least one part. A part exceeds ``max_bytes`` only if it is a single item."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna(subset="text")

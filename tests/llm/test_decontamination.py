@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from ledgerwind.llm import queries, sql
 from ledgerwind.llm.decontamination import BenchmarkSearch, WuManber, drop_contaminated, find_contamination
 from ledgerwind.values import values_source
+from ledgerwind.workspace import stored
 from tests.llm.corpus import ODD_TEXTS, keyed_table, prose, records, texts_table, with_clashes
 from tests.support import assert_matches_sql, rows_of
 
@@ -68,13 +69,28 @@ def test_odd_and_very_long_texts(spark, max_table_bytes):
     assert found[-1]["item_ids"] == ["10", "9"] and found[-1]["a.b"] == "mine"
 
 
-def test_dropping_keeps_clean_rows_as_they_are(spark):
+@pytest.mark.parametrize("max_table_bytes", [1 << 20, 80], ids=["one table", "several tables"])
+def test_dropping_keeps_clean_rows_as_they_are(spark, max_table_bytes):
     rows = [(1, "clean"), (1, "clean"), (1, ITEM), (None, None), (None, "a nameless item")]
     documents = with_clashes(keyed_table(spark, rows), "hit_words")
     clean = with_clashes(keyed_table(spark, [rows[0], rows[1], rows[3]]), "hit_words")
-    assert rows_of(drop_contaminated(documents, benchmark(spark))) == rows_of(clean)
+    assert rows_of(drop_contaminated(documents, benchmark(spark), max_table_bytes=max_table_bytes)) == rows_of(clean)
     assert drop_contaminated(documents, benchmark(spark, [])).count() == 5
-    assert drop_contaminated(documents.limit(0), benchmark(spark)).count() == 0
+    assert drop_contaminated(documents.limit(0), benchmark(spark), max_table_bytes=max_table_bytes).count() == 0
+
+
+def test_a_benchmark_in_parts_stores_each_leak_once_and_no_text(spark, as_if_large, monkeypatch):
+    written = []
+
+    def recording(rows, label):
+        written.append(stored(rows, label))
+        return written[-1]
+
+    monkeypatch.setattr("ledgerwind.llm.decontamination.stored", recording)
+    texts = [*[prose(seed, 30) for seed in range(100)], *[f"{ITEM} short Éclair"] * 100]
+    found = records(find_contamination(texts_table(spark, texts), benchmark(spark), max_table_bytes=80))
+    assert found == [{"doc_id": n, "text": text, **brute_force(text, ITEMS, 10)} for n, text in enumerate(texts)]
+    assert written and all(table.count() == 1 and "text" not in table.columns for table in written)
 
 
 def test_the_report_matches_sql(spark, sample_tables):
