@@ -33,6 +33,7 @@ SHINGLE_SEED = 42
 _BITS = 64
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _ROWS_AT_ONCE = 1 << 16
+_DRAWS_PER_CROWDED_CELL = 128
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class SimHashSettings:
 
     ``segment_bits`` (a divisor of 64 up to 32) and the two cell sizes change only the work, never the result.
     Grids are made fine enough for a fingerprint to expect ``mean_cell_rows`` cell mates at most, and a cell
-    of more than ``max_cell_rows`` is shared among tasks.
+    of more than about ``max_cell_rows`` is shared among tasks.
     """
 
     shingle_words: int = 4
@@ -112,10 +113,17 @@ def simhash(text: ColumnOrName, shingle_words: int = 4) -> Column:
 def near_links(fingerprints: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Links ``(high, low)`` that connect distinct fingerprints just as all their near pairs would."""
     masks = array_literal(grid_masks(fingerprints.count(), settings), "bigint")
-    points = fingerprints.select("fingerprint", embed(F.col("fingerprint"), settings.segment_bits).alias("point"))
-    placed = points.withColumn("mask", F.explode(masks))
-    cell = F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask")))
-    cells = _split_crowded(placed.select(cell.alias("cell"), "point", "fingerprint"), settings.max_cell_rows)
+
+    def place(rows: DataFrame) -> DataFrame:
+        points = rows.select(embed(F.col("fingerprint"), settings.segment_bits).alias("point"), "fingerprint")
+        cell = F.xxhash64("mask", F.col("point").bitwiseAND(F.col("mask")))
+        return points.withColumn("mask", F.explode(masks)).select(cell.alias("cell"), *points.columns)
+
+    # Counting every cell would shuffle as much as the search does. Sizes only spread work, so estimates will do.
+    one_in = max(1, settings.max_cell_rows // _DRAWS_PER_CROWDED_CELL)
+    drawn = fingerprints.where(F.pmod(F.hash("fingerprint"), one_in) == 0)
+    sizes = place(drawn).groupBy("cell").agg((F.count("*") * one_in).alias("size"))
+    cells = _split_crowded(place(fingerprints), sizes, settings.max_cell_rows)
 
     def link(batches: Batches) -> Batches:
         for columns in whole_groups(batches, _ROWS_AT_ONCE):
@@ -168,10 +176,10 @@ def _with_group(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
     return measured_join(prints, roots, ["fingerprint"]).withColumn("group", F.coalesce("root", "fingerprint"))
 
 
-def _split_crowded(cells: DataFrame, max_rows: int) -> DataFrame:
+def _split_crowded(cells: DataFrame, sizes: DataFrame, max_rows: int) -> DataFrame:
     """Deal a crowded cell into blocks of half of ``max_rows``, and make each two of its blocks a cell."""
-    sizes = cells.groupBy("cell").count().where(F.col("count") > max_rows)
-    crowded = stored(sizes.select("cell", F.ceil(2 * F.col("count") / max_rows).alias("blocks")), "crowded")
+    blocks = F.ceil(2 * F.col("size") / max_rows).alias("blocks")
+    crowded = stored(sizes.where(F.col("size") > max_rows).select("cell", blocks), "crowded")
     if crowded.isEmpty():
         return cells
     own, other = F.pmod(F.xxhash64("fingerprint"), "blocks"), F.col("other")

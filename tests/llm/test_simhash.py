@@ -10,6 +10,7 @@ from ledgerwind.llm import components, queries
 from ledgerwind.llm.components import LINKS, connected_components
 from ledgerwind.llm.simhash import (
     SimHashSettings,
+    _split_crowded,
     drop_near_duplicates,
     embed,
     grid_masks,
@@ -95,6 +96,22 @@ def test_links_give_the_groups_of_brute_force(spark, settings):
 
 
 @pytest.mark.usefixtures("as_if_large")
+def test_a_draw_finds_the_crowded_cells_and_no_link_is_lost(spark, monkeypatch):
+    draw, largest = random.Random(1), []
+    prints = sorted({flipped(draw, 0, 2) >> 1 for _ in range(3000)})
+
+    def measuring(cells, *arguments):
+        tiles = _split_crowded(cells, *arguments)
+        largest.extend(rows.groupBy("cell").count().agg(F.max("count")).first()[0] for rows in (cells, tiles))
+        return tiles
+
+    monkeypatch.setattr("ledgerwind.llm.simhash._split_crowded", measuring)
+    table = values_source(spark, [[value] for value in prints], "fingerprint bigint")
+    groups = connected_components(near_links(table, SimHashSettings(max_cell_rows=384)))
+    assert rows_of(groups) == [(value, prints[0]) for value in prints[1:]]
+    assert largest[0] > 2 * 384 and largest[1] < 1.25 * 384
+
+
 def test_a_long_chain_and_a_hub_take_few_passes(spark, monkeypatch):
     chain = random.Random(0).sample(range(400), 400)
     links = [sorted(pair, reverse=True) for pair in itertools.pairwise(chain)] + [[n, 1000] for n in range(1001, 1200)]
