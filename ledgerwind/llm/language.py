@@ -11,6 +11,7 @@ counts the votes of the level that it informs, so no row is evidence for itself.
 import functools
 import math
 import sys
+import unicodedata
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -256,6 +257,6 @@ def _trigrams(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 @functools.cache
 def _folded_letters() -> np.ndarray:
-    """For each code point its lower case if it is a letter, else 0."""
+    """For each code point its lower case if it is a letter or a mark, as many scripts' vowels are; else 0."""
     characters = map(chr, range(sys.maxunicode + 1))
-    return np.fromiter((ord(character.lower()[0]) if character.isalpha() else 0 for character in characters), np.uint32)
+    return np.fromiter((ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else 0 for c in characters), np.uint32)

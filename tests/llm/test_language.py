@@ -53,6 +53,14 @@ def test_each_kind_of_evidence_settles_an_ambiguous_text(spark, model, monkeypat
     assert [row["language"] for row in found[: len(cases)]] == list(cases.values())
 
 
+def test_vowel_signs_tell_languages_of_one_script_apart(spark):
+    # Made-up words in Devanagari that have the same consonants.
+    texts = {"aa": "काला माना ताला", "ii": "कीली मीनी तीली"}
+    rows = values_source(spark, texts.items(), "lang string, text string").coalesce(1)
+    found = identify_language(rows, train_language_model(rows))
+    assert {row.lang: row.language for row in found.collect()} == {"aa": "aa", "ii": "ii"}
+
+
 def test_a_posterior_worked_by_hand(spark, model):
     ambiguous, *_ = identified(spark, model, [(f"{BOTH} " * 9, "host", "en"), *[(GERMAN, "host", None)] * 2])
     # The votes are 0, 2.5 and 0.5, so the corpus's shares are 1, 3.5 and 1.5 in 6. The host adds two German votes
