@@ -21,7 +21,7 @@ from ledgerwind.operators.constraints import (
     check_type_bounds,
     first_broken,
 )
-from ledgerwind.operators.joins import find_hot_keys, flag_matches
+from ledgerwind.operators.joins import MAX_BROADCAST_ROWS, find_hot_keys, flag_matches
 from ledgerwind.plans.orders.schema import NAME_LENGTH, PRICE_TYPE, TABLES, TOTAL_TYPE, read_source
 from ledgerwind.sources.tables import AppendTable, write_table
 from ledgerwind.workspace import concurrently, materialize
@@ -87,11 +87,14 @@ def with_line_total(lines: DataFrame) -> DataFrame:
 
 
 def flag_parents(children: DataFrame, **parents: DataFrame) -> DataFrame:
-    """Add ``<parent>_found`` for each parent table, which is matched on ``<parent>_id``."""
+    """Add ``<parent>_found`` for each stored parent table, which is matched on ``<parent>_id``."""
     flagged = children
     for name, parent in parents.items():
-        keys = [f"{name}_id"]
-        flagged = flag_matches(flagged, parent, keys, f"{name}_found", find_hot_keys(children, keys))
+        key, found = f"{name}_id", f"{name}_found"
+        if parent.count() <= MAX_BROADCAST_ROWS:
+            flagged = flag_matches(flagged, F.broadcast(parent.select(key)), [key], found)
+        else:
+            flagged = flag_matches(flagged, parent, [key], found, find_hot_keys(children, [key]))
     return flagged
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwind.functions.dates import period_label
-from ledgerwind.operators.joins import find_hot_keys, lookup_join
+from ledgerwind.operators.joins import measured_join
 
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
@@ -26,8 +26,7 @@ def revenue_by_name(orders: DataFrame, names: DataFrame) -> DataFrame:
 
 def price_deviation(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """For every line of a known product, the charged unit price minus the product's base price."""
-    best_sellers = find_hot_keys(order_lines, ["product_id"])
-    return lookup_join(order_lines, products, ["product_id"], "inner", hot_keys=best_sellers).select(
+    return measured_join(order_lines, products, ["product_id"], "inner").select(
         "order_id",
         "product_id",
         F.col("name").alias("product_name"),
