@@ -9,7 +9,7 @@ from ledgerwind.functions.dates import utc_date
 from ledgerwind.operators.documents import parse_documents
 from ledgerwind.sources.tables import AppendTable
 from ledgerwind.sources.weather_service import HTTP_OK, RESPONSE_SCHEMA, LookupBy
-from ledgerwind.workspace import concurrently, materialize
+from ledgerwind.workspace import cached, concurrently
 
 COORD_TYPE = "struct<lon double, lat double>"
 WIND_TYPE = "struct<speed double, deg int, gust double>"
@@ -67,17 +67,17 @@ def rejected_table(spark: SparkSession, target: str) -> AppendTable:
     return AppendTable(spark, f"{target}/rejected", REJECTED_SCHEMA, partition_by="week")
 
 
-def store_usable(answers: DataFrame, store: Callable[[DataFrame], None], target: str) -> DataFrame:
-    """Hand the usable answers to ``store`` and return them; record each other one once in ``target``."""
-    spark, judged = answers.sparkSession, materialize(answers)
+def store_usable(answers: DataFrame, store: Callable[[DataFrame], None], target: str) -> None:
+    """Hand the usable answers to ``store``, and record each other one once in ``target``."""
+    spark = answers.sparkSession
     fetch_day = utc_date(F.coalesce("fetched_at", F.timestamp_seconds(F.lit(0))))
-    set_aside = rejected(judged).withColumn("week", F.trunc(fetch_day, "week"))
-    concurrently(
-        spark,
-        lambda: store(usable(judged)),
-        lambda: rejected_table(spark, target).insert_if_absent(set_aside, ["response_id"], ["fetched_at"]),
-    )
-    return usable(judged)
+    set_aside = rejected(answers).withColumn("week", F.trunc(fetch_day, "week"))
+    with cached(answers):
+        concurrently(
+            spark,
+            lambda: store(usable(answers)),
+            lambda: rejected_table(spark, target).insert_if_absent(set_aside, ["response_id"], ["fetched_at"]),
+        )
 
 
 def first_description(conditions: str) -> Column:

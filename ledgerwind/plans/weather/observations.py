@@ -3,7 +3,7 @@
 The key is the answer's city id and observation time. The first delivery counts; revisions are ignored.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,14 +118,17 @@ def observation_collection(spark: SparkSession, target: str) -> AppendTable:
     return AppendTable(spark, f"{target}/observations", OBSERVATION_SCHEMA, partition_by="day")
 
 
-def store_observations(responses: DataFrame, target: str) -> DataFrame:
-    """Store the observations that are new, set unusable responses aside, and return all that were offered."""
+def store_observations(responses: DataFrame, target: str, then: Callable[[DataFrame], None] | None = None) -> None:
+    """Store the observations that are new and set unusable responses aside. ``then`` gets all that were offered."""
     collection = observation_collection(responses.sparkSession, target)
 
     def insert(answers: DataFrame) -> None:
-        collection.insert_if_absent(build_observation(answers), KEY, ["ingest_time", "response_id"])
+        offered = build_observation(answers)
+        collection.insert_if_absent(offered, KEY, ["ingest_time", "response_id"])
+        if then:
+            then(offered)
 
-    return build_observation(store_usable(polled_answers(responses, ANSWER_SCHEMA), insert, target))
+    store_usable(polled_answers(responses, ANSWER_SCHEMA), insert, target)
 
 
 def load_observations(spark: SparkSession, source: str, target: str) -> DataFrame:

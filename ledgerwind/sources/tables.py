@@ -19,7 +19,7 @@ from ledgerwind.operators.changes import absent_rows
 from ledgerwind.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup_join
 from ledgerwind.sources import files
 from ledgerwind.values import no_rows
-from ledgerwind.workspace import materialize
+from ledgerwind.workspace import cached
 
 # Consecutive ids share a folder. Folders are reused in turn, so that scattered ids cannot make one each.
 IDS_PER_RANGE, MAX_RANGES = 1 << 20, 1024
@@ -164,10 +164,10 @@ class VersionedTable:
         """Replace the partitions that ``batch`` touches with ``combine(their rows, batch)``; read no others."""
         if self.has_label(label):
             return
-        batch = materialize(batch)
-        touched = partitions_of(batch, self.partition_by)
-        if touched:
-            self.replace_partitions(combine(self.read(touched), batch), touched, label)
+        with cached(batch):
+            touched = partitions_of(batch, self.partition_by)
+            if touched:
+                self.replace_partitions(combine(self.read(touched), batch), touched, label)
 
     def folders(self) -> dict[str, str]:
         """The current folder of each partition."""

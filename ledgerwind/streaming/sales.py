@@ -13,7 +13,7 @@ from ledgerwind.sources.catalog import SCHEMAS
 from ledgerwind.sources.csv import csv_stream
 from ledgerwind.sources.tables import AppendTable
 from ledgerwind.streaming.runner import Pace, start
-from ledgerwind.workspace import concurrently, materialize
+from ledgerwind.workspace import cached, concurrently
 
 SALES_SCHEMA = """
     sale_id bigint, customer_id bigint, product_id bigint, city string, quantity double, price double,
@@ -41,13 +41,14 @@ def ingest_sales(spark: SparkSession, landing: str, target: str, pace: Pace = Pa
     filled = lines.withColumn("price", nan_to_null("price")).fillna({"quantity": DEFAULT_QUANTITY})
 
     def load(batch: DataFrame, _: str) -> None:
-        judged = materialize(batch.withColumn("reason", first_broken(rules)))
+        judged = batch.withColumn("reason", first_broken(rules))
         good = judged.where(F.col("reason").isNull())
         sales = good.withColumns({"city": store_city(), "sold_at": parse_timestamp("sold_at")})
-        concurrently(
-            spark,
-            lambda: arrived_sales_table(spark, target).insert_if_absent(sales, ["sale_id"], ["line_id"]),
-            lambda: quarantine(judged, target),
-        )
+        with cached(judged):
+            concurrently(
+                spark,
+                lambda: arrived_sales_table(spark, target).insert_if_absent(sales, ["sale_id"], ["line_id"]),
+                lambda: quarantine(judged, target),
+            )
 
     return start(filled, load, target, "sales", pace)

@@ -12,7 +12,6 @@ from ledgerwind.sources.journal import JournaledTable
 from ledgerwind.sources.tables import VersionedTable, partitions_of
 from ledgerwind.sources.weather_service import FETCH_ORDER, RESPONSE_SCHEMA
 from ledgerwind.streaming.runner import Pace, read_landing, start, state_spread_over
-from ledgerwind.workspace import materialize
 
 ALLOWED_LATENESS = "24 hours"
 
@@ -40,8 +39,11 @@ def track_daily_stats(spark: SparkSession, landing: str, target: str, pace: Pace
     """Keep exact daily temperature statistics: store new observations, then recompute the days they fall on."""
 
     def refresh(batch: DataFrame, label: str) -> None:
-        days = partitions_of(store_observations(batch, target), "day")
-        _stats_table(spark, target).replace_partitions(stored_daily_stats(spark, target, days), label=label)
+        def recompute(offered: DataFrame) -> None:
+            stats = stored_daily_stats(spark, target, partitions_of(offered, "day"))
+            _stats_table(spark, target).replace_partitions(stats, label=label)
+
+        store_observations(batch, target, then=recompute)
 
     return start(read_landing(spark, landing, RESPONSE_SCHEMA, pace), refresh, target, "daily-stats", pace)
 
@@ -87,9 +89,12 @@ def track_recent_daily_stats(
             F.col("temp_c").isNotNull().cast("bigint").alias("temp_count"),
             F.lit(1).alias("samples"),
         )
-        # Spark saves the state as the batch is read, so even a batch that was already merged is read whole.
-        totals = materialize(_running_totals(terms))
-        _running_table(spark, target).merge(totals, lambda old, new: _running_totals(old.unionByName(new)), label)
+        table = _running_table(spark, target)
+        if table.has_label(label):
+            # Spark saves the state as the batch is read, so even a batch that was already merged is read whole.
+            batch.count()
+        else:
+            table.merge(_running_totals(terms), lambda old, new: _running_totals(old.unionByName(new)), label)
 
     with state_spread_over(spark, state_partitions):
         return start(remembered, add, target, "recent-daily-stats", pace)

@@ -9,8 +9,9 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import SparkContext, inheritable_thread_target
@@ -57,6 +58,19 @@ def stored(rows: DataFrame, label: str = "rows") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` and keep them on the executors while a block reads them; lost parts are computed again.
+
+    This suits a micro-batch: its lineage is short, and an endless stream must leave no working files behind.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python workers import this library without having it installed."""
     package = Path(__file__).parent

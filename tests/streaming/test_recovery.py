@@ -1,5 +1,7 @@
 """Every stream gives the same table when each of its batches is written, stopped and then replayed."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -31,13 +33,26 @@ def replayed(monkeypatch):
     return labels
 
 
+@pytest.fixture
+def nothing_left_behind(spark):
+    """Fails a test whose batches, stopped or not, leave checkpointed or cached rows."""
+
+    def held():
+        checkpoints = Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*")
+        return {*checkpoints, *spark.sparkContext._jsc.getPersistentRDDs()}
+
+    before = held()
+    yield
+    assert held() <= before
+
+
 @pytest.mark.parametrize("query", EXACT_STREAMS)
-def test_replayed_batches_change_nothing(spark, awkward_tables, replayed, query):
+def test_replayed_batches_change_nothing(spark, awkward_tables, replayed, nothing_left_behind, query):
     assert_matches_sql(query(spark, awkward_tables), STATEMENTS[query], awkward_tables)
     assert len(set(replayed)) == 3
 
 
-def test_replayed_batches_are_not_counted_twice_under_a_watermark(spark, sample_tables, replayed):
+def test_replayed_batches_are_not_counted_twice_under_a_watermark(spark, sample_tables, replayed, nothing_left_behind):
     stats = queries.stream_daily_stats_bounded_lateness(spark, sample_tables)
     assert_only_late_observations_are_missing(stats, sample_tables)
     assert len(set(replayed)) == 3
