@@ -3,9 +3,13 @@
 A file whose fields may hold line breaks can only be read from its start, so by default each file is read by
 one task, and the rows of large ones are then dealt out for all further work. For very large files without such
 fields, turn ``settings.CSV_LINE_BREAKS`` off and Spark splits them.
-In a file whose lines end in CR LF, Spark reads that pair inside a field as a single line feed.
+
+If every file's header ends in CR LF, any line may end in that or in LF, and only a lone CR at the very end of a
+field can be lost. Otherwise, and in streams, each file's first line end holds for all its lines, and is read as LF
+inside fields.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +38,7 @@ _TIME_FORMATS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 _INFERRED_TYPES = (LongType(), DoubleType())
+_HEADER_BYTES = 1 << 16
 
 
 def csv_sink(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -58,7 +63,7 @@ def csv_scan_strings(spark: SparkSession, path: str) -> DataFrame:
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read with a schema that is applied by position. A field that cannot be parsed becomes null."""
-    texts = spark.read.schema(_as_text(schema)).options(**_read_options(spark)).csv(path)
+    texts = _scan(spark, path, schema=_as_text(schema))
     return parse_columns(_spread(texts, path), schema)
 
 
@@ -105,7 +110,7 @@ def csv_scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _scan_with_header(spark: SparkSession, path: str) -> DataFrame:
-    texts = spark.read.options(**_read_options(spark), enforceSchema=False).csv(path)
+    texts = _scan(spark, path, enforceSchema=False)
     return texts.select(*[named(name).alias(name.strip(" ")) for name in texts.columns])
 
 
@@ -118,6 +123,39 @@ def _spread(rows: DataFrame, path: str, file_count: int | None = None) -> DataFr
     return rows.repartition(splits) if splits > (file_count or len(rows.inputFiles())) else rows
 
 
+def _scan(spark: SparkSession, path: str, **options) -> DataFrame:
+    reader = spark.read.options(**_read_options(spark))
+    if settings.csv_line_breaks(spark) and _all_headers_end_in_crlf(spark, path):
+        # Having detected CR LF, Spark would shorten it to LF inside fields and join the lines that end in LF alone.
+        return _without_carriage_returns(reader.csv(path, lineSep="\n", **options))
+    return reader.csv(path, **options)
+
+
+def _all_headers_end_in_crlf(spark: SparkSession, path: str) -> bool:
+    """The first file usually settles this. If not, it takes a scan, which Spark can split."""
+    if not re.match(rb"[^\r\n]*\r\n", files.first_bytes(spark, path, _HEADER_BYTES)):
+        return False
+    lines = spark.read.text(path, lineSep="\n")
+    if len(lines.inputFiles()) == 1:
+        return True
+    starts = lines.where(F.col("_metadata.file_block_start") == 0).groupBy("_metadata.file_path")
+    return starts.agg(F.first(F.col("value").rlike(r"\A[^\r]*\r\z")).alias("crlf")).where(~F.col("crlf")).isEmpty()
+
+
+def _without_carriage_returns(texts: DataFrame) -> DataFrame:
+    """Remove what cutting CR LF lines at the LF leaves behind: a CR in each one's last field, and blank lines."""
+    fields = list(map(named, texts.columns))
+    following = [*fields[1:], F.lit(None)]
+
+    def trimmed(name: str, after: Column) -> Column:
+        field = named(name)
+        rest = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
+        return F.when(after.isNull() & field.endswith("\r"), rest).otherwise(field).alias(name.removesuffix("\r"))
+
+    blank = fields[0].eqNullSafe("\r") & F.coalesce(*following).isNull()
+    return texts.where(~blank).select(*map(trimmed, texts.columns, following))
+
+
 def _read_options(spark: SparkSession) -> dict[str, object]:
     # Spark reads an unquoted empty field as ``nullValue`` and that as null. Left at its default, the empty
     # text, it would turn a quoted empty text into null as well.

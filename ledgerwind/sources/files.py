@@ -2,6 +2,7 @@
 
 import contextlib
 import secrets
+import urllib.parse
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -46,6 +47,16 @@ def read_text(spark: SparkSession, address: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def first_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
+    """Up to ``count`` bytes from the start of the first file that Spark would read at a path or pattern."""
+    found = spark.read.text(pattern).inputFiles() if exists(spark, pattern) else []
+    if not found:
+        return b""
+    system, path = _locate(spark, urllib.parse.unquote(min(found)))
+    with contextlib.closing(system.open(path)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def make_file(spark: SparkSession, address: str, content: bytes = b"") -> None:
     """Create a small file; fail if it is already there."""
     system, path = _locate(spark, address)

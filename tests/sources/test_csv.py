@@ -45,7 +45,34 @@ def test_types_are_inferred_past_missing_value_texts(spark, tmp_path):
 def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('id,name\r\n1,"a\r\nb"\r\n2,c\r\n'.encode("utf-8-sig"))
     texts = csv.csv_scan_strings(spark, str(tmp_path))
-    assert (texts.columns, rows_of(texts)) == (["id", "name"], [("1", "a\nb"), ("2", "c")])
+    assert (texts.columns, rows_of(texts)) == (["id", "name"], [("1", "a\r\nb"), ("2", "c")])
+
+
+def test_line_breaks_survive_anywhere_in_the_fields_of_a_crlf_file(spark, tmp_path):
+    draw, pieces = random.Random(2), ['"', ",", "\r\n", "\n", "\ra", " ", "a"]
+    texts = [tuple("".join(draw.choices(pieces, k=draw.randrange(6))) for _ in "ab") for _ in range(5000)]
+
+    def field(text):
+        return text if text.isalpha() else '"' + text.replace('"', '""') + '"'
+
+    content = "".join(",".join(map(field, row)) + "\r\n" for row in [("first", "last"), *texts])
+    (tmp_path / "100% of a+b.csv").write_bytes(content.encode())
+    assert rows_of(csv.csv_scan_strings(spark, str(tmp_path))) == sorted(texts)
+    assert rows_of(csv.csv_scan_typed(spark, str(tmp_path), "first string, last string")) == sorted(texts)
+
+
+@pytest.mark.parametrize("ends", [("\r\n", "\r\n"), ("\r\n", "\n"), ("\n", "\r\n"), ("\r\n", "\r"), ("\r", "\r")])
+def test_no_line_end_is_left_in_a_field(spark, tmp_path, ends):
+    for name, end in zip("ab", ends):
+        (tmp_path / f"{name}.csv").write_bytes(end.join(["id,name", '1,"x"', "", "2,y", "3,", ""]).encode())
+    expected = [row for row in [("1", "x"), ("2", "y"), ("3", None)] for _ in ends]
+    assert rows_of(csv.csv_scan_strings(spark, str(tmp_path))) == expected
+
+
+def test_lines_added_to_a_crlf_file_with_another_line_end_are_still_rows(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id,name\r\n1\r\n,\r\n3,y\n4,z")
+    lines = csv.csv_scan_lines(spark, str(tmp_path)).select("line_id", "id", "name")
+    assert rows_of(lines) == [(1, "1", None), (2, None, None), (3, "3", "y"), (4, "4", "z")]
 
 
 def test_only_an_earlier_output_is_overwritten(spark, tmp_path):
