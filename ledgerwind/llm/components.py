@@ -61,7 +61,10 @@ def _contract(links: DataFrame) -> DataFrame:
 
 
 def _are_stars(links: DataFrame) -> bool:
-    """Whether contracted links all end at a root, which is so if no node is at both ends of links."""
+    """Whether each node has one root, which is so if the high end of a link is part of no other link.
+
+    Tasks contract their links apart from each other, so several can give the same node a root.
+    """
     ends = links.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
-    roles = ends.groupBy("node").agg((F.min("end") < F.max("end")).alias("both"))
-    return roles.where("both").count() == 0
+    roles = ends.groupBy("node").agg(((F.min("end") == 0) & (F.count("*") > 1)).alias("unsettled"))
+    return roles.where("unsettled").count() == 0

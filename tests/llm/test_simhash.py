@@ -53,6 +53,12 @@ def flipped(draw, value, count):
     return value ^ sum(1 << bit for bit in draw.sample(range(64), count))
 
 
+@pytest.fixture(params=["one task", "many tasks"])
+def any_size(request):
+    if request.param == "many tasks":
+        request.getfixturevalue("as_if_large")
+
+
 def test_fingerprints_of_odd_and_very_long_texts(spark):
     texts = [*ODD_TEXTS, "A b\x0bC\x1fd É", "five words tie two shingles", prose(1, 70_000)]
     found = records(texts_table(spark, texts).withColumn("print", simhash("text")))
@@ -78,6 +84,7 @@ def test_any_four_walls_are_missing_from_some_grid(count, grids):
         assert any(mask & walls == 0 for mask in masks)
 
 
+@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize(
     "settings",
     [SimHashSettings(), SimHashSettings(max_distance=3, segment_bits=8, max_cell_rows=40)],
@@ -112,6 +119,21 @@ def test_a_draw_finds_the_crowded_cells_and_no_link_is_lost(spark, monkeypatch):
     assert largest[0] > 2 * 384 and largest[1] < 1.25 * 384
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_node_that_two_tasks_give_different_roots_joins_their_groups(spark):
+    links = values_source(spark, [(5, 1), (7, 5), (7, 2)], LINKS)
+    assert rows_of(components._contract(links)) == [(5, 1), (5, 2), (7, 2)]
+    assert rows_of(connected_components(links)) == [(2, 1), (5, 1), (7, 1)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_node_that_two_tasks_give_the_same_root_is_listed_once(spark):
+    links = values_source(spark, [(5, 1), (7, 5), (7, 1)], LINKS)
+    assert rows_of(components._contract(links)) == [(5, 1), (5, 1), (7, 1)]
+    assert rows_of(connected_components(links)) == [(5, 1), (7, 1)]
+
+
+@pytest.mark.usefixtures("any_size")
 def test_a_long_chain_and_a_hub_take_few_passes(spark, monkeypatch):
     chain = random.Random(0).sample(range(400), 400)
     links = [sorted(pair, reverse=True) for pair in itertools.pairwise(chain)] + [[n, 1000] for n in range(1001, 1200)]
