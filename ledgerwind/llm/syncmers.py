@@ -6,6 +6,8 @@ it does not touch. About two k-mers in ``k - s + 1`` are chosen, and every passa
 holds one.
 
 A fingerprint lists the anchors in order, five bytes each: the distance from the previous one, and a hash.
+Where half of a text might hold no anchor, lists of ever shorter anchors follow, each after five zero bytes.
+Two fingerprints are compared at the finest of these scales that both have.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,6 +29,7 @@ ANCHOR = np.dtype([("gap", "u1"), ("hash", "<u4")])
 
 # Several arrays have eight bytes for each code point; slices of this size keep them in the processor's cache.
 _SLICE_BYTES = 1 << 16
+_DIVIDER = bytes(ANCHOR.itemsize)
 _PASSAGES = "array<struct<left_start: bigint, right_start: bigint, length: bigint>>"
 
 
@@ -41,8 +44,17 @@ class Syncmers:
         if self.s < 1 or not 1 <= self.k - self.s <= 255:
             raise ValueError("s must be positive, and k must exceed it by 1 to 255")
 
-    def fingerprints(self, texts: Sequence[bytes]) -> pa.Array:
-        """The fingerprint of each text. A text too short to have an anchor is its own single anchor."""
+    def scales(self) -> list["Syncmers"]:
+        """These lengths, then halved again and again, down to anchors of two code points."""
+        if self.k == 2:
+            return [self]
+        return [self, *Syncmers((self.k + 1) // 2, max(1, self.s // 2)).scales()]
+
+    def fingerprints(self, texts: Sequence[bytes], finer: Sequence["Syncmers"] = ()) -> pa.Array:
+        """The anchors of each text, then those of as many ``finer`` scales as it needs for one in either half.
+
+        At a scale where a text has no anchor, it is its own single anchor.
+        """
         points, offsets = code_points(texts)
         starts, hashes = self._closed_syncmers(points)
         first, end = np.searchsorted(starts, offsets[:-1]), np.searchsorted(starts, offsets[1:] - self.k, "right")
@@ -51,6 +63,11 @@ class Syncmers:
         leading = first[first < end]
         anchors["gap"][leading] = starts[leading] - offsets[:-1][first < end]
         found = [anchors[low:high].tobytes() or _whole_text(text) for text, low, high in zip(texts, first, end)]
+        short = np.flatnonzero(np.diff(offsets) // 2 < 2 * self.k - self.s - 1)
+        if finer and len(short):
+            further = finer[0].fingerprints([texts[number] for number in short], finer[1:])
+            for number, packed in zip(short, further.to_pylist()):
+                found[number] += _DIVIDER + packed
         return pa.array(found, pa.binary())
 
     def inner_hashes(self, points: np.ndarray) -> np.ndarray:
@@ -82,13 +99,15 @@ def add_fingerprints(documents: DataFrame, text: str = "text", syncmers: Syncmer
 
 def fingerprint(text: ColumnOrName, syncmers: Syncmers = Syncmers()) -> Column:
     """The binary fingerprint of a whole text of any length. Equal texts, and null and empty ones, get equal ones."""
-    return map_texts(syncmers.fingerprints, text, "binary", size=_SLICE_BYTES)
+    finer = syncmers.scales()[1:]
+    return map_texts(lambda texts: syncmers.fingerprints(texts, finer), text, "binary", size=_SLICE_BYTES)
 
 
 def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The share of two fingerprints' anchors that :func:`match_anchors` pairs; 1 if equal, 0 if either is null."""
 
     def share(one: bytes, other: bytes) -> float:
+        _, one, other = _finest_shared_scale(one, other)
         return 2 * ANCHOR.itemsize * len(match_anchors(one, other)[0]) / max(1, len(one) + len(other))
 
     return _compare(share, left, right, "double")
@@ -99,18 +118,20 @@ def shared_passages(left: ColumnOrName, right: ColumnOrName, syncmers: Syncmers
 
     A passage is a chain of paired anchors that touch each other, so it can lack up to ``k - s`` at each end.
     """
+    lengths = [scale.k for scale in syncmers.scales()]
 
     def passages(one: bytes, other: bytes) -> list[tuple[int, int, int]]:
+        scale, one, other = _finest_shared_scale(one, other)
         here, there = match_anchors(one, other)
-        breaks = np.flatnonzero((np.diff(here) > syncmers.k) | (np.diff(here - there) != 0)) + 1
+        breaks = np.flatnonzero((np.diff(here) > lengths[scale]) | (np.diff(here - there) != 0)) + 1
         chains = zip(np.split(here, breaks), np.split(there, breaks))
-        return [(own[0], theirs[0], own[-1] - own[0] + syncmers.k) for own, theirs in chains if len(own)]
+        return [(own[0], theirs[0], own[-1] - own[0] + lengths[scale]) for own, theirs in chains if len(own)]
 
     return _compare(passages, left, right, _PASSAGES)
 
 
 def match_anchors(left: bytes, right: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The positions, in both texts, of the anchors that they share in the same arrangement.
+    """The positions, in both texts, of the anchors of one scale that they share in the same arrangement.
 
     The n-th occurrence of an anchor is paired with its n-th occurrence on the other side, so repetitive texts
     cost no more than others. A pair counts if a neighbouring pair is displaced by the same amount, or if it is
@@ -130,6 +151,21 @@ def match_anchors(left: bytes, right: bytes) -> tuple[np.ndarray, np.ndarray]:
     return here[supported], there[supported]
 
 
+def _finest_shared_scale(left: bytes, right: bytes) -> tuple[int, bytes, bytes]:
+    """The number of the finest scale that two fingerprints both have, and the anchors of each at that scale."""
+    shared = list(zip(_split_scales(left), _split_scales(right)))
+    return len(shared) - 1, *shared[-1]
+
+
+def _split_scales(packed: bytes) -> list[bytes]:
+    """Only the first anchor of a scale can have a gap of zero, so any later such entry is a divider."""
+    scales, size = [], ANCHOR.itemsize
+    while end := size * (packed[size::size].find(0) + 1):
+        scales.append(packed[:end])
+        packed = packed[end + size :]
+    return [*scales, packed]
+
+
 def _occurrences(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The anchors' positions and keys, sorted by key: the hash, then the number of earlier anchors that have it."""
     anchors = np.frombuffer(packed, ANCHOR)

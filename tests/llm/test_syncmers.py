@@ -40,16 +40,43 @@ def test_anchors_do_not_depend_on_their_context():
 def test_likeness_and_shared_passages(spark):
     one, other, third, long = prose(1, 400)[:1500], prose(2, 400)[:1500], prose(3, 400)[:700], "ab" * 500_000
     pairs = [(one, one), (one, other), (one, one[:1000] + other[:500]), (one + other, third + one)]
-    pairs += [(None, ""), ("short", "short"), ("short", "shore"), (long, long[:500_000])]
+    pairs += [(None, ""), ("short", "short"), ("short", "shore"), (long, long[:500_000]), ("short", "plain")]
     rows = values_source(spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id int, a string, b string")
     prints = rows.coalesce(1).select("doc_id", fingerprint("a").alias("a"), fingerprint("b").alias("b"))
     found = records(prints.select("doc_id", likeness("a", "b").alias("near"), shared_passages("a", "b").alias("at")))
-    assert [row["near"] for row in found] == pytest.approx([1, 0, 2 / 3, 15 / 26, 1, 1, 0, 2 / 3], abs=0.05)
+    assert [row["near"] for row in found] == pytest.approx([1, 0, 2 / 3, 15 / 26, 1, 1, 3 / 4, 2 / 3, 0], abs=0.05)
     (passage,) = found[3]["at"]
     assert passage["right_start"] - passage["left_start"] == 700 and 1500 - 36 <= passage["length"] <= 1500
     assert found[1]["at"] == []
 
 
+def compared(spark, pairs):
+    rows = values_source(spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id int, a string, b string")
+    prints = rows.coalesce(1).select("doc_id", fingerprint("a").alias("a"), fingerprint("b").alias("b"))
+    return records(prints.select("doc_id", likeness("a", "b").alias("near"), shared_passages("a", "b").alias("at")))
+
+
+def test_short_texts_are_nearer_to_an_edited_copy_than_to_another_text(spark):
+    text, other, lengths = prose(1, 100), "".join(map(chr, range(0x4E00, 0x4E80))), range(3, 120)
+    edited = compared(spark, [(text[:n], text[: n - n // 3] + other[: n // 3]) for n in lengths])
+    assert [n for n, row in zip(lengths, edited) if not 0 < row["near"] < 1] == []
+    for n, row in zip(lengths, edited):
+        (passage,) = row["at"]
+        assert passage["left_start"] == passage["right_start"] <= n - n // 3 - passage["length"]
+    assert {row["near"] for row in compared(spark, [(text[:n], other[:n]) for n in lengths])} == {0}
+
+
+def test_texts_with_different_numbers_of_scales_are_still_alike(spark):
+    text = prose(1, 100)
+    pairs = [(text[:n], text[: n + 1]) for n in (7, 17, 19, 39, 81)]
+    assert all(row["near"] > 0.6 for row in compared(spark, pairs + [pair[::-1] for pair in pairs]))
+
+
+@given(st.integers(1, 300), st.integers(1, 255))
+def test_any_lengths_can_be_halved_down_to_pairs(s, reach):
+    assert Syncmers(s + reach, s).scales()[-1] == Syncmers(2, 1)
+
+
 def test_null_fingerprints_are_like_nothing(spark):
     rows = values_source(spark, [(1, None, None), (2, bytes(5), None)], "doc_id int, a binary, b binary").coalesce(1)
     assert [row["near"] for row in records(rows.withColumn("near", likeness("a", "b")))] == [0.0, 0.0]
