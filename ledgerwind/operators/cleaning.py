@@ -60,13 +60,18 @@ def conform_types(rows: DataFrame, schema: Schema) -> DataFrame:
 
     Integers are truncated, decimals are rounded half up, and a value that does not fit becomes null.
     """
+    return rows.select(*[value.alias(name) for name, value in conformed_columns(rows, schema).items()])
+
+
+def conformed_columns(rows: DataFrame, schema: Schema) -> dict[str, Column]:
+    """The casts of :func:`conform_types`, by column name."""
 
     def conformed(name: str, kind: DataType) -> Column:
         if isinstance(kind, DecimalType) and isinstance(rows.schema[name].dataType, DoubleType):
             return round_to_decimal(named(name), kind)
         return named(name).try_cast(kind)
 
-    return rows.select(*[conformed(f.name, f.dataType).alias(f.name) for f in as_schema(schema)])
+    return {f.name: conformed(f.name, f.dataType) for f in as_schema(schema)}
 
 
 def impute_invalid(rows: DataFrame, column: str, valid: Column, median: Median = exact_median) -> DataFrame:

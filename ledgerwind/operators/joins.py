@@ -41,6 +41,16 @@ def find_hot_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     return _hottest(counts[0].join(counts[1], list(keys)).select(*keys, parts))
 
 
+def salt_hot_keys(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    """Add ``_parts``, which is null unless the row's key is hot, and a ``_salt`` that deals a key's rows over them."""
+    # The values spread the rows of one partition, and the partition spreads identical rows. Unlike a random salt,
+    # both are the same when a lost task runs again.
+    values = [named(f.name) for f in rows.schema if isinstance(f.dataType, _SALTED_TYPES)]
+    parts = F.coalesce("_parts", F.lit(1))
+    salt = F.when(parts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *values), parts)).otherwise(0)
+    return _join(rows, hot_keys, keys).withColumn("_salt", salt)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Count a narrow, stored lookup and mark it for broadcast if it is small.
 
@@ -69,12 +79,7 @@ def lookup_join(
     if hot_keys is None:
         return _join(rows, lookup, keys, how)
 
-    # The values spread the rows of one partition, and the partition spreads identical rows. Unlike a random salt,
-    # both are the same when a lost task runs again.
-    values = [named(f.name) for f in rows.schema if isinstance(f.dataType, _SALTED_TYPES)]
-    parts = F.coalesce("_parts", F.lit(1))
-    salt = F.when(parts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *values), parts)).otherwise(0)
-    salted = _join(rows, hot_keys, keys).withColumn("_salt", salt)
+    salted, parts = salt_hot_keys(rows, keys, hot_keys), F.coalesce("_parts", F.lit(1))
     copies = _join(lookup, hot_keys, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return _join(salted.drop("_parts"), copies.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
 

@@ -5,21 +5,20 @@ a stopped run did not finish, and never stores a key twice.
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwind.functions.columns import as_schema
-from ledgerwind.operators.changes import absent_rows
 from ledgerwind.operators.cleaning import conform_types
 from ledgerwind.operators.constraints import Rule, check_not_null, check_parent_found, first_broken
-from ledgerwind.operators.joins import broadcast_if_small, flag_matches
+from ledgerwind.operators.duplicates import mark_duplicates
+from ledgerwind.operators.joins import broadcast_if_small, find_hot_keys, flag_matches
 from ledgerwind.plans.orders import load, reports, schema
 from ledgerwind.sources.catalog import table_path
 from ledgerwind.sources.tables import AppendTable, VersionedTable, write_table
-from ledgerwind.workspace import concurrently, stored
+from ledgerwind.workspace import concurrently
 
 TABLES = {**schema.TABLES, "order_lines": f"line_number bigint, {schema.TABLES['order_lines']}"}
 PRIMARY_KEYS = {
@@ -69,12 +68,19 @@ def append_batch(batch: Batch, number: int, target: str) -> None:
         lambda: _list(spark, target, "channels", batch.channels).seed(batch.channels),
         lambda: _list(spark, target, "payment_methods", batch.payment_methods).seed(batch.payment_methods),
     )
-    orders, rules = load.flag_parents(batch.orders, customer=customers), load.order_rules()
-    for key, entries in {"channel_key": channels, "method_key": methods}.items():
-        orders = flag_matches(orders, entries, [key], f"{key}_found")
+    lists, rules = {"channel_key": channels, "method_key": methods}, load.order_rules()
+    for key in lists:
         rules = [check_not_null(key), *rules, check_parent_found(key, f"{key}_found")]
-    lines = load.flag_parents(batch.order_lines, order=append("orders", orders, rules), product=products)
-    append("order_lines", load.with_line_total(lines), load.line_rules())
+
+    def flag_orders(rows: DataFrame) -> DataFrame:
+        rows = load.flag_parents(rows, customer=customers)
+        for key, entries in lists.items():
+            rows = flag_matches(rows, entries, [key], f"{key}_found")
+        return rows
+
+    orders = append("orders", batch.orders, rules, flag_orders)
+    flag_lines = functools.partial(load.flag_parents, order=orders, product=products)
+    append("order_lines", batch.order_lines, load.line_rules(), flag_lines, load.with_line_total)
 
 
 def batch_summary(spark: SparkSession, target: str) -> DataFrame:
@@ -115,29 +121,41 @@ def stored_table(spark: SparkSession, target: str, name: str) -> VersionedTable:
 
 def refused_table(spark: SparkSession, target: str, name: str) -> VersionedTable:
     """The rows that a table refused, each as it was ``offered`` in JSON."""
-    return VersionedTable(spark, f"{target}/refused/{name}", "offered string, rule string, batch int", "batch")
+    columns = "offered string, rule string, batch int"
+    return VersionedTable(spark, f"{target}/refused/{name}", columns, "batch", compression="zstd")
 
 
 def _list(spark: SparkSession, target: str, name: str, like: DataFrame) -> AppendTable:
     return AppendTable(spark, f"{target}/{name}", like.schema)
 
 
-def _append(target: str, number: int, name: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Of sound rows that share a new key, the lowest by its other columns is stored, nulls coming last."""
-    spark, keys, label = rows.sparkSession, PRIMARY_KEYS[name], f"batch-{number}"
+def _append(
+    target: str,
+    number: int,
+    name: str,
+    offered: DataFrame,
+    rules: Sequence[Rule],
+    flag: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Of sound rows that share a new key, the lowest by its other columns is stored, nulls coming last.
+
+    ``flag`` looks up the rows' parents. The columns that ``derive`` adds are computed again instead of being shuffled.
+    """
+    spark, keys, label = offered.sparkSession, PRIMARY_KEYS[name], f"batch-{number}"
     table = stored_table(spark, target, name)
     if table.has_label(label):
         return table.read()
-    rule = first_broken([*map(check_not_null, keys), *rules])
-    judged = stored(rows.withColumns({"rule": rule, "batch": F.lit(number), "row_id": F.monotonically_increasing_id()}))
-
-    sound = conform_types(judged.where(F.col("rule").isNull()), f"{table.schema}, row_id bigint")
-    others = [column for column in as_schema(TABLES[name]).names if column not in keys]
-    precedence = F.struct(*[part for column in others for part in (F.isnull(column), F.col(column))])
-    new = stored(absent_rows(table.read(), sound.withColumn("rank", precedence), keys, ["rank"]).drop("rank"))
-
-    refused = judged.join(new, "row_id", "left_anti").fillna({"rule": "duplicate"})
-    offered = F.to_json(F.struct(*rows.columns)).alias("offered")
-    refused_table(spark, target, name).replace_partitions(refused.select(offered, "rule", "batch"), [str(number)])
-    table.replace_partitions(new.drop("row_id"), label=label)
+    flagged = flag(offered)
+    rows = derive(flagged)
+    derived = set(rows.columns).difference(flagged.columns)
+    checked = rows.withColumn("rule", first_broken([*map(check_not_null, keys), *rules])).drop(*derived)
+    known = table.read().drop("batch", *derived)
+    size = offered.count() + known.count()
+    judged = derive(mark_duplicates(checked, known, keys, size, find_hot_keys(offered, keys)))
+
+    refused = judged.where(F.col("rule").isNotNull())
+    as_offered = F.to_json(F.struct(*rows.columns)).alias("offered")
+    refused_table(spark, target, name).set_partition(number, refused.select(as_offered, "rule"))
+    table.set_partition(number, conform_types(judged.where(F.col("rule").isNull()), TABLES[name]), label=label)
     return table.read()

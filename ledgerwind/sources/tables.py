@@ -125,7 +125,8 @@ class VersionedTable:
     never list the history. A write may carry a ``label``, such as a stream's batch number; repeating a labelled
     write does nothing.
 
-    With ``open_schema`` the table also keeps columns beyond the declared ones.
+    With ``open_schema`` the table also keeps columns beyond the declared ones. ``compression`` names a Parquet codec
+    to use in place of the session's.
     """
 
     spark: SparkSession
@@ -133,6 +134,7 @@ class VersionedTable:
     schema: Schema
     partition_by: str
     open_schema: bool = False
+    compression: str | None = None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
@@ -208,7 +210,7 @@ class VersionedTable:
         # The random part keeps the files of a stopped attempt apart from those of its retry.
         version = f"{number:012d}_{uuid.uuid4().hex[:12]}"
         writer = files.writer(rows.withColumn("version", F.lit(version)), self.path, "append")
-        writer.parquet(self.path, partitionBy=[self.partition_by, "version"])
+        writer.parquet(self.path, partitionBy=[self.partition_by, "version"], compression=self.compression)
 
         current = {value: kept for value, kept in last.current.items() if value not in emptied}
         current.update(map(_names, files.glob(self.spark, self._folder("*", version))))

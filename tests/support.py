@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -110,3 +110,13 @@ def _sort_key(row: tuple) -> list:
         return (0, str(value) if isinstance(value, dict | list) else value)
 
     return [key(value) for value in row]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action and count the rows that its Spark jobs write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
