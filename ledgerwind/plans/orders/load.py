@@ -24,7 +24,7 @@ from ledgerwind.operators.constraints import (
 from ledgerwind.operators.joins import MAX_BROADCAST_ROWS, find_hot_keys, flag_matches
 from ledgerwind.plans.orders.schema import NAME_LENGTH, PRICE_TYPE, TABLES, TOTAL_TYPE, read_source
 from ledgerwind.sources.tables import AppendTable, write_table
-from ledgerwind.workspace import concurrently, materialize
+from ledgerwind.workspace import concurrently, materialize, stored
 
 AMOUNT_COLUMNS = {"orders": "total_amount", "order_lines": "line_total"}
 
@@ -87,26 +87,35 @@ def with_line_total(lines: DataFrame) -> DataFrame:
 
 
 def flag_parents(children: DataFrame, **parents: DataFrame) -> DataFrame:
-    """Add ``<parent>_found`` for each stored parent table, which is matched on ``<parent>_id``."""
+    """Add ``<parent>_found`` for each stored parent table, which is matched on ``<parent>_id``.
+
+    A large parent is first compared with the children's keys alone. The children themselves are shuffled only if
+    it lacks too many of those keys to broadcast them.
+    """
     flagged = children
     for name, parent in parents.items():
         key, found = f"{name}_id", f"{name}_found"
         if parent.count() <= MAX_BROADCAST_ROWS:
             flagged = flag_matches(flagged, F.broadcast(parent.select(key)), [key], found)
+            continue
+        missing = stored(children.select(key).dropna().distinct().join(parent.select(key), key, "left_anti"))
+        if missing.count() <= MAX_BROADCAST_ROWS:
+            flagged = flag_matches(flagged, F.broadcast(missing), [key], "_orphan")
         else:
-            flagged = flag_matches(flagged, parent, [key], found, find_hot_keys(children, [key]))
+            flagged = flag_matches(flagged, missing, [key], "_orphan", find_hot_keys(children, [key]))
+        flagged = flagged.withColumn(found, F.col(key).isNotNull() & ~F.col("_orphan")).drop("_orphan")
     return flagged
 
 
 def _store(target: str, table: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     judged = materialize(rows.withColumn("rule", first_broken(rules)))
     accepted = conform_types(judged.where(F.col("rule").isNull()), TABLES[table])
-    stored, _ = concurrently(
+    written, _ = concurrently(
         rows.sparkSession,
         lambda: write_table(accepted, f"{target}/{table}"),
         lambda: write_table(judged.where(F.col("rule").isNotNull()), f"{target}/refused/{table}"),
     )
-    return stored
+    return written
 
 
 def name_rules() -> list[Rule]:
