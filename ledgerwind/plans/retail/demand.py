@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.dates import calendar_features
 from ledgerwind.operators.series import lag_features, lag_names, mape, rmse, time_split
 from ledgerwind.operators.summaries import side_by_side
+from ledgerwind.operators.tree_models import fit_in_blocks
 from ledgerwind.plans.retail.layers import DAY_KEY, SERIES
 from ledgerwind.workspace import materialize
 
@@ -23,6 +24,8 @@ HOLDOUT_DAYS = 28
 # being scheduled, and larger ones would not stay in memory.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 15_000, 1_000_000
 USUAL_TASKS = 8
+# With fewer rows, starting a Python task for each pass over blocks costs more than the blocks save.
+MIN_ROWS_FOR_BLOCKS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,9 @@ def train_demand_model(features: DataFrame, boosting: Boosting = Boosting()) ->
     tasks = max(min(USUAL_TASKS, size // MIN_ROWS_PER_TASK + 1), size // MAX_ROWS_PER_TASK + 1)
     # Split points come from a seeded draw per partition, so the layout follows from the rows alone.
     arranged = training.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
+    if size >= MIN_ROWS_FOR_BLOCKS:
+        examples = materialize(arranged.select(*boosting.features, "qty"))
+        return PipelineModel([assembler, fit_in_blocks(regressor, assembler, examples)])
     examples = materialize(assembler.transform(arranged).select("features", "qty"))
     return PipelineModel([assembler, regressor.fit(examples)])
 

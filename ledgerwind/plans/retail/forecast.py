@@ -19,7 +19,7 @@ from ledgerwind.plans.retail.layers import SERIES, build_layers
 from ledgerwind.sources.csv import csv_sink
 from ledgerwind.sources.tables import write_table
 from ledgerwind.values import no_rows
-from ledgerwind.workspace import materialize
+from ledgerwind.workspace import materialize, stored
 
 log = logging.getLogger(__name__)
 
@@ -93,14 +93,15 @@ def backtest(gold: DataFrame, target: str, boosting: Boosting = Boosting()) -> D
     if model is None:
         return no_rows(gold.sparkSession, BACKTEST_SCHEMA)
     model, cutoff = demand.save_model(model, f"{target}/model"), features.first().cutoff_date
+    recent = _rows_needed_from(gold, cutoff)
 
     def from_origin(origin: date) -> DataFrame:
-        known = gold.where(F.col("sale_date") <= origin).groupBy(*SERIES)
+        known = recent.where(F.col("sale_date") <= origin).groupBy(*SERIES)
         naive = known.agg(F.lit(origin).alias("origin_date"), F.max_by("qty", "sale_date").alias("naive_qty"))
-        return model_forecast(gold, model, origin).join(naive, list(SERIES))
+        return model_forecast(recent, model, origin).join(naive, list(SERIES))
 
     weeks = [from_origin(cutoff + timedelta(days)) for days in range(0, demand.HOLDOUT_DAYS, HORIZON_DAYS)]
-    sold = gold.select(*SERIES, F.col("sale_date").alias("forecast_date"), F.col("qty").alias("actual_qty"))
+    sold = recent.select(*SERIES, F.col("sale_date").alias("forecast_date"), F.col("qty").alias("actual_qty"))
     compared = functools.reduce(DataFrame.union, weeks).join(sold, [*SERIES, "forecast_date"], "left")
     compared = materialize(compared.select(*as_schema(BACKTEST_SCHEMA).names))
     csv_sink(compared, f"{target}/forecasts")
@@ -142,6 +143,13 @@ def _keep_model(model: PipelineModel, features: DataFrame, path: str) -> None:
     log.info("Saved %s. On %d holdout rows MAPE is %s and RMSE is %s", path, errors.test_rows, errors.mape, errors.rmse)
 
 
+def _rows_needed_from(gold: DataFrame, origin: date) -> DataFrame:
+    """All that forecasts from ``origin`` or later can depend on: each series' lags by then, and its later rows."""
+    rows = gold.select(*SERIES, "sale_date", "qty", "on_hand")
+    lags = last_n_per_key(rows.where(F.col("sale_date") <= origin), SERIES, "sale_date", len(LAGS))
+    return stored(lags.drop("place").union(rows.where(F.col("sale_date") > origin)))
+
+
 def _latest_state(gold: DataFrame) -> DataFrame:
     """One row per series: its newest quantities as lags, its last stock, and the last date of all series."""
     recent = last_n_per_key(gold.select(*SERIES, "sale_date", "qty", "on_hand"), SERIES, "sale_date", len(LAGS))

@@ -168,3 +168,20 @@ def test_a_rerun_replaces_every_layer(spark, tmp_path):
     assert rows_of(csv_scan_typed(spark, f"{tmp_path}/gold/daily_sales_csv", built.schema)) == rows_of(built)
     sizes = {"bronze/sales": 2, "bronze/inventory": 2, "silver/sales": 1, "silver/inventory": 2, "silver/promotions": 1}
     assert {table: spark.read.parquet(f"{tmp_path}/{table}").count() for table in sizes} == sizes
+
+
+def test_the_backtest_forecasts_from_recent_rows_and_keeps_series_that_ended_early(spark, tmp_path, monkeypatch):
+    ended = series(spark, [5] * 9).replace("k", "ended", "sku")
+    sizes, model_forecast = [], forecast.model_forecast
+
+    def counted(gold, *arguments):
+        sizes.append(gold.count())
+        return model_forecast(gold, *arguments)
+
+    monkeypatch.setattr(forecast, "model_forecast", counted)
+    compared = forecast.backtest(series(spark, [5] * 300).union(ended), str(tmp_path), demand.Boosting(trees=1))
+    assert rows_of(compared.groupBy("sku", "forecast_qty", "naive_qty", "actual_qty").count()) == [
+        ("ended", 5, 5, None, 28),
+        ("k", 5, 5, 5, 28),
+    ]
+    assert sizes == [7 + 7 + 28] * 4
