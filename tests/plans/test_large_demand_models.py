@@ -34,3 +34,7 @@ def test_the_chart_continues_the_pattern(spark, weekly_tables):
     actual = [("s", "k", day, "actual", sold(day), None) for day in DAYS[-60:]]
     ahead = [("s", "k", day, "forecast", None, sold(day)) for day in AHEAD]
     assert rows_of(queries.demand_history_with_forecast(spark, weekly_tables)) == actual + ahead
+
+
+def test_the_published_forecast_continues_the_pattern(spark, weekly_tables):
+    assert rows_of(queries.retail_forecast(spark, weekly_tables)) == [(day, "s", "k", sold(day)) for day in AHEAD]
