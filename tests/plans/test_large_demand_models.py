@@ -38,3 +38,7 @@ def test_the_chart_continues_the_pattern(spark, weekly_tables):
 
 def test_the_published_forecast_continues_the_pattern(spark, weekly_tables):
     assert rows_of(queries.retail_forecast(spark, weekly_tables)) == [(day, "s", "k", sold(day)) for day in AHEAD]
+
+
+def test_the_holdout_errors_are_zero(spark, weekly_tables):
+    assert rows_of(queries.demand_model_errors(spark, weekly_tables).drop("naive_rmse")) == [(DAYS[-29], 35, 28, 0, 0)]
