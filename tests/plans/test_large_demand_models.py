@@ -42,3 +42,8 @@ def test_the_published_forecast_continues_the_pattern(spark, weekly_tables):
 
 def test_the_holdout_errors_are_zero(spark, weekly_tables):
     assert rows_of(queries.demand_model_errors(spark, weekly_tables).drop("naive_rmse")) == [(DAYS[-29], 35, 28, 0, 0)]
+
+
+def test_the_saved_model_predicts_every_holdout_row(spark, weekly_tables):
+    expected = [(day, "s", "k", sold(day), sold(day)) for day in DAYS[-28:]]
+    assert rows_of(queries.demand_holdout_predictions(spark, weekly_tables)) == expected
