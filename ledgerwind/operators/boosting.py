@@ -1,11 +1,13 @@
 """Gradient-boosted regression trees for large training sets.
 
 Every level of every tree is one pass over all rows, and MLlib spends most of a pass on its objects per row. Here Spark
-caches the rows as blocks with one byte per feature, and each pass adds up the tasks' histograms of the residuals.
+caches the rows as blocks with a few bits per feature, and each pass adds up the tasks' histograms of the residuals.
+Only the smaller child of a split is tallied: its sibling and the next tree's root follow by subtraction.
 Split points, gains and tree weights are MLlib's, so the model is the same but for rounding and exact ties.
 """
 
 import functools
+import gc
 import itertools
 import math
 import operator
@@ -21,17 +23,38 @@ from pyspark.sql import functions as F
 from ledgerwind.workspace import ship_library
 
 MAX_ROWS_PER_TASK = 8_000_000
-_BATCHES_PER_BLOCK = 4
+_BATCHES_PER_BLOCK = 8
+_BITS_PER_CELL = 15
 # Between two refreshes of the cached residuals, each pass subtracts the newer trees itself.
-_TREES_PER_REFRESH, _TREES_PER_CHECKPOINT = 5, 50
+_TREES_PER_REFRESH, _TREES_PER_CHECKPOINT = 10, 50
 _MAX_COLLECTED_HISTOGRAMS = 256
+_WORKING_BYTES = 16 << 20
+
+
+class Field(NamedTuple):
+    """Where a feature's bin is kept: in ``bits`` bits, from ``shift`` upwards, of the cell of its feature ``group``."""
+
+    group: int
+    shift: int
+    bits: int
 
 
 class Block(NamedTuple):
-    """Some rows: their ``bins`` by feature and row, and what the trees so far leave of their labels."""
+    """Some rows: their ``cells`` by feature group and row, and what the trees so far leave of their labels."""
 
-    bins: np.ndarray
-    residuals: np.ndarray
+    fields: Sequence[Field]
+    cells: np.ndarray
+    residuals: np.ndarray | None
+
+    def exceeds(self, feature: int, last_bin: int) -> np.ndarray:
+        """Whether each row lies in a later bin of the feature."""
+        group, shift, bits = self.fields[feature]
+        return self.cells[group] & ((2**bits - 1) << shift) > last_bin << shift
+
+    def take(self, rows: np.ndarray) -> "Block":
+        """The rows at the given positions."""
+        residuals = None if self.residuals is None else self.residuals.take(rows)
+        return Block(self.fields, self.cells.take(rows, axis=1), residuals)
 
 
 class Tree(NamedTuple):
@@ -54,102 +77,152 @@ def boost(
 
     A feature may have up to 255 ascending ``split_points``.
     """
-    width = max(map(len, split_points)) + 1
     blocks, previous, trees = _blocks(examples, size, split_points), None, []
+    # Passes that only count rows read this copy, which halves what they send to the Python workers.
+    unlabelled = blocks.map(lambda block: block._replace(residuals=None)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     for stretch in itertools.batched(rates, _TREES_PER_REFRESH):
-        blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        if trees and len(trees) % _TREES_PER_CHECKPOINT == 0 and blocks.context.getCheckpointDir():
-            blocks.checkpoint()
-        newer = []
-        for rate in stretch:
-            newer.append(_grow(blocks, tuple(newer), rate, depth, width))
-        trees += newer
+        if trees:
+            previous, blocks = blocks, blocks.map(functools.partial(_subtract, trees=trees[-_TREES_PER_REFRESH:]))
+            blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            if len(trees) % _TREES_PER_CHECKPOINT == 0 and blocks.context.getCheckpointDir():
+                blocks.checkpoint()
+        # Measuring the root after each refresh keeps the rounding errors of the subtractions from adding up.
+        [root], newer = _measure(blocks), []
         if previous is not None:
             previous.unpersist()
-        previous, blocks = blocks, blocks.map(functools.partial(_subtract, trees=newer))
-    if previous is not None:
-        previous.unpersist()
+        for rate in stretch:
+            tree, histograms = _grow(blocks, tuple(newer), root, rate, depth)
+            newer.append(tree)
+            if len(newer) < len(stretch):
+                root = _next_root(tree, histograms | _children(unlabelled, (), tree, depth, histograms))
+        trees += newer
+    blocks.unpersist()
+    unlabelled.unpersist()
     return trees
 
 
+def _fields(split_points: Sequence[Sequence[float]]) -> Iterator[Field]:
+    group = shift = 0
+    for points in split_points:
+        bits = max(1, len(points).bit_length())
+        if shift + bits > _BITS_PER_CELL:
+            group, shift = group + 1, 0
+        yield Field(group, shift, bits)
+        shift += bits
+
+
 def _blocks(examples: DataFrame, size: int, split_points: Sequence[Sequence[float]]) -> RDD:
-    """Deal the binned rows evenly over whole waves of tasks, since every pass waits for its slowest task."""
+    """Cache the binned rows evenly over whole waves of tasks, since every pass waits for its slowest task."""
+    fields = tuple(_fields(split_points))
+    groups = fields[-1].group + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in itertools.batched(batches, _BATCHES_PER_BLOCK):
-            *features, labels = (column.to_numpy() for column in pa.Table.from_batches(group).columns)
-            bins = np.array(list(map(np.searchsorted, split_points, features)), np.uint8)
-            yield pa.record_batch({"bins": [bins.tobytes()], "labels": [labels.tobytes()]})
+        for some in itertools.batched(batches, _BATCHES_PER_BLOCK):
+            *features, labels = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+            cells = np.zeros((groups, len(labels)), np.uint16)
+            for field, points, values in zip(fields, split_points, features):
+                cells[field.group] |= np.searchsorted(points, values).astype(np.uint16) << field.shift
+            yield pa.record_batch({"cells": [cells.tobytes()], "labels": [labels.tobytes()]})
 
     def unpack(row: Row) -> Block:
-        return Block(np.frombuffer(row.bins, np.uint8).reshape(len(split_points), -1), np.frombuffer(row.labels))
+        return Block(fields, np.frombuffer(row.cells, np.uint16).reshape(groups, -1), np.frombuffer(row.labels))
 
     ship_library(examples.sparkSession)
     cores = examples.sparkSession.sparkContext.defaultParallelism
     numbers = examples.select(*[F.col(name).cast("double") for name in examples.columns])
-    packed = numbers.mapInArrow(pack, "bins binary, labels binary")
-    return packed.repartition(cores * math.ceil(size / (cores * MAX_ROWS_PER_TASK))).rdd.map(unpack)
-
-
-def _grow(blocks: RDD, newer: Sequence[Tree], rate: float, depth: int, width: int) -> Tree:
-    tree = Tree(rate, {}, {}, {})
-    for level in range(max(depth, 1)):
-        parts = blocks.mapPartitions(functools.partial(_histograms, newer=newer, tree=tree, level=level, width=width))
-        add_up = parts.reduce if parts.getNumPartitions() <= _MAX_COLLECTED_HISTOGRAMS else parts.treeReduce
-        measured = add_up(operator.add)
-        if level == 0:
-            histograms = {1: measured[0]}
-            _record(tree, 1, measured[0, :, 0].sum(axis=1))
-        else:
-            histograms = dict(_both_children(tree, histograms, measured))
-        for node, histogram in histograms.items() if level < depth else ():
+    packed = numbers.mapInArrow(pack, "cells binary, labels binary")
+    dealt = packed.repartition(cores * math.ceil(size / (cores * MAX_ROWS_PER_TASK)))
+    return dealt.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+
+def _grow(
+    blocks: RDD, newer: Sequence[Tree], root: np.ndarray, rate: float, depth: int
+) -> tuple[Tree, dict[int, np.ndarray]]:
+    """The next tree, and the histograms of its nodes above the last level."""
+    tree, histograms = Tree(rate, {}, {}, {}), {1: root}
+    _record(tree, 1, root[:, 0].sum(axis=1))
+    for level in range(depth):
+        reached = _children(blocks, newer, tree, level, histograms) if level else {1: root}
+        for node, histogram in reached.items():
             _split(tree, node, histogram)
-        if not histograms.keys() & tree.splits.keys():
-            break
-    return tree
+        histograms |= reached
+    return tree, histograms
+
+
+def _next_root(tree: Tree, histograms: dict[int, np.ndarray]) -> np.ndarray:
+    """The histogram of all rows once ``tree`` is subtracted, which lowers all residuals of a leaf by the same step."""
+    counts, sums = histograms[1]
+    return np.stack([counts, sums - sum(step * histograms[leaf][0] for leaf, step in _steps(tree).items())])
+
+
+def _measure(
+    blocks: RDD, newer: Sequence[Tree] = (), tree: Tree | None = None, nodes: Sequence[int] = (1,)
+) -> np.ndarray:
+    """One pass over the blocks, for the histograms of some ``nodes`` of a tree."""
+    parts = blocks.mapPartitions(functools.partial(_histograms, newer=newer, tree=tree, nodes=nodes))
+    if blocks.getNumPartitions() > _MAX_COLLECTED_HISTOGRAMS:
+        return parts.treeReduce(operator.add)
+    return sum(parts.collect())
 
 
 def _histograms(
-    blocks: Iterable[Block], newer: Sequence[Tree], tree: Tree, level: int, width: int
+    blocks: Iterable[Block], newer: Sequence[Tree], tree: Tree | None, nodes: Sequence[int]
 ) -> Iterator[np.ndarray]:
-    """Row counts and residual sums by feature and bin: of the root, or of each parent's smaller child at ``level``."""
-    parents, tallies = max(1, 2**level // 2), {}
-    smaller = [_smaller_child(tree, node) for node in tree.splits if node >= parents]
+    """Each node's row counts and residual sums by feature and bin. Blocks without residuals are only counted."""
+    _prepare_worker()
+    tallies = None
     for block in blocks:
-        offsets = 0
-        if level:
-            nodes = _descend(tree, block.bins, level)
-            rows = np.flatnonzero(functools.reduce(operator.or_, [nodes == node for node in smaller]))
-            block = Block(block.bins.take(rows, axis=1), block.residuals.take(rows))
-            offsets = (nodes.take(rows) // 2 - parents).astype(np.intp) * width**2
-        bins, residuals = _subtract(block, newer)
-        # One addition serves two features, and as a complex number both counts the row and sums its residual.
-        terms = np.ones(len(residuals), complex)
-        terms.imag = residuals
-        for pair in itertools.batched(range(len(bins)), 2):
-            if pair not in tallies:
-                tallies[pair] = np.zeros(parents * width**2, complex)
-            cells = bins[pair[0]] * np.uint16(width) + bins[pair[-1]]
-            np.add.at(tallies[pair], np.add(cells, offsets, dtype=np.intp), terms)
+        if tallies is None:
+            lengths = {group: 2 ** (shift + bits) for group, shift, bits in block.fields}
+            kind = float if block.residuals is None else complex
+            tallies = {node: [np.zeros(length, kind) for length in lengths.values()] for node in nodes}
+        for node in nodes:
+            members, terms = _subtract(_members(block, tree, node), newer), 1.0
+            if members.residuals is not None:
+                # As a complex number, one addition both counts the row and sums its residual.
+                terms = np.ones(len(members.residuals), complex)
+                terms.imag = members.residuals
+            for tally, cells in zip(tallies[node], members.cells):
+                np.add.at(tally, cells.astype(np.intp), terms)
     if tallies:
-        grids = {pair: tally.reshape(parents, width, width) for pair, tally in tallies.items()}
-        margins = np.stack([grid.sum(axis) for pair, grid in grids.items() for axis in (2, 1)[: len(pair)]], axis=1)
-        yield np.stack([margins.real, margins.imag], axis=1)
+        yield np.stack([_by_feature(block.fields, tallies[node]) for node in nodes])
+
 
+@functools.cache
+def _prepare_worker() -> None:
+    """Ready a Python worker, once, for hundreds of short tasks."""
+    # A worker collects garbage after every task, and walking its imported modules can take longer than the task.
+    gc.freeze()
+    # Once it has freed an array this large, glibc keeps its heap instead of faulting in new pages for every block.
+    np.empty(_WORKING_BYTES, np.uint8)
 
-def _both_children(
-    tree: Tree, parents: dict[int, np.ndarray], measured: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """The larger child's histogram is what the smaller one leaves of the parent's."""
-    for node, histogram in enumerate(measured, start=len(measured)):
-        if node in tree.splits:
-            child = _smaller_child(tree, node)
-            yield child, histogram
-            yield child ^ 1, parents[node] - histogram
 
+def _members(block: Block, tree: Tree | None, node: int) -> Block:
+    if node == 1:
+        return block
+    path = [node >> up for up in range(node.bit_length() - 1)]
+    turns = [block.exceeds(*tree.splits[child // 2]) == bool(child % 2) for child in path]
+    return block.take(np.flatnonzero(functools.reduce(operator.and_, turns)))
 
-def _smaller_child(tree: Tree, node: int) -> int:
-    return min(2 * node, 2 * node + 1, key=tree.sizes.get)
+
+def _by_feature(fields: Sequence[Field], tallies: Sequence[np.ndarray]) -> np.ndarray:
+    margins = np.zeros((len(fields), 2 ** max(field.bits for field in fields)), complex)
+    remaining = list(tallies)
+    for feature, (group, _, bits) in reversed(list(enumerate(fields))):
+        grid = remaining[group].reshape(2**bits, -1)
+        margins[feature, : 2**bits], remaining[group] = grid.sum(axis=1), grid.sum(axis=0)
+    return np.stack([margins.real, margins.imag])
+
+
+def _children(
+    blocks: RDD, newer: Sequence[Tree], tree: Tree, level: int, known: dict[int, np.ndarray]
+) -> dict[int, np.ndarray]:
+    """The histograms of the nodes at ``level``. A larger child's is what the smaller one leaves of the parent's."""
+    parents = [node for node in tree.splits if node.bit_length() == level]
+    smaller, found = [min(2 * node, 2 * node + 1, key=tree.sizes.get) for node in parents], {}
+    for child, histogram in zip(smaller, _measure(blocks, newer, tree, smaller) if smaller else ()):
+        found[child], found[child ^ 1] = histogram, known[child // 2] - histogram
+    return found
 
 
 def _split(tree: Tree, node: int, histogram: np.ndarray) -> None:
@@ -171,24 +244,29 @@ def _record(tree: Tree, node: int, totals: np.ndarray) -> None:
     tree.sizes[node], tree.means[node] = int(size), residual / size
 
 
-def _descend(tree: Tree, bins: np.ndarray, levels: int) -> np.ndarray:
+def _steps(tree: Tree) -> dict[int, float]:
+    """What each leaf adds to the prediction."""
+    return {node: tree.rate * mean for node, mean in tree.means.items() if node not in tree.splits}
+
+
+def _descend(tree: Tree, block: Block, levels: int) -> np.ndarray:
     """Each row's node after ``levels`` steps. A row that has reached a leaf keeps going left."""
-    nodes = np.ones(bins.shape[1], np.min_scalar_type(2 ** (levels + 1) - 1))
+    nodes = np.ones(block.cells.shape[1], np.min_scalar_type(2 ** (levels + 1) - 1))
     for level in range(levels):
         goes_right = np.zeros(len(nodes), bool)
-        for node, (feature, last_bin) in tree.splits.items():
+        for node, split in tree.splits.items():
             if node.bit_length() == level + 1:
-                goes_right |= (nodes == node) & (bins[feature] > last_bin)
+                goes_right |= (nodes == node) & block.exceeds(*split)
         nodes += nodes + goes_right.view(np.uint8)
     return nodes
 
 
 def _subtract(block: Block, trees: Sequence[Tree]) -> Block:
-    bins, residuals = block
+    residuals = block.residuals
     for tree in trees:
         levels = max(tree.splits, default=0).bit_length()
         steps = np.zeros(2 ** (levels + 1))
-        for leaf in tree.means.keys() - tree.splits.keys():
-            steps[leaf << (levels + 1 - leaf.bit_length())] = tree.rate * tree.means[leaf]
-        residuals = residuals - steps.take(_descend(tree, bins, levels))
-    return Block(bins, residuals)
+        for leaf, step in _steps(tree).items():
+            steps[leaf << (levels + 1 - leaf.bit_length())] = step
+        residuals = residuals - steps.take(_descend(tree, block, levels), mode="clip")
+    return block._replace(residuals=residuals)

@@ -53,3 +53,23 @@ def test_a_large_demand_model_is_fitted_in_blocks_on_every_training_row(spark, m
     )
     model = demand.train_demand_model(features, demand.Boosting(trees=1, features=["weekday"]))
     assert all(row.prediction == row.weekday for row in demand.score_holdout(features, model).collect())
+
+
+def test_all_rows_are_tallied_once_in_ten_trees_and_the_model_is_still_mllibs(spark, monkeypatch):
+    columns = {name: drawn(name, values) for name, values in zip("abcde", (500, 90, 40, 7, 60))}
+    label = F.expr("a * d / 9 + pow(b - e, 2) / 7 + c") + drawn("noise", 30)
+    examples = materialize(spark.range(0, 20_000, 1, 2).withColumns(columns).withColumn("label", label))
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
+    regressor, tallied, measure = GBTRegressor(maxIter=12, maxDepth=3, seed=42), [], boosting._measure
+
+    def counted(*arguments):
+        histograms = measure(*arguments)
+        tallied.append(histograms[:, 0, 0].sum())
+        return histograms
+
+    monkeypatch.setattr(boosting, "_measure", counted)
+    assembled = assembler.transform(examples)
+    models = fit_in_blocks(regressor, assembler, examples), regressor.fit(assembled)
+    assert [size for size in tallied if size > 10_000] == [20_000] * 2
+    found, expected = ([row.prediction for row in m.transform(assembled.where("id < 2000")).collect()] for m in models)
+    assert found == pytest.approx(expected, abs=1e-9)
