@@ -13,6 +13,9 @@ from ledgerwind.workspace import new_folder
 
 # MLlib fits every tree but the first to the negative gradient of the squared error, which is twice the residual.
 _GRADIENT = 2.0
+_SHAPE_FIELDS = """
+    numClasses maxBins featureArity unorderedFeatures numBins impurity quantileStrategy maxDepth minInstancesPerNode
+    minWeightFractionPerNode minInfoGain numTrees numFeaturesPerNode"""
 _NODE_SCHEMA = """
     treeID int, nodeData struct<
         id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double,
@@ -20,13 +23,22 @@ _NODE_SCHEMA = """
         split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"""
 
 
-def fit_in_blocks(regressor: GBTRegressor, assembler: VectorAssembler, examples: DataFrame) -> GBTRegressionModel:
+def fit_in_blocks(
+    regressor: GBTRegressor,
+    assembler: VectorAssembler,
+    examples: DataFrame,
+    arranged: DataFrame | None = None,
+    size: int | None = None,
+) -> GBTRegressionModel:
     """Fit the regressor's trees, depth, step size, bins and seed under squared error, on all rows and features.
 
-    ``examples`` is read several times. The model predicts, saves and loads like any other, but does not record the
-    variance within its nodes.
+    ``examples`` is read several times. Split points come from a seeded draw per partition; ``arranged`` may give the
+    same rows in a fixed layout for that draw, and is read once. ``size`` is their number, if it is known. The model
+    predicts, saves and loads like any other, but does not record the variance within its nodes.
     """
-    size, split_points = _split_points(regressor, assembler.transform(examples))
+    size = examples.count() if size is None else size
+    few = assembler.transform(examples.limit(regressor.getMaxBins()))
+    split_points = _split_points(regressor, assembler.transform(examples if arranged is None else arranged), few, size)
     later = regressor.getMaxIter() - 1
     weights = [1.0] + [regressor.getStepSize()] * later
     rates = [1.0] + [regressor.getStepSize() * _GRADIENT] * later
@@ -35,20 +47,28 @@ def fit_in_blocks(regressor: GBTRegressor, assembler: VectorAssembler, examples:
     return _as_model(examples.sparkSession, regressor, trees, weights, split_points)
 
 
-def _split_points(regressor: GBTRegressor, assembled: DataFrame) -> tuple[int, list[list[float]]]:
-    """The number of rows, and the thresholds that the regressor itself would try. Python has no call for them."""
+def _split_points(regressor: GBTRegressor, assembled: DataFrame, few: DataFrame, size: int) -> list[list[float]]:
+    """The thresholds that the regressor itself would try on all ``size`` rows. Python has no call for them.
+
+    MLlib would assemble every row just to count them, so it is given the count, and a ``few`` rows for their shape.
+    """
     jvm = assembled.sparkSession._jvm
 
     def mllib(name: str):
         return getattr(getattr(jvm, f"org.apache.spark.{name}$"), "MODULE$")
 
+    def instances(rows: DataFrame):
+        return mllib("ml.util.DatasetUtils").extractInstances(regressor._java_obj, rows._jdf, jvm.scala.Option.empty())
+
     regressor._transfer_params_to_java()
-    rows = mllib("ml.util.DatasetUtils").extractInstances(regressor._java_obj, assembled._jdf, jvm.scala.Option.empty())
     strategy = mllib("mllib.tree.configuration.Strategy").defaultStrategy("Regression")
     strategy.setMaxBins(regressor.getMaxBins())
-    metadata = mllib("ml.tree.impl.DecisionTreeMetadata").buildMetadata(rows, strategy)
-    splits = mllib("ml.tree.impl.RandomForest").findSplits(rows, metadata, regressor.getSeed())
-    return metadata.numExamples(), [[split.threshold() for split in feature] for feature in splits]
+    shape = mllib("ml.tree.impl.DecisionTreeMetadata").buildMetadata(instances(few), strategy)
+    metadata = getattr(jvm, "org.apache.spark.ml.tree.impl.DecisionTreeMetadata")(
+        shape.numFeatures(), size, float(size), *[getattr(shape, name)() for name in _SHAPE_FIELDS.split()]
+    )
+    splits = mllib("ml.tree.impl.RandomForest").findSplits(instances(assembled), metadata, regressor.getSeed())
+    return [[split.threshold() for split in feature] for feature in splits]
 
 
 def _as_model(

@@ -65,8 +65,7 @@ def train_demand_model(features: DataFrame, boosting: Boosting = Boosting()) ->
     # Split points come from a seeded draw per partition, so the layout follows from the rows alone.
     arranged = training.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY)
     if size >= MIN_ROWS_FOR_BLOCKS:
-        examples = materialize(arranged.select(*boosting.features, "qty"))
-        return PipelineModel([assembler, fit_in_blocks(regressor, assembler, examples)])
+        return PipelineModel([assembler, fit_in_blocks(regressor, assembler, training, arranged, size)])
     examples = materialize(assembler.transform(arranged).select("features", "qty"))
     return PipelineModel([assembler, regressor.fit(examples)])
 
