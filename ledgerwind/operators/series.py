@@ -25,8 +25,12 @@ def lag_features(rows: DataFrame, keys: Sequence[str], date: str, value: str, co
 
 
 def time_split(rows: DataFrame, date: str, holdout_days: int) -> DataFrame:
-    """Add ``split``: ``train`` up to ``cutoff_date``, ``holdout_days`` before the last date, then ``test``."""
-    cutoff = rows.select(F.date_sub(F.max(date), holdout_days)).scalar()
+    """Add ``split``: ``train`` up to ``cutoff_date``, ``holdout_days`` before the last date, then ``test``.
+
+    The cutoff is looked up at once, since a subquery would scan all rows again for every reader of the result.
+    """
+    [day] = rows.select(F.unix_date(F.date_sub(F.max(date), holdout_days))).first()
+    cutoff = F.date_from_unix_date(F.lit(day).cast("int"))
     split = F.when(F.col(date) <= F.col("cutoff_date"), "train").otherwise("test")
     return rows.withColumn("cutoff_date", cutoff).withColumn("split", split)
 
