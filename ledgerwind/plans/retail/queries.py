@@ -35,7 +35,9 @@ def demand_holdout_predictions(spark: SparkSession, tables: str, model_path: str
     model = demand.train_demand_model(features)
     if model is not None:
         model = demand.save_model(model, model_path or new_folder(spark, "demand-model"))
-    return demand.score_holdout(features, model).select(*layers.DAY_KEY, "qty", "prediction").dropna()
+    scored = demand.score_holdout(features, model).select(*layers.DAY_KEY, "qty", "prediction")
+    # A filter on the prediction would send every row through the trees twice.
+    return scored.limit(0) if model is None else scored
 
 
 def demand_model_errors(spark: SparkSession, tables: str) -> DataFrame:

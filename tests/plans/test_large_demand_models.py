@@ -47,3 +47,9 @@ def test_the_holdout_errors_are_zero(spark, weekly_tables):
 def test_the_saved_model_predicts_every_holdout_row(spark, weekly_tables):
     expected = [(day, "s", "k", sold(day), sold(day)) for day in DAYS[-28:]]
     assert rows_of(queries.demand_holdout_predictions(spark, weekly_tables)) == expected
+
+
+def test_holdout_rows_are_not_scored_again_to_filter_them(spark, weekly_tables, capsys):
+    queries.demand_holdout_predictions(spark, weekly_tables).explain()
+    scoring = [step for step in capsys.readouterr().out.splitlines() if "UDF(features" in step]
+    assert len(scoring) == 1
