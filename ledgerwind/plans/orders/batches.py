@@ -18,7 +18,7 @@ from ledgerwind.operators.joins import broadcast_if_small, find_hot_keys, flag_m
 from ledgerwind.plans.orders import load, reports, schema
 from ledgerwind.sources.catalog import table_path
 from ledgerwind.sources.tables import AppendTable, VersionedTable, write_table
-from ledgerwind.workspace import concurrently
+from ledgerwind.workspace import concurrently, stored
 
 TABLES = {**schema.TABLES, "order_lines": f"line_number bigint, {schema.TABLES['order_lines']}"}
 PRIMARY_KEYS = {
@@ -101,17 +101,18 @@ def publish_order_reports(spark: SparkSession, target: str) -> DataFrame:
     _, products, orders, lines = (stored_table(spark, target, name).read().drop("batch") for name in TABLES)
     channels = broadcast_if_small(_list(spark, target, "channels", schema.channels(spark)).read())
     methods = broadcast_if_small(_list(spark, target, "payment_methods", schema.payment_methods(spark)).read())
+    subtotals = stored(reports.order_subtotals(orders), "order-subtotals")
     contents = {
-        "monthly_revenue": reports.monthly_revenue(orders),
-        "monthly_avg_order_value": reports.monthly_avg_order_value(orders),
-        "revenue_by_channel": reports.revenue_by_name(orders, channels),
-        "revenue_by_payment_method": reports.revenue_by_name(orders, methods),
+        "monthly_revenue": reports.monthly_revenue(subtotals),
+        "monthly_avg_order_value": reports.monthly_avg_order_value(subtotals, subtotals=True),
+        "revenue_by_channel": reports.revenue_by_name(subtotals, channels),
+        "revenue_by_payment_method": reports.revenue_by_name(subtotals, methods),
         "price_deviation": reports.price_deviation(lines, products),
     }
     folder = f"{target}/reports"
     writes = [functools.partial(write_table, rows, f"{folder}/{name}", "overwrite") for name, rows in contents.items()]
     *_, deviations = concurrently(spark, *writes)
-    return reports.report_figures(orders, deviations, channels, methods)
+    return reports.report_figures(subtotals, deviations, channels, methods)
 
 
 def stored_table(spark: SparkSession, target: str, name: str) -> VersionedTable:

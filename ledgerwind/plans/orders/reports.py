@@ -7,14 +7,31 @@ from ledgerwind.functions.dates import period_label
 from ledgerwind.operators.joins import measured_join
 
 
+def order_subtotals(orders: DataFrame) -> DataFrame:
+    """Orders added up per month, channel and payment method, for several reports to share.
+
+    A subtotal has an order's columns, so the revenue reports take either. It also counts its ``orders`` and the
+    ``priced_orders`` among them, which have a total.
+    """
+    return orders.groupBy(_month().alias("sale_date"), "channel_key", "method_key").agg(
+        F.sum("total_amount").alias("total_amount"),
+        F.count("*").alias("orders"),
+        F.count("total_amount").alias("priced_orders"),
+    )
+
+
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     """Total revenue per calendar month, oldest first; undated orders come first, under a null month."""
     return _by_month(orders, F.sum("total_amount").cast("decimal(38,2)").alias("total_revenue"))
 
 
-def monthly_avg_order_value(orders: DataFrame) -> DataFrame:
-    """The mean order total per calendar month, in the order of :func:`monthly_revenue`."""
-    return _by_month(orders, F.avg("total_amount").alias("avg_order_value"))
+def monthly_avg_order_value(orders: DataFrame, subtotals: bool = False) -> DataFrame:
+    """The mean order total per calendar month, in the order of :func:`monthly_revenue`.
+
+    With ``subtotals``, the rows are those of :func:`order_subtotals`.
+    """
+    mean = _mean(F.sum("total_amount"), F.sum("priced_orders")) if subtotals else F.avg("total_amount")
+    return _by_month(orders, mean.alias("avg_order_value"))
 
 
 def revenue_by_name(orders: DataFrame, names: DataFrame) -> DataFrame:
@@ -36,25 +53,42 @@ def price_deviation(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def report_figures(orders: DataFrame, deviations: DataFrame, channels: DataFrame, methods: DataFrame) -> DataFrame:
-    """Count, sum and mean of the order totals by month, channel and payment method, and of deviations by product."""
+def report_figures(subtotals: DataFrame, deviations: DataFrame, channels: DataFrame, methods: DataFrame) -> DataFrame:
+    """Count, sum and mean of the order totals by month, channel and payment method, and of deviations by product.
+
+    The orders come as :func:`order_subtotals`.
+    """
 
-    def figures(rows: DataFrame, report: str, label: Column, value: str) -> DataFrame:
-        amount = F.col(value).cast("decimal(12,2)")
-        return rows.groupBy(F.lit(report).alias("report"), label.alias("label")).agg(
-            F.count("*").alias("row_count"),
-            F.sum(amount).cast("decimal(38,2)").alias("amount"),
-            F.avg(amount).alias("mean_amount"),
+    def labelled(rows: DataFrame, report: str, label: Column, *values: str) -> DataFrame:
+        return rows.select(F.lit(report).alias("report"), label.alias("label"), *values)
+
+    def figures(rows: DataFrame, count: Column, total: Column, priced: Column) -> DataFrame:
+        return rows.groupBy("report", "label").agg(
+            count.alias("row_count"),
+            total.cast("decimal(38,2)").alias("amount"),
+            _mean(total, priced).alias("mean_amount"),
         )
 
-    return (
-        figures(orders, "month", period_label("sale_date", "month"), "total_amount")
-        .union(figures(orders.join(channels, "channel_key"), "channel", F.col("channel_name"), "total_amount"))
-        .union(figures(orders.join(methods, "method_key"), "payment_method", F.col("method_name"), "total_amount"))
-        .union(figures(deviations, "price_deviation", F.col("product_name"), "deviation"))
+    values = "orders", "total_amount", "priced_orders"
+    orders = (
+        labelled(subtotals, "month", period_label("sale_date", "month"), *values)
+        .union(labelled(subtotals.join(channels, "channel_key"), "channel", F.col("channel_name"), *values))
+        .union(labelled(subtotals.join(methods, "method_key"), "payment_method", F.col("method_name"), *values))
     )
+    lines = labelled(deviations, "price_deviation", F.col("product_name"), "deviation")
+    of_orders = figures(orders, F.zeroifnull(F.sum("orders")), F.sum("total_amount"), F.sum("priced_orders"))
+    return of_orders.union(figures(lines, F.count("*"), F.sum("deviation"), F.count("deviation")))
+
+
+def _mean(total: Column, count: Column) -> Column:
+    """What ``avg`` gives for amounts. With a dividend of 38 digits Spark rounds only once, half up at six places."""
+    return F.try_divide(total.cast("decimal(38,2)"), count).cast("decimal(16,6)")
+
+
+def _month() -> Column:
+    return F.trunc(F.col("sale_date").cast("date"), "month")
 
 
 def _by_month(orders: DataFrame, measure: Column) -> DataFrame:
-    months = orders.groupBy(F.trunc(F.col("sale_date").cast("date"), "month").alias("month")).agg(measure)
+    months = orders.groupBy(_month().alias("month")).agg(measure)
     return months.orderBy("month").withColumn("month", period_label("month", "month"))

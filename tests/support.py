@@ -114,9 +114,18 @@ def _sort_key(row: tuple) -> list:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run the action and count the rows that its Spark jobs write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action and count the rows that its Spark jobs read from tables and files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
