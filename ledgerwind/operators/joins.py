@@ -4,6 +4,7 @@ A lookup that grows with the data is never broadcast unmeasured, so these joins
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +19,41 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
 _DRAWS_PER_HOT_KEY = 200
+# However large a key may get, a draw must still tell a million rows to within a few percent.
+_LEAST_FRACTION = 0.001
 _SALTED_TYPES = (NumericType, StringType, DateType, TimestampType, TimestampNTZType)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+class KeyDraw(NamedTuple):
+    """Estimates from a random draw: a table's ``size`` in rows, and its ``largest`` keys with their ``_rows``."""
+
+    size: int
+    largest: DataFrame
+
+
+def draw_keys(rows: DataFrame, keys: Sequence[str]) -> KeyDraw:
+    """One scan for a job that needs both the approximate number of rows and :func:`find_hot_keys`."""
+    limit = settings.max_group_rows(rows.sparkSession)
+    fraction = min(1.0, max(_DRAWS_PER_HOT_KEY / limit, _LEAST_FRACTION))
+    groups = rows.select(*keys).sample(fraction, seed=0).groupingSets([list(keys), []], *keys)
+    sizes = groups.agg((F.count("*") / fraction).alias("_rows"), (F.grouping_id() > 0).alias("_whole"))
+    notable = sizes.where(F.col("_whole") | (F.col("_rows") > limit))
+    whole_first = notable.orderBy(F.desc("_whole"), F.desc("_rows")).limit(1 + MAX_HOT_KEYS).toArrow()
+    size = round(whole_first["_rows"][0].as_py()) if whole_first.num_rows else 0
+    return KeyDraw(size, rows.sparkSession.createDataFrame(whole_first[1:], sizes.schema).drop("_whole"))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], draw: KeyDraw | None = None) -> DataFrame | None:
     """The keys with more than about ``settings.max_group_rows`` rows, or ``None`` if there are none.
 
     The result is marked for broadcast and tells in ``_parts`` how many tasks each key needs. Sizes are
     estimated from a random draw; they decide only how work is spread, never what a result holds.
+    Given the ``draw`` from :func:`draw_keys`, the rows are not read again.
     """
     limit = settings.max_group_rows(rows.sparkSession)
+    if draw is not None:
+        parts = F.least(F.ceil(F.col("_rows") / limit), F.lit(MAX_SALTS)).alias("_parts")
+        return _hottest(draw.largest.select(*keys, parts))
     fraction = min(1.0, _DRAWS_PER_HOT_KEY / limit)
     parts = F.least(F.ceil(F.count("*") / (limit * fraction)), F.lit(MAX_SALTS)).alias("_parts")
     return _hottest(rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(parts))

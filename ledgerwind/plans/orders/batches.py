@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerwind.operators.cleaning import conform_types
 from ledgerwind.operators.constraints import Rule, check_not_null, check_parent_found, first_broken
 from ledgerwind.operators.duplicates import mark_duplicates
-from ledgerwind.operators.joins import broadcast_if_small, find_hot_keys, flag_matches
+from ledgerwind.operators.joins import broadcast_if_small, draw_keys, find_hot_keys, flag_matches
 from ledgerwind.plans.orders import load, reports, schema
 from ledgerwind.sources.catalog import table_path
 from ledgerwind.sources.tables import AppendTable, VersionedTable, write_table
@@ -152,8 +152,9 @@ def _append(
     derived = set(rows.columns).difference(flagged.columns)
     checked = rows.withColumn("rule", first_broken([*map(check_not_null, keys), *rules])).drop(*derived)
     known = table.read().drop("batch", *derived)
-    size = offered.count() + known.count()
-    judged = derive(mark_duplicates(checked, known, keys, size, find_hot_keys(offered, keys)))
+    draw = draw_keys(offered, keys)
+    size = draw.size + known.count()
+    judged = derive(mark_duplicates(checked, known, keys, size, find_hot_keys(offered, keys, draw)))
 
     refused = judged.where(F.col("rule").isNotNull())
     as_offered = F.to_json(F.struct(*rows.columns)).alias("offered")

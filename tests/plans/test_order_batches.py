@@ -11,7 +11,7 @@ from ledgerwind import settings
 from ledgerwind.operators import duplicates
 from ledgerwind.plans.orders import batches, schema
 from ledgerwind.values import values_source
-from tests.support import rows_of, shuffled_rows
+from tests.support import rows_of, rows_read, shuffled_rows
 
 LINES = "order_id bigint, line_number int, product_id bigint, quantity double, unit_price double"
 
@@ -67,3 +67,19 @@ def test_a_batch_shuffles_each_line_once(spark, tmp_path):
     batch, target = batch_of(spark, many_lines(spark, 5000)), str(tmp_path)
     assert shuffled_rows(spark, lambda: batches.append_batch(batch, 1, target)) < 1.2 * 5000
     assert batches.stored_table(spark, target, "order_lines").read().count() == 5000
+
+
+def test_a_batch_is_sized_and_searched_for_hot_keys_in_one_reading(spark, tmp_path):
+    # Nearly all lines are filtered out, so nearly all rows read are the source's: once to plan and once to load.
+    batch, target = batch_of(spark, many_lines(spark, 5000).where("line_number % 500 = 0")), str(tmp_path)
+    assert 2 * 5000 <= rows_read(spark, lambda: batches.append_batch(batch, 1, target)) < 2.2 * 5000
+    assert batches.stored_table(spark, target, "order_lines").read().count() == 10
+
+
+def test_a_batch_without_lines_stores_and_refuses_none(spark, tmp_path):
+    batches.append_batch(batch_of(spark, values_source(spark, [], LINES)), 1, str(tmp_path))
+    assert rows_of(batches.batch_summary(spark, str(tmp_path))) == [
+        (1, "customers", "loaded", 1, None),
+        (1, "orders", "loaded", 8, None),
+        (1, "products", "loaded", 2, None),
+    ]
