observation_collection_restore: read a backup once per import

Symptom: Each import read the whole backup to find out which files hold arrays, and then read it again to parse it.
Evidence: The two imports scanned the 16,716 exported documents four times, and twice shuffled and stored an empty list of array files.
Fix: The parsing pass now counts the lines that are not documents. Only if there are any, or the backup starts with an array, are array files looked for as before; a folder that mixes both layouts can take one more pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 823 -> 867 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 4.68 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 3128 -> 2390 s, shuffle 6.34 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 39.08 -> 28.09 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 959 -> 728 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 4.68 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ledgerwind.functions.dates import utc_date
 from ledgerwind.plans.weather.observations import KEY, observation_collection
 from ledgerwind.sources.extended_json import document_scan, document_sink
-from ledgerwind.workspace import materialize
 
 OBJECT_ID_DIGITS = 24
 EXPORT_SCHEMA = """
@@ -30,7 +29,7 @@ def export_collection(spark: SparkSession, collection: str, target: str) -> Data
 def import_collection(spark: SparkSession, source: str, collection: str) -> DataFrame:
     """Add the exported observations at ``source`` that ``collection`` lacks, and return all that it then holds."""
     table = observation_collection(spark, collection)
-    documents = materialize(document_scan(spark, source, table.read([]).select(*DOCUMENT_FIELDS).schema))
+    documents = document_scan(spark, source, table.read([]).select(*DOCUMENT_FIELDS).schema, materialized=True)
     derived = {"city_id": F.col("city.id"), "day": utc_date("obs_time"), "response_id": F.lit(None).cast("bigint")}
     table.insert_if_absent(documents.withColumns(derived), KEY, ["ingest_time"])
     return table.read()

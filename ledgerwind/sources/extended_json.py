@@ -11,7 +11,7 @@ from ledgerwind.operators.documents import parse_extended_documents
 from ledgerwind.operators.joins import measured_join
 from ledgerwind.operators.running import count_of, over_earlier_rows
 from ledgerwind.sources import files
-from ledgerwind.workspace import stored
+from ledgerwind.workspace import materialize, materialize_unless, stored
 
 # Text up to and including the next brace that is not inside a string. A JSON string never spans lines.
 _UP_TO_BRACE = r'(?:[^"{}]++|"(?:[^"\\]++|\\.)*+"?)*+[{}]?'
@@ -25,20 +25,41 @@ def document_sink(
     files.writer(documents.select(*wrapped), path, mode).option("timeZone", "UTC").json(path)
 
 
-def document_scan(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def document_scan(spark: SparkSession, path: str, schema: Schema, materialized: bool = False) -> DataFrame:
     """Read documents into ``schema``, unwrapping object ids, dates and numbers.
 
     Each file may hold one document per line or one array; Spark splits both between lines, so neither is read whole.
     Anything else fails the read, since an export that lacks documents must not pass for complete.
+
+    ``materialized`` is for callers that use the documents several times: they are parsed at once, into a checkpoint.
+    Where every line is a document, that one reading also shows that there are no arrays to look for.
     """
+    if materialized and (documents := _line_documents(spark, path, schema)) is not None:
+        return documents
     parsed = parse_extended_documents(_document_texts(spark, path), "text", schema, "document")
     damaged = F.raise_error(F.concat(F.lit("Found something other than a JSON document in "), "file"))
-    return parsed.select(F.coalesce("document", damaged).alias("document")).select("document.*")
+    documents = parsed.select(F.coalesce("document", damaged).alias("document")).select("document.*")
+    return materialize(documents) if materialized else documents
 
 
-def _document_texts(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).select("_metadata.file_path", "_metadata.file_block_start", "value")
-    lines = lines.toDF("file", "block", "text").where(F.col("text").rlike(r"\S"))
+    return lines.toDF("file", "block", "text").where(F.col("text").rlike(r"\S"))
+
+
+def _line_documents(spark: SparkSession, path: str, schema: Schema) -> DataFrame | None:
+    """The materialized documents if every line is one, else ``None``. What is plainly an array is not parsed."""
+    if files.first_bytes(spark, path, 100).lstrip().startswith(b"["):
+        return None
+    trimmed = F.trim("text")
+    braced = F.when(trimmed.startswith("{") & trimmed.endswith("}"), trimmed).alias("text")
+    parsed = parse_extended_documents(_lines(spark, path).select(braced), "text", schema, "document")
+    documents = materialize_unless(parsed.select("document"), F.col("document").isNull())
+    return None if documents is None else documents.select("document.*")
+
+
+def _document_texts(spark: SparkSession, path: str) -> DataFrame:
+    lines = _lines(spark, path)
     array_files = stored(lines.where(F.col("text").rlike(r"^\s*\[")).select("file").distinct(), "array-files")
     if array_files.isEmpty():
         return lines.drop("block")

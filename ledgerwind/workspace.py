@@ -15,7 +15,8 @@ from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwind.sources import files
 
@@ -48,6 +49,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_unless(rows: DataFrame, unwanted: Column) -> DataFrame | None:
+    """Like :func:`materialize`, but ``None`` if the same pass meets a row for which ``unwanted`` is true."""
+    watched = rows.observe("unwanted", F.count_if(unwanted))
+    materialized = materialize(watched)
+    # An ``Observation`` would leave the session unserializable, and some MLlib models send it to their tasks.
+    found = watched._jdf.queryExecution().observedMetrics().apply("unwanted").getLong(0)
+    return None if found else materialized
+
+
 def stored(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder.
 

@@ -59,3 +59,27 @@ def test_a_damaged_array_fails_the_read(spark, tmp_path, text):
     (tmp_path / "array.json").write_text(text)
     with pytest.raises(SparkRuntimeException, match="array.json"):
         document_scan(spark, str(tmp_path), SCHEMA).collect()
+
+
+@pytest.mark.parametrize(
+    "texts, count",
+    [
+        ([""], 0),
+        (["DOC\n\n DOC \r\n", "DOC"], 3),
+        (["DOC\n\tDOC\t"], 2),
+        (["[DOC,\nDOC]", "DOC"], 3),
+        (["DOC", "[\nDOC, DOC\n,\nDOC\n]", "[]"], 4),
+    ],
+)
+def test_a_materialized_scan_finds_every_document_in_any_layout(spark, tmp_path, texts, count):
+    for number, text in enumerate(texts):
+        (tmp_path / f"file {number}.json").write_text(text.replace("DOC", json.dumps(DOCUMENT)))
+    assert rows_of(document_scan(spark, str(tmp_path), SCHEMA, materialized=True)) == [ROW] * count
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize("text", ['{}\n{"speed":', "{}\n{} {}", "{}\nnull", "{}\n[{}]"])
+def test_damage_fails_a_materialized_scan(spark, tmp_path, text):
+    (tmp_path / "damaged.json").write_text(text)
+    with pytest.raises(SparkRuntimeException, match="damaged.json"):
+        document_scan(spark, str(tmp_path), SCHEMA, materialized=True)
