observation_collection_restore: unwrap each document's text once

Symptom: Parsing the backup was the costliest step of a restore.
Evidence: The plan held the regular expressions that unwrap numbers and dates three times, and ran them at least twice per document. The two parsing stages took 9 and 8 JVM CPU seconds for 152,957 documents.
Fix: Compute the unwrapped text once as a column and hand that to the parser.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 823 -> 867 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 4.68 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 3128 -> 2390 s, shuffle 6.34 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 39.08 -> 28.09 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 959 -> 728 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 4.68 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -49,7 +49,9 @@ def parse_documents(rows: DataFrame, text: ColumnOrName, schema: Schema, into: s
 def parse_extended_documents(rows: DataFrame, text: ColumnOrName, schema: Schema, into: str) -> DataFrame:
     """Like :func:`parse_documents` for Extended JSON, with object ids, dates and numbers unwrapped."""
     schema = as_schema(schema)
-    parsed = parse_documents(rows, simplify_text(as_column(text), schema), wire_type(schema), into)
+    # The parser uses its text in several steps, and would repeat an expression in each.
+    simplified = rows.withColumn("_simplified", simplify_text(as_column(text), schema))
+    parsed = parse_documents(simplified, "_simplified", wire_type(schema), into).drop("_simplified")
     return parsed.withColumn(into, unwrap(F.col(into), schema))
 
 

@@ -85,3 +85,11 @@ def test_each_delete_removes_one_document_of_a_split_group(spark, as_if_large):
     deletes = values_source(spark, [(1,)] * 150 + [(2,), (2,), (3,), (None,)], "key int")
     remaining = documents.delete_first_match(stored, deletes, key="key", doc_id="id")
     assert [doc for doc, _ in rows_of(remaining)] == [*range(150, 198), 199]
+
+
+def test_wrapped_numbers_are_rewritten_once_per_text(spark):
+    wrapped = """IF(id = 0, NULL, concat('{"n": {"$numberLong": "', id, '"}}')) AS text"""
+    parsed = documents.parse_extended_documents(spark.range(3).selectExpr(wrapped), "text", "n long", "document")
+    assert final_plan(parsed).count("Int|Long|Double") == 1
+    assert parsed.columns == ["text", "document"]
+    assert rows_of(parsed.select("document")) == [({"n": 1},), ({"n": 2},), (None,)]
